@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from apothecast.functions import as_column
 from apothecast.functions.lexicons import NEUTRAL, Lexicon
 
-TOKEN = "[a-z]{3,}"
+MIN_TOKEN_LETTERS = 3
 
 
 def combine_text(*columns: Column | str) -> Column:
@@ -20,19 +20,23 @@ def combine_text(*columns: Column | str) -> Column:
     return F.concat_ws(" ", *(F.coalesce(column, F.lit("")) for column in columns))
 
 
+def lower_text(column: Column | str) -> Column:
+    """The text in lower case, with null as empty."""
+    return F.coalesce(F.lower(column), F.lit(""))
+
+
 def _contains(column: str, keyword: str) -> str:
     # A byte literal needs no escaping, whatever a user's keyword holds.
     return f"contains(`{column}`, string(X'{keyword.encode().hex()}'))"
 
 
 def keyword_hits(lowered: str, keywords: Sequence[str]) -> Column:
-    """How many entries of ``keywords`` occur in the lower-cased column; 0 for null text."""
-    terms = [f"if({_contains(lowered, keyword)}, 1, 0)" for keyword in keywords]
-    return F.expr(" + ".join(terms) or "0")
+    """How many entries of ``keywords`` occur in a column made by ``lower_text``."""
+    return F.expr(" + ".join(f"int({_contains(lowered, keyword)})" for keyword in keywords) or "0")
 
 
 def keywords_found(lowered: Sequence[str], keywords: Sequence[str]) -> Column:
-    """The positions in ``keywords``, from 0, of those that occur in any of the lower-cased columns."""
+    """The positions in ``keywords``, from 0, of those that occur in any of the columns made by ``lower_text``."""
     tests = (" OR ".join(_contains(column, keyword) for column in lowered) for keyword in keywords)
     positions = ", ".join(f"if({test}, {position}, -1)" for position, test in enumerate(tests))
     return F.expr(f"array_remove(array({positions}), -1)")
@@ -63,8 +67,8 @@ def row_mean(columns: Sequence[Column | str]) -> Column:
 
 def tokenize(column: Column | str, stop_words: Sequence[str] = ()) -> Column:
     """The runs of three or more letters a to z in the lower-cased text, in order, without ``stop_words``."""
-    tokens = F.regexp_extract_all(F.lower(F.coalesce(column, F.lit(""))), F.lit(TOKEN), 0)
-    return F.filter(tokens, lambda token: ~token.isin(*stop_words)) if stop_words else tokens
+    runs = F.split(lower_text(column), "[^a-z]+")
+    return F.filter(runs, lambda run: (F.octet_length(run) >= MIN_TOKEN_LETTERS) & ~run.isin(list(stop_words)))
 
 
 def ngrams(tokens: Column | str, size: int) -> Column:

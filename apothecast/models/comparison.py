@@ -61,7 +61,7 @@ def compare_models(matrix: DataFrame, settings: Settings = STANDARD) -> Comparis
     """
     training = TrainingSet.of(matrix)
     fits = {
-        FOREST: partial(Forest.fit, training, settings.forest),
+        FOREST: partial(Forest.fit, training, settings.forest, other_fits=1),
         BOOSTING: partial(BoostedTrees.fit, training, settings.boosting),
         RIDGE: partial(fit_ridge, matrix.where(TRAINING_ROWS), penalty=settings.ridge_penalty),
     }

@@ -26,6 +26,8 @@ from apothecast.sources.scratch import checkpointed, new_location
 # of partitions, so the cluster is filled with more jobs rather than with thinner partitions.
 GROVES = 8
 
+_SPLIT_STATISTICS_MB = 256
+
 
 def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Plain numeric columns carry no category metadata, so the trees treat label codes as ordered numbers."""
@@ -87,8 +89,14 @@ class Forest:
     max_target: float
 
     @classmethod
-    def fit(cls, training: TrainingSet, settings: ForestSettings = ForestSettings()) -> Forest:
-        """Grow the trees, each on its own bootstrap sample of all training rows."""
+    def fit(cls, training: TrainingSet, settings: ForestSettings = ForestSettings(), other_fits: int = 0) -> Forest:
+        """Grow the trees, each on its own bootstrap sample of all training rows.
+
+        Cores are left free for ``other_fits`` on the same rows, whose short tasks would otherwise queue behind these.
+        """
+        spark = training.rows.sparkSession
+        room = spark.sparkContext.defaultParallelism // training.rows.rdd.getNumPartitions()
+        at_once = min(GROVES, max(1, room - other_fits))
         sizes = tuple(len(range(first, settings.trees, GROVES)) for first in range(min(GROVES, settings.trees)))
         learners = [
             RandomForestRegressor(
@@ -98,13 +106,14 @@ class Forest:
                 maxDepth=settings.max_depth,
                 minInstancesPerNode=settings.min_leaf_rows,
                 featureSubsetStrategy="all",
+                maxMemoryInMB=_SPLIT_STATISTICS_MB // at_once,
                 # MLlib adds the partition number to the seed, so the groves' seeds must lie far apart.
                 seed=settings.seed + (number << 32),
             )
             for number, size in enumerate(sizes)
         ]
         fits = [partial(learner.fit, training.rows) for learner in learners]
-        groves = run_together(training.rows.sparkSession, fits, GROVES)
+        groves = run_together(spark, fits, at_once)
         return cls(tuple(groves), sizes, training.features, training.max_target)
 
     def predict(self, rows: DataFrame) -> DataFrame:

@@ -88,8 +88,7 @@ class DrugStatistics:
 
     def overall_median(self) -> float | None:
         """The median of clipped demand over all drugs."""
-        row = self.clipped_histogram(["measure"]).quantiles({"median": 0.5}).first()
-        return None if row is None else row.median
+        return self.clipped_histogram(["measure"]).only_median()
 
 
 def clipped_demand() -> Column:
@@ -107,14 +106,16 @@ def imputed_prescriptions() -> Column:
     return F.coalesce("prescription_volume", "prescription_median")
 
 
-def clean_records(records: DataFrame, fill_categories: bool = True, impute: bool = False) -> DataFrame:
+def apply_statistics(attached: DataFrame) -> DataFrame:
+    """Clip demand and fill prescriptions in rows that carry the statistics of their drug."""
+    return attached.withColumns({"demand": clipped_demand(), "prescription_volume": imputed_prescriptions()})
+
+
+def clean_records(records: DataFrame, statistics: DrugStatistics | None = None) -> DataFrame:
     """Typed and repaired records with calendar parts and clipped demand: all that a summary of demand needs.
 
-    Prescriptions are filled only if ``impute`` asks for it, as their medians double the cost of the statistics.
+    Without ``statistics``, only those of demand are fitted, so gaps in the prescriptions stay.
     """
     rows = typed_records(records)
-    statistics = DrugStatistics.fit(rows) if impute else DrugStatistics.fit(rows, ["demand"])
-    cleaned = statistics.attach(rows).withColumns(
-        {"demand": clipped_demand(), "prescription_volume": imputed_prescriptions()}
-    )
-    return add_calendar(repair_codes(cleaned.select(*rows.columns), fill_categories))
+    attached = (statistics or DrugStatistics.fit(rows, ["demand"])).attach(rows)
+    return add_calendar(repair_codes(apply_statistics(attached).select(*rows.columns)))

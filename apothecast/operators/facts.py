@@ -9,7 +9,9 @@ from apothecast.operators import cleaning, history
 from apothecast.operators.cleaning import DrugStatistics
 from apothecast.operators.signals import add_signals, per_text
 from apothecast.schemas import SHEET, require_columns, row_key
+from apothecast.session import run_together
 from apothecast.settings import STANDARD, Settings
+from apothecast.sources.inputs import spread
 
 DERIVED_MEASURES = ("demand", "prescription_volume", *history.HISTORY)
 
@@ -25,11 +27,15 @@ def build_facts(records: DataFrame, settings: Settings = STANDARD) -> DataFrame:
     """Clean and enrich raw records. Those without a valid date are dropped; repeated records all stay."""
     key = row_key(records)
     require_columns(records, [*key, *SHEET], "demand records")
-    rows = cleaning.typed_records(records.select(*key, *SHEET))
-    statistics = DrugStatistics.fit(rows)
-    # Texts are labelled ahead of the shuffle, so that they need not cross it when a caller wants only the labels.
-    measured = derive_measures(add_signals(rows, settings.sentiment), statistics)
-    return finish_facts(history.fill_history(measured, statistics.overall_median()), settings)
+    records = records.select(*key, *SHEET)
+    statistics = DrugStatistics.fit(cleaning.typed_records(records))
+
+    def enrich() -> DataFrame:
+        # Texts are labelled ahead of the shuffle, so they need not cross it when a caller wants only the labels.
+        return derive_measures(add_signals(cleaning.typed_records(spread(records)), settings.sentiment), statistics)
+
+    median, enriched = run_together(records.sparkSession, [statistics.overall_median, enrich])
+    return finish_facts(history.fill_history(enriched, median), settings)
 
 
 def finish_facts(rows: DataFrame, settings: Settings = STANDARD) -> DataFrame:
@@ -45,9 +51,7 @@ def derive_measures(rows: DataFrame, statistics: DrugStatistics) -> DataFrame:
     """
     blocks = history.series_blocks(rows, statistics.lookup.total_weight, statistics.lookup.max_weight)
     assigned = blocks.assign_with_lead_in(rows, ["demand"], history.LOOKBACK)
-    cleaned = blocks.attach(assigned, statistics.lookup).withColumns(
-        {"demand": cleaning.clipped_demand(), "prescription_volume": cleaning.imputed_prescriptions()}
-    )
+    cleaned = cleaning.apply_statistics(blocks.attach(assigned, statistics.lookup))
     return history.history_within(cleaned, blocks).select(*rows.columns, *history.HISTORY)
 
 

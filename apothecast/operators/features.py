@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
 
@@ -17,6 +18,7 @@ from apothecast.operators.quantiles import Histogram
 from apothecast.operators.series import running_totals
 from apothecast.operators.summaries import extent_by
 from apothecast.schemas import require_columns, row_key
+from apothecast.session import run_together
 from apothecast.settings import CUTOFF
 from apothecast.sources.inputs import small_table
 from apothecast.sources.scratch import measured, staged
@@ -70,37 +72,43 @@ def category_codes(split: DataFrame, features: Sequence[str] = CATEGORICAL) -> D
 
 def encode_categories(split: DataFrame, features: Sequence[str] = CATEGORICAL, refit: bool = False) -> DataFrame:
     """Add ``<feature>_code`` for each feature. With ``refit``, test rows get codes fitted on the test rows alone."""
-    table = category_codes(split, features).select("feature", "member", "code", "refit_code")
-    codes, sizes = measured(table, **{name: f"sum(if(feature = '{name}', {row_bytes(table)}, 0))" for name in features})
+    table = category_codes(split, features).selectExpr("*", "train_rows + test_rows AS uses").drop("train_rows", "test_rows")
+    feature_bytes = {name: f"sum(if(feature = '{name}', {row_bytes(table)}, 0))" for name in features}
+    codes, sizes = measured(table, uses=f"sum(uses) DIV {len(features)}", **feature_bytes)
     code = F.expr(f"if({TEST_ROWS}, refit_code, code)" if refit else "code")
     for name in features:
-        members = codes.where(f"feature = '{name}'").selectExpr(f"member AS {name}", "code", "refit_code")
-        joined = Lookup(members, (name,), sizes[name] or 0).attach(split)
-        split = joined.withColumn(f"{name}_code", code).drop("code", "refit_code")
+        members = codes.where(f"feature = '{name}'").selectExpr(f"member AS {name}", "code", "refit_code", "uses")
+        joined = Lookup(members, (name,), sizes[name] or 0, "uses", sizes["uses"] or 0).attach(split)
+        split = joined.withColumn(f"{name}_code", code).drop("code", "refit_code", "uses")
     return split
 
 
-def fill_with_medians(split: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace each null by its column's exact median within the row's own split, or by 0 if there is none."""
+def median_fills(split: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    """Each column with nulls replaced by its exact median within the row's own split, or by 0 if there is none."""
     if not columns:
-        return split
+        return {}
     values = split.unpivot("split_name", list(columns), "feature", "value")
     table = Histogram.of(values, ["split_name", "feature"], "value").quantiles({"median": 0.5})
-    medians = {(row.split_name, row.feature): row.median or 0.0 for row in table.collect()}
-    fills = {
-        name: F.when(F.expr(TEST_ROWS), medians.get(("test", name))).otherwise(medians.get(("train", name), 0.0))
+    medians = defaultdict(float, {(row.split_name, row.feature): row.median or 0.0 for row in table.collect()})
+    return {
+        name: F.expr(f"coalesce({name}, if({TEST_ROWS}, {medians['test', name]!r}D, {medians['train', name]!r}D))")
         for name in columns
     }
-    return split.withColumns({name: F.coalesce(name, fill) for name, fill in fills.items()})
 
 
-def numeric_features(facts: DataFrame, carry: Sequence[str], cutoff: date = CUTOFF) -> DataFrame:
-    """The numeric features and the target, median-filled and materialised, beside key, split and ``carry``."""
+def _model_inputs(facts: DataFrame, carry: Sequence[str], cutoff: date) -> tuple[DataFrame, list[str]]:
+    """Materialise key, split, ``carry``, numeric features and target, and name the numeric columns that have gaps."""
     require_columns(facts, [*row_key(facts), "demand_date", "demand", *NUMERIC, *carry], "fact table")
     numbers = [*(f"double({name}) AS {name}" for name in NUMERIC), f"double(demand) AS {TARGET}"]
     split = add_split(facts, cutoff).selectExpr(*row_key(facts), "split_name", *carry, *numbers)
     split, nulls = measured(split, staged, **{name: f"count_if({name} IS NULL)" for name in (*NUMERIC, TARGET)})
-    return fill_with_medians(split, [name for name in (*NUMERIC, TARGET) if nulls[name]])
+    return split, [name for name in (*NUMERIC, TARGET) if nulls[name]]
+
+
+def numeric_features(facts: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
+    """The feature matrix without its label codes, for which no text has to be read."""
+    split, with_gaps = _model_inputs(facts, [], cutoff)
+    return split.withColumns(median_fills(split, with_gaps))
 
 
 def feature_matrix(facts: DataFrame, cutoff: date = CUTOFF, refit: bool = False) -> DataFrame:
@@ -110,8 +118,11 @@ def feature_matrix(facts: DataFrame, cutoff: date = CUTOFF, refit: bool = False)
     and history were derived before the split, so test rows know earlier test actuals: predictions made from this
     table are a one-step backtest.
     """
-    encoded = encode_categories(numeric_features(facts, ["demand_date", "demand", *CATEGORICAL], cutoff), refit=refit)
-    return encoded.select(*row_key(facts), "split_name", "drug", "region", "demand_date", "demand", *FEATURES, TARGET)
+    split, with_gaps = _model_inputs(facts, ["demand_date", "demand", *CATEGORICAL], cutoff)
+    jobs = [lambda: encode_categories(split, refit=refit), lambda: median_fills(split, with_gaps)]
+    encoded, fills = run_together(facts.sparkSession, jobs)
+    labels = [*row_key(facts), "split_name", "drug", "region", "demand_date", "demand"]
+    return encoded.withColumns(fills).select(*labels, *FEATURES, TARGET)
 
 
 def standardize(matrix: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

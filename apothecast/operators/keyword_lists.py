@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from apothecast.functions import named
 from apothecast.functions.lexicons import Lexicon
-from apothecast.functions.text import combine_text, keyword_hits, polarity_label, polarity_score
+from apothecast.functions.text import combine_text, keyword_hits, lower_text, polarity_label, polarity_score
 from apothecast.operators.joins import Lookup
 from apothecast.schemas import TEXTS, row_key
 
@@ -27,7 +27,7 @@ def score_keyword_lists(records: DataFrame, keyword_lists: DataFrame, max_inline
     """
     usable = keyword_lists.where("keyword != '' AND side IN ('up', 'down')")
     entries = usable.selectExpr("list_name", "side", "lower(keyword) AS keyword")
-    texts = records.select(*row_key(records), F.lower(combine_text(*TEXTS)).alias("text"))
+    texts = records.select(*row_key(records), lower_text(combine_text(*TEXTS)).alias("text"))
     few = entries.take(max_inlined + 1)
     hits = _inlined_hits(texts, few) if 0 < len(few) <= max_inlined else _joined_hits(texts, entries)
     up, down = F.col("up_hits"), F.col("down_hits")

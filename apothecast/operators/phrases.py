@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -13,47 +14,42 @@ from apothecast.functions.numbers import round_half_even
 from apothecast.functions.text import combine_text, ngrams, tokenize
 from apothecast.operators.joins import Lookup
 from apothecast.operators.ranking import top_per_group
-from apothecast.schemas import TEXTS, row_key
+from apothecast.schemas import RECORD_KEY, TEXTS, row_key
 
 VOCABULARY_SIZE = 200
 TIE_TOLERANCE = 1e-12
 
 
+def ngram_documents(
+    rows: DataFrame, keep: Sequence[str], text: Column | str, stop_words: Sequence[str], sizes: Sequence[int]
+) -> DataFrame:
+    """For every row and ``ngram_size``, the ``phrases`` of its text, formed after stop words are removed."""
+    tokens = rows.select(*keep, tokenize(text, stop_words).alias("tokens"))
+    versions = [named(ngram_size=F.lit(size), phrases=ngrams("tokens", size)) for size in sizes]
+    if len(versions) == 1:
+        return tokens.select(*keep, *versions[0])
+    return tokens.select(*keep, F.inline(F.array(*map(F.struct, versions))))
+
+
+def record_bigrams(rows: DataFrame, stop_words: Sequence[str], texts: Sequence[str] = tuple(TEXTS)) -> DataFrame:
+    """One document of bigrams per demand record. Bigrams span removed words and the joins between texts."""
+    return ngram_documents(rows, [*row_key(rows), "drug"], combine_text(*texts), stop_words, [2])
+
+
 @dataclass(frozen=True)
 class Corpus:
     """Documents as arrays of ``phrases``, identified by ``key``. Each value of ``groups`` is fitted on its own."""
 
     documents: DataFrame
-    key: tuple[str, ...]
+    key: tuple[str, ...] = RECORD_KEY
     groups: tuple[str, ...] = ()
 
-    @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        key: Sequence[str],
-        text: Column | str,
-        stop_words: Sequence[str],
-        sizes: Sequence[int] = (2,),
-        carry: Sequence[str] = (),
-    ) -> Corpus:
-        """Form the n-grams of ``text`` after removing stop words. Several ``sizes`` make ``ngram_size`` a group."""
-        tokens = rows.select(*key, *carry, tokenize(text, stop_words).alias("tokens"))
-        if len(sizes) == 1:
-            return cls(tokens.select(*key, *carry, ngrams("tokens", sizes[0]).alias("phrases")), tuple(key))
-        versions = (F.struct(*named(ngram_size=F.lit(size), phrases=ngrams("tokens", size))) for size in sizes)
-        return cls(tokens.select(*key, *carry, F.inline(F.array(*versions))), tuple(key), ("ngram_size",))
-
-    @classmethod
-    def of_records(cls, rows: DataFrame, stop_words: Sequence[str], texts: Sequence[str] = tuple(TEXTS)) -> Corpus:
-        """One document of bigrams per demand record. Bigrams span removed words and the joins between texts."""
-        return cls.of(rows, row_key(rows), combine_text(*texts), stop_words, carry=["drug"])
-
-    def per(self, column: str) -> Corpus:
-        """Fit each non-null value of a carried column separately."""
-        return replace(self, documents=self.documents.where(F.isnotnull(column)), groups=(column, *self.groups))
-
-    def vocabulary(self, size: int = VOCABULARY_SIZE) -> Lookup:
+    def per(self, *columns: str) -> Corpus:
+        """Fit each combination of non-null values of ``columns`` separately."""
+        known = self.documents.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
+        return replace(self, documents=known, groups=columns)
+
+    def vocabulary(self, size: int = VOCABULARY_SIZE) -> DataFrame:
         """Each group's ``size`` commonest phrases with their smoothed ``idf``, and its ``document_count``."""
         # In a sorted document, an entry that differs from the one before it is the phrase's first occurrence. The
         # shifted array is one longer, so every document, even an empty one, also yields a null phrase to count it by.
@@ -66,28 +62,49 @@ class Corpus:
         kept = top_per_group(counts, self.groups, [F.isnotnull("phrase"), F.desc("occurrences"), "phrase"], size + 1)
         total = F.expr("max(if(phrase IS NULL, occurrences, NULL))").over(Window.partitionBy(*self.groups))
         sized = kept.withColumn("document_count", total).where("phrase IS NOT NULL")
-        idf = named(idf="1 + ln((1 + document_count) / (1 + documents))")
-        table = sized.select(*self.groups, "phrase", "occurrences", "document_count", *idf)
-        return Lookup.of(table, [*self.groups, "phrase"], "occurrences")
+        idf = "1 + ln((1 + document_count) / (1 + documents)) AS idf"
+        return sized.selectExpr(*self.groups, "phrase", "occurrences", "document_count", idf)
 
     def weights(self, vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
         """The sparse TF-IDF matrix: ``term_count`` and unit-length ``weight`` per document and vocabulary phrase."""
-        document = [*self.groups, *self.key]
+        vocabulary = self.vocabulary(vocabulary_size)
+        terms = self._terms_by_join(vocabulary) if self.groups else self._terms_in_place(vocabulary)
+        weight = "term_count * idf / sqrt(squared_length) AS weight"
+        return terms.selectExpr(*self.key, *self.groups, "phrase", "term_count", weight, "document_count")
+
+    def _terms_in_place(self, vocabulary: DataFrame) -> DataFrame:
+        """A single vocabulary is small enough for the plan, so each document is weighed in its row, with no shuffle."""
+        entries = sorted(vocabulary.collect(), key=lambda entry: -entry.occurrences)
+        phrases = [entry.phrase for entry in entries]
+        idfs = F.from_json(F.lit(json.dumps({entry.phrase: entry.idf for entry in entries})), "map<string, double>")
+
+        def term(phrase: Column) -> Column:
+            count = F.size("known") - F.size(F.array_remove("known", phrase))
+            return F.struct(*named(phrase=phrase, term_count=count.cast("long"), idf=idfs[phrase]))
+
+        known = self.documents.select(*self.key, F.filter("phrases", lambda phrase: phrase.isin(phrases)).alias("known"))
+        terms = known.select(*self.key, F.transform(F.array_distinct("known"), term).alias("terms"))
+        sizes = named(
+            squared_length="aggregate(terms, 0D, (total, term) -> total + pow(term.term_count * term.idf, 2))",
+            document_count=F.lit(entries[0].document_count if entries else 0),
+        )
+        return terms.select("*", *sizes).select("*", F.inline_outer("terms")).where("phrase IS NOT NULL")
+
+    def _terms_by_join(self, vocabulary: DataFrame) -> DataFrame:
+        """Vocabularies per group grow with the data, so they are joined; one shuffle serves counts and lengths."""
+        document = [*self.key, *self.groups]
         entries = self.documents.select(*document, F.explode_outer("phrases").alias("phrase"))
-        known = self.vocabulary(vocabulary_size).attach(entries, "inner", salt_by=self.key)
-        # One shuffle by document serves both the counts and the lengths.
+        known = Lookup.of(vocabulary, [*self.groups, "phrase"], "occurrences").attach(entries, "inner", self.key)
         by_term = known.repartition(*document).groupBy(*document, "phrase", "idf", "document_count")
-        counted = by_term.agg(*named(term_count="count(*)", raw="count(*) * idf"))
-        length = F.sqrt(F.expr("sum(raw * raw)").over(Window.partitionBy(*document)))
-        return counted.select(*document, "phrase", "term_count", (F.col("raw") / length).alias("weight"), "document_count")
+        squared_length = F.expr("sum(pow(term_count * idf, 2))").over(Window.partitionBy(*document))
+        return by_term.agg(*named(term_count="count(*)")).withColumn("squared_length", squared_length)
 
     def top_phrases(self, count: int, vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
         """Each group's ``count`` phrases with the highest mean weight; ties go to the alphabetically first."""
         by_phrase = self.weights(vocabulary_size).groupBy(*self.groups, "phrase")
         scores = by_phrase.agg(*named(mean="sum(weight) / max(document_count)"))
         # A group is now at most one vocabulary long. Scores that differ only by summation error share a level.
-        group = Window.partitionBy(*self.groups)
-        descending = group.orderBy(F.desc("mean"), "phrase")
+        descending = Window.partitionBy(*self.groups).orderBy(F.desc("mean"), "phrase")
         steps = scores.withColumn("steps_down", F.lag("mean").over(descending) - F.col("mean") > TIE_TOLERANCE)
         levels = steps.withColumn("level", F.count_if("steps_down").over(descending))
         ranked = top_per_group(levels, self.groups, ["level", "phrase"], count, "phrase_rank")

@@ -10,6 +10,7 @@ from apothecast.functions.dates import is_valid_date
 from apothecast.functions.numbers import parse_number
 from apothecast.operators.cleaning import DrugStatistics, typed_records
 from apothecast.schemas import SHEET, row_key
+from apothecast.sources.inputs import spread
 
 SPIKE_TOLERANCE = 1e-6
 
@@ -32,7 +33,7 @@ def quality_report(records: DataFrame) -> DataFrame:
     """Per drug, null included: rows, bad dates and, among the dated rows, each known fault and the repeats."""
     # Repeats are found by a SHA-256 of the row, so that the texts need not be shuffled.
     digest = F.unhex(F.sha2(F.to_json(F.struct(*SHEET)), 256))
-    examined = records.select(
+    examined = spread(records).select(
         *row_key(records),
         "drug",
         "age_group",

@@ -1,7 +1,8 @@
 """Exact quantiles of groups of any size.
 
 Spark's ``percentile`` gathers every distinct value of a group in one task's memory. Here values are counted first,
-which spreads a hot group over the cluster, and the counts are then ranked in blocks.
+which spreads a hot group over the cluster. Only counts that turn out to be few go to ``percentile``; otherwise they
+are ranked in blocks.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apothecast.functions import as_column, named
+from apothecast.operators.joins import rows_per_block
 from apothecast.operators.series import running_totals
 from apothecast.sources.scratch import measured
 
@@ -38,15 +40,24 @@ class Histogram:
         Quantiles interpolate linearly between neighbouring values and are null for a group without values.
         ``others`` are further aggregates over ``value`` and ``weight``.
         """
-        counted = self.rows.withColumn("values", F.expr("if(value IS NULL, 0, weight)"))
-        ranked = running_totals(counted, self.keys, ["value"], ["values"], self.size)
-        wanted = {name: _quantile(fraction) for name, fraction in fractions.items()}
-        counts = named(row_count="sum(weight)", value_count="max(total_values)")
-        return ranked.groupBy(*self.keys).agg(*counts, *named(**wanted, **others))
+        figures = {"row_count": "sum(weight)", "value_count": "sum(known)"}
+        rows = self.rows.withColumn("known", F.expr("if(value IS NULL, 0, weight)"))
+        if self.size <= rows_per_block(rows.sparkSession, self.size):
+            built_in = f"percentile(value, array({', '.join(f'{p!r}D' for p in fractions.values())}), weight)"
+            figures |= {name: f"{built_in}[{place}]" for place, name in enumerate(fractions)}
+        else:
+            rows = running_totals(rows, self.keys, ["value"], ["known"], self.size)
+            figures |= {name: _quantile(fraction) for name, fraction in fractions.items()}
+        return rows.groupBy(*self.keys).agg(*named(**figures, **others))
+
+    def only_median(self) -> float | None:
+        """The median of a histogram with a single group; None without values."""
+        found = self.quantiles({"median": 0.5}).select("median").collect()
+        return found[0].median if found else None
 
 
 def _quantile(fraction: float) -> str:
-    place = f"({float(fraction)!r}D * (total_values - 1))"
-    below = f"min(if(running_values > floor({place}), value, NULL))"
-    above = f"min(if(running_values > ceil({place}), value, NULL))"
+    place = f"({float(fraction)!r}D * (total_known - 1))"
+    below = f"min(if(running_known > floor({place}), value, NULL))"
+    above = f"min(if(running_known > ceil({place}), value, NULL))"
     return f"{below} + ({above} - {below}) * max({place} - floor({place}))"

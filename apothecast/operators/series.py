@@ -21,20 +21,22 @@ BLOCK = "_block"
 LEAD_IN = "_lead_in"
 
 _PROBES_PER_BLOCK = 32
+_FAN_OUT = 16
+_STRIDES = [_FAN_OUT**level for level in (4, 3, 2, 1, 0)]
 
 
 @dataclass(frozen=True)
 class Blocks:
     """Where each group is cut. ``order`` names ascending columns that are unique within a group.
 
-    ``cuts`` has a row only for groups that are cut, and about ``MAX_BLOCKS`` cut points at most, so it can always
+    ``cuts`` has rows only for groups that are cut, and about ``MAX_BLOCKS`` cut points at most, so it can always
     be broadcast. The cut points decide how evenly the work is shared, never what the result is.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: DataFrame | None = None
-    most_cuts: int = 0
+    widest_stride: int = 0
 
     @classmethod
     def fit(
@@ -51,12 +53,14 @@ class Blocks:
         block_rows = rows_per_block(rows.sparkSession, total_rows)
         if (total_rows if longest_group is None else longest_group) <= block_rows:
             return uncut
-        stride = max(_PROBES_PER_BLOCK, min_rows)
-        probes = rows.select(*keys, F.struct(*order).alias("_cut")).sample(min(1.0, stride / block_rows), seed=0)
-        numbered = probes.withColumn("_probe", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
-        chosen = numbered.where(f"_probe % {stride} = 0").groupBy(*keys)
-        cuts, sizes = measured(chosen.agg(*named(_cuts="sort_array(collect_list(_cut))")), most="max(size(_cuts))")
-        return cls(uncut.keys, uncut.order, cuts, sizes["most"]) if sizes["most"] else uncut
+        probes_per_block = max(_PROBES_PER_BLOCK, min_rows)
+        places = rows.select(*keys, F.struct(*order).alias("_cut"))
+        probes = places.sample(min(1.0, probes_per_block / block_rows), seed=0)
+        ranked = probes.withColumn("_probe", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
+        chosen = ranked.where(f"_probe % {probes_per_block} = 0")
+        numbered = chosen.withColumn("_number", F.expr(f"int(_probe DIV {probes_per_block})"))
+        cuts, sizes = measured(_search_tree(numbered, keys), widest="max(_stride)")
+        return cls(uncut.keys, uncut.order, cuts, sizes["widest"]) if sizes["widest"] else uncut
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -69,15 +73,18 @@ class Blocks:
         return Window.partitionBy(*self.columns).orderBy(*self.order)
 
     def assign(self, rows: DataFrame, only_cut_groups: bool = False) -> DataFrame:
-        """Number each row's block by a binary search of its group's cut points, without a shuffle."""
+        """Number each row's block, from 0, by descending its group's tree of cut points. Nothing is shuffled."""
         if self.cuts is None:
             return rows
-        rows = join_null_safe(rows, F.broadcast(self.cuts), self.keys, "inner" if only_cut_groups else "left")
+        if only_cut_groups:
+            rows = join_null_safe(rows, F.broadcast(self.cuts.select(*self.keys)), self.keys, "left_semi")
         rows = rows.withColumns({"_place": F.struct(*self.order), BLOCK: F.lit(0)})
-        for power in reversed(range(self.most_cuts.bit_length())):
-            step = 2**power
-            rows = rows.withColumn(BLOCK, F.expr(f"{BLOCK} + if(get(_cuts, {BLOCK} + {step - 1}) < _place, {step}, 0)"))
-        return rows.drop("_cuts", "_place")
+        passed = "coalesce(array_size(filter(_cuts, cut -> cut < _place)), 0)"
+        for stride in (stride for stride in _STRIDES if stride <= self.widest_stride):
+            level = self.cuts.where(f"_stride = {stride}").drop("_stride")
+            rows = join_null_safe(rows, F.broadcast(level), self.columns, "left")
+            rows = rows.withColumn(BLOCK, F.expr(f"{BLOCK} + {stride} * {passed}")).drop("_cuts")
+        return rows.drop("_place")
 
     def assign_with_lead_in(self, rows: DataFrame, values: Sequence[str], length: int) -> DataFrame:
         """Assign blocks and start each with copies of the ``length`` rows before it, flagged in ``_lead_in``.
@@ -101,12 +108,19 @@ class Blocks:
             return lookup.attach(assigned)
         table = lookup.rows
         if self.cuts is not None:
-            every_block = F.expr("explode(sequence(0, coalesce(array_size(_cuts), 0)))")
-            table = join_null_safe(table, F.broadcast(self.cuts), self.keys, "left")
-            table = table.withColumn(BLOCK, every_block).drop("_cuts")
+            counts = self.cuts.where("_stride = 1").groupBy(*self.keys).agg(*named(_last="int(sum(size(_cuts)))"))
+            table = join_null_safe(table, F.broadcast(counts), self.keys, "left")
+            table = table.withColumn(BLOCK, F.expr("explode(sequence(0, coalesce(_last, 0)))")).drop("_last")
         return assigned.join(table.hint("merge"), list(self.columns), "left")
 
 
+def _search_tree(numbered_cuts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Nodes of up to 16 cut points, ``_stride`` blocks apart from ``_block`` on, so no row is joined to a long list."""
+    levels = numbered_cuts.withColumn("_stride", F.explode(F.lit(_STRIDES))).where("_number % _stride = 0")
+    first_block = F.expr(f"_number - 1 - (_number - 1) % (_stride * {_FAN_OUT})").alias(BLOCK)
+    return levels.groupBy(*keys, "_stride", first_block).agg(*named(_cuts="collect_list(_cut)"))
+
+
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Sequence[str], row_count: int | None = None
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from apothecast.functions.text import (
     combine_text,
     keyword_hits,
+    lower_text,
     majority_vote,
     polarity_label,
     polarity_score,
@@ -27,7 +28,7 @@ def add_signals(rows: DataFrame, *signals: Signal) -> DataFrame:
 
     All hits are counted in one projection, so a keyword that several lexicons share is searched for once.
     """
-    lowered = {f"_lower_{text}": F.lower(text) for signal in signals for text in signal.texts}
+    lowered = {f"_lower_{text}": lower_text(text) for signal in signals for text in signal.texts}
     hits = {
         f"_{side}_{number}_{text}": keyword_hits(f"_lower_{text}", keywords)
         for number, signal in enumerate(signals)

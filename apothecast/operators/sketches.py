@@ -12,7 +12,6 @@ from apothecast.functions import named
 from apothecast.functions.codes import UNKNOWN
 from apothecast.functions.text import combine_text
 from apothecast.operators.cleaning import upper_fence
-from apothecast.operators.phrases import Corpus
 from apothecast.schemas import TEXTS
 
 # A quantile is off by at most one rank in this many.
@@ -62,14 +61,14 @@ def approx_distinct_profile(dated: DataFrame) -> DataFrame:
     return periods.groupBy("period_name").agg(*named(row_count="sum(row_count)", **estimates))
 
 
-def frequent_phrases(corpus: Corpus, min_share: float = 0.001) -> DataFrame:
-    """Every phrase with at least ``min_share`` of all occurrences, and none with under half of that.
+def frequent_phrases(documents: DataFrame, min_share: float = 0.001) -> DataFrame:
+    """Of the documents' ``phrases``, every one with at least ``min_share`` of all occurrences and none under half that.
 
     A frequent-items sketch of ``m`` counters miscounts by at most ``3.5 / m`` of the total. It is sized to keep that
     below a quarter of ``min_share``, and the cut is made at three quarters. Only sketches are shuffled, in two steps.
     """
     counters = math.ceil(12 / min_share)
-    phrases = corpus.documents.select(
+    phrases = documents.select(
         F.expr(f"pmod(spark_partition_id(), {_MERGE_GROUPS})").alias("share"), F.explode_outer("phrases").alias("phrase")
     )
     shares = phrases.groupBy("share").agg(

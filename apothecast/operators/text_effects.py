@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from apothecast.functions import lexicons, named
 from apothecast.functions.lexicons import NEUTRAL, Lexicon
 from apothecast.functions.numbers import round_half_even
-from apothecast.functions.text import keywords_found
+from apothecast.functions.text import keywords_found, lower_text
 from apothecast.schemas import TEXTS
 from apothecast.sources.inputs import small_table
 
@@ -80,7 +80,7 @@ def keyword_effects(rows: DataFrame, lexicon: Lexicon = lexicons.DEMAND_DRIVERS)
     """For every keyword of a lexicon: the rows and drugs it occurs in, and mean demand with and without it."""
     sides = dict.fromkeys(lexicon.up, lexicon.up_label) | dict.fromkeys(lexicon.down, lexicon.down_label)
     every_row = len(sides)
-    lowered = rows.select("drug", "demand", *(F.lower(text).alias(text) for text in TEXTS))
+    lowered = rows.select("drug", "demand", *(lower_text(text).alias(text) for text in TEXTS))
     # Each row also counts under one extra entry, which yields the overall totals in the same pass.
     entries = F.array_append(keywords_found(list(TEXTS), list(sides)), every_row)
     hits = lowered.select("drug", "demand", F.explode(entries).alias("entry"))

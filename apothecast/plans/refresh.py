@@ -63,9 +63,7 @@ def _rederive(rows: DataFrame, since: date, stored: DataFrame) -> tuple[DataFram
 
 
 def _median_demand(facts: DataFrame) -> float | None:
-    values = facts.selectExpr("'demand' AS measure", "demand")
-    row = Histogram.of(values, ["measure"], "demand").quantiles({"median": 0.5}).first()
-    return None if row is None else row.median
+    return Histogram.of(facts.selectExpr("'demand' AS measure", "demand"), ["measure"], "demand").only_median()
 
 
 def _compare(fresh: DataFrame, stored: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,9 +10,10 @@ from pyspark.sql import functions as F
 
 from apothecast.functions import named
 from apothecast.operators import text_effects
-from apothecast.operators.phrases import Corpus
+from apothecast.operators.phrases import Corpus, record_bigrams
 from apothecast.operators.signals import add_signals, enrich_texts, per_text
 from apothecast.plans.delivery import deliver
+from apothecast.schemas import row_key
 from apothecast.session import run_together
 from apothecast.settings import NOTEBOOK_DRIVERS, NOTEBOOK_SENTIMENT
 from apothecast.sources.scratch import checkpointed, staged
@@ -27,11 +27,11 @@ TOP_BIGRAMS_PER_DRUG = 5
 
 def run_text_report(facts: DataFrame, stop_words: Sequence[str], output: Store) -> DataFrame:
     """Store each section as the table ``text_report_<section>`` and all together, in long form, as ``text_report``."""
-    corpus = Corpus.of_records(facts, stop_words)
     narrow = enrich_texts(facts).select("drug", "final_sentiment", "demand_driver", *CORRELATED)
+    bigrams = record_bigrams(facts, stop_words)
     # Keywords and bigrams are worked out once; the sections then read only those.
-    signals, documents = run_together(output.spark, [lambda: staged(narrow), lambda: staged(corpus.documents)])
-    corpus = replace(corpus, documents=documents)
+    signals, documents = run_together(output.spark, [lambda: staged(narrow), lambda: staged(bigrams)])
+    corpus = Corpus(documents, row_key(facts))
     labels = checkpointed(text_effects.demand_by_label(signals, ["final_sentiment", "demand_driver"]))
     builders = {
         "drug_bigram": lambda: corpus.per("drug").top_phrases(TOP_BIGRAMS_PER_DRUG).drop("phrase_rank"),
@@ -51,7 +51,7 @@ def notebook_text_report(cleaned: DataFrame, stop_words: Sequence[str]) -> DataF
     """The short report of the notebook preset: label counts, demand by sentiment, and 20 bigrams of events and news."""
     signals = add_signals(cleaned, NOTEBOOK_SENTIMENT, NOTEBOOK_DRIVERS)
     labels = checkpointed(text_effects.demand_by_label(signals, ["overall_sentiment", "demand_driver"]))
-    corpus = Corpus.of_records(cleaned, stop_words, ["event_text", "market_news"])
+    corpus = Corpus(record_bigrams(cleaned, stop_words, ["event_text", "market_news"]), row_key(cleaned))
     sections = {
         "sentiment_count": _label_figure(labels, "overall_sentiment", "row_count"),
         "driver_count": _label_figure(labels, "demand_driver", "row_count"),

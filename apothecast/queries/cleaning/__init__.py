@@ -58,6 +58,6 @@ def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of each kind of dirt per drug. The records that cleaning would drop are stored in quarantine."""
-    records = data.text_records(spark, data_dir)
+    records = data.records(spark, data_dir)
     Store.scratch(spark)["records_quarantine"].replace(quality.undated_records(records))
     return quality.quality_report(records)

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from apothecast.operators.cleaning import clean_records, parse_dates
+from apothecast.operators.cleaning import DrugStatistics, clean_records, parse_dates, typed_records
 from apothecast.operators.facts import build_facts
 from apothecast.operators.features import feature_matrix
 from apothecast.operators.forecasts import current_forecasts, pair_with_actuals
-from apothecast.operators.phrases import Corpus
+from apothecast.operators.phrases import record_bigrams
 from apothecast.sources.inputs import read_input, spread, stop_word_list, stream_input, table_path
 
 
@@ -42,14 +42,20 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_records(records(spark, data_dir))
 
 
-def corpus(spark: SparkSession, data_dir: str) -> Corpus:
+def cleaned_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned records, for a query that spends its time on their texts."""
+    raw = records(spark, data_dir)
+    return clean_records(spread(raw), DrugStatistics.fit(typed_records(raw), ["demand"]))
+
+
+def bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bigrams of the three texts of every dated record."""
-    return Corpus.of_records(parse_dates(text_records(spark, data_dir)), stop_words(spark, data_dir))
+    return record_bigrams(parse_dates(text_records(spark, data_dir)), stop_words(spark, data_dir))
 
 
 def matrix(spark: SparkSession, data_dir: str, refit: bool = False) -> DataFrame:
     """The model features of all dated records."""
-    return feature_matrix(build_facts(text_records(spark, data_dir)), refit=refit)
+    return feature_matrix(build_facts(records(spark, data_dir)), refit=refit)
 
 
 def forecasts(spark: SparkSession, data_dir: str) -> DataFrame:

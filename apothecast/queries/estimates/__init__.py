@@ -21,7 +21,7 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_bigram_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bigrams that make up about a thousandth of all bigrams or more, with estimated counts."""
-    return sketches.frequent_phrases(data.corpus(spark, data_dir))
+    return sketches.frequent_phrases(data.bigrams(spark, data_dir))
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

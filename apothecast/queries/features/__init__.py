@@ -17,7 +17,7 @@ _MATRIX_COLUMNS = ("row_id", "split_name", *features.FEATURES, features.TARGET)
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact table as a training and a test partition, and describe both."""
-    split = features.add_split(build_facts(data.text_records(spark, data_dir)))
+    split = features.add_split(build_facts(data.records(spark, data_dir)))
     return features.split_summary(Store.scratch(spark)["demand_splits"].replace(split, partition_by=["split_name"]))
 
 
@@ -44,4 +44,4 @@ def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each numeric feature and the target have shifted from the training to the test period."""
-    return features.drift(features.numeric_features(build_facts(data.records(spark, data_dir)), carry=[]))
+    return features.drift(features.numeric_features(build_facts(data.records(spark, data_dir))))

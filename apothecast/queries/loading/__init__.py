@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from apothecast.functions.dates import midnight
 from apothecast.operators import summaries
-from apothecast.operators.cleaning import clean_records
+from apothecast.operators.cleaning import DrugStatistics, clean_records, typed_records
 from apothecast.plans import merges
 from apothecast.plans.etl import FACTS, MONTHLY, open_facts, run_etl
 from apothecast.plans.refresh import refresh_facts
@@ -22,26 +22,27 @@ from apothecast.sources.store import Store
 def demand_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw records and return the stored fact table."""
     store = Store.scratch(spark)
-    run_etl(data.text_records(spark, data_dir), store)
+    run_etl(data.records(spark, data_dir), store)
     return store[FACTS].read()
 
 
 def notebook_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw records under the notebook preset and return the stored fact table."""
     store = Store.scratch(spark)
-    run_etl(data.text_records(spark, data_dir), store, NOTEBOOK)
+    run_etl(data.records(spark, data_dir), store, NOTEBOOK)
     return store[FACTS].read()
 
 
 def monthly_demand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the monthly statistics per drug, which need neither texts nor history."""
-    cleaned = clean_records(data.records(spark, data_dir), impute=True)
+    records = data.records(spark, data_dir)
+    cleaned = clean_records(records, DrugStatistics.fit(typed_records(records)))
     return Store.scratch(spark)[MONTHLY].replace(summaries.monthly_summary(cleaned))
 
 
 def load_or_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open a new store's fact table twice, building it only the first time, and describe it by year."""
-    store, read_records = Store.scratch(spark), partial(data.text_records, spark, data_dir)
+    store, read_records = Store.scratch(spark), partial(data.records, spark, data_dir)
     open_facts(store, read_records)
     return summaries.extent_by(open_facts(store, read_records), "year_num", total_demand="coalesce(sum(demand), 0D)")
 
@@ -56,6 +57,6 @@ def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_demand_refresh(spark: SparkSession, data_dir: str, since: date = date(2025, 1, 1)) -> DataFrame:
     """Load what had arrived before ``since``, refresh with the rest, and return the fact rows that this changed."""
-    store, records = Store.scratch(spark), data.text_records(spark, data_dir)
+    store, records = Store.scratch(spark), data.records(spark, data_dir)
     run_etl(records.where(F.col("loaded_at") < midnight(since)), store)
     return refresh_facts(records, since, store)

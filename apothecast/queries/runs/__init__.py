@@ -6,7 +6,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from apothecast.operators.cleaning import clean_records
 from apothecast.plans import text_report as text_analysis
 from apothecast.plans.etl import open_facts
 from apothecast.plans.notebook import run_notebook
@@ -19,31 +18,30 @@ from apothecast.sources.store import Store
 def forecast_to_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and compare the models, and return the stock recommendations of the winner."""
     store = Store.scratch(spark)
-    return run_training(open_facts(store, partial(data.text_records, spark, data_dir)), store)
+    return run_training(open_facts(store, partial(data.records, spark, data_dir)), store)
 
 
 def text_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All tables of the text analysis of the stored fact table, in long form."""
     store = Store.scratch(spark)
-    facts = open_facts(store, partial(data.text_records, spark, data_dir))
+    facts = open_facts(store, partial(data.records, spark, data_dir))
     return text_analysis.run_text_report(facts, data.stop_words(spark, data_dir), store)
 
 
 def notebook_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label counts, demand by sentiment and the 20 leading bigrams under the notebook preset."""
-    cleaned = clean_records(data.text_records(spark, data_dir))
-    return text_analysis.notebook_text_report(cleaned, data.stop_words(spark, data_dir))
+    return text_analysis.notebook_text_report(data.cleaned_texts(spark, data_dir), data.stop_words(spark, data_dir))
 
 
 def end_to_end_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole flow under the notebook preset and return its closing summary."""
-    return run_notebook(data.text_records(spark, data_dir), data.stop_words(spark, data_dir), Store.scratch(spark))
+    return run_notebook(data.records(spark, data_dir), data.stop_words(spark, data_dir), Store.scratch(spark))
 
 
 def staged_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the loading stage, resume with the other two, and count the rows of every output."""
     store = Store.scratch(spark)
-    run = partial(run_stages, partial(data.text_records, spark, data_dir), data.stop_words(spark, data_dir), store)
+    run = partial(run_stages, partial(data.records, spark, data_dir), data.stop_words(spark, data_dir), store)
     run(stages=["load"])
     run()
     return output_counts(store)

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from apothecast.operators import text_effects
-from apothecast.operators.cleaning import clean_records, parse_dates
+from apothecast.operators.cleaning import parse_dates
 from apothecast.operators.keyword_lists import score_keyword_lists
 from apothecast.operators.news import add_news_features
 from apothecast.operators.signals import add_signals, enrich_texts, per_text
@@ -78,22 +78,22 @@ def demand_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each drug's mean demand under boosting, neutral and reducing news."""
-    return text_effects.signal_pivot(add_signals(_cleaned(spark, data_dir), DEMAND_DRIVERS))
+    return text_effects.signal_pivot(add_signals(data.cleaned_texts(spark, data_dir), DEMAND_DRIVERS))
 
 
 def sentiment_demand_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlations among the sentiment scores and demand."""
-    return text_effects.correlation_matrix(add_signals(_cleaned(spark, data_dir), FULL_SENTIMENT), CORRELATED)
+    return text_effects.correlation_matrix(add_signals(data.cleaned_texts(spark, data_dir), FULL_SENTIMENT), CORRELATED)
 
 
 def sentiment_uplift_by_drug(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each drug's demand under one sentiment compares with its demand under the others."""
-    return text_effects.uplift_by_drug(add_signals(_cleaned(spark, data_dir), FULL_SENTIMENT))
+    return text_effects.uplift_by_drug(add_signals(data.cleaned_texts(spark, data_dir), FULL_SENTIMENT))
 
 
 def keyword_demand_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each demand keyword occurs, and mean demand with and without it."""
-    return text_effects.keyword_effects(_cleaned(spark, data_dir))
+    return text_effects.keyword_effects(data.cleaned_texts(spark, data_dir))
 
 
 def news_sentiment_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,9 +102,5 @@ def news_sentiment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return featured.select("row_id", "drug", "news_count", "negative_count", "avg_news_score")
 
 
-def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_records(data.text_records(spark, data_dir))
-
-
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich_texts(_cleaned(spark, data_dir), LOADING_SENTIMENT)
+    return enrich_texts(data.cleaned_texts(spark, data_dir), LOADING_SENTIMENT)

@@ -22,6 +22,8 @@ _SIZE_DEFAULTS = {
 _RUNTIME_DEFAULTS = {
     # The JVM lower-cases by the same Unicode rules, without seconds of table building in every new executor.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # The JVM never compiles a longer method, and a stage that matches many keywords can exceed it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streams accept rows however late they come, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

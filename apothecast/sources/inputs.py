@@ -15,6 +15,7 @@ from apothecast.session import apply_defaults
 from apothecast.sources.files import Files
 
 MAX_STOP_WORDS = 50_000
+SPREAD_BYTES = 128 * 1024 * 1024
 STREAM_BYTES_PER_CORE = 128 * 1024 * 1024
 
 
@@ -51,12 +52,15 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share a freshly read table among all cores before costly per-row work.
+    """Share a table among all cores before costly per-row work, if it comes from too few small files to be so already.
 
-    Only a table with fewer splits than half the cores is shuffled, by its first column; a large one never is.
+    Such a table is shuffled by its first column. A large one is returned as it is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, rows.columns[0]) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if 0 < len(files) < cores and sum(Files(spark, file).size(file) for file in files) < SPREAD_BYTES:
+        return rows.repartition(cores, rows.columns[0])
+    return rows
 
 
 def stop_word_list(stop_words: DataFrame) -> list[str]:

@@ -18,7 +18,9 @@ WORKBOOK_ROWS = "workbook_rows"
 
 def start_workbook_ingest(uploads: DataFrame, sink: Sink) -> StreamJob:
     """Keep a raw table with the rows of the newest usable upload of every file name."""
-    job = sink.merge(uploads, WORKBOOK_ROWS, lambda batch, _: merge_uploads(batch, sink.store))
+    # Opening a workbook costs far more than moving it, so every batch is dealt out to all cores.
+    shared = uploads.repartition(sink.store.spark.sparkContext.defaultParallelism, "workbook_id")
+    job = sink.merge(shared, WORKBOOK_ROWS, lambda batch, _: merge_uploads(batch, sink.store))
     return StreamJob(job.query, lambda: job.read().select("file_name", "sheet_row", "workbook_id", *SHEET))
 
 
