@@ -74,7 +74,10 @@ def frequent_phrases(documents: DataFrame, min_share: float = 0.001) -> DataFram
     shares = phrases.groupBy("share").agg(
         *named(sketch=f"approx_top_k_accumulate(phrase, {counters})", occurrences="count(phrase)")
     )
-    merged = shares.agg(*named(sketch=f"approx_top_k_combine(sketch, {counters})", total_count="sum(occurrences)"))
+    # Spark cannot serialise a combination of no sketches. Under a constant key, an empty task emits nothing instead.
+    merged = shares.groupBy(F.lit("all")).agg(
+        *named(sketch=f"approx_top_k_combine(sketch, {counters})", total_count="sum(occurrences)")
+    )
     estimates = merged.where("total_count > 0").selectExpr(
         "total_count", f"inline(approx_top_k_estimate(sketch, {counters})) AS (phrase, estimated_count)"
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from apothecast.operators.facts import build_facts
 from apothecast.operators.joins import Lookup
+from apothecast.operators.quality import undated_records
 from apothecast.operators.summaries import monthly_summary, null_cells
 from apothecast.schemas import SHEET, SHEET_ROW_KEY
 from apothecast.settings import STANDARD, Settings
@@ -20,6 +21,7 @@ from apothecast.sources.store import Store
 
 FACTS = "drug_demand"
 MONTHLY = "monthly_agg"
+QUARANTINE = "records_quarantine"
 REJECTED_WORKBOOKS = "rejected_workbooks"
 
 _log = logging.getLogger(__name__)
@@ -55,6 +57,11 @@ def run_etl(records: DataFrame, store: Store, settings: Settings = STANDARD) ->
     return report
 
 
+def quarantine_undated(records: DataFrame, store: Store) -> None:
+    """Set aside, unchanged, the records that a load drops for want of a valid date."""
+    store[QUARANTINE].replace(undated_records(records))
+
+
 def screen_workbooks(uploads: DataFrame, store: Store) -> tuple[DataFrame, DataFrame, int]:
     """Open every upload once and record the unusable ones. Returns the chunks, the audit and the number rejected."""
     chunks = staged(workbooks.open_workbooks(uploads))

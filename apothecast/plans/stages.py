@@ -52,8 +52,10 @@ def run_stages(
 
 
 def _versions(store: Store, stage: str) -> list[str]:
-    tables = sorted({FACTS, *STAGE_OUTPUTS[stage]})
-    return [folder.removeprefix(store.location) for name in tables for folder in store[name].folders()]
+    """A refresh of the fact table outdates the stages that read it, but not the load that it builds on."""
+    read = [] if stage == "load" else store[FACTS].folders()
+    written = [folder for name in STAGE_OUTPUTS[stage] for folder in store[name].folders()[:1]]
+    return [folder.removeprefix(store.location) for folder in read + written]
 
 
 def output_counts(store: Store) -> DataFrame:

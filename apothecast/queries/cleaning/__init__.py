@@ -10,6 +10,7 @@ from apothecast.operators import cleaning, quality
 from apothecast.operators.cleaning import DrugStatistics
 from apothecast.operators.facts import demand_history
 from apothecast.operators.history import HISTORY
+from apothecast.plans.etl import quarantine_undated
 from apothecast.queries import data
 from apothecast.sources.store import Store
 
@@ -59,5 +60,5 @@ def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of each kind of dirt per drug. The records that cleaning would drop are stored in quarantine."""
     records = data.records(spark, data_dir)
-    Store.scratch(spark)["records_quarantine"].replace(quality.undated_records(records))
+    quarantine_undated(records, Store.scratch(spark))
     return quality.quality_report(records)

@@ -51,11 +51,11 @@ def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_ridge(matrix.where(TRAINING_ROWS))
     if model is None:
         return predict_test_rows(None, matrix).drop("demand", TARGET)
-    model.save(sink.store["ridge_model"])
+    model.save(sink.store[demand.RIDGE_MODEL])
     inbox = new_location(spark, "feature-rows")
     matrix.where(TEST_ROWS).select(*demand.FEATURE_ROWS).write.parquet(inbox)
     feature_rows = stream_parquet(spark, inbox, ddl(demand.FEATURE_ROWS))
-    return demand.start_model_scoring(feature_rows, sink.store["ridge_model"], sink).finish()
+    return demand.start_model_scoring(feature_rows, sink.store[demand.RIDGE_MODEL], sink).finish()
 
 
 def stream_inventory_policy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,4 +74,4 @@ def _sink(spark: SparkSession) -> Sink:
 
 
 def _bounds(spark: SparkSession, data_dir: str, sink: Sink) -> Lookup:
-    return demand.fixed_bounds(data.records(spark, data_dir), CUTOFF, sink.store["clip_bounds"])
+    return demand.fixed_bounds(data.records(spark, data_dir), CUTOFF, sink.store[demand.CLIP_BOUNDS])

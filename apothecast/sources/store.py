@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -102,17 +102,21 @@ class Table:
             merged = overlay(self.read_with_deleted(), _with_deleted_flag(changes), key)
             self.replace(merged, partition_by=writes[0].partition_by)
 
+    def stream_folder(self, schema: StructType) -> str:
+        """The folder for a streaming file sink to append to, which starts out as an empty table."""
+        if not self.exists():
+            self._publish(_Write(self._next_folder(), schema.jsonValue(), "parquet", [], []))
+        return self.folders()[0]
+
     def _write(self, rows: DataFrame, file_format: str, partition_by: Sequence[str], key: Sequence[str]) -> _Write:
-        folder = self._folder(max(self._numbers(), default=0) + 1)
-        rows.write.save(folder, file_format, partitionBy=list(partition_by), **_WRITE_OPTIONS[file_format])
-        manifest = {
-            "schema": rows.schema.jsonValue(),
-            "file_format": file_format,
-            "partition_by": list(partition_by),
-            "key": list(key),
-        }
-        self._files.publish_text(f"{folder}/{_MANIFEST}", json.dumps(manifest))
-        return _Write(folder, **manifest)
+        write = _Write(self._next_folder(), rows.schema.jsonValue(), file_format, list(partition_by), list(key))
+        rows.write.save(write.folder, file_format, partitionBy=write.partition_by, **_WRITE_OPTIONS[file_format])
+        self._publish(write)
+        return write
+
+    def _publish(self, write: _Write) -> None:
+        manifest = asdict(write)
+        self._files.publish_text(f"{manifest.pop('folder')}/{_MANIFEST}", json.dumps(manifest))
 
     def _live_writes(self) -> list[_Write]:
         writes: list[_Write] = []
@@ -126,6 +130,9 @@ class Table:
     def _numbers(self) -> list[int]:
         return [int(name) for name in self._files.names_in(self.location) if name.isdecimal()]
 
+    def _next_folder(self) -> str:
+        return self._folder(max(self._numbers(), default=0) + 1)
+
     def _folder(self, number: int) -> str:
         return f"{self.location}/{number:06d}"
 

@@ -20,6 +20,9 @@ from apothecast.schemas import Schema
 from apothecast.sources.store import Table
 from apothecast.streaming.sinks import Sink, StreamJob
 
+CLIP_BOUNDS = "clip_bounds"
+RIDGE_MODEL = "ridge_model"
+
 FEATURE_ROWS: Schema = {
     "row_id": "bigint",
     "drug": "string",

@@ -18,9 +18,13 @@ class StreamJob:
     query: StreamingQuery
     read: Callable[[], DataFrame]
 
+    def wait(self) -> None:
+        """Block until the stream ends, raising its error if it fails."""
+        self.query.awaitTermination()
+
     def finish(self) -> DataFrame:
         """Wait for the stream to end and return its table."""
-        self.query.awaitTermination()
+        self.wait()
         return self.read()
 
 
@@ -36,10 +40,10 @@ class Sink:
     every: str | None = None
 
     def append(self, rows: DataFrame, name: str) -> StreamJob:
-        """Add each row exactly once to a Parquet folder, by Spark's own commit log."""
-        location = f"{self.store.location}/{name}"
-        query = self._start(rows.writeStream.format("parquet").option("path", location), name)
-        return StreamJob(query, lambda: self.store.spark.read.schema(rows.schema).parquet(location))
+        """Add each row exactly once to a table, by Spark's own commit log."""
+        table = self.store[name]
+        query = self._start(rows.writeStream.format("parquet").option("path", table.stream_folder(rows.schema)), name)
+        return StreamJob(query, table.read)
 
     def merge(self, rows: DataFrame, name: str, apply: Callable[[DataFrame, int], None]) -> StreamJob:
         """Hand every batch and its number to ``apply``, which must cope with getting the last one again."""

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import importlib
+import inspect
+import io
 import math
 import os
-from collections.abc import Iterable, Sequence
+import pkgutil
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import AbstractContextManager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -15,8 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from apothecast import queries
 from apothecast.queries.sql import duckdb_sql
 from apothecast.schemas import INPUTS, ddl
+from apothecast.sources.files import Files
 from apothecast.sources.inputs import small_table, table_path
 
 _SPARK_TYPES = {
@@ -86,3 +94,42 @@ def _close(a: object, b: object, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance)
     return a == b
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made query by name."""
+    areas = (area.name for area in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.") if area.ispkg)
+    return {
+        name: function
+        for area in areas
+        for name, function in inspect.getmembers(importlib.import_module(area), inspect.isfunction)
+        if function.__module__ == area and not name.startswith("_")
+    }
+
+
+def has_sql(name: str) -> bool:
+    """Whether a SQL statement restates the query."""
+    return any(Path(queries.__file__).parent.glob(f"*/{name}.sql"))
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+def stop_before_writing(name: str) -> AbstractContextManager:
+    """Stop any job that has written the data of the table ``name``, just before that write would count."""
+    publish = Files.publish_text
+
+    def publish_or_stop(files: Files, path: str, text: str) -> None:
+        if f"/{name}/" in path:
+            raise Stopped(path)
+        publish(files, path, text)
+
+    return patch.object(Files, "publish_text", publish_or_stop)
