@@ -26,6 +26,7 @@ from apothecast.schemas import ddl
 from apothecast.session import create_session
 from apothecast.settings import NOTEBOOK, STANDARD, Policy, Settings
 from apothecast.sources.inputs import read_input, stop_word_list, stream_input, stream_parquet
+from apothecast.sources.scratch import scratch_scope
 from apothecast.sources.store import Store
 from apothecast.sources.workbooks import read_folder
 from apothecast.streaming import demand, forecasts, news, workbooks
@@ -70,7 +71,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("apothecast").setLevel(logging.INFO)
-    args.job(Store(create_session(), args.store), args)
+    spark = create_session()
+    with scratch_scope(spark):
+        args.job(Store(spark, args.store), args)
 
 
 def _command(name: str, *options: str) -> Callable[[Job], Job]:

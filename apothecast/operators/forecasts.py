@@ -12,7 +12,7 @@ from apothecast.functions.dates import midnight
 from apothecast.functions.numbers import floor_at_zero, is_finite
 from apothecast.operators.cleaning import typed_records
 from apothecast.operators.evaluation import BASELINE, best_model_name, model_metrics
-from apothecast.operators.ranking import latest_per_key
+from apothecast.operators.ranking import drop_copies, latest_per_key
 from apothecast.operators.summaries import first_series
 
 FORECAST_KEY = ("model_name", "row_id")
@@ -54,7 +54,7 @@ def forecast_errors(log: DataFrame, records: DataFrame) -> DataFrame:
 
     Either input may be a stream.
     """
-    forecasts = usable_forecasts(log).drop("drug", "region").dropDuplicates(["forecast_id"])
+    forecasts = drop_copies(usable_forecasts(log).drop("drug", "region"), "forecast_id")
     actuals = typed_records(records).where("demand IS NOT NULL").select("row_id", "drug", "demand_date", "demand")
     outcome = named(
         actual_demand="demand",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from apothecast.functions import named
 from apothecast.operators.joins import Lookup
+from apothecast.operators.ranking import drop_copies
 from apothecast.operators.signals import add_signals
 from apothecast.settings import DEMAND_DRIVERS, FULL_SENTIMENT
 
@@ -27,7 +28,7 @@ def score_news(news: DataFrame) -> DataFrame:
     """
     kept = [column for column in news.columns if column != "body"]
     scored = add_signals(news, *_BODY_SIGNALS).select(*kept, "score", "sentiment", "demand_driver")
-    return scored.dropDuplicates(["news_id"])
+    return drop_copies(scored, "news_id")
 
 
 def drug_mentions(scored: DataFrame) -> DataFrame:

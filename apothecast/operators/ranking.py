@@ -1,9 +1,11 @@
-"""The first few rows of each group."""
+"""The first few rows of each group, chosen so that a hot group is thinned before it is shuffled."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,3 +26,16 @@ def top_per_group(
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: that with the greatest ``order`` columns."""
     return top_per_group(rows, key, [F.desc(column) for column in order], 1).drop("_rank")
+
+
+def drop_copies(rows: DataFrame, identifier: str) -> DataFrame:
+    """One row per value of a non-null numeric ``identifier``, whose rows are all alike.
+
+    In a batch, Spark drops copies within each task before it shuffles. On a stream it doesn't, so that is done here.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[identifier].to_numpy(), return_index=True)[1])
+
+    return (rows.mapInArrow(thin, rows.schema) if rows.isStreaming else rows).dropDuplicates([identifier])

@@ -41,21 +41,6 @@ def signal_pivot(rows: DataFrame) -> DataFrame:
     return rows.where("drug IS NOT NULL").groupBy("drug").agg(*named(**cells))
 
 
-def uplift_by_drug(rows: DataFrame, label: str = "final_sentiment") -> DataFrame:
-    """Per drug and label, mean demand set against that of the same drug's rows with any other label."""
-    known = rows.where("drug IS NOT NULL AND demand IS NOT NULL")
-    totals = known.groupBy("drug", label).agg(*named(row_count="count(*)", total="sum(demand)"))
-    labels = Window.partitionBy("drug").orderBy(label)
-    before, after = labels.rowsBetween(Window.unboundedPreceding, -1), labels.rowsBetween(1, Window.unboundedFollowing)
-    other_total, other_rows = (
-        F.zeroifnull(F.sum(column).over(before)) + F.zeroifnull(F.sum(column).over(after))
-        for column in ("total", "row_count")
-    )
-    means = named(avg_demand="total / row_count", other_avg_demand=F.try_divide(other_total, other_rows))
-    compared = totals.select("drug", label, "row_count", *means)
-    return compared.withColumn("demand_ratio", F.try_divide("avg_demand", "other_avg_demand"))
-
-
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's coefficient for each ordered pair of columns, on the rows where both are known.
 

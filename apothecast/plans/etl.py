@@ -14,6 +14,7 @@ from apothecast.operators.joins import Lookup
 from apothecast.operators.quality import undated_records
 from apothecast.operators.summaries import monthly_summary, null_cells
 from apothecast.schemas import SHEET, SHEET_ROW_KEY
+from apothecast.session import run_together
 from apothecast.settings import STANDARD, Settings
 from apothecast.sources import workbooks
 from apothecast.sources.scratch import measured, staged
@@ -51,8 +52,9 @@ def run_etl(records: DataFrame, store: Store, settings: Settings = STANDARD) ->
     facts = build_facts(records, settings)
     write = partial(store[FACTS].replace, partition_by=["year_num"])
     stored, counts = measured(facts, write, rows_written="count(*)", null_cells=null_cells(facts))
-    store[MONTHLY].replace(monthly_summary(stored, settings.monthly_prescriptions))
-    report = LoadReport(rows_read=records.count(), **counts)
+    summarise = partial(store[MONTHLY].replace, monthly_summary(stored, settings.monthly_prescriptions))
+    rows_read, _ = run_together(store.spark, [records.count, summarise])
+    report = LoadReport(rows_read, **counts)
     _log.info("loaded %s: %s", store.location, report)
     return report
 

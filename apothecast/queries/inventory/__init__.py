@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from apothecast.operators import inventory
+from apothecast.operators import inventory, stock_review
 from apothecast.operators.facts import demand_history
 from apothecast.operators.features import TEST_ROWS, add_split
 from apothecast.plans.training import RECOMMENDATIONS
@@ -43,5 +43,20 @@ def sparse_region_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.smoothed_policy(data.forecasts(spark, data_dir))
 
 
+def error_based_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommendations whose safety stock covers each supplied model's past error."""
+    return stock_review.error_based_policy(data.forecast_pairs(spark, data_dir))
+
+
+def achieved_service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of lead times in which each supplied model's reorder points would have covered actual demand."""
+    return stock_review.achieved_service_levels(data.forecast_pairs(spark, data_dir))
+
+
+def demand_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each drug's ABC class by volume and XYZ class by variability."""
+    return stock_review.demand_classes(data.cleaned(spark, data_dir))
+
+
 def _recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.inventory_policy(data.forecasts(spark, data_dir), inventory.MODEL_POSITION)

@@ -57,6 +57,11 @@ def box_stats_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.season_box_stats(data.cleaned(spark, data_dir), STANDARD.seasons)
 
 
+def promotion_uplift_by_drug(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far promotions inflate each drug's demand."""
+    return summaries.uplift_by_drug(data.cleaned(spark, data_dir), "promotion")
+
+
 def _demand_by_drug(spark: SparkSession, data_dir: str) -> Histogram:
     rows = cleaning.typed_records(data.records(spark, data_dir)).where("drug IS NOT NULL")
     return cleaning.DrugStatistics.fit(rows, ["demand"]).clipped_histogram(["drug"])

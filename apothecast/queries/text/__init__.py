@@ -11,6 +11,7 @@ from apothecast.operators.cleaning import parse_dates
 from apothecast.operators.keyword_lists import score_keyword_lists
 from apothecast.operators.news import add_news_features
 from apothecast.operators.signals import add_signals, enrich_texts, per_text
+from apothecast.operators.summaries import uplift_by_drug
 from apothecast.plans.text_report import CORRELATED
 from apothecast.queries import data
 from apothecast.settings import DEMAND_DRIVERS, FULL_SENTIMENT, LOADING_SENTIMENT, NOTEBOOK_DRIVERS, NOTEBOOK_SENTIMENT
@@ -88,7 +89,7 @@ def sentiment_demand_correlation(spark: SparkSession, data_dir: str) -> DataFram
 
 def sentiment_uplift_by_drug(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each drug's demand under one sentiment compares with its demand under the others."""
-    return text_effects.uplift_by_drug(add_signals(data.cleaned_texts(spark, data_dir), FULL_SENTIMENT))
+    return uplift_by_drug(add_signals(data.cleaned_texts(spark, data_dir), FULL_SENTIMENT), "final_sentiment")
 
 
 def keyword_demand_effect(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -62,5 +63,5 @@ def size_setting(spark: SparkSession, key: str) -> int:
 def run_together(spark: SparkSession, jobs: Sequence[Callable[[], Any]], at_once: int = 4) -> list[Any]:
     """Submit independent Spark jobs side by side, so that one fills the cores another leaves idle."""
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]

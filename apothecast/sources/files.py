@@ -46,3 +46,7 @@ class Files:
             stream.close()
         if not self._system.rename(draft, self._path(path)):
             raise OSError(f"could not publish {path}")
+
+    def remove_scratch(self, folder: str) -> None:
+        """Remove a scratch folder that this run has made."""
+        self._system.delete(self._path(folder), True)

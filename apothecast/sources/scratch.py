@@ -7,15 +7,20 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from apothecast.functions import named
+from apothecast.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -38,7 +43,22 @@ def _own_temporary_folder() -> str:
 
 def new_location(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    location = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    _made_in_scope.get([]).append(location)
+    return location
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the scratch folders that were made inside. Frames that rest on them must not be used later."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for location in made:
+            Files(spark, location).remove_scratch(location)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from apothecast.sources.scratch import scratch_scope
 from apothecast.sources.store import Store
 
 
@@ -47,7 +48,12 @@ class Sink:
 
     def merge(self, rows: DataFrame, name: str, apply: Callable[[DataFrame, int], None]) -> StreamJob:
         """Hand every batch and its number to ``apply``, which must cope with getting the last one again."""
-        query = self._start(rows.writeStream.outputMode("update").foreachBatch(apply), name)
+
+        def apply_tidily(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.store.spark):
+                apply(batch, batch_id)
+
+        query = self._start(rows.writeStream.outputMode("update").foreachBatch(apply_tidily), name)
         return StreamJob(query, self.store[name].read)
 
     def upsert(self, aggregates: DataFrame, name: str, key: Sequence[str]) -> StreamJob:

@@ -6,13 +6,15 @@ import csv
 import json
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 
+from apothecast.session import run_together
 from apothecast.sources import store as store_module
 from apothecast.sources.inputs import small_table
-from apothecast.sources.scratch import CHECKPOINT_SETTING, new_location, shared_folder, staged
+from apothecast.sources.scratch import CHECKPOINT_SETTING, new_location, scratch_scope, shared_folder, staged
 from apothecast.sources.store import DELETED
 from tests.helpers import assert_same_rows, plan_of
 
@@ -86,6 +88,16 @@ def test_scratch_lies_in_the_configured_folder(spark):
     assert all(folder in file for file in staged(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_only_the_scratch_made_inside_it(spark):
+    outside = staged(spark.range(3))
+    with scratch_scope(spark):
+        (inside,) = run_together(spark, [lambda: staged(spark.range(3))])
+        files = [Path(urlparse(file).path) for file in inside.inputFiles()]
+        assert all(file.exists() for file in files)
+    assert files and not any(file.exists() for file in files)
+    assert outside.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
