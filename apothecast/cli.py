@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from apothecast.models.ridge import fit_ridge
 from apothecast.operators import quality
+from apothecast.operators.cleaning import admit_date_formats
 from apothecast.operators.features import TRAINING_ROWS, feature_matrix
 from apothecast.operators.joins import Lookup
 from apothecast.plans import etl, merges
@@ -46,7 +47,7 @@ _OPTIONS = {
     "features": {"required": True, "help": "Parquet file or folder of prepared feature rows"},
     "stop-words": {"required": True, "help": "Parquet file with a column word"},
     "table": {"required": True, "help": "name of a stored table"},
-    "since": {"required": True, "type": date.fromisoformat, "help": "first day of arrivals not loaded yet"},
+    "date-pattern": {"action": "append", "help": "a further date format to accept, such as dd/MM/yyyy"},
     "every": {"help": "keep running with a batch this often, such as '1 minute'; by default catch up and end"},
     "cutoff": {"type": date.fromisoformat, "default": STANDARD.cutoff, "help": "first day of the test period"},
     "trees": {"type": int, "default": STANDARD.forest.trees, "help": "trees in the forest and in the boosted model"},
@@ -107,21 +108,21 @@ def _live_inputs(store: Store, args: Namespace) -> tuple[DataFrame, Lookup, Sink
     return stream_input(store.spark, args.records, "demand_records"), bounds, Sink(store, args.every)
 
 
-@_command("load", "records")
+@_command("load", "records", "date-pattern")
 def _load(store: Store, args: Namespace) -> None:
     """Clean raw records and replace the fact table and monthly summary."""
-    etl.run_etl(_records(store, args.records), store)
+    etl.run_etl(admit_date_formats(_records(store, args.records), args.date_pattern), store)
 
 
 @_command("load-workbooks", "folder")
 def _load_workbooks(store: Store, args: Namespace) -> None:
-    """Do the same from a folder of xlsx files."""
+    """Replace the fact table and monthly summary from a folder of xlsx files."""
     etl.run_workbook_etl(read_folder(store.spark, args.folder), store)
 
 
 @_command("load-uploads", "uploads")
 def _load_uploads(store: Store, args: Namespace) -> None:
-    """Do the same from a table of uploaded workbooks."""
+    """Replace the fact table and monthly summary from a table of uploaded workbooks."""
     etl.run_workbook_etl(read_input(store.spark, args.uploads, "demand_workbooks"), store)
 
 
@@ -133,10 +134,10 @@ def _check(store: Store, args: Namespace) -> None:
     store["data_quality_report"].replace(quality.quality_report(records))
 
 
-@_command("refresh", "records", "since")
+@_command("refresh", "records")
 def _refresh(store: Store, args: Namespace) -> None:
     """Merge new and late records into the fact table and monthly summary."""
-    store["refresh_changes"].replace(refresh_facts(_records(store, args.records), args.since, store))
+    store["refresh_changes"].replace(refresh_facts(_records(store, args.records), store))
 
 
 @_command("correct", "records", "corrections")
@@ -147,6 +148,12 @@ def _correct(store: Store, args: Namespace) -> None:
     merges.merge_corrections(read_input(store.spark, args.corrections, "demand_corrections"), store)
 
 
+@_command("load-corrected")
+def _load_corrected(store: Store, _: Namespace) -> None:
+    """Replace the fact table and monthly summary from the stored, corrected records."""
+    etl.run_etl(merges.corrected_records(store), store)
+
+
 @_command("merge-forecasts", "forecasts")
 def _merge_forecasts(store: Store, args: Namespace) -> None:
     """Merge a load of supplied forecasts into the table of current ones."""

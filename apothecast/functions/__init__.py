@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,3 +16,8 @@ def as_column(column: Column | str) -> Column:
 def named(**columns: Column | str) -> list[Column]:
     """Alias each column, or SQL expression, with its keyword."""
     return [(F.expr(value) if isinstance(value, str) else value).alias(name) for name, value in columns.items()]
+
+
+def one_row_each(variants: Iterable[Sequence[Column]]) -> Column:
+    """A generator that repeats a row once for every variant, a list of equally named columns."""
+    return F.inline(F.array(*(F.struct(*columns) for columns in variants)))

@@ -32,7 +32,7 @@ def is_valid_date(column: Column | str) -> Column:
 
 
 def to_iso_date(column: Column | str, formats: Sequence[str]) -> Column:
-    """Rewrite dates in one of the given Spark patterns, such as ``dd/MM/yyyy``, as ISO text. Others stay as they are."""
+    """Rewrite dates in one of the given Spark patterns, such as ``dd/MM/yyyy``, as ISO text; keep all others."""
     text = as_column(column)
     days = [F.try_to_date(F.trim(text), pattern).cast("string") for pattern in formats]
     return F.when(is_valid_date(text), text).otherwise(F.coalesce(*days, text))

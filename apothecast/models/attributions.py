@@ -67,10 +67,10 @@ def explain(model: TreeModel | None, rows: DataFrame) -> DataFrame:
 
 
 def _local_trees(nodes: DataFrame) -> list[Tree]:
-    weighted = nodes.selectExpr("tree", "node", "value * weight AS value", "feature_index", "threshold", "left", "right")
+    weighted = nodes.withColumn("value", F.expr("value * weight")).drop("weight", "error_removed")
     table = weighted.toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
     starts = np.flatnonzero(table["node"].to_numpy() == 0)[1:]
-    pieces = {name: np.split(table[name].to_numpy(), starts) for name in table.column_names[2:]}
+    pieces = {name: np.split(table[name].to_numpy(), starts) for name in table.column_names}
     return [dict(zip(pieces, tree)) for tree in zip(*pieces.values())]
 
 

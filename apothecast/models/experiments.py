@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apothecast.functions import named
+from apothecast.functions import named, one_row_each
 from apothecast.functions.dates import CALENDAR_PARTS, year_month
 from apothecast.models.moments import moments_by
 from apothecast.models.ridge import PARAMETERS, RidgeModel, attached_prediction, pooled_moments
@@ -39,10 +39,10 @@ def ablation(
         return small_table(matrix.sparkSession, [], "dropped_group string, feature_count int, mae double, rmse double")
     models = {name: RidgeModel.solve(moments, _COLUMNS, penalty, without=dropped) for name, dropped in groups.items()}
     variants = (
-        F.struct(*named(dropped_group=F.lit(name), feature_count=F.lit(len(fit.features)), predicted_demand=fit.prediction()))
+        named(dropped_group=F.lit(name), feature_count=F.lit(len(fit.features)), predicted_demand=fit.prediction())
         for name, fit in models.items()
     )
-    pairs = matrix.where(TEST_ROWS).select(*named(actual_demand=TARGET), F.inline(F.array(*variants)))
+    pairs = matrix.where(TEST_ROWS).select(*named(actual_demand=TARGET), one_row_each(variants))
     return pairs.groupBy("dropped_group", "feature_count").agg(*error_metrics("mae", "rmse"))
 
 

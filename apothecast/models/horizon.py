@@ -35,7 +35,8 @@ def recursive_forecast(history: DataFrame, gap_value: float | None, steps: int =
 
     extended = F.aggregate(F.expr(f"sequence(1, {steps})"), F.col("recent.demand"), take_step)
     predicted = F.posexplode(F.reverse(F.slice(extended, 1, steps))).alias("place", "predicted_demand")
-    return series_ends(history).select("drug", predicted).selectExpr("drug", "place + 1 AS step_num", "predicted_demand")
+    forecasts = series_ends(history).select("drug", predicted)
+    return forecasts.selectExpr("drug", "place + 1 AS step_num", "predicted_demand")
 
 
 def seasonal_benchmark(
@@ -54,7 +55,8 @@ def seasonal_benchmark(
     }
     known = monthly.where("avg_demand IS NOT NULL")
     series = checkpointed(known.selectExpr("drug", "12 * year_num + month_num - 1 AS month_index", "avg_demand"))
-    fits = fit_per_drug(series.where(f"month_index < {first}").withColumns(waves), list(waves), "avg_demand", min_months)
+    past = series.where(f"month_index < {first}").withColumns(waves)
+    fits = fit_per_drug(past, list(waves), "avg_demand", min_months)
     ahead = fits.withColumn("month_index", F.expr(f"explode(sequence({first}, {first + months_ahead - 1}))"))
     figures = named(
         year_month="format_string('%04d-%02d', month_index DIV 12, pmod(month_index, 12) + 1)",

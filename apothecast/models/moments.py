@@ -19,7 +19,9 @@ from apothecast.functions import as_column
 
 _ARRAYS = ("mean", "comoment", "low", "high")
 _SCHEMA = "group string, row_count bigint, " + ", ".join(f"{name} array<double>" for name in _ARRAYS)
-_ARROW_SCHEMA = pa.schema({"group": pa.string(), "row_count": pa.int64()} | dict.fromkeys(_ARRAYS, pa.list_(pa.float64())))
+_ARROW_SCHEMA = pa.schema(
+    {"group": pa.string(), "row_count": pa.int64(), **dict.fromkeys(_ARRAYS, pa.list_(pa.float64()))}
+)
 _GROUPS_PER_BATCH = 1_024
 
 

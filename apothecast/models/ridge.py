@@ -50,8 +50,8 @@ class RidgeModel:
         unit = varies / scales
         gram = moments.comoment[np.ix_(used, used)] * np.outer(unit, unit)
         coefficients = np.linalg.solve(gram + penalty * np.eye(len(used)), moments.comoment[used, -1] * unit)
-        features = [columns[place] for place in used]
-        return cls(features, moments.mean[used].tolist(), scales.tolist(), coefficients.tolist(), float(moments.mean[-1]))
+        features, intercept = [columns[place] for place in used], float(moments.mean[-1])
+        return cls(features, moments.mean[used].tolist(), scales.tolist(), coefficients.tolist(), intercept)
 
     def parameters(self) -> tuple:
         """The values of the columns ``PARAMETERS``."""
@@ -94,7 +94,7 @@ def fit_ridge(
 def fit_per_drug(
     rows: DataFrame, features: Sequence[str], target: str, min_rows: int, penalty: float = RIDGE_PENALTY
 ) -> DataFrame:
-    """The ``train_rows`` and model parameters of every drug with at least ``min_rows`` rows, solved on the executors."""
+    """The ``train_rows`` and model parameters of every drug with at least ``min_rows`` rows, solved in tasks."""
     columns = [*features, target]
     schema = StructType.fromDDL(f"drug string, train_rows bigint, {PARAMETERS}")
 

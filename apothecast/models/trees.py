@@ -52,11 +52,12 @@ class TrainingSet:
         spark = matrix.sparkSession
         partitions = _partition_count(spark, count)
         arranged = training.select(*key, *features, TARGET).repartition(partitions, *key).sortWithinPartitions(*key)
-        return cls(checkpointed(_with_vector(arranged, features).select("features", TARGET)), tuple(features), max_target)
+        vectors = _with_vector(arranged, features).select("features", TARGET)
+        return cls(checkpointed(vectors), tuple(features), max_target)
 
 
 def _partition_count(spark: SparkSession, row_count: int) -> int:
-    """Partitions of the set size until every core has one; from there they may grow twentyfold before more are added."""
+    """Partitions of the set size until every core has one; then they grow twentyfold before more are added."""
     thin = math.ceil(row_count / size_setting(spark, TREE_PARTITION_ROWS))
     return max(min(thin, spark.sparkContext.defaultParallelism), math.ceil(thin / 20))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from apothecast.functions import as_column, named
 from apothecast.functions.codes import UNKNOWN, binary_flag, repair_code
-from apothecast.functions.dates import calendar_parts, is_valid_date
+from apothecast.functions.dates import calendar_parts, is_valid_date, to_iso_date
 from apothecast.functions.numbers import clip_to_bound, floor_at_zero, parse_number
 from apothecast.operators.joins import Lookup
 from apothecast.operators.quantiles import Histogram
@@ -23,6 +23,11 @@ FENCE_PERCENTILES = {"p05": 0.05, "p95": 0.95}
 FENCE_SPANS = 3
 
 
+def admit_date_formats(records: DataFrame, formats: Sequence[str]) -> DataFrame:
+    """Rewrite dates keyed in one of ``formats`` as ISO text, so that they count as valid. No format is guessed."""
+    return records.withColumn("demand_date", to_iso_date("demand_date", formats)) if formats else records
+
+
 def parse_dates(records: DataFrame, column: str = "demand_date") -> DataFrame:
     """Keep the records with a valid date and type that date."""
     return records.where(is_valid_date(column)).withColumn(column, F.col(column).try_cast("timestamp_ntz"))
@@ -66,8 +71,9 @@ class DrugStatistics:
         """Fit on ``rows``. The statistic of a measure that is left out, and those of a null drug, are null."""
         values = rows.unpivot("drug", list(measures), "measure", "value")
         histogram = Histogram.of(values, ["drug", "measure"], "value")
-        quantiles = histogram.quantiles({**FENCE_PERCENTILES, "p50": 0.5}).withColumn("fence", upper_fence("p05", "p95"))
-        table = quantiles.groupBy("drug").agg(
+        quantiles = histogram.quantiles({**FENCE_PERCENTILES, "p50": 0.5})
+        fenced = quantiles.withColumn("fence", upper_fence("p05", "p95"))
+        table = fenced.groupBy("drug").agg(
             *named(
                 drug_rows="max(row_count)",
                 upper_bound="max(fence) FILTER (WHERE measure = 'demand' AND drug IS NOT NULL)",
@@ -83,8 +89,7 @@ class DrugStatistics:
     def clipped_histogram(self, keys: Sequence[str]) -> Histogram:
         """The fitted rows' clipped demand per ``drug`` or per ``measure``, without reading those rows again."""
         demand = self.lookup.attach(self.histogram.rows.where("measure = 'demand'"), salt_by=["value"])
-        clipped = demand.withColumn("value", clip_to_bound("value", "upper_bound"))
-        return Histogram.of(clipped, keys, "value", "weight")
+        return self.histogram.regrouped(demand.withColumn("value", clip_to_bound("value", "upper_bound")), keys)
 
     def overall_median(self) -> float | None:
         """The median of clipped demand over all drugs."""

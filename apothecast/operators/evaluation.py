@@ -18,12 +18,13 @@ PUBLISHED_DECIMALS = {"mae": 2, "rmse": 2, "r2": 4, "mape_pct": 2}
 
 _ERROR = "(predicted_demand - actual_demand)"
 _MSE = f"avg({_ERROR} * {_ERROR})"
+_ACTUALS_VARY = "min(actual_demand) < max(actual_demand)"
 _METRICS = {
     "pair_count": "count(*)",
     "mean_error": f"avg({_ERROR})",
     "mae": f"avg(abs({_ERROR}))",
     "rmse": f"sqrt({_MSE})",
-    "r2": f"if(min(actual_demand) < max(actual_demand), 1 - try_divide({_MSE}, var_pop(actual_demand)), double({_MSE} = 0))",
+    "r2": f"if({_ACTUALS_VARY}, 1 - try_divide({_MSE}, var_pop(actual_demand)), double({_MSE} = 0))",
     "mape_pct": f"100 * avg(abs(try_divide({_ERROR}, actual_demand)))",
 }
 
@@ -40,7 +41,8 @@ def model_metrics(pairs: DataFrame, baseline: str = BASELINE, preference: Sequen
     ``preference``, then by name.
     """
     exact = pairs.groupBy("model_name").agg(*error_metrics("pair_count", *PUBLISHED_DECIMALS))
-    metrics = checkpointed(exact.withColumns({name: round_half_even(name, n) for name, n in PUBLISHED_DECIMALS.items()}))
+    rounded = {metric: round_half_even(metric, decimals) for metric, decimals in PUBLISHED_DECIMALS.items()}
+    metrics = checkpointed(exact.withColumns(rounded))
     name = F.col("model_name")
     favour = F.array_position(F.lit(list(preference)[::-1]).cast("array<string>"), name)
     best = metrics.where(name != baseline).agg(F.min_by(name, F.struct("rmse", -favour, name))).scalar()
@@ -62,13 +64,15 @@ def best_model_per_drug(pairs: DataFrame, baseline: str = BASELINE) -> DataFrame
         F.min(F.when(~is_baseline, F.struct("rmse", "model_name", "pair_count"))).alias("best"),
         F.max(F.when(is_baseline, F.col("rmse"))).alias("baseline_rmse"),
     )
-    return chosen.where("best IS NOT NULL").select("drug", "best.model_name", "best.pair_count", "best.rmse", "baseline_rmse")
+    contested = chosen.where("best IS NOT NULL")
+    return contested.select("drug", "best.model_name", "best.pair_count", "best.rmse", "baseline_rmse")
 
 
 def segment_errors(pairs: DataFrame, kinds: Sequence[str] = SEGMENT_KINDS) -> DataFrame:
     """Bias and error of each model within every value of each of the columns ``kinds``."""
     as_text = pairs.withColumns({kind: F.expr(f"string({kind})") for kind in kinds})
-    segments = as_text.unpivot(["model_name", "predicted_demand", "actual_demand"], list(kinds), "segment_kind", "segment")
+    kept = ["model_name", "predicted_demand", "actual_demand"]
+    segments = as_text.unpivot(kept, list(kinds), "segment_kind", "segment")
     metrics = error_metrics("pair_count", "mean_error", "mae", "rmse", "mape_pct")
     return segments.groupBy("model_name", "segment_kind", "segment").agg(*metrics)
 
@@ -77,7 +81,11 @@ def forecast_hierarchy(pairs: DataFrame) -> DataFrame:
     """Monthly predicted and actual totals per drug and region, rolled up to regions and to the nation."""
     month = ["model_name", "year_month"]
     levels = [month, [*month, "region"], [*month, "region", "drug"]]
-    totals = {"pair_count": "count(*)", "predicted_total": "sum(predicted_demand)", "actual_total": "sum(actual_demand)"}
+    totals = {
+        "pair_count": "count(*)",
+        "predicted_total": "sum(predicted_demand)",
+        "actual_total": "sum(actual_demand)",
+    }
     finest = pairs.withColumn("year_month", year_month("demand_date")).groupBy(*levels[-1]).agg(*named(**totals))
     level = "CASE grouping_id() WHEN 0 THEN 'drug' WHEN 1 THEN 'regional' ELSE 'national' END"
     sums = named(level_name=level, **{name: f"sum({name})" for name in totals})

@@ -61,8 +61,8 @@ def category_codes(split: DataFrame, features: Sequence[str] = CATEGORICAL) -> D
     """
     members = split.unpivot("split_name", list(features), "feature", "member").groupBy("feature", "member")
     counts = members.agg(*named(train_rows=f"count_if({TRAINING_ROWS})", test_rows=f"count_if({TEST_ROWS})"))
-    flagged = counts.select("*", *named(unnamed="member IS NULL", train="int(train_rows > 0)", test="int(test_rows > 0)"))
-    ranked = running_totals(flagged, ["feature"], ["unnamed", "member"], ["train", "test"])
+    flags = named(unnamed="member IS NULL", train="int(train_rows > 0)", test="int(test_rows > 0)")
+    ranked = running_totals(counts.select("*", *flags), ["feature"], ["unnamed", "member"], ["train", "test"])
     codes = named(
         code="int(if(train = 1, running_train - 1, total_train))",
         refit_code="int(if(test = 1, running_test - 1, NULL))",
@@ -72,7 +72,7 @@ def category_codes(split: DataFrame, features: Sequence[str] = CATEGORICAL) -> D
 
 def encode_categories(split: DataFrame, features: Sequence[str] = CATEGORICAL, refit: bool = False) -> DataFrame:
     """Add ``<feature>_code`` for each feature. With ``refit``, test rows get codes fitted on the test rows alone."""
-    table = category_codes(split, features).selectExpr("*", "train_rows + test_rows AS uses").drop("train_rows", "test_rows")
+    table = category_codes(split, features).withColumn("uses", F.expr("train_rows + test_rows"))
     feature_bytes = {name: f"sum(if(feature = '{name}', {row_bytes(table)}, 0))" for name in features}
     codes, sizes = measured(table, uses=f"sum(uses) DIV {len(features)}", **feature_bytes)
     code = F.expr(f"if({TEST_ROWS}, refit_code, code)" if refit else "code")

@@ -44,8 +44,9 @@ def actual_vs_predicted(current: DataFrame, facts: DataFrame, cutoff: date, drug
     tested = facts.where(F.col("demand_date") >= midnight(cutoff))
     series = first_series(tested.selectExpr("row_id", "drug", "demand_date", "demand AS actual_demand"), drugs)
     predicted = current.where(F.col("model_name") == best).select("row_id", "predicted_demand")
-    return series.join(predicted, "row_id", "left").select(
-        "row_id", "drug", "demand_date", "series_position", "actual_demand", best.alias("model_name"), "predicted_demand"
+    lined_up = series.join(predicted, "row_id", "left").withColumn("model_name", best)
+    return lined_up.select(
+        "row_id", "drug", "demand_date", "series_position", "actual_demand", "model_name", "predicted_demand"
     )
 
 

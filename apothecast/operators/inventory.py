@@ -11,7 +11,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from apothecast.functions import named
+from apothecast.functions import named, one_row_each
 from apothecast.functions.numbers import round_half_even
 from apothecast.operators.joins import Lookup
 from apothecast.operators.ranking import top_per_group
@@ -34,7 +34,8 @@ def forecast_spread(forecasts: DataFrame, keys: Sequence[str], column: str = "pr
 
 def _stock_levels(service_z: Column, lead_days: Column) -> dict[str, Column]:
     safety = service_z * F.col("deviation") * F.sqrt(lead_days)
-    return {"safety_stock": round_half_even(safety), "reorder_point": round_half_even(lead_days * F.col("mean") + safety)}
+    expected = lead_days * F.col("mean")
+    return {"safety_stock": round_half_even(safety), "reorder_point": round_half_even(expected + safety)}
 
 
 def recommend(spread: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -79,13 +80,14 @@ def scenarios(
 ) -> DataFrame:
     """Stock summed over the drugs of each region, for every service level and lead time."""
     cases = (
-        F.struct(*named(service_pct=F.lit(percent), lead_days=F.lit(days), service_z=F.lit(z)))
+        named(service_pct=F.lit(percent), lead_days=F.lit(days), service_z=F.lit(z))
         for (percent, z), days in product(service_levels.items(), lead_times)
     )
-    planned = forecast_spread(forecasts, keys).select("*", F.inline(F.array(*cases)))
+    planned = forecast_spread(forecasts, keys).select("*", one_row_each(cases))
     levels = _stock_levels(F.col("service_z"), F.col("lead_days"))
     regions = planned.groupBy(*(key for key in keys if key != "drug"), "service_pct", "lead_days", "service_z")
-    return regions.agg(*named(drug_count="count(*)", **{f"total_{name}": F.sum(level) for name, level in levels.items()}))
+    totals = {f"total_{name}": F.sum(level) for name, level in levels.items()}
+    return regions.agg(*named(drug_count="count(*)", **totals))
 
 
 def top_positions(recommendations: DataFrame, per: Sequence[str] = (), count: int = 10) -> DataFrame:

@@ -7,7 +7,7 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from apothecast.functions import named
+from apothecast.functions import named, one_row_each
 from apothecast.functions.lexicons import Lexicon
 from apothecast.functions.text import combine_text, keyword_hits, lower_text, polarity_label, polarity_score
 from apothecast.operators.joins import Lookup
@@ -19,7 +19,9 @@ _ANCHOR_LENGTH = 3
 _LABELS = Lexicon((), (), up_label="Up", down_label="Down")
 
 
-def score_keyword_lists(records: DataFrame, keyword_lists: DataFrame, max_inlined: int = MAX_INLINED_ENTRIES) -> DataFrame:
+def score_keyword_lists(
+    records: DataFrame, keyword_lists: DataFrame, max_inlined: int = MAX_INLINED_ENTRIES
+) -> DataFrame:
     """Hits, score and label for each record and each list that has a hit in the record's combined text.
 
     Keywords match as literal substrings, whatever their case. Up to ``max_inlined`` entries become part of the plan,
@@ -39,14 +41,11 @@ def _inlined_hits(texts: DataFrame, entries: list[Row]) -> DataFrame:
     lists: dict[str, dict[str, list[str]]] = defaultdict(lambda: {"up": [], "down": []})
     for entry in entries:
         lists[entry.list_name][entry.side].append(entry.keyword)
-    counts = [
-        F.struct(
-            F.lit(name).alias("list_name"),
-            *(keyword_hits("text", keywords).alias(f"{side}_hits") for side, keywords in sides.items()),
-        )
+    counts = (
+        named(list_name=F.lit(name), **{f"{side}_hits": keyword_hits("text", listed) for side, listed in sides.items()})
         for name, sides in lists.items()
-    ]
-    return texts.select(*row_key(texts), F.inline(F.array(*counts)))
+    )
+    return texts.select(*row_key(texts), one_row_each(counts))
 
 
 def _joined_hits(texts: DataFrame, entries: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from apothecast.functions import named
+from apothecast.functions import named, one_row_each
 from apothecast.functions.numbers import round_half_even
 from apothecast.functions.text import combine_text, ngrams, tokenize
 from apothecast.operators.joins import Lookup
@@ -28,7 +28,7 @@ def ngram_documents(
     versions = [named(ngram_size=F.lit(size), phrases=ngrams("tokens", size)) for size in sizes]
     if len(versions) == 1:
         return tokens.select(*keep, *versions[0])
-    return tokens.select(*keep, F.inline(F.array(*map(F.struct, versions))))
+    return tokens.select(*keep, one_row_each(versions))
 
 
 def record_bigrams(rows: DataFrame, stop_words: Sequence[str], texts: Sequence[str] = tuple(TEXTS)) -> DataFrame:
@@ -82,7 +82,7 @@ class Corpus:
             count = F.size("known") - F.size(F.array_remove("known", phrase))
             return F.struct(*named(phrase=phrase, term_count=count.cast("long"), idf=idfs[phrase]))
 
-        known = self.documents.select(*self.key, F.filter("phrases", lambda phrase: phrase.isin(phrases)).alias("known"))
+        known = self.documents.withColumn("known", F.filter("phrases", lambda phrase: phrase.isin(phrases)))
         terms = known.select(*self.key, F.transform(F.array_distinct("known"), term).alias("terms"))
         sizes = named(
             squared_length="aggregate(terms, 0D, (total, term) -> total + pow(term.term_count * term.idf, 2))",

@@ -21,7 +21,7 @@ from apothecast.sources.scratch import measured
 
 @dataclass(frozen=True)
 class Histogram:
-    """How often each value, null included, occurs in each group: materialised rows of keys, ``value``, ``weight``."""
+    """How often each value, even null, occurs in each group: at most ``size`` rows of keys, ``value``, ``weight``."""
 
     rows: DataFrame
     keys: tuple[str, ...]
@@ -34,6 +34,17 @@ class Histogram:
         counts, sizes = measured(grouped.agg(*named(weight=f"sum({weight or 1})")), size="count(*)")
         return cls(counts, tuple(keys), sizes["size"])
 
+    @property
+    def is_small(self) -> bool:
+        """Whether all groups together would fit one task."""
+        return self.size <= rows_per_block(self.rows.sparkSession, self.size)
+
+    def regrouped(self, changed: DataFrame, keys: Sequence[str]) -> Histogram:
+        """The histogram of these rows after their values were ``changed``. Only a large one is worth counting again."""
+        if self.is_small:
+            return Histogram(changed.select(*keys, "value", "weight"), tuple(keys), self.size)
+        return Histogram.of(changed, keys, "value", "weight")
+
     def quantiles(self, fractions: Mapping[str, float], **others: Column | str) -> DataFrame:
         """One row per group: ``row_count``, non-null ``value_count``, the named quantiles and ``others``.
 
@@ -42,7 +53,9 @@ class Histogram:
         """
         figures = {"row_count": "sum(weight)", "value_count": "sum(known)"}
         rows = self.rows.withColumn("known", F.expr("if(value IS NULL, 0, weight)"))
-        if self.size <= rows_per_block(rows.sparkSession, self.size):
+        if self.is_small:
+            # Shuffling by the first key alone lets a caller roll the groups up to it without another shuffle.
+            rows = rows.repartition(self.keys[0])
             built_in = f"percentile(value, array({', '.join(f'{p!r}D' for p in fractions.values())}), weight)"
             figures |= {name: f"{built_in}[{place}]" for place, name in enumerate(fractions)}
         else:

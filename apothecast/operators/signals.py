@@ -1,4 +1,4 @@
-"""Keyword sentiment and demand signals of free text. These are projections: they shuffle nothing and work on streams."""
+"""Keyword sentiment and demand signals of free text. These shuffle nothing and work on streams too."""
 
 from __future__ import annotations
 

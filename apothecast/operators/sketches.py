@@ -68,9 +68,8 @@ def frequent_phrases(documents: DataFrame, min_share: float = 0.001) -> DataFram
     below a quarter of ``min_share``, and the cut is made at three quarters. Only sketches are shuffled, in two steps.
     """
     counters = math.ceil(12 / min_share)
-    phrases = documents.select(
-        F.expr(f"pmod(spark_partition_id(), {_MERGE_GROUPS})").alias("share"), F.explode_outer("phrases").alias("phrase")
-    )
+    share = f"pmod(spark_partition_id(), {_MERGE_GROUPS})"
+    phrases = documents.select(*named(share=share, phrase=F.explode_outer("phrases")))
     shares = phrases.groupBy("share").agg(
         *named(sketch=f"approx_top_k_accumulate(phrase, {counters})", occurrences="count(phrase)")
     )

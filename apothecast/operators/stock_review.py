@@ -72,8 +72,8 @@ def demand_classes(facts: DataFrame) -> DataFrame:
     figures = named(demand="sum(demand)", variation="try_divide(stddev_samp(demand), avg(demand))")
     drugs = facts.where("drug IS NOT NULL").groupBy("drug").agg(*figures).where("demand > 0")
     ordered = drugs.selectExpr("*", "'all' AS scope", "-round(demand, 6) AS place")
-    ranked = running_totals(ordered, ["scope"], ["place", "drug"], ["demand"]).withColumnRenamed("total_demand", "overall")
-    return ranked.select(
+    ranked = running_totals(ordered, ["scope"], ["place", "drug"], ["demand"])
+    return ranked.withColumnRenamed("total_demand", "overall").select(
         "drug",
         *named(
             total_demand="demand",

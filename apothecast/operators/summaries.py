@@ -63,7 +63,8 @@ def seasonal_profile(facts: DataFrame) -> DataFrame:
 
 def region_means(facts: DataFrame) -> DataFrame:
     """Rows and mean demand per named region."""
-    return facts.where("region IS NOT NULL").groupBy("region").agg(*named(row_count="count(*)", avg_demand="avg(demand)"))
+    regions = facts.where("region IS NOT NULL").groupBy("region")
+    return regions.agg(*named(row_count="count(*)", avg_demand="avg(demand)"))
 
 
 def uplift_by_drug(rows: DataFrame, label: str) -> DataFrame:
@@ -153,10 +154,10 @@ def preview(facts: DataFrame, count: int = 3) -> DataFrame:
     orderings = {"by_date": by_date, "by_drug": [F.asc_nulls_last("drug"), *by_date]}
     shown = facts.select(*row_key(facts), "drug", "demand_date", "region", "demand")
     heads = (
-        top_per_group(shown, [], order, count, "row_rank").select(F.lit(name).alias("ordering"), "row_rank", *shown.columns)
+        top_per_group(shown, [], order, count, "row_rank").withColumn("ordering", F.lit(name))
         for name, order in orderings.items()
     )
-    return reduce(DataFrame.unionByName, heads)
+    return reduce(DataFrame.unionByName, heads).select("ordering", "row_rank", *shown.columns)
 
 
 def first_series(rows: DataFrame, drugs: int) -> DataFrame:

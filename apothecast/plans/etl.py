@@ -86,7 +86,9 @@ def run_workbook_etl(uploads: DataFrame, store: Store, settings: Settings = STAN
     return report
 
 
-def open_facts(store: Store, read_records: Callable[[], DataFrame] | None = None, settings: Settings = STANDARD) -> DataFrame:
+def open_facts(
+    store: Store, read_records: Callable[[], DataFrame] | None = None, settings: Settings = STANDARD
+) -> DataFrame:
     """The stored fact table, also offered to SQL as the view ``drug_demand``.
 
     A complete table is used as it is, however old. Only without one is ``read_records`` called to build it.

@@ -21,7 +21,9 @@ from apothecast.settings import NOTEBOOK, Settings
 from apothecast.sources.store import Store
 
 
-def run_notebook(records: DataFrame, stop_words: Sequence[str], store: Store, settings: Settings = NOTEBOOK) -> DataFrame:
+def run_notebook(
+    records: DataFrame, stop_words: Sequence[str], store: Store, settings: Settings = NOTEBOOK
+) -> DataFrame:
     """Load, explore, train, analyse the texts and plan stock, always from the forest. Returns the stored summary."""
     run_etl(records, store, settings)
     facts = store[FACTS].read()

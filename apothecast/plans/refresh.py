@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import logging
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apothecast.functions import named
-from apothecast.functions.dates import midnight
 from apothecast.operators.cleaning import DrugStatistics, add_calendar, typed_records
 from apothecast.operators.facts import DERIVED_MEASURES, derive_measures, finish_facts
 from apothecast.operators.history import fill_history
@@ -19,7 +17,9 @@ from apothecast.operators.signals import add_signals
 from apothecast.operators.summaries import MONTH_KEY, monthly_summary
 from apothecast.plans.etl import FACTS, MONTHLY
 from apothecast.schemas import RECORD_KEY
+from apothecast.session import run_together
 from apothecast.settings import STANDARD, Settings
+from apothecast.sources.inputs import spread
 from apothecast.sources.scratch import measured, staged
 from apothecast.sources.store import Store
 
@@ -28,36 +28,35 @@ REPORTED_MOVE = 1e-6
 _log = logging.getLogger(__name__)
 
 
-def refresh_facts(records: DataFrame, since: date, store: Store, settings: Settings = STANDARD) -> DataFrame:
-    """Merge in the records loaded from ``since`` on, so that the stored tables equal a full load of ``records``.
+def refresh_facts(records: DataFrame, store: Store, settings: Settings = STANDARD) -> DataFrame:
+    """Merge in those of ``records`` that have arrived since the last load, so that the tables equal a full load.
 
     Only the numbers are derived again, and texts are read only for rows that change. The fact table is written
     last, so a stopped refresh finds the same differences when it is run again. Returns the rows inserted or
     noticeably updated.
     """
-    rows = typed_records(records)
-    compared = _compare(*_rederive(rows, since, store[FACTS].read()))
+    compared = _compare(*_rederive(typed_records(records), store[FACTS].read()))
     compared, counts = measured(compared, staged, changed="count_if(differs)")
     _log.info("refreshing %d rows in %s", counts["changed"], store.location)
     if counts["changed"]:
         _refresh_months(add_calendar(compared), store, settings)
         changed = compared.where("differs").select("row_id", *DERIVED_MEASURES)
-        rebuilt = add_signals(rows.drop(*DERIVED_MEASURES).join(changed, "row_id"), settings.sentiment)
-        store[FACTS].upsert(finish_facts(rebuilt, settings), RECORD_KEY)
+        rebuilt = typed_records(spread(records)).drop(*DERIVED_MEASURES).join(changed, "row_id")
+        store[FACTS].upsert(finish_facts(add_signals(rebuilt, settings.sentiment), settings), RECORD_KEY)
     return compared.where("change_kind IS NOT NULL").select("row_id", "change_kind", "drug", *DERIVED_MEASURES)
 
 
-def _rederive(rows: DataFrame, since: date, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _rederive(rows: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The fresh and the stored measures of all drugs that can have changed.
 
     Those are the drugs with new records, unless the overall median has moved: it fills gaps in every series.
     """
     statistics = DrugStatistics.fit(rows)
-    median = statistics.overall_median()
+    median, stored_median = run_together(rows.sparkSession, [statistics.overall_median, lambda: _median_demand(stored)])
     numbers = rows.select("row_id", "drug", "demand_date", "demand", "prescription_volume")
-    if median == _median_demand(stored):
-        arrivals = rows.where(F.col("loaded_at") >= midnight(since))
-        touched = Lookup.of(arrivals.select("drug").distinct(), ["drug"])
+    if median == stored_median:
+        grown = statistics.lookup.rows.select("drug", "drug_rows").subtract(stored.groupBy("drug").count())
+        touched = Lookup.of(grown, ["drug"])
         numbers, stored = touched.attach(numbers, "left_semi"), touched.attach(stored, "left_semi")
     return fill_history(derive_measures(numbers, statistics), median), stored
 

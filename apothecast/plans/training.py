@@ -20,7 +20,9 @@ RECOMMENDATIONS = "inventory_recommendations"
 _log = logging.getLogger(__name__)
 
 
-def run_training(facts: DataFrame, output: Store, settings: Settings = STANDARD, model_name: str | None = None) -> DataFrame:
+def run_training(
+    facts: DataFrame, output: Store, settings: Settings = STANDARD, model_name: str | None = None
+) -> DataFrame:
     """Train and compare the models, plan stock from the test predictions of the best, and return that plan.
 
     ``model_name`` forces the choice of model. Stored are the metrics as JSON, the recommendations as CSV, and the

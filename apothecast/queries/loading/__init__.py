@@ -59,4 +59,4 @@ def incremental_demand_refresh(spark: SparkSession, data_dir: str, since: date =
     """Load what had arrived before ``since``, refresh with the rest, and return the fact rows that this changed."""
     store, records = Store.scratch(spark), data.records(spark, data_dir)
     run_etl(records.where(F.col("loaded_at") < midnight(since)), store)
-    return refresh_facts(records, since, store)
+    return refresh_facts(records, store)

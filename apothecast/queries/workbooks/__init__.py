@@ -13,7 +13,8 @@ from apothecast.sources.store import Store
 
 def workbook_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each upload can be loaded, and the shape of its two sheets."""
-    return workbooks.audit(workbooks.open_workbooks(data.table(spark, data_dir, "demand_workbooks"))).drop("uploaded_at")
+    chunks = workbooks.open_workbooks(data.table(spark, data_dir, "demand_workbooks"))
+    return workbooks.audit(chunks).drop("uploaded_at")
 
 
 def workbook_main_scan(spark: SparkSession, data_dir: str) -> DataFrame:

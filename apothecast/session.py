@@ -37,6 +37,8 @@ _STARTUP_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -50,11 +52,20 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def apply_defaults(spark: SparkSession) -> None:
     """Give a session the library's runtime defaults, leaving every setting that its owner has made."""
-    for key, value in _RUNTIME_DEFAULTS.items():
+    defaults = dict(_RUNTIME_DEFAULTS)
+    if is_single_machine(spark):
+        # Streams keep a state store per shuffle partition, and Spark's 200 would swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in one local process instead of on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def size_setting(spark: SparkSession, key: str) -> int:
     """The session's value for one of the library's size limits."""
     return int(spark.conf.get(key, str(_SIZE_DEFAULTS[key])))

@@ -123,7 +123,7 @@ def audit(chunks: DataFrame) -> DataFrame:
 
 def rejected(audited: DataFrame) -> DataFrame:
     """The uploads that cannot be loaded, with the reason."""
-    return audited.where("status != 'ok'").select("workbook_id", "file_name", "uploaded_at", "status", "missing_headers")
+    return audited.where("status != 'ok'").drop("main_columns", "main_rows", "lookup_rows")
 
 
 def latest_uploads(audited: DataFrame) -> DataFrame:

@@ -50,11 +50,12 @@ def live_records(records: DataFrame, bounds: Lookup) -> DataFrame:
 def start_monthly_summary(records: DataFrame, bounds: Lookup, sink: Sink) -> StreamJob:
     """Keep the demand statistics per drug and month."""
     months = add_calendar(live_records(records, bounds)).groupBy(*MONTH_KEY)
-    return sink.upsert(months.agg(*named(row_count="count(*)"), *demand_aggregates()), "live_monthly_summary", MONTH_KEY)
+    summary = months.agg(*named(row_count="count(*)"), *demand_aggregates())
+    return sink.upsert(summary, "live_monthly_summary", MONTH_KEY)
 
 
 def start_latest_history(records: DataFrame, bounds: Lookup, sink: Sink) -> StreamJob:
-    """Keep the lags and rolling means that each drug's next record would get, in date order rather than arrival order."""
+    """Keep the lags and rolling means that each drug's next record would get, by date and not by arrival."""
     table = sink.store["latest_history"]
     job = sink.merge(live_records(records, bounds), "latest_history", partial(merge_history, table))
     return StreamJob(job.query, lambda: table.read().drop("recent", "batch_id"))

@@ -48,5 +48,5 @@ def _replanned(stored: DataFrame, newer: Lookup, policy: Policy) -> DataFrame:
     moved = newer.matching(stored).unionByName(newer.rows)
     positions = Lookup.of(moved.select(*MODEL_POSITION).dropna().distinct(), MODEL_POSITION)
     members = positions.attach(overlay(stored, newer.rows, FORECAST_KEY), "left_semi")
-    planned = positions.rows.join(inventory_policy(members, MODEL_POSITION, policy=policy), list(MODEL_POSITION), "left")
-    return planned.withColumn(DELETED, F.isnull("forecast_count"))
+    planned = inventory_policy(members, MODEL_POSITION, policy=policy)
+    return positions.rows.join(planned, list(MODEL_POSITION), "left").withColumn(DELETED, F.isnull("forecast_count"))

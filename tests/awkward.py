@@ -1,7 +1,8 @@
-"""Small input tables in which odd values are the rule. All names, news and corrupted cells are made up for the tests."""
+"""Small input tables full of odd values. All names, news and corrupted cells are made up for the tests."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from random import Random
@@ -14,7 +15,8 @@ DRUGS = ["Hot"] * 6 + ["hot", "Hot ", "Édel", "Zed", "Zed", "", "😀", "～",
 REGIONS = ["North", "North", "Far, Isles", ' "Quoted" ', "Île", "", "Unknown", "two\nlines", None]
 BAD_DATES = [None, "", "2023-02-29", "14/03/2022", "9999-12-31", "2024-01-01 24:00:00", "2024-01-01\n", "2024-1-1"]
 ODD_NUMBERS = [None, "", "NaN", "inf", "12d", "1,250", "1e999", "-5", "0", " 12 ", "37.", ".5", "8E1", "9000000"]
-WORDS = "Approves new drug urban RECALL supply chain trial the and of relief tablets winter Pénurie 15% a.b it's".split()
+SIDES = ["up", "down", "down", "Up"]
+WORDS = "Approves new drug urban RECALL supply chain trial the and of relief winter Pénurie 15% a.b it's".split()
 
 
 def demand_workbook(records: Sequence[dict]) -> bytes:
@@ -42,7 +44,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     known_ids = [*row_ids[:90], 9001, 9002]
     corrections = [
         _sheet_row(rng)
-        | {"correction_id": n, "row_id": rng.choice(known_ids[-30:]), "changed_at": datetime(2024, 1, rng.randint(1, 3))}
+        | {"correction_id": n, "row_id": rng.choice(known_ids[-30:])}
+        | {"changed_at": datetime(2024, 1, rng.randint(1, 3))}
         | {"change_kind": rng.choice(["upsert", "upsert", "delete", "Delete", None])}
         for n in range(90)
     ]
@@ -54,7 +57,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             "issued_at": datetime(2024, 6, rng.randint(1, 3)),
             "drug": rng.choice(DRUGS),
             "region": rng.choice(REGIONS),
-            "predicted_demand": rng.choice([None, float("nan"), float("inf"), -4.5, *[rng.randrange(99_000) / 1000] * 9]),
+            "predicted_demand": rng.choice([None, math.nan, math.inf, -4.5, *[rng.randrange(99_000) / 1000] * 9]),
         }
         for n in range(450)
     ]
@@ -72,7 +75,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             upload(4, "b.xlsx", 1, demand_workbook(sheets[90:150])),
         ],
         "keyword_lists": [
-            {"entry_id": n, "list_name": rng.choice("ab"), "side": rng.choice(["up", "down", "down", "Up"]), "keyword": word}
+            {"entry_id": n, "list_name": rng.choice("ab"), "side": rng.choice(SIDES), "keyword": word}
             for n, word in enumerate(keywords * 2)
         ],
         "stop_words": [{"word": word} for word in ("the", "and", "of")],
@@ -89,7 +92,8 @@ def _number(rng: Random) -> str | None:
 
 
 def _text(rng: Random) -> str | None:
-    return None if rng.random() < 0.2 else rng.choice([" ", " ", "\t", "-"]).join(rng.choices(WORDS, k=rng.randrange(9)))
+    separator = rng.choice([" ", " ", "\t", "-"])
+    return None if rng.random() < 0.2 else separator.join(rng.choices(WORDS, k=rng.randrange(9)))
 
 
 def _sheet_row(rng: Random) -> dict:
@@ -105,7 +109,7 @@ def _sheet_row(rng: Random) -> dict:
         "weekday_num": rng.choice([0, 3, 6, None]),
         "promotion": rng.choice([0, 0, 1, 2, -1, None]),
         "prescription_volume": _number(rng),
-        "age_group": rng.choice(["G1130", "G!!30", "\tG1145 ", "　g 1 ", "  ", "", None]),
+        "age_group": rng.choice(["G1130", "G!!30", "\tG1145\u00a0", "\u3000g 1 ", "  ", "", None]),
         "age": rng.choice(["33", "61", "65+", None]),
         "drug_type": rng.choice(["T1", "T2", None]),
         "category": rng.choice(["K1", "", None]),

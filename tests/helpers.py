@@ -72,16 +72,18 @@ def run_sql(name: str, data_dir: str) -> duckdb.DuckDBPyRelation:
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     """Check columns, types and rows against the SQL statement ``name``."""
     expected = run_sql(name, data_dir)
-    assert result.dtypes == [(column, _SPARK_TYPES[str(kind)]) for column, kind in zip(expected.columns, expected.types)]
+    assert result.dtypes == [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
     assert_same_rows(result, expected.fetchall())
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:
+def assert_same_rows(
+    actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9
+) -> None:
     """Compare rows in any order; floating-point values may differ by ``tolerance``, relative or absolute."""
     found = sorted(map(tuple, actual.collect() if isinstance(actual, DataFrame) else actual), key=_sort_key)
     wanted = sorted(map(tuple, expected), key=_sort_key)
     for left, right in zip(found, wanted):
-        assert len(left) == len(right) and all(_close(a, b, tolerance) for a, b in zip(left, right)), f"{left} != {right}"
+        assert all(_close(a, b, tolerance) for a, b in zip(left, right, strict=True)), f"{left} != {right}"
     assert len(found) == len(wanted)
 
 

@@ -5,10 +5,13 @@ from __future__ import annotations
 import pytest
 
 from apothecast.cli import main
+from apothecast.operators.cleaning import parse_dates
 from apothecast.operators.features import feature_matrix
 from apothecast.plans.etl import FACTS
+from apothecast.plans.merges import RECORDS
 from apothecast.sources.inputs import table_path
 from tests.awkward import demand_workbook
+from tests.helpers import assert_same_rows
 
 INPUT_OPTIONS = {
     "records": "demand_records",
@@ -37,7 +40,6 @@ def run(awkward, store):
     [
         ("load-uploads uploads", "monthly_agg"),
         ("check records", "data_quality_report"),
-        ("correct records corrections", "demand_records"),
         ("merge-forecasts forecasts", "current_forecasts"),
         ("run records stop-words --trees=1", "text_report"),
         ("notebook records stop-words --trees=1", "run_summary"),
@@ -55,6 +57,18 @@ def test_a_command_stores_its_table(run, store, line, table):
     assert not store[table].read().isEmpty()
 
 
+def test_a_load_can_accept_another_date_format(run, store):
+    run("load records --date-pattern=dd/MM/yyyy")
+    assert not store[FACTS].read().where("demand_date = '2022-03-14'").isEmpty()
+
+
+def test_corrections_reach_the_fact_table(run, store):
+    run("correct records corrections")
+    run("load-corrected")
+    corrected = parse_dates(store[RECORDS].read()).select("row_id", "drug")
+    assert_same_rows(store[FACTS].read().select("row_id", "drug"), corrected.collect())
+
+
 def test_training_builds_a_missing_fact_table_and_follows_its_options(run, store):
     run(f"train build-from --trees=1 --service-z=0 --output={store.location}/plan")
     assert {row.safety_stock for row in store["plan/inventory_recommendations"].read().collect()} == {0.0}
@@ -62,7 +76,7 @@ def test_training_builds_a_missing_fact_table_and_follows_its_options(run, store
 
 def test_commands_build_on_a_loaded_store(run, store, tmp_path, capsys):
     run("load records")
-    run("refresh records --since=2025-01-01")
+    run("refresh records")
     assert store["refresh_changes"].read().isEmpty()
     run("report stop-words")
     run("save-ridge")

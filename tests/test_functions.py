@@ -66,7 +66,9 @@ def test_clipping_keeps_nulls_and_accepts_a_negative_bound(spark, bound, expecte
 
 
 def test_ties_round_to_even_despite_summation_error(spark):
-    check(spark, numbers.round_half_even("x"), {2.5: 2.0, 3.5: 4.0, 2.5 + 1e-12: 2.0, 2.500001: 3.0, -2.5: -2.0}, "double")
+    check(
+        spark, numbers.round_half_even("x"), {2.5: 2.0, 3.5: 4.0, 2.5 + 1e-12: 2.0, 2.500001: 3.0, -2.5: -2.0}, "double"
+    )
     check(spark, numbers.round_half_even("x", 2), {1.015: 1.02, 1.025: 1.02, 2.675: 2.68, None: None}, "double")
 
 
@@ -77,7 +79,8 @@ def test_rounding_without_tolerance_equals_numpy(spark, values):
 
 
 def test_codes_and_flags_are_repaired(spark):
-    check(spark, codes.repair_code("x"), {"A!001": "A1001", "\tA!!02 ": "A1102", " a b ": "a b", " ": "", None: "Unknown"})
+    cases = {"A!001": "A1001", "\tA!!02\u00a0": "A1102", " a b ": "a b", " ": "", None: "Unknown"}
+    check(spark, codes.repair_code("x"), cases)
     check(spark, codes.binary_flag("x"), {0: 0, 1: 1, 2: 1, -1: 1, None: 1}, "int")
     check(spark, codes.binary_flag("x", off="", missing=0), {"No": 1, "0": 1, "": 0, None: 0})
 
@@ -85,7 +88,8 @@ def test_codes_and_flags_are_repaired(spark):
 def test_tokens_are_runs_of_three_letters(spark):
     cases = {"COVID-19 flu, an FDA-ok drug": ["covid", "flu", "fda", "drug"], "pénurie": ["nurie"], "": [], None: []}
     check(spark, text.tokenize("x"), cases)
-    check(spark, text.ngrams(text.tokenize("x", ["the"]), 2), {"ban the new drug": ["ban new", "new drug"], "ban": [], "": []})
+    bigrams = text.ngrams(text.tokenize("x", ["the"]), 2)
+    check(spark, bigrams, {"ban the new drug": ["ban new", "new drug"], "ban": [], "": []})
     check(spark, text.ngrams(text.tokenize("x"), 3), {"ban new drug now": ["ban new drug", "new drug now"], "ban": []})
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import datetime
 from random import Random
 
 import pytest
@@ -19,7 +19,15 @@ from apothecast.plans.training import METRICS, RECOMMENDATIONS
 from apothecast.queries import data
 from apothecast.settings import NOTEBOOK, STANDARD, BoostingSettings, ForestSettings
 from tests.awkward import awkward_tables
-from tests.helpers import Stopped, assert_matches_sql, assert_same_rows, input_frame, record, run_sql, stop_before_writing
+from tests.helpers import (
+    Stopped,
+    assert_matches_sql,
+    assert_same_rows,
+    input_frame,
+    record,
+    run_sql,
+    stop_before_writing,
+)
 
 FEW_TREES = {"forest": ForestSettings(trees=4, max_depth=4), "boosting": BoostingSettings(trees=2, max_depth=3)}
 
@@ -77,15 +85,15 @@ def test_forecasts_give_the_same_table_in_any_loads(spark, awkward, store):
 
 
 def test_a_stopped_refresh_can_be_repeated_until_it_equals_a_full_load(spark, awkward, store):
-    records, since = data.records(spark, awkward), date(2025, 1, 1)
+    records = data.records(spark, awkward)
     run_etl(records.where("year(loaded_at) < 2025"), store)
     with stop_before_writing(FACTS), pytest.raises(Stopped):
-        refresh_facts(records, since, store)
-    assert_matches_sql(refresh_facts(records, since, store), "incremental_demand_refresh", awkward)
+        refresh_facts(records, store)
+    assert_matches_sql(refresh_facts(records, store), "incremental_demand_refresh", awkward)
     assert_matches_sql(store[FACTS].read(), "demand_etl", awkward)
     assert_matches_sql(store[MONTHLY].read(), "monthly_demand_summary", awkward)
     folders = store[FACTS].folders()
-    assert refresh_facts(records, since, store).collect() == []
+    assert refresh_facts(records, store).collect() == []
     assert store[FACTS].folders() == folders
 
 
@@ -93,15 +101,15 @@ def test_a_moved_median_updates_drugs_without_new_records(spark, store):
     rows = [record(1, demand="10"), record(2, drug="B", demand="30", loaded_at=datetime(2025, 1, 1))]
     records = input_frame(spark, "demand_records", rows)
     run_etl(records.where("row_id = 1"), store)
-    changes = refresh_facts(records, date(2025, 1, 1), store).select("row_id", "change_kind", "demand_lag_1")
+    changes = refresh_facts(records, store).select("row_id", "change_kind", "demand_lag_1")
     assert_same_rows(changes, [(1, "updated", 20.0), (2, "inserted", 20.0)])
     assert_same_rows(store[FACTS].read(), build_facts(records).collect())
 
 
 def test_stages_resume_where_they_stopped_and_follow_a_changed_fact_table(spark, awkward, store):
     def run(**options) -> list[str]:
-        settings = replace(STANDARD, **FEW_TREES)
-        return run_stages(lambda: data.records(spark, awkward), data.stop_words(spark, awkward), store, settings, **options)
+        settings, stop_words = replace(STANDARD, **FEW_TREES), data.stop_words(spark, awkward)
+        return run_stages(lambda: data.records(spark, awkward), stop_words, store, settings, **options)
 
     with stop_before_writing(MONTHLY), pytest.raises(Stopped):
         run()

@@ -70,22 +70,27 @@ def test_drugs_with_enough_rows_get_their_own_model(matrix, either_scale):
         for row_id, value in zip(rows.row_id, own.get(drug, pooled)(rows))
     ]
     assert {scope for _, scope, _ in expected} == {"drug", "pooled"}
-    assert_same_rows(ridge.forecast_per_drug(matrix).select("row_id", "model_scope", "predicted_demand"), expected, TOLERANCE)
+    assert_same_rows(
+        ridge.forecast_per_drug(matrix).select("row_id", "model_scope", "predicted_demand"), expected, TOLERANCE
+    )
 
 
 def test_ablation_refits_without_each_group(matrix):
     training, test = split(matrix.toPandas())
     kept = {name: [f for f in FEATURES if f not in dropped] for name, dropped in experiments.FEATURE_GROUPS.items()}
     assert [len(features) for features in kept.values()] == [21, 15, 17, 19, 20, 16]
-    expected = [(name, len(features), *errors(brute_force(training, features), test)) for name, features in kept.items()]
+    expected = [
+        (name, len(features), *errors(brute_force(training, features), test)) for name, features in kept.items()
+    ]
     assert_same_rows(experiments.ablation(matrix), expected, TOLERANCE)
 
 
 def test_the_backtest_refits_on_all_earlier_months(matrix):
     rows = matrix.toPandas().assign(month=lambda frame: frame.demand_date.dt.strftime("%Y-%m"))
     training, test = split(rows)
+    frozen = brute_force(training)
     expected = [
-        (month, len(earlier), len(current), *errors(brute_force(earlier), current), errors(brute_force(training), current)[1])
+        (month, len(earlier), len(current), *errors(brute_force(earlier), current), errors(frozen, current)[1])
         for month, current in test.groupby("month")
         for earlier in [rows[rows.month < month]]
     ]
@@ -130,5 +135,6 @@ def test_the_seasonal_model_beats_each_drugs_mean(spark):
     monthly = run_sql("monthly_demand_summary", folder).df()
     means = monthly[100 * monthly.year_num + monthly.month_num < 202406].groupby("drug").avg_demand.mean()
     held_out = models.series_benchmark_forecast(spark, folder).toPandas().dropna()
-    seasonal, flat = ((guess - held_out.actual_demand).abs().mean() for guess in (held_out.predicted_demand, held_out.drug.map(means)))
+    seasonal = (held_out.predicted_demand - held_out.actual_demand).abs().mean()
+    flat = (held_out.drug.map(means) - held_out.actual_demand).abs().mean()
     assert seasonal < flat

@@ -31,7 +31,8 @@ def test_gaps_take_the_median_of_all_drugs_or_of_their_own(spark):
     cells = [("10", "10"), (None, None), ("30", "20"), ("50", "junk")]
     rows = [record(n, demand=demand, prescription_volume=volume) for n, (demand, volume) in enumerate(cells)]
     facts = build_facts(input_frame(spark, "demand_records", [*rows, record(4, drug="B")]))
-    expected = [(0, 10.0, 30.0, 30.0), (1, 15.0, 10.0, 10.0), (2, 20.0, 30.0, 10.0), (3, 15.0, 30.0, 20.0), (4, None, 30.0, 30.0)]
+    expected = [(0, 10.0, 30.0, 30.0), (1, 15.0, 10.0, 10.0), (2, 20.0, 30.0, 10.0), (3, 15.0, 30.0, 20.0)]
+    expected.append((4, None, 30.0, 30.0))
     assert_same_rows(facts.select("row_id", "prescription_volume", "demand_lag_1", "demand_rolling_7d"), expected)
 
 
@@ -60,7 +61,9 @@ def test_correlation_uses_complete_pairs_and_is_null_for_a_constant(spark):
 
 def test_empty_documents_count_towards_mean_tfidf(spark):
     texts = ["pain reliever demand", "pain the reliever", ""]
-    documents = ngram_documents(small_table(spark, enumerate(texts), "row_id int, x string"), ["row_id"], "x", ["the"], [2])
+    documents = ngram_documents(
+        small_table(spark, enumerate(texts), "row_id int, x string"), ["row_id"], "x", ["the"], [2]
+    )
     expected = [("pain reliever", 1, 0.5351), ("reliever demand", 2, 0.2653)]
     assert_same_rows(Corpus(documents).top_phrases(5), expected)
     assert_same_rows(Corpus(documents).per("ngram_size").top_phrases(5), [(2, *row) for row in expected])
@@ -69,19 +72,24 @@ def test_empty_documents_count_towards_mean_tfidf(spark):
 
 
 def test_a_long_keyword_table_is_joined_with_the_same_result(spark, awkward, either_scale):
-    scores = score_keyword_lists(data.records(spark, awkward), data.table(spark, awkward, "keyword_lists"), max_inlined=3)
+    scores = score_keyword_lists(
+        data.records(spark, awkward), data.table(spark, awkward, "keyword_lists"), max_inlined=3
+    )
     assert_matches_sql(scores, "custom_keyword_scores", awkward)
 
 
 def test_unseen_members_share_the_next_code_and_null_sorts_last(spark):
     rows = [("train", member) for member in ("a", "b", "b", None)] + [("test", member) for member in ("b", "B", "d")]
-    codes = features.category_codes(small_table(spark, rows, "split_name string, drug string"), ["drug"]).drop("feature")
-    assert_same_rows(codes, [("B", 0, 1, 3, 0), ("a", 1, 0, 0, None), ("b", 2, 1, 1, 1), ("d", 0, 1, 3, 2), (None, 1, 0, 2, None)])
+    codes = features.category_codes(small_table(spark, rows, "split_name string, drug string"), ["drug"])
+    expected = [("B", 0, 1, 3, 0), ("a", 1, 0, 0, None), ("b", 2, 1, 1, 1), ("d", 0, 1, 3, 2), (None, 1, 0, 2, None)]
+    assert_same_rows(codes.drop("feature"), expected)
 
 
 def test_scaling_comes_from_the_training_rows(spark):
     rows = small_table(spark, [("train", 1, 7), ("train", 3, 7), ("test", 5, 9)], "split_name string, x int, flat int")
-    assert_same_rows(features.standardize(rows, ["x", "flat"]), [("train", -1.0, 0.0), ("train", 1.0, 0.0), ("test", 3.0, 2.0)])
+    assert_same_rows(
+        features.standardize(rows, ["x", "flat"]), [("train", -1.0, 0.0), ("train", 1.0, 0.0), ("test", 3.0, 2.0)]
+    )
 
 
 def test_metrics_skip_zero_actuals_and_survive_constant_ones(spark):

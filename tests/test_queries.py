@@ -10,6 +10,15 @@ from tests.helpers import all_queries, assert_matches_sql, has_sql, plan_of, wri
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if has_sql(name)]
+SIZE_DEPENDENT = [
+    "achieved_service_levels",
+    "demand_classes",
+    "describe_by_drug",
+    "feature_matrix",
+    "news_sentiment_features",
+    "sparse_region_policy",
+    "top_bigrams_by_drug",
+]
 ROWS_WITHOUT_DATA = {
     "dataset_profile": 1,
     "end_to_end_summary": 1,
@@ -42,9 +51,7 @@ def test_query_matches_its_sql_on_the_sample(spark, sample, name):
     assert_matches_sql(QUERIES[name](spark, sample), name, sample)
 
 
-@pytest.mark.parametrize(
-    "name", ["feature_matrix", "describe_by_drug", "top_bigrams_by_drug", "news_sentiment_features", "sparse_region_policy"]
-)
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_query_gives_the_same_rows_by_the_paths_for_huge_inputs(spark, awkward, large_scale, name):
     assert_matches_sql(QUERIES[name](spark, awkward), name, awkward)
 

@@ -25,7 +25,9 @@ def skewed_keys(rng: Random, count: int) -> list[str | None]:
 
 
 def test_blocks_are_ordered_and_even_when_one_moment_holds_most_rows(spark):
-    rows = spark.range(600_000).selectExpr("if(id % 10 = 0, 'cold', 'hot') AS key", "if(id % 3 = 0, id, 7) AS moment", "id")
+    rows = spark.range(600_000).selectExpr(
+        "if(id % 10 = 0, 'cold', 'hot') AS key", "if(id % 3 = 0, id, 7) AS moment", "id"
+    )
     blocks = Blocks.fit(rows, ["key"], ["moment", "id"], 600_000)
     place = F.struct("moment", "id")
     found = blocks.assign(rows).where("key = 'hot'").groupBy(BLOCK).agg(F.count("*"), F.min(place), F.max(place))
@@ -46,7 +48,9 @@ def test_history_equals_shifting_and_rolling_in_pandas(spark, either_scale):
         for row_id, drug in enumerate(skewed_keys(rng, 2500))
         for demand in [None if rng.random() < 0.3 else rng.uniform(0, 100)]
     ]
-    expected = pd.DataFrame(rows, columns=["row_id", "drug", "demand_date", "demand"]).sort_values(["demand_date", "row_id"])
+    expected = pd.DataFrame(rows, columns=["row_id", "drug", "demand_date", "demand"]).sort_values(
+        ["demand_date", "row_id"]
+    )
     series = expected.groupby("drug")["demand"]
     for name, length in LAGS.items():
         expected[name] = series.shift(length)
@@ -106,7 +110,9 @@ def test_history_needs_one_shuffle(spark, sample):
 
 
 def test_a_summary_reads_only_the_columns_it_needs(spark, sample):
-    (scan,) = [line for line in plan_of(summaries.region_mean_demand(spark, sample)).splitlines() if "ReadSchema" in line]
+    (scan,) = [
+        line for line in plan_of(summaries.region_mean_demand(spark, sample)).splitlines() if "ReadSchema" in line
+    ]
     assert scan == "ReadSchema: struct<demand_date:string,drug:string,demand:string,region:string>"
 
 

@@ -56,7 +56,8 @@ def run_with_replay(store, start: Callable[[], StreamJob], *inboxes: Inbox):
 
 
 @pytest.mark.parametrize(
-    ("start", "name"), [(news.start_news_signals, "stream_news_signals"), (news.start_daily_sentiment, "stream_daily_sentiment")]
+    ("start", "name"),
+    [(news.start_news_signals, "stream_news_signals"), (news.start_daily_sentiment, "stream_daily_sentiment")],
 )
 def test_news_streams(spark, awkward, store, tmp_path, start, name):
     inbox = Inbox(spark, tmp_path, "news_feed")
@@ -75,7 +76,9 @@ def test_record_streams(spark, awkward, store, tmp_path, start, name):
 
 def test_a_restart_keeps_the_clip_bounds(spark, awkward, store):
     records = data.records(spark, awkward)
-    first, second = (demand.fixed_bounds(rows, CUTOFF, store[demand.CLIP_BOUNDS]) for rows in (records, records.limit(9)))
+    first, second = (
+        demand.fixed_bounds(rows, CUTOFF, store[demand.CLIP_BOUNDS]) for rows in (records, records.limit(9))
+    )
     assert_same_rows(first.rows, second.rows.collect())
 
 
@@ -118,7 +121,7 @@ def test_only_a_newer_usable_upload_replaces_a_files_rows(spark, store, tmp_path
         return demand_workbook([{"drug": drug} for drug in drugs])
 
     deliveries = [
-        [upload(1, "shrinks", 1, sheet("a", "b")), upload(2, "empties", 1, sheet("c")), upload(3, "stays", 5, sheet("d"))],
+        [upload(1, "shrinks", 1, sheet(*"ab")), upload(2, "empties", 1, sheet("c")), upload(3, "stays", 5, sheet("d"))],
         [upload(4, "shrinks", 1, sheet("e")), upload(5, "empties", 3, sheet()), upload(6, "stays", 9, b"cut short")],
         [upload(7, "empties", 2, sheet("f")), upload(8, "stays", 4, sheet("g")), upload(9, "copy", 1, sheet("d"))],
     ]

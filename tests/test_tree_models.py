@@ -37,11 +37,12 @@ def test_full_size_models_beat_the_mean_on_held_out_rows(spark):
     assert not metrics[RIDGE].is_best
     for name in (FOREST, BOOSTING):
         scored = comparison.predictions_of(name).toPandas()
-        rmse, rmse_of_mean = (np.sqrt(((guess - scored.target) ** 2).mean()) for guess in (scored.predicted_demand, training_mean))
+        misses = scored.predicted_demand - scored.target
+        rmse, rmse_of_mean = np.sqrt((misses**2).mean()), np.sqrt(((training_mean - scored.target) ** 2).mean())
         assert len(scored) == metrics[name].test_rows == matrix.where(TEST_ROWS).count()
         assert metrics[name].rmse == pytest.approx(rmse, abs=0.0051)
         assert rmse <= 0.75 * rmse_of_mean
-        position_gaps = (scored.predicted_demand - scored.target).groupby([scored.drug, scored.region]).transform("mean")
+        position_gaps = misses.groupby([scored.drug, scored.region]).transform("mean")
         assert position_gaps.abs().mean() <= 0.2 * scored.target.mean()
         shares = {row.feature: row.importance for row in sorted(comparison.importances_of(name).collect())}
         leading = {"prescription_volume", *HISTORY}

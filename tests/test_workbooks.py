@@ -27,6 +27,8 @@ def opened(spark, *contents):
 def test_the_audit_names_the_first_fault(spark):
     main = {"Main": {1: [*REQUIRED_HEADERS, None, "Extra"], 2: ["x"], 3: ["", ERROR], 9: [None, 0]}}
     good = workbook(LOOKUP | main)
+    misspelt = workbook(LOOKUP | {"Main": {1: ["date", *REQUIRED_HEADERS[1:-1]]}})
+    headless = workbook({"Lookup Data": {}, "Main": {2: REQUIRED_HEADERS}})
     cases = {
         good: ("ok", "", 15, 2, 1),
         None: ("unreadable", None, None, None, None),
@@ -35,15 +37,17 @@ def test_the_audit_names_the_first_fault(spark):
         workbook(LOOKUP | {"Main": {1: [RawCell("n", "<v>")]}}): ("unreadable", None, None, None, None),
         workbook(LOOKUP | {"main": main["Main"]}): ("no_main", None, None, None, 1),
         workbook(main): ("no_lookup", "", 15, 2, None),
-        workbook(LOOKUP | {"Main": {1: ["date", *REQUIRED_HEADERS[1:-1]]}}): ("bad_header", "Date,Press_Release", 13, 0, 1),
-        workbook({"Lookup Data": {}, "Main": {2: REQUIRED_HEADERS}}): ("bad_header", ",".join(REQUIRED_HEADERS), 0, 1, 0),
+        misspelt: ("bad_header", "Date,Press_Release", 13, 0, 1),
+        headless: ("bad_header", ",".join(REQUIRED_HEADERS), 0, 1, 0),
     }
     audited = workbooks.audit(opened(spark, *cases)).drop("file_name", "uploaded_at")
     assert_same_rows(audited, [(n, *expected) for n, expected in enumerate(cases.values())])
 
 
 def test_cells_of_every_kind_give_their_stored_text(spark):
-    runs = RawCell("inlineStr", "<is><r><rPr><b/></rPr><t>Bold </t></r><r><t>text</t></r><rPh><t>reading</t></rPh></is>")
+    runs = RawCell(
+        "inlineStr", "<is><r><rPr><b/></rPr><t>Bold </t></r><r><t>text</t></r><rPh><t>reading</t></rPh></is>"
+    )
     rows = {
         1: ["Promotion", "Demand", "Date", "Drug", *[None] * 24, *REQUIRED_HEADERS],
         2: [True, RawCell("n", "<f>1+2</f><v>3.50</v>"), 43831.5, runs, *[None] * 24, "ignored twin"],
@@ -86,7 +90,9 @@ def test_loading_workbooks_equals_loading_their_newest_rows_as_records(spark, aw
     ]
     write_input(table_path(tmp_path, "demand_records"), "demand_records", records)
     report = run_workbook_etl(data.table(spark, awkward, "demand_workbooks"), store)
-    facts = store[FACTS].read().selectExpr("1000 * workbook_id + sheet_row AS row_id", "* EXCEPT (workbook_id, sheet_row)")
+    facts = store[FACTS].read().selectExpr(
+        "1000 * workbook_id + sheet_row AS row_id", "* EXCEPT (workbook_id, sheet_row)"
+    )
     assert_matches_sql(facts, "demand_etl", tmp_path)
     assert_matches_sql(store[MONTHLY].read(), "monthly_demand_summary", tmp_path)
     assert_same_rows(store[REJECTED_WORKBOOKS].read().select("workbook_id", "status"), [(3, "unreadable")])
@@ -96,7 +102,9 @@ def test_loading_workbooks_equals_loading_their_newest_rows_as_records(spark, aw
 
 def test_a_folder_of_files_reads_as_uploads(spark, tmp_path):
     (tmp_path / "north region").mkdir()
-    (tmp_path / "north region" / "may.xlsx").write_bytes(workbook(LOOKUP | {"Main": {1: [*HEADERS.values()], 2: [1, "A"]}}))
+    (tmp_path / "north region" / "may.xlsx").write_bytes(
+        workbook(LOOKUP | {"Main": {1: [*HEADERS.values()], 2: [1, "A"]}})
+    )
     (tmp_path / "notes.txt").write_text("not a workbook")
     rows = workbooks.main_rows(workbooks.open_workbooks(workbooks.read_folder(spark, str(tmp_path))))
     assert_same_rows(rows.select("sheet_row", "drug"), [(2, "A")])
@@ -105,7 +113,10 @@ def test_a_folder_of_files_reads_as_uploads(spark, tmp_path):
 def test_the_scans_of_the_sample_agree_with_its_audit(spark, sample):
     audited = workbook_audit(spark, sample).collect()
     main = workbook_main_scan(spark, sample).groupBy("workbook_id").count()
-    lookup = workbook_lookup_scan(spark, sample).select("workbook_id", "sheet_row").distinct().groupBy("workbook_id").count()
+    lookup_rows = workbook_lookup_scan(spark, sample).select("workbook_id", "sheet_row").distinct()
+    lookup = lookup_rows.groupBy("workbook_id").count()
     assert any(row.status == "ok" for row in audited)
-    assert_same_rows(main, [(row.workbook_id, row.main_rows) for row in audited if row.status == "ok" and row.main_rows])
+    assert_same_rows(
+        main, [(row.workbook_id, row.main_rows) for row in audited if row.status == "ok" and row.main_rows]
+    )
     assert_same_rows(lookup, [(row.workbook_id, row.lookup_rows) for row in audited if row.lookup_rows])

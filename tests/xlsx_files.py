@@ -60,5 +60,7 @@ def workbook(sheets: Mapping[str, Mapping[int, Sequence]], shared_strings: bool
 
 
 def _links(targets: Sequence[tuple[str, str]]) -> str:
-    links = (f'<Relationship Id="link{n}" Type="{_OFFICE}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
+    links = (
+        f'<Relationship Id="link{n}" Type="{_OFFICE}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets)
+    )
     return f'<Relationships xmlns="{_PACKAGE}">{"".join(links)}</Relationships>'
