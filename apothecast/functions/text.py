@@ -1,4 +1,4 @@
-"""Keyword matching, votes, tokens and n-grams."""
+"""Keyword matching, votes and tokens."""
 
 from __future__ import annotations
 
@@ -65,16 +65,6 @@ def row_mean(columns: Sequence[Column | str]) -> Column:
     return reduce(add, map(as_column, columns)) / len(columns)
 
 
-def tokenize(column: Column | str, stop_words: Sequence[str] = ()) -> Column:
-    """The runs of three or more letters a to z in the lower-cased text, in order, without ``stop_words``."""
-    runs = F.split(lower_text(column), "[^a-z]+")
-    return F.filter(runs, lambda run: (F.octet_length(run) >= MIN_TOKEN_LETTERS) & ~run.isin(list(stop_words)))
-
-
-def ngrams(tokens: Column | str, size: int) -> Column:
-    """Every ``size`` neighbouring tokens joined by single spaces; empty if there are too few."""
-    if size == 1:
-        return as_column(tokens)
-    count = F.greatest(F.size(tokens) - (size - 1), F.lit(0))
-    shifted = [F.slice(tokens, start, count) for start in range(1, size + 1)]
-    return reduce(lambda heads, tails: F.zip_with(heads, tails, lambda a, b: F.concat(a, F.lit(" "), b)), shifted)
+def tokenize(column: Column | str) -> Column:
+    """The runs of three or more letters a to z in the lower-cased text, in order; empty for null text."""
+    return F.filter(F.split(lower_text(column), "[^a-z]+"), lambda run: F.octet_length(run) >= MIN_TOKEN_LETTERS)

@@ -2,33 +2,39 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, NGram, Normalizer, StopWordsRemover
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from apothecast.functions import named, one_row_each
 from apothecast.functions.numbers import round_half_even
-from apothecast.functions.text import combine_text, ngrams, tokenize
+from apothecast.functions.text import combine_text, tokenize
 from apothecast.operators.joins import Lookup
 from apothecast.operators.ranking import top_per_group
-from apothecast.schemas import RECORD_KEY, TEXTS, row_key
+from apothecast.schemas import TEXTS, row_key
 
 VOCABULARY_SIZE = 200
 TIE_TOLERANCE = 1e-12
 
+# MLlib refuses an empty vocabulary, so one that matches nothing stands in for it.
+_NO_PHRASE = ("", 1.0, 0)
+
 
 def ngram_documents(
     rows: DataFrame, keep: Sequence[str], text: Column | str, stop_words: Sequence[str], sizes: Sequence[int]
 ) -> DataFrame:
     """For every row and ``ngram_size``, the ``phrases`` of its text, formed after stop words are removed."""
-    tokens = rows.select(*keep, tokenize(text, stop_words).alias("tokens"))
-    versions = [named(ngram_size=F.lit(size), phrases=ngrams("tokens", size)) for size in sizes]
-    if len(versions) == 1:
-        return tokens.select(*keep, *versions[0])
-    return tokens.select(*keep, one_row_each(versions))
+    steps = [
+        StopWordsRemover(inputCol="tokens", outputCol="words", stopWords=list(stop_words), caseSensitive=True),
+        *(NGram(n=size, inputCol="words", outputCol=f"grams_{size}") for size in sizes),
+    ]
+    grams = PipelineModel(steps).transform(rows.select(*keep, tokenize(text).alias("tokens")))
+    versions = [named(ngram_size=F.lit(size), phrases=f"grams_{size}") for size in sizes]
+    return grams.select(*keep, *(versions[0] if len(versions) == 1 else [one_row_each(versions)]))
 
 
 def record_bigrams(rows: DataFrame, stop_words: Sequence[str], texts: Sequence[str] = tuple(TEXTS)) -> DataFrame:
@@ -36,76 +42,78 @@ def record_bigrams(rows: DataFrame, stop_words: Sequence[str], texts: Sequence[s
     return ngram_documents(rows, [*row_key(rows), "drug"], combine_text(*texts), stop_words, [2])
 
 
-@dataclass(frozen=True)
-class Corpus:
-    """Documents as arrays of ``phrases``, identified by ``key``. Each value of ``groups`` is fitted on its own."""
-
-    documents: DataFrame
-    key: tuple[str, ...] = RECORD_KEY
-    groups: tuple[str, ...] = ()
-
-    def per(self, *columns: str) -> Corpus:
-        """Fit each combination of non-null values of ``columns`` separately."""
-        known = self.documents.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
-        return replace(self, documents=known, groups=columns)
-
-    def vocabulary(self, size: int = VOCABULARY_SIZE) -> DataFrame:
-        """Each group's ``size`` commonest phrases with their smoothed ``idf``, and its ``document_count``."""
-        # In a sorted document, an entry that differs from the one before it is the phrase's first occurrence. The
-        # shifted array is one longer, so every document, even an empty one, also yields a null phrase to count it by.
-        ordered = self.documents.select(*self.groups, F.sort_array("phrases").alias("phrase"))
-        neighbours = ordered.withColumn("previous", F.array_prepend("phrase", ""))
-        entries = neighbours.select(*self.groups, F.inline(F.arrays_zip("phrase", "previous")))
-        counts = entries.groupBy(*self.groups, "phrase").agg(
-            *named(occurrences="count(*)", documents="count_if(phrase != previous)")
-        )
-        kept = top_per_group(counts, self.groups, [F.isnotnull("phrase"), F.desc("occurrences"), "phrase"], size + 1)
-        total = F.expr("max(if(phrase IS NULL, occurrences, NULL))").over(Window.partitionBy(*self.groups))
-        sized = kept.withColumn("document_count", total).where("phrase IS NOT NULL")
-        idf = "1 + ln((1 + document_count) / (1 + documents)) AS idf"
-        return sized.selectExpr(*self.groups, "phrase", "occurrences", "document_count", idf)
-
-    def weights(self, vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
-        """The sparse TF-IDF matrix: ``term_count`` and unit-length ``weight`` per document and vocabulary phrase."""
-        vocabulary = self.vocabulary(vocabulary_size)
-        terms = self._terms_by_join(vocabulary) if self.groups else self._terms_in_place(vocabulary)
-        weight = "term_count * idf / sqrt(squared_length) AS weight"
-        return terms.selectExpr(*self.key, *self.groups, "phrase", "term_count", weight, "document_count")
-
-    def _terms_in_place(self, vocabulary: DataFrame) -> DataFrame:
-        """A single vocabulary is small enough for the plan, so each document is weighed in its row, with no shuffle."""
-        entries = sorted(vocabulary.collect(), key=lambda entry: -entry.occurrences)
-        phrases = [entry.phrase for entry in entries]
-        idfs = F.from_json(F.lit(json.dumps({entry.phrase: entry.idf for entry in entries})), "map<string, double>")
-
-        def term(phrase: Column) -> Column:
-            count = F.size("known") - F.size(F.array_remove("known", phrase))
-            return F.struct(*named(phrase=phrase, term_count=count.cast("long"), idf=idfs[phrase]))
-
-        known = self.documents.withColumn("known", F.filter("phrases", lambda phrase: phrase.isin(phrases)))
-        terms = known.select(*self.key, F.transform(F.array_distinct("known"), term).alias("terms"))
-        sizes = named(
-            squared_length="aggregate(terms, 0D, (total, term) -> total + pow(term.term_count * term.idf, 2))",
-            document_count=F.lit(entries[0].document_count if entries else 0),
-        )
-        return terms.select("*", *sizes).select("*", F.inline_outer("terms")).where("phrase IS NOT NULL")
-
-    def _terms_by_join(self, vocabulary: DataFrame) -> DataFrame:
-        """Vocabularies per group grow with the data, so they are joined; one shuffle serves counts and lengths."""
-        document = [*self.key, *self.groups]
-        entries = self.documents.select(*document, F.explode_outer("phrases").alias("phrase"))
-        known = Lookup.of(vocabulary, [*self.groups, "phrase"], "occurrences").attach(entries, "inner", self.key)
-        by_term = known.repartition(*document).groupBy(*document, "phrase", "idf", "document_count")
-        squared_length = F.expr("sum(pow(term_count * idf, 2))").over(Window.partitionBy(*document))
-        return by_term.agg(*named(term_count="count(*)")).withColumn("squared_length", squared_length)
-
-    def top_phrases(self, count: int, vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
-        """Each group's ``count`` phrases with the highest mean weight; ties go to the alphabetically first."""
-        by_phrase = self.weights(vocabulary_size).groupBy(*self.groups, "phrase")
-        scores = by_phrase.agg(*named(mean="sum(weight) / max(document_count)"))
-        # A group is now at most one vocabulary long. Scores that differ only by summation error share a level.
-        descending = Window.partitionBy(*self.groups).orderBy(F.desc("mean"), "phrase")
-        steps = scores.withColumn("steps_down", F.lag("mean").over(descending) - F.col("mean") > TIE_TOLERANCE)
-        levels = steps.withColumn("level", F.count_if("steps_down").over(descending))
-        ranked = top_per_group(levels, self.groups, ["level", "phrase"], count, "phrase_rank")
-        return ranked.select(*self.groups, "phrase", "phrase_rank", round_half_even("mean", 4).alias("score"))
+def fit_vocabulary(documents: DataFrame, groups: Sequence[str] = (), size: int = VOCABULARY_SIZE) -> DataFrame:
+    """Each group's ``size`` commonest phrases with their smoothed ``idf``, and its ``document_count``."""
+    # In a sorted document, an entry that differs from the one before it is the phrase's first occurrence. The shifted
+    # array is one longer, so every document, even an empty one, also yields a null phrase to count it by.
+    ordered = documents.select(*groups, F.sort_array("phrases").alias("phrase"))
+    neighbours = ordered.withColumn("previous", F.array_prepend("phrase", ""))
+    entries = neighbours.select(*groups, F.inline(F.arrays_zip("phrase", "previous")))
+    figures = named(occurrences="count(*)", documents="count_if(phrase != previous)")
+    counts = entries.groupBy(*groups, "phrase").agg(*figures)
+    kept = top_per_group(counts, groups, [F.isnotnull("phrase"), F.desc("occurrences"), "phrase"], size + 1)
+    total = F.expr("max(if(phrase IS NULL, occurrences, NULL))").over(Window.partitionBy(*groups))
+    sized = kept.withColumn("document_count", total).where("phrase IS NOT NULL")
+    idf = "1 + ln((1 + document_count) / (1 + documents)) AS idf"
+    return sized.selectExpr(*groups, "phrase", "occurrences", "document_count", idf)
+
+
+def tfidf_weights(documents: DataFrame, keep: Sequence[str], vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
+    """The sparse TF-IDF matrix: ``term_count`` and unit-length ``weight`` per document and vocabulary phrase.
+
+    One vocabulary is of bounded size, so each document is weighed in its own row, with no shuffle.
+    """
+    entries = fit_vocabulary(documents, size=vocabulary_size).select("phrase", "idf", "document_count").collect()
+    phrases, idfs, document_counts = zip(*(entries or [_NO_PHRASE]))
+    steps = [
+        CountVectorizerModel.from_vocabulary(list(phrases), inputCol="phrases", outputCol="counts"),
+        ElementwiseProduct(scalingVec=Vectors.dense(idfs), inputCol="counts", outputCol="raw"),
+        Normalizer(inputCol="raw", outputCol="weights"),
+    ]
+    vectors = PipelineModel(steps).transform(documents)
+    sparse = vectors.select(*keep, *named(counts=F.unwrap_udt("counts"), weights=F.unwrap_udt("weights")))
+    cells = "inline(arrays_zip(counts.indices, counts.values, weights.values)) AS (entry, count, weight)"
+    columns = named(
+        phrase=F.get(F.split(F.lit(",".join(phrases)), ","), "entry"),
+        term_count="bigint(count)",
+        weight="weight",
+        document_count=F.lit(document_counts[0]),
+    )
+    return sparse.selectExpr(*keep, cells).select(*keep, *columns)
+
+
+def top_phrases(documents: DataFrame, count: int, vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
+    """The ``count`` phrases with the highest mean weight over all documents, empty ones included."""
+    by_phrase = tfidf_weights(documents, [], vocabulary_size).groupBy("phrase")
+    return _best(by_phrase.agg(*named(mean="sum(weight) / max(document_count)")), [], count)
+
+
+def top_phrases_per_group(
+    documents: DataFrame, key: Sequence[str], groups: Sequence[str], count: int, vocabulary_size: int = VOCABULARY_SIZE
+) -> DataFrame:
+    """The same within each non-null value of ``groups``, whose documents, told apart by ``key``, are a corpus each.
+
+    These vocabularies grow with the data, so they are joined, and only entry numbers cross the shuffle by document.
+    """
+    documents = documents.where(" AND ".join(f"{column} IS NOT NULL" for column in groups))
+    numbered = fit_vocabulary(documents, groups, vocabulary_size).withColumn("entry", F.monotonically_increasing_id())
+    fitted = numbered.withColumn("corpus", F.min("entry").over(Window.partitionBy(*groups)))
+    vocabulary = Lookup.of(fitted, [*groups, "phrase"], "occurrences")
+    occurrences = documents.select(*key, *groups, F.explode_outer("phrases").alias("phrase"))
+    known = vocabulary.attach(occurrences, "inner", key).select(*key, "corpus", "entry", "idf")
+    # The first n odd numbers add up to n squared, so a document's length needs no separate count of each phrase.
+    document = Window.partitionBy(*key, "corpus")
+    repeat = F.row_number().over(document.orderBy("entry")) - F.rank().over(document.orderBy("entry"))
+    squares = known.withColumn("square", (2 * repeat + 1) * F.expr("idf * idf"))
+    shares = squares.withColumn("weight", F.col("idf") / F.sqrt(F.sum("square").over(document)))
+    totals = shares.groupBy("entry").agg(*named(total="sum(weight)")).join(vocabulary.rows, "entry")
+    return _best(totals.withColumn("mean", F.expr("total / document_count")), groups, count)
+
+
+def _best(scores: DataFrame, groups: Sequence[str], count: int) -> DataFrame:
+    """Rank each group's vocabulary. Means that differ only by summation error tie, and ties go alphabetically."""
+    descending = Window.partitionBy(*groups).orderBy(F.desc("mean"), "phrase")
+    steps = scores.withColumn("steps_down", F.lag("mean").over(descending) - F.col("mean") > TIE_TOLERANCE)
+    levels = steps.withColumn("level", F.count_if("steps_down").over(descending))
+    ranked = top_per_group(levels, groups, ["level", "phrase"], count, "phrase_rank")
+    return ranked.select(*groups, "phrase", "phrase_rank", round_half_even("mean", 4).alias("score"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from apothecast.functions import named
 from apothecast.operators import text_effects
-from apothecast.operators.phrases import Corpus, record_bigrams
+from apothecast.operators.phrases import record_bigrams, top_phrases, top_phrases_per_group
 from apothecast.operators.signals import add_signals, enrich_texts, per_text
 from apothecast.plans.delivery import deliver
 from apothecast.schemas import row_key
@@ -31,12 +31,11 @@ def run_text_report(facts: DataFrame, stop_words: Sequence[str], output: Store)
     bigrams = record_bigrams(facts, stop_words)
     # Keywords and bigrams are worked out once; the sections then read only those.
     signals, documents = run_together(output.spark, [lambda: staged(narrow), lambda: staged(bigrams)])
-    corpus = Corpus(documents, row_key(facts))
     labels = checkpointed(text_effects.demand_by_label(signals, ["final_sentiment", "demand_driver"]))
     builders = {
-        "drug_bigram": lambda: corpus.per("drug").top_phrases(TOP_BIGRAMS_PER_DRUG).drop("phrase_rank"),
-        "top_bigram": lambda: corpus.top_phrases(TOP_BIGRAMS).drop("phrase_rank"),
-        "correlation": lambda: text_effects.correlation_matrix(signals, CORRELATED).drop("pair_count"),
+        "drug_bigram": lambda: top_phrases_per_group(documents, row_key(facts), ["drug"], TOP_BIGRAMS_PER_DRUG),
+        "top_bigram": lambda: top_phrases(documents, TOP_BIGRAMS),
+        "correlation": lambda: text_effects.correlation_matrix(signals, CORRELATED),
         "driver_pivot": lambda: _pivot_cells(text_effects.signal_pivot(signals)),
         "sentiment_count": lambda: _label_figure(labels, "final_sentiment", "row_count"),
         "driver_count": lambda: _label_figure(labels, "demand_driver", "row_count"),
@@ -51,12 +50,12 @@ def notebook_text_report(cleaned: DataFrame, stop_words: Sequence[str]) -> DataF
     """The short report of the notebook preset: label counts, demand by sentiment, and 20 bigrams of events and news."""
     signals = add_signals(cleaned, NOTEBOOK_SENTIMENT, NOTEBOOK_DRIVERS)
     labels = checkpointed(text_effects.demand_by_label(signals, ["overall_sentiment", "demand_driver"]))
-    corpus = Corpus(record_bigrams(cleaned, stop_words, ["event_text", "market_news"]), row_key(cleaned))
+    documents = record_bigrams(cleaned, stop_words, ["event_text", "market_news"])
     sections = {
         "sentiment_count": _label_figure(labels, "overall_sentiment", "row_count"),
         "driver_count": _label_figure(labels, "demand_driver", "row_count"),
         "sentiment_demand": _label_figure(labels, "overall_sentiment", "avg_demand"),
-        "top_bigram": corpus.top_phrases(20, vocabulary_size=50).drop("phrase_rank"),
+        "top_bigram": top_phrases(documents, 20, vocabulary_size=50),
     }
     return long_form(sections).drop("detail")
 
@@ -65,7 +64,7 @@ def long_form(sections: Mapping[str, DataFrame]) -> DataFrame:
     """Stack tables of one or two labels and a figure as ``section_name``, ``item``, ``detail`` and ``figure``."""
 
     def stackable(name: str, section: DataFrame) -> DataFrame:
-        item, *between, figure = section.columns
+        item, *between, figure = section.drop("phrase_rank", "pair_count").columns
         detail = between[0] if between else F.lit("")
         return section.select(*named(section_name=F.lit(name), item=item, detail=detail, figure=f"double({figure})"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from apothecast.functions.text import combine_text, tokenize
-from apothecast.operators.phrases import Corpus, ngram_documents
+from apothecast.operators.phrases import ngram_documents, tfidf_weights, top_phrases, top_phrases_per_group
 from apothecast.plans.text_report import TOP_BIGRAMS, TOP_BIGRAMS_PER_DRUG
 from apothecast.queries import data
 from apothecast.schemas import TEXTS
@@ -20,21 +20,21 @@ def text_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bigram_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sparse TF-IDF matrix of records by the 200 commonest bigrams."""
-    return Corpus(data.bigrams(spark, data_dir)).weights().drop("document_count")
+    return tfidf_weights(data.bigrams(spark, data_dir), ["row_id"]).drop("document_count")
 
 
 def top_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 leading bigrams of all records."""
-    return Corpus(data.bigrams(spark, data_dir)).top_phrases(TOP_BIGRAMS)
+    return top_phrases(data.bigrams(spark, data_dir), TOP_BIGRAMS)
 
 
 def top_bigrams_by_drug(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five leading bigrams of each drug, with its records as a corpus of their own."""
-    return Corpus(data.bigrams(spark, data_dir)).per("drug").top_phrases(TOP_BIGRAMS_PER_DRUG)
+    return top_phrases_per_group(data.bigrams(spark, data_dir), ["row_id"], ["drug"], TOP_BIGRAMS_PER_DRUG)
 
 
 def document_key_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 leading phrases of one, two and three words in each language of a corpus of long documents."""
     documents = spread(data.table(spark, data_dir, "documents"))
     phrases = ngram_documents(documents, ["doc_id", "lang"], "text", data.stop_words(spark, data_dir), [1, 2, 3])
-    return Corpus(phrases, ("doc_id",)).per("lang", "ngram_size").top_phrases(20)
+    return top_phrases_per_group(phrases, ["doc_id"], ["lang", "ngram_size"], 20)

@@ -88,9 +88,6 @@ def test_codes_and_flags_are_repaired(spark):
 def test_tokens_are_runs_of_three_letters(spark):
     cases = {"COVID-19 flu, an FDA-ok drug": ["covid", "flu", "fda", "drug"], "pénurie": ["nurie"], "": [], None: []}
     check(spark, text.tokenize("x"), cases)
-    bigrams = text.ngrams(text.tokenize("x", ["the"]), 2)
-    check(spark, bigrams, {"ban the new drug": ["ban new", "new drug"], "ban": [], "": []})
-    check(spark, text.ngrams(text.tokenize("x"), 3), {"ban new drug now": ["ban new drug", "new drug now"], "ban": []})
 
 
 def test_separators_survive_missing_texts(spark):

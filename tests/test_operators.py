@@ -8,7 +8,7 @@ from apothecast.operators import evaluation, features, inventory, summaries, tex
 from apothecast.operators.cleaning import clean_records
 from apothecast.operators.facts import build_facts
 from apothecast.operators.keyword_lists import score_keyword_lists
-from apothecast.operators.phrases import Corpus, ngram_documents
+from apothecast.operators.phrases import ngram_documents, top_phrases, top_phrases_per_group
 from apothecast.operators.quantiles import Histogram
 from apothecast.queries import data
 from apothecast.schemas import MissingColumnsError
@@ -59,16 +59,24 @@ def test_correlation_uses_complete_pairs_and_is_null_for_a_constant(spark):
     assert (cells["a", "a"], cells["a", "c"], cells["c", "c"]) == ((4, 1.0), (4, None), (5, None))
 
 
+def test_phrases_span_removed_words_and_need_enough_tokens(spark):
+    rows = small_table(spark, enumerate(["ban the new drug", "ban", None]), "row_id int, x string")
+    expected = [(0, 2, ["ban new", "new drug"]), (0, 3, ["ban new drug"])]
+    expected += [(row_id, size, []) for row_id in (1, 2) for size in (2, 3)]
+    assert_same_rows(ngram_documents(rows, ["row_id"], "x", ["the"], [2, 3]), expected)
+
+
 def test_empty_documents_count_towards_mean_tfidf(spark):
     texts = ["pain reliever demand", "pain the reliever", ""]
     documents = ngram_documents(
         small_table(spark, enumerate(texts), "row_id int, x string"), ["row_id"], "x", ["the"], [2]
     )
     expected = [("pain reliever", 1, 0.5351), ("reliever demand", 2, 0.2653)]
-    assert_same_rows(Corpus(documents).top_phrases(5), expected)
-    assert_same_rows(Corpus(documents).per("ngram_size").top_phrases(5), [(2, *row) for row in expected])
-    assert_same_rows(Corpus(documents).top_phrases(5, vocabulary_size=1), [("pain reliever", 1, 0.6667)])
-    assert Corpus(documents.where("row_id = 2")).top_phrases(5).collect() == []
+    assert_same_rows(top_phrases(documents, 5), expected)
+    per_size = top_phrases_per_group(documents, ["row_id"], ["ngram_size"], 5)
+    assert_same_rows(per_size, [(2, *row) for row in expected])
+    assert_same_rows(top_phrases(documents, 5, vocabulary_size=1), [("pain reliever", 1, 0.6667)])
+    assert top_phrases(documents.where("row_id = 2"), 5).collect() == []
 
 
 def test_a_long_keyword_table_is_joined_with_the_same_result(spark, awkward, either_scale):
