@@ -1,4 +1,4 @@
-"""Drug demand forecasting, text signals and inventory advice on Apache Spark."""
+"""Pharmacy demand forecasts, text signals and stock advice on Apache Spark."""
 
 import sys
 

@@ -61,7 +61,7 @@ _COMMANDS: dict[str, tuple[Job, tuple[str, ...]]] = {}
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
-    parser = argparse.ArgumentParser(prog="apothecast", description="Drug demand forecasting and stock planning.")
+    parser = argparse.ArgumentParser(prog="apothecast", description="Pharmacy demand forecasts and stock advice.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (job, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)

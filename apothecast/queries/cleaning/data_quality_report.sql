@@ -10,5 +10,6 @@ SELECT r.drug, count(*) AS row_count, count(*) - count(c.row_id) AS bad_dates,
            demand_date, r.demand, region, season, month_name, weekday_num, promotion, r.prescription_volume,
            age_group, r.age, drug_type, category, event_text, market_news, press_release
        )) FILTER (c.row_id IS NOT NULL) AS repeated_rows
-FROM demand_records r JOIN coerce_measures m ON m.row_id = r.row_id LEFT JOIN clip_demand_outliers c ON c.row_id = r.row_id
+FROM demand_records r JOIN coerce_measures m ON m.row_id = r.row_id
+    LEFT JOIN clip_demand_outliers c ON c.row_id = r.row_id
 GROUP BY r.drug

@@ -7,7 +7,8 @@ SELECT row_id, drug, demand_date, demand,
        coalesce(avg(demand) OVER (series ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING), middle) AS demand_rolling_7d,
        coalesce(avg(demand) OVER (series ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING), middle) AS demand_rolling_30d
 FROM (
-    SELECT row_id, drug, demand_date, clipped_demand AS demand, (SELECT median(clipped_demand) FROM clip_demand_outliers) AS middle
+    SELECT row_id, drug, demand_date, clipped_demand AS demand,
+           (SELECT median(clipped_demand) FROM clip_demand_outliers) AS middle
     FROM clip_demand_outliers JOIN calendar_features USING (row_id)
 )
 WINDOW series AS (PARTITION BY drug ORDER BY demand_date, row_id)

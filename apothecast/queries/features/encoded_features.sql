@@ -4,7 +4,8 @@ WITH codes AS (
     FROM (
         SELECT row_id, m.feature, unnest(['once', 'per_split']) AS fitting,
                unnest([code, if(split_name = 'test', refit_code, code)]) AS code
-        FROM category_members m JOIN category_codes c ON c.feature = m.feature AND c.member IS NOT DISTINCT FROM m.member
+        FROM category_members m JOIN category_codes c ON c.feature = m.feature AND c.member IS NOT DISTINCT
+            FROM m.member
     )
     GROUP BY ALL
 ),
@@ -21,7 +22,8 @@ filled AS (
            ) AS '\0'
     FROM numbers
 )
-SELECT fitting, row_id, split_name, code['drug'] AS drug_code, code['region'] AS region_code, code['season'] AS season_code,
+SELECT fitting, row_id, split_name, code['drug'] AS drug_code, code['region'] AS region_code,
+       code['season'] AS season_code,
        code['drug_type'] AS drug_type_code, code['overall_sentiment'] AS overall_sentiment_code,
        code['category'] AS category_code, filled.* EXCLUDE (row_id, split_name)
 FROM filled JOIN codes USING (row_id)

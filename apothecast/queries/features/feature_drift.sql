@@ -10,6 +10,7 @@ gaps AS (
     FROM readings
     WINDOW whole AS (PARTITION BY feature), so_far AS (PARTITION BY feature ORDER BY round(x, 6))
 )
-SELECT feature, avg(x) FILTER (training) AS train_mean, avg(x) FILTER (NOT training) AS test_mean, max(abs(gap)) AS ks_distance
+SELECT feature, avg(x) FILTER (training) AS train_mean, avg(x) FILTER (NOT training) AS test_mean,
+       max(abs(gap)) AS ks_distance
 FROM gaps
 GROUP BY feature

@@ -4,4 +4,5 @@ FROM (
     SELECT drug, model_name, count(*) AS pair_count, round_even(round(sqrt(avg(miss * miss)) * 100, 9), 0) / 100 AS rmse
     FROM forecast_pairs GROUP BY ALL
 )
-QUALIFY model_name <> 'baseline' AND row_number() OVER (PARTITION BY drug ORDER BY model_name = 'baseline', rmse, model_name) = 1
+QUALIFY model_name <> 'baseline' AND row_number() OVER (PARTITION BY drug ORDER BY model_name = 'baseline', rmse,
+    model_name) = 1

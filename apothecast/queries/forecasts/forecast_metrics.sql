@@ -1,5 +1,6 @@
 -- uses: forecast_pairs
-SELECT *, model_name <> 'baseline' AND row_number() OVER (ORDER BY model_name = 'baseline', rmse, model_name) = 1 AS is_best
+SELECT *, model_name <> 'baseline' AND row_number()
+       OVER (ORDER BY model_name = 'baseline', rmse, model_name) = 1 AS is_best
 FROM (
     SELECT model_name, count(*) AS pair_count,
            round_even(round(avg(abs(miss)) * 100, 9), 0) / 100 AS mae,

@@ -9,7 +9,8 @@ FROM (
     SELECT model_name, drug, region, forecast_count, forecast_count < 7 AS low_confidence,
            if(low_confidence, pooled_m, own.m) AS m, if(low_confidence, pooled_s, own.s) AS s
     FROM position_spread own JOIN (
-        SELECT model_name, drug, avg(predicted_demand) AS pooled_m, coalesce(stddev_samp(predicted_demand), 0) AS pooled_s
+        SELECT model_name, drug, avg(predicted_demand) AS pooled_m,
+               coalesce(stddev_samp(predicted_demand), 0) AS pooled_s
         FROM current_forecasts WHERE region IS NOT NULL GROUP BY ALL
     ) USING (model_name, drug)
 )

@@ -17,7 +17,8 @@ grams AS (
     WINDOW reading AS (PARTITION BY corpus, part, ngram_size, doc ORDER BY place)
 ),
 counted AS (
-    SELECT *, sum(term_count) OVER term AS occurrences, term_count * (1 + ln((1 + corpus_size) / (1 + count(*) OVER term))) AS raw
+    SELECT *, sum(term_count) OVER term AS occurrences,
+           term_count * (1 + ln((1 + corpus_size) / (1 + count(*) OVER term))) AS raw
     FROM (
         SELECT corpus, part, ngram_size, vocabulary_size, corpus_size, doc, phrase, count(*) AS term_count
         FROM grams WHERE phrase IS NOT NULL GROUP BY ALL
@@ -27,5 +28,6 @@ counted AS (
 SELECT *, raw / sqrt(sum(raw * raw) OVER (PARTITION BY corpus, part, ngram_size, doc)) AS weight
 FROM (
     SELECT * FROM counted
-    QUALIFY dense_rank() OVER (PARTITION BY corpus, part, ngram_size ORDER BY occurrences DESC, phrase) <= vocabulary_size
+    QUALIFY dense_rank() OVER (PARTITION BY corpus, part, ngram_size ORDER BY occurrences DESC,
+        phrase) <= vocabulary_size
 )

@@ -1,6 +1,7 @@
 -- uses: cleaned_records
 WITH grouped AS (
-    SELECT unnest(['drug', 'season']) AS kind, unnest([drug, season]) AS member, demand FROM cleaned_records WHERE demand IS NOT NULL
+    SELECT unnest(['drug', 'season']) AS kind, unnest([drug, season]) AS member, demand FROM cleaned_records
+           WHERE demand IS NOT NULL
 ),
 quartiles AS (
     SELECT kind, member, count(*) AS value_count, quantile_cont(demand, 0.25) AS q1, median(demand) AS median_demand,

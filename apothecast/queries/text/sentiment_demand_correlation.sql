@@ -1,6 +1,7 @@
 -- uses: cleaned_records, sentiment_scores
 WITH readings AS (
-    SELECT row_id, unnest(['event_score', 'market_news_score', 'press_release_score', 'avg_sentiment_score', 'demand']) AS name,
+    SELECT row_id, unnest(['event_score', 'market_news_score', 'press_release_score', 'avg_sentiment_score',
+           'demand']) AS name,
            unnest([event_score, market_news_score, press_release_score, avg_sentiment_score, demand]) AS x
     FROM cleaned_records JOIN sentiment_scores USING (row_id)
 )

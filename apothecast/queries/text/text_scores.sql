@@ -1,9 +1,11 @@
 -- uses: lexicon_entries
 WITH texts AS (
-    SELECT row_id, unnest([1, 2, 3]) AS place, lower(unnest([event_text, market_news, press_release])) AS body FROM demand_records
+    SELECT row_id, unnest([1, 2, 3]) AS place, lower(unnest([event_text, market_news, press_release])) AS body
+           FROM demand_records
 ),
 hits AS (
-    SELECT row_id, place, lexicon, avg(direction) AS score FROM texts JOIN lexicon_entries ON contains(body, keyword) GROUP BY ALL
+    SELECT row_id, place, lexicon, avg(direction) AS score FROM texts
+           JOIN lexicon_entries ON contains(body, keyword) GROUP BY ALL
 ),
 scored AS (
     SELECT row_id, lexicon, list(coalesce(score, 0) ORDER BY place) AS scores
@@ -17,5 +19,6 @@ labelled AS (
            )[sign(score) + 2]) AS labels
     FROM scored
 )
-SELECT *, CASE WHEN labels[1] IN (labels[2], labels[3]) THEN labels[1] WHEN labels[2] = labels[3] THEN labels[2] ELSE 'Neutral' END AS vote
+SELECT *, CASE WHEN labels[1] IN (labels[2], labels[3]) THEN labels[1] WHEN labels[2] = labels[3] THEN labels[2]
+       ELSE 'Neutral' END AS vote
 FROM labelled

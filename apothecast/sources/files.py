@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import SparkSession
 
 
@@ -18,9 +16,9 @@ class Files:
         """Whether ``path`` exists and is no folder."""
         return self._system.isFile(self._path(path))
 
-    def size(self, uri: str) -> int:
-        """The length in bytes of the file that Spark lists as ``uri``."""
-        return self._system.getFileStatus(self._path(unquote(uri))).getLen()
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
 
     def names_in(self, folder: str) -> list[str]:
         """The names directly inside ``folder``; none if it doesn't exist."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +57,7 @@ def spread(rows: DataFrame) -> DataFrame:
 
     Such a table is shuffled by its first column. A large one is returned as it is.
     """
-    spark, files = rows.sparkSession, rows.inputFiles()
+    spark, files = rows.sparkSession, [unquote(uri) for uri in rows.inputFiles()]
     cores = spark.sparkContext.defaultParallelism
     if 0 < len(files) < cores and sum(Files(spark, file).size(file) for file in files) < SPREAD_BYTES:
         return rows.repartition(cores, rows.columns[0])

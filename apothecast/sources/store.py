@@ -5,7 +5,7 @@ A table is a folder of numbered writes, each an ordinary Spark output that count
     drug_demand/000001/  all rows
     drug_demand/000002/  rows that replace those with the same key
 
-Readers take the newest write of all rows and the changes after it. A stopped job therefore leaves the previous
+Readers take the newest complete write and those that it builds on. A stopped job therefore leaves the previous
 table readable, a small change to a large table costs a small write, and nothing ever has to be deleted.
 """
 
@@ -27,7 +27,6 @@ from apothecast.sources.scratch import new_location
 DELETED = "_deleted"
 MAX_CHANGE_WRITES = 16
 
-_MANIFEST = "_manifest.json"
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _WRITE_OPTIONS = {"parquet": {}, "csv": _CSV, "json": {"ignoreNullFields": False}}
 # With another null marker, the CSV reader keeps a quoted empty text apart from an empty field.
@@ -36,16 +35,14 @@ _READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "lineSep": "\
 
 @dataclass(frozen=True)
 class _Write:
-    folder: str
-    schema: dict
-    file_format: str
-    partition_by: list[str]
-    key: list[str]
+    """The manifest of one write. ``changes`` numbers the write whose rows it overrides by ``key``, if any."""
 
-    def rows(self, spark: SparkSession) -> DataFrame:
-        schema = StructType.fromJson(self.schema)
-        rows = spark.read.load(self.folder, self.file_format, schema, **_READ_OPTIONS[self.file_format])
-        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+    number: int
+    schema: dict
+    file_format: str = "parquet"
+    partition_by: Sequence[str] = ()
+    key: Sequence[str] = ()
+    changes: int | None = None
 
 
 class Table:
@@ -61,8 +58,8 @@ class Table:
         return bool(self._live_writes())
 
     def folders(self) -> list[str]:
-        """The folders that make up the table now, oldest first. Those numbered below them may be retired."""
-        return [write.folder for write in self._live_writes()]
+        """The folders that make up the table now, oldest first. Its other complete folders may be retired."""
+        return [self._folder(write.number) for write in self._live_writes()]
 
     def read(self) -> DataFrame:
         """The table's rows as of now; later writes don't change the returned frame."""
@@ -73,69 +70,77 @@ class Table:
         writes = self._live_writes()
         if not writes:
             raise FileNotFoundError(f"no complete table at {self.location}")
-        base, *changes = (_with_deleted_flag(write.rows(self.spark)) for write in writes)
-        if not changes:
-            return base
-        key = writes[-1].key
-        stacked = reduce(DataFrame.unionByName, (rows.withColumn("_write", F.lit(n)) for n, rows in enumerate(changes)))
-        if len(changes) > 1:
-            age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_write")))
-            stacked = stacked.withColumn("_age", age).where("_age = 1")
-        return overlay(base, stacked.drop("_write", "_age"), key)
+        return _newest_rows([self._rows(write) for write in writes], writes[-1].key)
 
     def replace(self, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, as Parquet, CSV with a header or JSON lines, and return them read back."""
-        return self._write(rows, file_format, partition_by, key=()).rows(self.spark)
+        write = _Write(self._next_number(), rows.schema.jsonValue(), file_format, partition_by)
+        self._save(rows, write)
+        return self._rows(write)
 
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
         """Replace all stored rows of every key in ``changes``; applying the same changes twice does no harm.
 
-        A row whose column ``_deleted`` is true removes its key. Once many changes have piled up, they are folded
-        into a new write of all rows.
+        A row whose column ``_deleted`` is true removes its key.
         """
         writes = self._live_writes()
-        if not writes:
-            self.replace(changes)
-        elif len(writes) <= MAX_CHANGE_WRITES:
-            self._write(changes, "parquet", (), key)
+        kept = self._writes_to_keep(writes)
+        rows = _newest_rows([*map(self._rows, writes[kept:]), changes], key)
+        if kept:
+            write = _Write(self._next_number(), rows.schema.jsonValue(), key=key, changes=writes[kept - 1].number)
+            self._save(rows, write)
         else:
-            merged = overlay(self.read_with_deleted(), _with_deleted_flag(changes), key)
-            self.replace(merged, partition_by=writes[0].partition_by)
+            self.replace(rows, partition_by=writes[0].partition_by if writes else ())
 
     def stream_folder(self, schema: StructType) -> str:
         """The folder for a streaming file sink to append to, which starts out as an empty table."""
         if not self.exists():
-            self._publish(_Write(self._next_folder(), schema.jsonValue(), "parquet", [], []))
+            self._publish(_Write(self._next_number(), schema.jsonValue()))
         return self.folders()[0]
 
-    def _write(self, rows: DataFrame, file_format: str, partition_by: Sequence[str], key: Sequence[str]) -> _Write:
-        write = _Write(self._next_folder(), rows.schema.jsonValue(), file_format, list(partition_by), list(key))
-        rows.write.save(write.folder, file_format, partitionBy=write.partition_by, **_WRITE_OPTIONS[file_format])
+    def _writes_to_keep(self, writes: list[_Write]) -> int:
+        """Once writes pile up, the newest are folded into the next, as far back as they outweigh what lies below."""
+        if len(writes) <= MAX_CHANGE_WRITES:
+            return len(writes)
+        sizes = [self._files.size(self._folder(write.number)) for write in writes]
+        kept = len(writes) - 2
+        while kept > 0 and sizes[kept - 1] <= sum(sizes[kept:]):
+            kept -= 1
+        return kept
+
+    def _rows(self, write: _Write) -> DataFrame:
+        schema, options = StructType.fromJson(write.schema), _READ_OPTIONS[write.file_format]
+        rows = self.spark.read.load(self._folder(write.number), write.file_format, schema, **options)
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+
+    def _save(self, rows: DataFrame, write: _Write) -> None:
+        options = _WRITE_OPTIONS[write.file_format]
+        rows.write.save(self._folder(write.number), write.file_format, partitionBy=list(write.partition_by), **options)
         self._publish(write)
-        return write
 
     def _publish(self, write: _Write) -> None:
-        manifest = asdict(write)
-        self._files.publish_text(f"{manifest.pop('folder')}/{_MANIFEST}", json.dumps(manifest))
+        self._files.publish_text(self._manifest(write.number), json.dumps(asdict(write)))
 
     def _live_writes(self) -> list[_Write]:
-        writes: list[_Write] = []
-        for folder in map(self._folder, sorted(self._numbers(), reverse=True)):
-            if self._files.is_file(f"{folder}/{_MANIFEST}"):
-                writes.insert(0, _Write(folder, **json.loads(self._files.read_text(f"{folder}/{_MANIFEST}"))))
-                if not writes[0].key:
-                    return writes
-        return []
+        complete = (n for n in sorted(self._numbers(), reverse=True) if self._files.is_file(self._manifest(n)))
+        writes, number = [], next(complete, None)
+        while number is not None:
+            writes.insert(0, _Write(**json.loads(self._files.read_text(self._manifest(number)))))
+            number = writes[0].changes
+        return writes
 
     def _numbers(self) -> list[int]:
         return [int(name) for name in self._files.names_in(self.location) if name.isdecimal()]
 
-    def _next_folder(self) -> str:
-        return self._folder(max(self._numbers(), default=0) + 1)
+    def _next_number(self) -> int:
+        return max(self._numbers(), default=0) + 1
 
     def _folder(self, number: int) -> str:
         return f"{self.location}/{number:06d}"
 
+    def _manifest(self, number: int) -> str:
+        return f"{self._folder(number)}/_manifest.json"
+
 
 class Store:
     """A location that holds named tables: ``store["drug_demand"].read()``."""
@@ -160,5 +165,13 @@ def overlay(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFram
     return kept.unionByName(changes)
 
 
-def _with_deleted_flag(rows: DataFrame) -> DataFrame:
-    return rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
+def _newest_rows(layers: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """For each key, the rows of the last layer that has it. The first layer, usually the largest, isn't ranked."""
+    base, *changes = (rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False)) for rows in layers)
+    if not changes:
+        return base
+    stacked = reduce(DataFrame.unionByName, (rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(changes)))
+    if len(changes) > 1:
+        age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_layer")))
+        stacked = stacked.withColumn("_age", age).where("_age = 1")
+    return overlay(base, stacked.drop("_layer", "_age"), key)

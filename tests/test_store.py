@@ -82,6 +82,18 @@ def test_changes_replace_and_delete_whole_keys_and_are_folded_in(spark, store, m
     assert "PartitionFilters: [isnotnull(name" in plan_of(table.read().where("name = 'h'"))
 
 
+def test_piled_up_changes_are_folded_without_rewriting_a_larger_table(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_CHANGE_WRITES", 2)
+    table = store["t"]
+    table.replace(spark.range(20_000).selectExpr("int(id)", "md5(string(id)) AS name"))
+    (base,) = table.folders()
+    for number in range(4):
+        table.upsert(small_table(spark, [(number, "new", number == 0)], f"{SCHEMA}, {DELETED} boolean"), ["id"])
+        assert table.folders()[0] == base and len(table.folders()) <= 3
+    assert_same_rows(table.read().where("id < 4"), [(1, "new"), (2, "new"), (3, "new")])
+    assert table.read().count() == 19_999
+
+
 def test_scratch_lies_in_the_configured_folder(spark):
     folder = spark.conf.get(CHECKPOINT_SETTING)
     assert new_location(spark, "x").startswith(folder)
