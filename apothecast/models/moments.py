@@ -77,6 +77,12 @@ def moments_by(rows: DataFrame, group: Column | str, columns: Sequence[str]) ->
     return {row["group"]: Moments.from_row(row) for row in grouped_moments(rows, group, columns).collect()}
 
 
+def short_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of moments in slices that are safe to turn into Python objects."""
+    for batch in batches:
+        yield from (batch.slice(start, _GROUPS_PER_BATCH) for start in range(0, batch.num_rows, _GROUPS_PER_BATCH))
+
+
 def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen: dict[str, Moments] = {}
     for batch in batches:
@@ -93,7 +99,7 @@ def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in batch.to_pylist())
+    rows = (row for batch in short_batches(batches) for row in batch.to_pylist())
     merged = ((name, reduce(add, map(Moments.from_row, parts))) for name, parts in groupby(rows, itemgetter("group")))
     return _to_batches(merged)
 

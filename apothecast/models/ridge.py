@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from apothecast.models.moments import Moments, grouped_moments, moments_by
+from apothecast.models.moments import Moments, grouped_moments, moments_by, short_batches
 from apothecast.operators.features import FEATURES, TARGET, TEST_ROWS, TRAINING_ROWS
 from apothecast.operators.joins import Lookup
 from apothecast.operators.series import Blocks
@@ -99,7 +99,7 @@ def fit_per_drug(
     schema = StructType.fromDDL(f"drug string, train_rows bigint, {PARAMETERS}")
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in short_batches(batches):
             fits = [RidgeModel.solve(Moments.from_row(row), columns, penalty).parameters() for row in batch.to_pylist()]
             yield pa.record_batch([batch["group"], batch["row_count"], *map(pa.array, zip(*fits))], names=schema.names)
 

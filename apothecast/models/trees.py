@@ -49,10 +49,9 @@ class TrainingSet:
         count, max_target = training.agg(F.count("*"), F.max(TARGET)).first()
         if not count:
             return None
-        spark = matrix.sparkSession
-        partitions = _partition_count(spark, count)
-        arranged = training.select(*key, *features, TARGET).repartition(partitions, *key).sortWithinPartitions(*key)
-        vectors = _with_vector(arranged, features).select("features", TARGET)
+        even = training.select(*key, *features, TARGET).repartition(_partition_count(matrix.sparkSession, count), *key)
+        # Rows with similar targets take similar paths through the trees, which keeps their nodes in the CPU's cache.
+        vectors = _with_vector(even.sortWithinPartitions(TARGET, *key), features).select("features", TARGET)
         return cls(checkpointed(vectors), tuple(features), max_target)
 
 

@@ -55,6 +55,11 @@ def monthly_trend(facts: DataFrame) -> DataFrame:
     return grid.groupBy("year_month", "drug").agg(*named(avg_demand="max(avg_demand)"))
 
 
+def trend_columns(trend: DataFrame, drugs: Sequence[str]) -> DataFrame:
+    """The monthly trend of a few chosen drugs with one column each, ready for a chart."""
+    return trend.groupBy("year_month").pivot("drug", list(drugs)).max("avg_demand")
+
+
 def seasonal_profile(facts: DataFrame) -> DataFrame:
     """Each drug's mean demand in the columns ``month_01`` to ``month_12``, all years pooled."""
     means = {f"month_{month:02d}": f"avg(demand) FILTER (WHERE month_num = {month})" for month in range(1, 13)}

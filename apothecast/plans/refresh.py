@@ -33,7 +33,7 @@ def refresh_facts(records: DataFrame, store: Store, settings: Settings = STANDAR
 
     Only the numbers are derived again, and texts are read only for rows that change. The fact table is written
     last, so a stopped refresh finds the same differences when it is run again. Returns the rows inserted or
-    noticeably updated.
+    noticeably updated. Records may only have been added; after corrections or deletions, load them anew.
     """
     compared = _compare(*_rederive(typed_records(records), store[FACTS].read()))
     compared, counts = measured(compared, staged, changed="count_if(differs)")

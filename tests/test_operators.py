@@ -44,6 +44,12 @@ def test_missing_columns_are_named_before_any_work(spark):
         features.feature_matrix(records)
 
 
+def test_a_month_without_demand_is_null_in_the_trend(spark):
+    rows = [record(1, demand="4"), record(2, demand="6"), record(3, drug="B", demand="7", demand_date="2024-03-09")]
+    trend = summaries.monthly_trend(clean_records(input_frame(spark, "demand_records", rows)))
+    assert_same_rows(summaries.trend_columns(trend, ["A", "B"]), [("2024-01", 5.0, None), ("2024-03", None, 7.0)])
+
+
 def test_whiskers_end_at_the_last_value_inside_the_fences(spark):
     rows = [("spike", x) for x in (1.0, 2.0, 3.0, 4.0, 100.0)] + [("fence", x) for x in (1.0, 2.0, 3.0, 4.0, 7.0)]
     histogram = Histogram.of(small_table(spark, [*rows, ("none", None)], "drug string, x double"), ["drug"], "x")
@@ -125,3 +131,9 @@ def test_stock_levels_follow_mean_and_spread(spark):
     assert_same_rows(inventory.highest_priority(plan), [("A", "East", 604.0, 2)])
     other = inventory.inventory_policy(forecasts, policy=Policy(service_z=2.0, lead_days=4, cover_days=10))
     assert tuple(other.where("region = 'East'").first())[-3:] == (40.0, 360.0, 800.0)
+
+
+def test_stock_levels_are_rounded_to_whole_units(spark):
+    spread = small_table(spark, [(84.37, 27.0), (92.58, 30.04), (71.54, 14.24)], "mean double, deviation double")
+    levels = inventory.recommend(spread).select("safety_stock", "reorder_point", "optimal_order_qty")
+    assert_same_rows(levels, [(118.0, 708.0, 1181.0), (131.0, 779.0, 1296.0), (62.0, 563.0, 1002.0)])
