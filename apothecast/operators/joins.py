@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from apothecast.schemas import row_key
 from apothecast.session import BLOCK_ROWS, BROADCAST_BYTES, size_setting
@@ -23,14 +23,23 @@ def rows_per_block(spark: SparkSession, total_rows: int) -> int:
 
 
 def row_bytes(table: DataFrame) -> str:
-    """SQL for the memory that one row takes in a hash table, for scalar, text and number array columns."""
-    sizes = [str(32 + 8 * len(table.columns))]
-    for field in table.schema:
-        if isinstance(field.dataType, StringType):
-            sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
-        elif isinstance(field.dataType, ArrayType):
-            sizes.append(f"8 * coalesce(array_size(`{field.name}`), 0)")
-    return " + ".join(sizes)
+    """SQL for the memory that one row takes in a hash table."""
+    return " + ".join(["32L", *(_value_bytes(f"`{field.name}`", field.dataType) for field in table.schema)])
+
+
+def _value_bytes(value: str, kind: DataType, depth: int = 0) -> str:
+    if isinstance(kind, StringType | BinaryType):
+        return f"8 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["16", *(_value_bytes(f"{value}.`{field.name}`", field.dataType, depth) for field in kind)])
+    if isinstance(kind, ArrayType):
+        each = _value_bytes(f"_item{depth}", kind.elementType, depth + 1)
+        if each.isdigit():
+            return f"16 + {each} * coalesce(array_size({value}), 0)"
+        return f"16 + coalesce(aggregate({value}, 0L, (_sum{depth}, _item{depth}) -> _sum{depth} + {each}), 0)"
+    if isinstance(kind, AtomicType):
+        return "8"
+    raise TypeError(f"cannot measure a column of type {kind.simpleString()}")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -87,6 +96,10 @@ class Lookup:
         copies = join_null_safe(self.rows, hot, self.keys, "left").withColumn("_salt", every_salt).drop("_salts")
         return join_null_safe(salted, copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
+    def attach_evenly(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Like ``attach``, for keys that are about evenly filled, such as ids. ``rows`` need not be counted first."""
+        return join_null_safe(rows, self.rows.hint("broadcast" if self.fits_broadcast else "merge"), self.keys, how)
+
     def matching(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key is in the table, for keys that are about evenly filled and never null."""
         keys = self.rows.select(*self.keys).hint("broadcast" if self.fits_broadcast else "merge")

@@ -12,6 +12,10 @@ class Files:
         self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def uri(self, path: str) -> str:
+        """``path`` with its scheme and host spelled out, so that it means the same on every machine."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def is_file(self, path: str) -> bool:
         """Whether ``path`` exists and is no folder."""
         return self._system.isFile(self._path(path))

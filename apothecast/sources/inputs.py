@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,6 @@ from apothecast.schemas import INPUTS, ddl, require_columns
 from apothecast.session import apply_defaults
 from apothecast.sources.files import Files
 
-MAX_STOP_WORDS = 50_000
 SPREAD_BYTES = 128 * 1024 * 1024
 STREAM_BYTES_PER_CORE = 128 * 1024 * 1024
 
@@ -57,19 +55,20 @@ def spread(rows: DataFrame) -> DataFrame:
 
     Such a table is shuffled by its first column. A large one is returned as it is.
     """
-    spark, files = rows.sparkSession, [unquote(uri) for uri in rows.inputFiles()]
-    cores = spark.sparkContext.defaultParallelism
-    if 0 < len(files) < cores and sum(Files(spark, file).size(file) for file in files) < SPREAD_BYTES:
-        return rows.repartition(cores, rows.columns[0])
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if estimated_bytes(rows) < SPREAD_BYTES and 0 < len(rows._jdf.inputFiles()) < cores:
+        return rows.repartition(cores, rows[0])
     return rows
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of a table's size, which for a scan is that of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def stop_word_list(stop_words: DataFrame) -> list[str]:
-    """The stop words as a list. They become part of the query plan, so an oversized table is refused."""
-    words = stop_words.select("word").take(MAX_STOP_WORDS + 1)
-    if len(words) > MAX_STOP_WORDS:
-        raise ValueError(f"a stop word list may hold at most {MAX_STOP_WORDS} words")
-    return sorted(row.word for row in words if row.word)
+    """The distinct stop words as a list. The table is a setting: it is bounded by the language, not by the data."""
+    return sorted({row.word for row in stop_words.select("word").collect() if row.word})
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
