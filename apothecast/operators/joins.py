@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, Strin
 
 from apothecast.schemas import row_key
 from apothecast.session import BLOCK_ROWS, BROADCAST_BYTES, size_setting
-from apothecast.sources.scratch import measured
+from apothecast.sources.scratch import checkpointed, measured
 
 MAX_BLOCKS = 65_536
 
@@ -65,12 +65,24 @@ class Lookup:
     max_weight: int = 0
 
     @classmethod
-    def of(cls, table: DataFrame, keys: Sequence[str], weight: str | None = None) -> Lookup:
-        """Compute ``table`` and measure it."""
+    def of(
+        cls,
+        table: DataFrame,
+        keys: Sequence[str],
+        weight: str | None = None,
+        keep: Callable[[DataFrame], DataFrame] = checkpointed,
+    ) -> Lookup:
+        """Materialise ``table`` with ``keep`` and measure it."""
         each = weight or "0"
-        rows, sizes = measured(table, size=f"sum({row_bytes(table)})", total=f"sum({each})", most=f"max({each})")
+        rows, sizes = measured(table, keep, size=f"sum({row_bytes(table)})", total=f"sum({each})", most=f"max({each})")
         return cls(rows, tuple(keys), sizes["size"] or 0, weight, sizes["total"] or 0, sizes["most"] or 0)
 
+    def renamed(self, **names: str) -> Lookup:
+        """The same table with other names for some of its columns."""
+        rows = self.rows.toDF(*(names.get(column, column) for column in self.rows.columns))
+        keys = tuple(names.get(key, key) for key in self.keys)
+        return replace(self, rows=rows, keys=keys, weight=names.get(self.weight, self.weight))
+
     @property
     def is_empty(self) -> bool:
         """Whether the table has no rows."""
@@ -81,15 +93,22 @@ class Lookup:
         """Whether the measured size allows sending the table to every executor."""
         return self.size_bytes <= size_setting(self.rows.sparkSession, BROADCAST_BYTES)
 
-    def attach(self, facts: DataFrame, how: str = "left", salt_by: Sequence[str] | None = None) -> DataFrame:
+    def attach(
+        self,
+        facts: DataFrame,
+        how: str = "left",
+        salt_by: Sequence[str] | None = None,
+        counted: DataFrame | None = None,
+    ) -> DataFrame:
         """Join the table's columns to ``facts``; a null key matches a null key.
 
         A small table is broadcast. A large one is joined by shuffle, with the rows of each hot key dealt out over
-        several tasks by a hash of ``salt_by``, which defaults to the facts' row key.
+        several tasks by a hash of ``salt_by``, which defaults to the facts' row key. ``counted`` may give a table with
+        the facts' keys that is cheaper to count.
         """
         if self.fits_broadcast:
             return join_null_safe(facts, F.broadcast(self.rows), self.keys, how)
-        hot = F.broadcast(self._hot_keys(facts))
+        hot = F.broadcast(self._hot_keys(facts if counted is None else counted))
         salt = F.coalesce(F.pmod(F.xxhash64(*(salt_by or row_key(facts))), "_salts"), F.lit(0))
         salted = join_null_safe(facts, hot, self.keys, "left").withColumn("_salt", salt).drop("_salts")
         every_salt = F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))")
