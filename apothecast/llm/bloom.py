@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from apothecast.llm.tasks import list_array
+from apothecast.llm.tasks import gathered, list_array
 from apothecast.operators.joins import Lookup
 
 _BITS_SET = 4
@@ -51,7 +51,7 @@ def _twice_seen_pages(placed: DataFrame, pages: int) -> DataFrame:
     shard_words = shard_pages * _PAGE_WORDS
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _gathered(batches, _ROWS_PER_FOLD):
+        for table in gathered(batches, _ROWS_PER_FOLD):
             words, once, twice = _fold(table["_word"].to_numpy(), table["_mask"].to_numpy())
             shards, lengths = np.unique(words // shard_words, return_counts=True)
             lists = (list_array(lengths, values) for values in ((words % shard_words).astype(np.int32), once, twice))
@@ -73,18 +73,6 @@ def _twice_seen_pages(placed: DataFrame, pages: int) -> DataFrame:
     return parts.groupBy("shard").applyInArrow(merge, "_page bigint, _bits array<bigint>")
 
 
-def _gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    held, count = [], 0
-    for batch in batches:
-        held.append(batch)
-        count += len(batch)
-        if count >= rows:
-            yield pa.Table.from_batches(held)
-            held, count = [], 0
-    if count:
-        yield pa.Table.from_batches(held)
-
-
 def _fold(words: np.ndarray, masks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct words in order, with the bits that one mask or more has set there, and that two or more have."""
     order = np.argsort(words)

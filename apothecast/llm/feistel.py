@@ -1,6 +1,6 @@
 """A keyed permutation of mixed-radix numbers, as a column expression.
 
-A number is an array of places, each a ``digit`` below its ``radix``. Even and odd places are the two halves of a Feistel
+A number is an array of places, each a ``digit`` below its ``radix``. Even and odd places are the halves of a Feistel
 network: in turn, each half is shifted, place by place and modulo its radix, by SHA-256 of the key and the other half.
 Every number thus maps to exactly one with the same radices, so no result ever has to be rejected and drawn again.
 """

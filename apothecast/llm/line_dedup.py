@@ -7,12 +7,12 @@ from collections.abc import Iterator
 from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apothecast.functions import named
 from apothecast.llm.bloom import suspected_repeats
-from apothecast.llm.columns import DOCUMENT_KEY, indices, keyed_documents, let, or_empty, own, with_results
+from apothecast.llm.columns import DOCUMENT_KEY, WORD, indices, keyed_documents, let, or_empty, own, with_results
 from apothecast.llm.tasks import text_slices
 from apothecast.operators.joins import Lookup
 from apothecast.sources.scratch import measured, staged
@@ -32,6 +32,21 @@ def dedup_lines(docs: DataFrame, min_documents: int = 2, keep_first: bool = True
     null included, count as one document, and repeated rows get the same result. A null id is never first if another
     id has the line.
     """
+    rows = _with_dropped_lines(docs, min_documents, keep_first, min_chars)
+    n_lines = F.size(F.split(or_empty(own("text")), "\n")).cast("bigint")
+    return with_results(rows, text=_remaining(), n_lines=n_lines, n_dropped="bigint(coalesce(array_size(dropped), 0))")
+
+
+def drop_repeated_lines(
+    docs: DataFrame, min_documents: int = 2, keep_first: bool = True, min_chars: int = 1
+) -> DataFrame:
+    """Like ``dedup_lines``, with just the columns of ``docs``, and without documents that lost their last word."""
+    rows = _with_dropped_lines(docs, min_documents, keep_first, min_chars)
+    return with_results(rows.where(F.col("dropped").isNull() | _remaining().rlike(WORD)), text=_remaining())
+
+
+def _with_dropped_lines(docs: DataFrame, min_documents: int, keep_first: bool, min_chars: int) -> DataFrame:
+    """The documents, set aside, with the numbers of the lines that go as ``dropped``; null if none does."""
     if min_documents < 2:
         raise ValueError("a line repeats only if at least 2 documents hold it")
     rows = keyed_documents(docs)
@@ -42,7 +57,7 @@ def dedup_lines(docs: DataFrame, min_documents: int = 2, keep_first: bool = True
     if keep_first:
         lines = lines.where("NOT (doc_id <=> first.doc_id AND text_hash = first.text_hash AND occurrence = 0)")
     drops = Lookup.of(lines.groupBy(*DOCUMENT_KEY).agg(F.collect_set("number").alias("dropped")), DOCUMENT_KEY)
-    return _without_lines(drops.attach_evenly(rows))
+    return drops.attach_evenly(rows)
 
 
 def _line_keys(rows: DataFrame, min_chars: int) -> DataFrame:
@@ -78,15 +93,10 @@ def _repeated_keys(suspects: DataFrame, min_documents: int) -> Lookup:
     return Lookup.of(counted.where(F.col("documents") >= min_documents).drop("documents"), ["digest"], "rows")
 
 
-def _without_lines(rows: DataFrame) -> DataFrame:
+def _remaining() -> Column:
     text, dropped = own("text"), F.col("dropped")
     remaining = let(
         F.split(text, "\n"),
         lambda lines: F.transform(F.array_except(indices(F.size(lines)), dropped), lambda number: lines[number]),
     )
-    return with_results(
-        rows,
-        text=F.when(dropped.isNull(), text).otherwise(F.array_join(remaining, "\n")),
-        n_lines=F.size(F.split(or_empty(text), "\n")).cast("bigint"),
-        n_dropped=F.coalesce(F.array_size(dropped), F.lit(0)).cast("bigint"),
-    )
+    return F.when(dropped.isNull(), text).otherwise(F.array_join(remaining, "\n"))

@@ -147,7 +147,8 @@ def repeated_words(words: Column, width: int) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(found: Column) -> Column:
-        return array_sum(F.transform(found, lambda start, place: F.least(F.get(found, place + 1) - start, F.lit(width))))
+        before_next = F.transform(found, lambda start, place: F.least(F.get(found, place + 1) - start, F.lit(width)))
+        return array_sum(before_next)
 
     # Distinct hashes prove distinct windows, which spares most texts the sorting.
     all_distinct = F.size(F.array_distinct(hashes)) == F.size(starts)

@@ -5,14 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from apothecast.functions import named
+from apothecast.llm.host_words import count_words, visible_text
 from apothecast.llm.line_dedup import dedup_lines
 from apothecast.llm.mixing import plan_mix
+from apothecast.llm.near_dedup import near_duplicate_groups
+from apothecast.llm.neighbours import nearest_neighbours
 from apothecast.llm.pseudonyms import pseudonymise
 from apothecast.llm.quality import LINE_RULES, check_quality
 from apothecast.llm.queries import recipe
 from apothecast.llm.queries.recipe import table
+from apothecast.llm.similarity_sketch import Similarity
 from apothecast.llm.tasks import tokenizer_path
 from apothecast.llm.token_files import read_token_files, write_token_files
+from apothecast.llm.toxicity import score_toxicity
+from apothecast.llm.url_filter import NaiveBayes, judge_urls, label_by_words, tokenise_urls
 from apothecast.sources.scratch import new_location
 
 
@@ -23,6 +30,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic is each document, by a lexicon learnt from four fifths of the labels?"""
+    docs = table(spark, data_dir, "documents")
+    scored = score_toxicity(docs, recipe.toxicity_lexicon(docs, table(spark, data_dir, "labels")))
+    return scored.select("doc_id", *named(held_out=recipe.is_held_out(), score="score", predicted="int(score >= 0.5)"))
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the lines that ten or more documents share?"""
     deduped = dedup_lines(table(spark, data_dir, "documents"), recipe.BOILERPLATE_DOCUMENTS, keep_first=False)
@@ -38,6 +52,25 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.selectExpr("doc_id", "start", "octet_length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32")
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which five vectors lie nearest to every fiftieth one?"""
+    vectors = table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % recipe.QUERY_EVERY == 0))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents share 80% of their word pairs, directly or through others, and which of them stays?"""
+    return near_duplicate_groups(table(spark, data_dir, "documents"), Similarity(shingle_words=2))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages are let in, going by their URLs?"""
+    pages = table(spark, data_dir, "pages")
+    tokenised = tokenise_urls(pages, count_words(pages.select(visible_text("html").alias("text"))))
+    judged = judge_urls(pages, NaiveBayes.fit(label_by_words(tokenised)).score(tokenised), recipe.URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
 def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How does each document read with pseudonyms in place of its personal data?"""
     replaced = pseudonymise(table(spark, data_dir, "documents"), recipe.pseudonym_key(spark))

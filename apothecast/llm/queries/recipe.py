@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import warnings
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apothecast.llm.mixing import Mix
 from apothecast.llm.pieces import PieceModel
 from apothecast.llm.tasks import tokenizer_path
+from apothecast.llm.toxicity import Lexicon, fit_lexicon
+from apothecast.llm.url_filter import Rule
 from apothecast.operators.series import number_rows
 from apothecast.schemas import require_columns
 from apothecast.session import apply_defaults
@@ -29,6 +31,14 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 PIECE_MODEL = "piece_bpe_32k.model"
 PSEUDONYM_KEY_SETTING = "spark.apothecast.pseudonymSecret"
+QUERY_EVERY = 50
+URL_RULES = (
+    Rule("allow", "com"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,6 +57,16 @@ def source_weights(docs: DataFrame) -> DataFrame:
     return numbered.select("source", F.lit(list(SOURCE_WEIGHTS))[turn].alias("weight"))
 
 
+def is_held_out() -> Column:
+    """Whether a document belongs to the fifth whose labels are kept for judging a model, never for fitting it."""
+    return F.expr("coalesce(crc32(string(doc_id)) % 5 = 0, false)")
+
+
+def toxicity_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
+    """The lexicon that the labels outside the held-out fifth teach."""
+    return fit_lexicon(docs, labels.where(~is_held_out()))
+
+
 def piece_model(spark: SparkSession) -> PieceModel:
     """The SentencePiece model in the folder of tokenizers."""
     return PieceModel(spark, tokenizer_path(PIECE_MODEL))

@@ -45,6 +45,18 @@ def text_slices(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) ->
             yield batch[rows]
 
 
+def gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Batches put together, or cut, into tables of ``rows`` rows; the last may have fewer."""
+    held = None
+    for batch in batches:
+        held = pa.table(batch) if held is None else pa.concat_tables([held, pa.table(batch)])
+        while len(held) >= rows:
+            yield held[:rows]
+            held = held[rows:]
+    if held:
+        yield held
+
+
 def list_array(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """``values`` cut into consecutive lists of the given lengths."""
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)

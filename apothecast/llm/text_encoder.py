@@ -42,7 +42,7 @@ def text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
 
 def _is_plain_byte_level(definition: dict) -> bool:
     """Whether the tokens spell a text byte for byte, and start afresh at the space before each word."""
-    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
@@ -51,7 +51,7 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and "merges" in model
         and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
-        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in definition["added_tokens"])
+        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
     )
 
 
