@@ -8,8 +8,9 @@ import io
 import math
 import os
 import pkgutil
-from collections.abc import Callable, Iterable, Sequence
-from contextlib import AbstractContextManager, redirect_stdout
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
@@ -17,6 +18,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -41,6 +43,8 @@ _SPARK_TYPES = {
 
 def sample_dir(name: str) -> str:
     """One of the folders of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables in {name}", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
@@ -121,6 +125,41 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, on leaving, holds the physical plan of every action, write and stream batch that ran inside."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def last_execution() -> int:
+        spark.range(0).collect()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().last().executionId()
+
+    plans: list[str] = []
+    before = last_execution()
+    yield plans
+    executions = map(history.execution, range(before + 1, last_execution()))
+    plans += [execution.get().physicalPlanDescription() for execution in executions if execution.isDefined()]
+    assert plans
+
+
+def plan_steps(plans: Iterable[str], pattern: str) -> set[str]:
+    """The names of the steps in ``plans`` that hold ``pattern``."""
+    steps = {step for plan in plans for step in re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)}
+    assert steps
+    return {step for step in steps if re.search(pattern, step)}
+
+
+def assert_no_cross_join(plans: Iterable[str]) -> None:
+    """Check that every join has a key."""
+    assert not plan_steps(plans, "CartesianProduct|NestedLoopJoin")
+
+
+def assert_native(plans: Iterable[str]) -> None:
+    """Check that no row goes through Python."""
+    assert not plan_steps(plans, "Python|Pandas|Arrow")
+
+
 class Stopped(Exception):
     """Stands for a job that is killed."""
 
