@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,15 +47,6 @@ def array_sum(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda total, number: total + number)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once.
-
-    A named column is no substitute: the optimiser may copy its expression into a lambda, which would then recompute
-    it for every element of an array.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def set_aside(rows: DataFrame, **working: Column | str) -> DataFrame:
     """The ``working`` columns beside the input's own, which are renamed so that they can clash with nothing."""
     return rows.select(*(_literally(name).alias(_OWN + name) for name in rows.columns), *named(**working))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from apothecast.llm.columns import let
+from apothecast.functions import let
 
 ROUNDS = 12
 

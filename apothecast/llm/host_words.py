@@ -43,34 +43,38 @@ def count_words(texts: DataFrame) -> DataFrame:
 def segment_hosts(hosts: DataFrame, word_counts: DataFrame, known_words: Sequence[str] = ()) -> DataFrame:
     """Each distinct non-null ``host`` with its ``host_words``. Digits and signs only separate words.
 
-    The vocabulary is neither capped nor broadcast whole: each host is joined to just the words that occur in it.
     ``known_words`` count as fairly common even if ``word_counts`` lacks them.
     """
+    numbered = staged(hosts.select("host").dropna().distinct().withColumn("number", F.monotonically_increasing_id()))
+    uses = numbered.select("number", F.posexplode(matches(F.lower("host"), _NAME)).alias("place", "name"))
+    names = Lookup.of(_segment_names(uses.groupBy("name").count(), word_counts, known_words), ["name"], "count")
+    in_order = F.expr("flatten(sort_array(collect_list(struct(place, words))).words)").alias("words")
+    worded = names.attach(uses, salt_by=["number"]).groupBy("number").agg(in_order)
+    return numbered.join(worded, "number", "left").selectExpr("host", "nvl(words, array()) AS host_words")
+
+
+def _segment_names(names: DataFrame, word_counts: DataFrame, known_words: Sequence[str]) -> DataFrame:
+    """Add the ``words`` of each ``name``. The vocabulary is not capped: a name meets just the words that it holds."""
     counts, corpus = measured(word_counts, staged, total="sum(count)")
     total = (corpus["total"] or 0) + 1 / _KNOWN_WORD_SHARE
     floor = math.ceil(total * _KNOWN_WORD_SHARE)
-    known = small_table(hosts.sparkSession, ((word, floor) for word in known_words), "word string, count bigint")
+    known = small_table(names.sparkSession, ((word, floor) for word in known_words), "word string, count bigint")
 
-    named_hosts = staged(hosts.select("host").dropna().distinct().withColumn("names", matches(F.lower("host"), _NAME)))
     substrings = f"""array_distinct(flatten(transform(sequence(1, length(name)), start -> transform(
         sequence(1, least({MAX_WORD_LENGTH}, length(name) - start + 1)), size -> substr(name, start, size)))))"""
-    names = named_hosts.selectExpr("host", "explode(names) AS name")
-    parts = names.selectExpr("host", f"explode({substrings}) AS word")
+    parts = names.selectExpr("name", f"explode({substrings}) AS word")
     used = Lookup.of(parts.groupBy("word").agg(F.count("*").alias("uses")), ["word"])
     met = used.attach_evenly(counts.unionByName(known), "inner").groupBy("word", "uses")
-    found = Lookup.of(met.agg(F.max("count").alias("count")), ["word"], "uses").attach(parts, "inner", ["host"])
-    entries = found.groupBy("host").agg(F.expr("map_from_entries(collect_set(struct(word, count)))").alias("counts"))
+    found = Lookup.of(met.agg(F.max("count").alias("count")), ["word"], "uses").attach(parts, "inner", ["name"])
+    models = found.groupBy("name").agg(F.expr("map_from_entries(collect_list(struct(word, count)))").alias("model"))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            models = (dict(counts or ()) for counts in batch["counts"].to_pylist())
-            words = [
-                [word for name in names for word in likeliest_words(name, model, total)]
-                for names, model in zip(batch["names"].to_pylist(), models)
-            ]
-            yield pa.record_batch({"host": batch["host"], "host_words": pa.array(words, pa.list_(pa.string()))})
-
-    return named_hosts.join(entries, "host", "left").mapInArrow(split, "host string, host_words array<string>")
+            pairs = zip(batch["name"].to_pylist(), batch["model"].to_pylist())
+            words = [likeliest_words(name, dict(model or ()), total) for name, model in pairs]
+            yield batch.drop_columns("model").append_column("words", pa.array(words, pa.list_(pa.string())))
+
+    return names.join(models, "name", "left").mapInArrow(split, "name string, count bigint, words array<string>")
 
 
 def likeliest_words(name: str, counts: Mapping[str, int], total: float) -> list[str]:

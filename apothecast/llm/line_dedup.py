@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from apothecast.functions import named
+from apothecast.functions import let, named
 from apothecast.llm.bloom import suspected_repeats
-from apothecast.llm.columns import DOCUMENT_KEY, WORD, indices, keyed_documents, let, or_empty, own, with_results
+from apothecast.llm.columns import DOCUMENT_KEY, WORD, indices, keyed_documents, or_empty, own, with_results
 from apothecast.llm.tasks import text_slices
 from apothecast.operators.joins import Lookup
 from apothecast.sources.scratch import measured, staged

@@ -11,7 +11,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from apothecast.llm.columns import array_sum, let, matches
+from apothecast.functions import let
+from apothecast.llm.columns import array_sum, matches
 from apothecast.llm.feistel import place
 
 DATE_LAYOUTS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy")

@@ -12,8 +12,8 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from apothecast.functions import named
-from apothecast.llm.columns import let, matches, set_aside, with_results
+from apothecast.functions import let, named
+from apothecast.llm.columns import matches, set_aside, with_results
 from apothecast.llm.feistel import permute
 from apothecast.llm.personal_formats import Format, interleave, standard_formats
 

@@ -10,13 +10,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from apothecast.functions import named
+from apothecast.functions import let, named
 from apothecast.llm.columns import (
     WORD,
     array_sum,
     count_matches,
     indices,
-    let,
     matches,
     or_empty,
     own,

@@ -54,11 +54,14 @@ def address(url: Column | str) -> dict[str, Column]:
 
 
 def tokenise_urls(pages: DataFrame, word_counts: DataFrame, known_words: Sequence[str] = SUSPECT_WORDS) -> DataFrame:
-    """Each distinct ``host`` and ``path`` with its ``host_words``, and as ``tokens`` those and the path's words."""
+    """Each distinct ``host`` and ``path`` with its ``host_words``, and as ``tokens`` those and the path's words.
+
+    A token counts once per address, so that a crawler trap cannot outweigh all other addresses.
+    """
     addresses = staged(pages.select(*named(**address("url"))).distinct())
     hosts = Lookup.of(segment_hosts(addresses, word_counts, known_words), ["host"])
     worded = hosts.attach(addresses, salt_by=["path"])
-    return staged(worded.withColumn("tokens", F.concat("host_words", letter_runs("path"))))
+    return staged(worded.withColumn("tokens", F.array_distinct(F.concat("host_words", letter_runs("path")))))
 
 
 def label_by_words(tokenised: DataFrame, suspect_words: Sequence[str] = SUSPECT_WORDS) -> DataFrame:
@@ -103,11 +106,13 @@ class NaiveBayes:
 
     def score(self, tokenised: DataFrame) -> DataFrame:
         """Each ``host`` and ``path`` with its ``block_score``, a probability. Unknown tokens count for nothing."""
-        tokens = tokenised.select(*_ADDRESS, F.explode_outer("tokens").alias("token"))
-        weighed = self.evidence.attach(tokens, salt_by=_ADDRESS)
+        # A digest stands for the address, which may be long and would be copied for each of its tokens.
+        keyed = tokenised.withColumn("digest", F.unhex(F.sha2(F.concat(*_ADDRESS), 256)))
+        tokens = keyed.select("digest", F.explode_outer("tokens").alias("token"))
         # Decimals add up to the same sum in any order.
-        odds = F.expr("double(coalesce(sum(CAST(evidence AS decimal(18, 12))), 0))") + F.lit(self.prior)
-        return weighed.groupBy(*_ADDRESS).agg((1 / (1 + F.exp(-odds))).alias("block_score"))
+        total = F.expr("double(coalesce(sum(CAST(evidence AS decimal(18, 12))), 0))") + F.lit(self.prior)
+        odds = self.evidence.attach(tokens, salt_by=["digest"]).groupBy("digest").agg(total.alias("log_odds"))
+        return keyed.join(odds, "digest").selectExpr(*_ADDRESS, "1 / (1 + exp(-log_odds)) AS block_score")
 
 
 def judge_urls(pages: DataFrame, scores: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
