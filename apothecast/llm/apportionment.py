@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from apothecast.functions import named
 from apothecast.operators.joins import Lookup, join_null_safe
 from apothecast.operators.series import number_rows, running_totals
+from apothecast.sources.scratch import checkpointed
 
 
 def capped_shares(claims: DataFrame, key: str, total: float) -> DataFrame:
@@ -32,8 +33,9 @@ def sainte_lague(parties: DataFrame, house: Sequence[str], party: str) -> DataFr
 
     Equal quotients go to the smaller ``party``, null first. Quotients are not listed from the first: rounding moves
     each of n parties by half a seat at most, so each holds its share of a house that is n / 2 seats smaller and cannot
-    pass its share of one that much larger. Only the few seats between are ranked. ``parties`` are read more than once.
+    pass its share of one that much larger. Only the few seats between are ranked.
     """
+    parties = checkpointed(parties)
     totals = parties.groupBy(*house).agg(*named(_all_votes="sum(votes)", _parties="count(*)"))
     part = "coalesce(try_divide(votes, _all_votes), 0)"
     bounded = Lookup.of(totals, house, "_parties").attach(parties, salt_by=[party])

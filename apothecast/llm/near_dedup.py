@@ -56,7 +56,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     judged = verdicts.attach_evenly(rows)
     kept = judged.where("is_first IS NULL OR is_first AND rows = 1")
     if not verdicts.rows.where("is_first AND rows > 1").isEmpty():
-        other_columns = F.struct(*(rows[number] for number in range(len(docs.columns)))).cast("string")
+        other_columns = F.struct(*map(own, docs.columns)).cast("string")
         repeated = top_per_group(judged.where("is_first AND rows > 1"), DOCUMENT_KEY, [other_columns], 1)
         kept = kept.union(repeated.drop("_rank"))
     return with_results(kept)

@@ -48,7 +48,8 @@ def test_the_filters_pass_every_repeat_and_few_others(spark, either_scale):
 @pytest.mark.parametrize(("min_documents", "keep_first"), [(2, True), (4, False)])
 def test_lines_go_as_a_plain_count_says(spark, either_scale, min_documents, keep_first):
     rng = Random(5)
-    shared = ["Menu", " menu\t", "MENU\r", "École", "école", "menu\u00a0", "", " ", *(prose(rng, 3) for _ in range(90))]
+    shared = ["Menu", " menu\t", "MENU\r", "École", "école", "menu\u00a0", "", " "]
+    shared += [prose(rng, 3) for _ in range(90)]
     rows = [(n, "\n".join([*rng.choices(shared, k=rng.randrange(6)), prose(rng, 4)])) for n in range(-5, 120)]
     rows += [*enumerate(ODD_TEXTS, 200), *rows[:8], (None, "menu\nlone"), (3, "menu\nother text")]
     rows += [(300, "menu\n" * 50_000)]

@@ -64,7 +64,8 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
             assert row.n_chars == (None if row.text is None else len(row.text))
             sizes[row.source] += len(words_of(row.text))
     assert after.total() == pytest.approx(1.5 * before.total(), rel=0.002)
-    assert (after["a"], after["b"]) == pytest.approx((2 * before["a"], 2 * before["b"]), rel=0.002)
+    # Source a holds the long document, so the other two reach their limit.
+    assert (after["b"], after[None]) == pytest.approx((2 * before["b"], 2 * before[None]), rel=0.002)
     assert ids[-1] == ids[-2] and all(row.round_trip and row.ids for row in outputs["sentence_pieces"])
 
 
