@@ -17,27 +17,31 @@ from apothecast.operators import quality
 from apothecast.operators.cleaning import admit_date_formats
 from apothecast.operators.features import TRAINING_ROWS, feature_matrix
 from apothecast.operators.joins import Lookup
+from apothecast.operators.phrases import english_stop_words
 from apothecast.plans import etl, merges
 from apothecast.plans.notebook import run_notebook
 from apothecast.plans.refresh import refresh_facts
+from apothecast.plans.replenishment import run_backtest
+from apothecast.plans.scoring import FittedState, score_records
 from apothecast.plans.stages import output_counts, run_stages
 from apothecast.plans.text_report import run_text_report
-from apothecast.plans.training import run_training
+from apothecast.plans.training import RECOMMENDATIONS, run_training
 from apothecast.schemas import ddl
 from apothecast.session import create_session
 from apothecast.settings import NOTEBOOK, STANDARD, Policy, Settings
 from apothecast.sources.inputs import read_input, stop_word_list, stream_input, stream_parquet
 from apothecast.sources.scratch import scratch_scope
 from apothecast.sources.store import Store
-from apothecast.sources.workbooks import read_folder
-from apothecast.streaming import demand, forecasts, news, workbooks
+from apothecast.sources.workbooks import has_workbooks, read_folder
+from apothecast.streaming import demand, forecasts, news, training, workbooks
 from apothecast.streaming.sinks import Sink
 
 Job = Callable[[Store, Namespace], None]
 
 _OPTIONS = {
     "records": {"required": True, "help": "Parquet file or folder of raw demand records"},
-    "build-from": {"help": "raw demand records to build the fact table from if the store has none"},
+    "source": {"required": True, "help": "Parquet file or folder of raw demand records, or a folder of xlsx files"},
+    "build-from": {"help": "raw records or a folder of xlsx files to build the fact table from if there is none"},
     "output": {"help": "location for the results; by default the store"},
     "folder": {"required": True, "help": "folder of xlsx files"},
     "uploads": {"required": True, "help": "Parquet file or folder of uploaded workbooks"},
@@ -45,17 +49,21 @@ _OPTIONS = {
     "forecasts": {"required": True, "help": "Parquet file or folder of supplied forecasts"},
     "news": {"required": True, "help": "Parquet file or folder of news items"},
     "features": {"required": True, "help": "Parquet file or folder of prepared feature rows"},
-    "stop-words": {"required": True, "help": "Parquet file with a column word"},
+    "stop-words": {"help": "Parquet file with a column word; by default a built-in English list"},
     "table": {"required": True, "help": "name of a stored table"},
     "date-pattern": {"action": "append", "help": "a further date format to accept, such as dd/MM/yyyy"},
+    "restart": {"action": "store_true", "help": "run all stages again, as after a change of the input"},
     "every": {"help": "keep running with a batch this often, such as '1 minute'; by default catch up and end"},
     "cutoff": {"type": date.fromisoformat, "default": STANDARD.cutoff, "help": "first day of the test period"},
     "trees": {"type": int, "default": STANDARD.forest.trees, "help": "trees in the forest and in the boosted model"},
+    "max-bins": {"type": int, "default": STANDARD.forest.max_bins, "help": "ranges that trees cut a feature into"},
     "service-z": {"type": float, "default": Policy.service_z, "help": "safety factor; 1.65 is a 95%% service level"},
     "lead-days": {"type": int, "default": Policy.lead_days, "help": "days from order to delivery"},
     "cover-days": {"type": int, "default": Policy.cover_days, "help": "days of demand that one order covers"},
 }
-_MODEL_OPTIONS = ("cutoff", "trees", "service-z", "lead-days", "cover-days")
+_FIT_OPTIONS = ("date-pattern", "cutoff", "trees", "max-bins")
+_POLICY_OPTIONS = ("service-z", "lead-days", "cover-days")
+_MODEL_OPTIONS = (*_FIT_OPTIONS, *_POLICY_OPTIONS)
 _COMMANDS: dict[str, tuple[Job, tuple[str, ...]]] = {}
 
 
@@ -63,9 +71,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     parser = argparse.ArgumentParser(prog="apothecast", description="Pharmacy demand forecasts and stock advice.")
     commands = parser.add_subparsers(required=True, metavar="command")
+    defaults = {option.replace("-", "_"): details.get("default") for option, details in _OPTIONS.items()}
     for name, (job, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job)
+        command.set_defaults(job=job, **defaults)
         command.add_argument("--store", required=True, help="location of the stored tables")
         for option in options:
             command.add_argument(f"--{option}", **_OPTIONS[option])
@@ -89,55 +98,71 @@ def _records(store: Store, path: str) -> DataFrame:
     return read_input(store.spark, path, "demand_records")
 
 
+def _source(store: Store, path: str) -> DataFrame:
+    return read_folder(store.spark, path) if has_workbooks(store.spark, path) else _records(store, path)
+
+
 def _stop_words(store: Store, args: Namespace) -> list[str]:
+    if args.stop_words is None:
+        return english_stop_words()
     return stop_word_list(read_input(store.spark, args.stop_words, "stop_words"))
 
 
 def _settings(args: Namespace, preset: Settings = STANDARD) -> Settings:
     return replace(
         preset,
+        date_formats=tuple(args.date_pattern or ()),
         cutoff=args.cutoff,
-        forest=replace(preset.forest, trees=args.trees),
-        boosting=replace(preset.boosting, trees=args.trees),
+        forest=replace(preset.forest, trees=args.trees, max_bins=args.max_bins),
+        boosting=replace(preset.boosting, trees=args.trees, max_bins=args.max_bins),
         policy=Policy(args.service_z, args.lead_days, args.cover_days),
     )
 
 
+def _facts(store: Store, args: Namespace) -> DataFrame:
+    return etl.open_facts(store, args.build_from and partial(_source, store, args.build_from), _settings(args))
+
+
+def _record_stream(store: Store, args: Namespace) -> DataFrame:
+    return admit_date_formats(stream_input(store.spark, args.records, "demand_records"), args.date_pattern)
+
+
 def _live_inputs(store: Store, args: Namespace) -> tuple[DataFrame, Lookup, Sink]:
-    bounds = demand.fixed_bounds(_records(store, args.records), args.cutoff, store[demand.CLIP_BOUNDS])
-    return stream_input(store.spark, args.records, "demand_records"), bounds, Sink(store, args.every)
+    records = admit_date_formats(_records(store, args.records), args.date_pattern)
+    bounds = demand.fixed_bounds(records, args.cutoff, store[demand.CLIP_BOUNDS])
+    return _record_stream(store, args), bounds, Sink(store, args.every)
 
 
 @_command("load", "records", "date-pattern")
 def _load(store: Store, args: Namespace) -> None:
     """Clean raw records and replace the fact table and monthly summary."""
-    etl.run_etl(admit_date_formats(_records(store, args.records), args.date_pattern), store)
+    etl.run_etl(_records(store, args.records), store, _settings(args))
 
 
-@_command("load-workbooks", "folder")
+@_command("load-workbooks", "folder", "date-pattern")
 def _load_workbooks(store: Store, args: Namespace) -> None:
     """Replace the fact table and monthly summary from a folder of xlsx files."""
-    etl.run_workbook_etl(read_folder(store.spark, args.folder), store)
+    etl.run_workbook_etl(read_folder(store.spark, args.folder), store, _settings(args))
 
 
-@_command("load-uploads", "uploads")
+@_command("load-uploads", "uploads", "date-pattern")
 def _load_uploads(store: Store, args: Namespace) -> None:
     """Replace the fact table and monthly summary from a table of uploaded workbooks."""
-    etl.run_workbook_etl(read_input(store.spark, args.uploads, "demand_workbooks"), store)
+    etl.run_workbook_etl(read_input(store.spark, args.uploads, "demand_workbooks"), store, _settings(args))
 
 
-@_command("check", "records")
+@_command("check", "records", "date-pattern")
 def _check(store: Store, args: Namespace) -> None:
     """Count the dirt in raw records and quarantine those without a valid date."""
-    records = _records(store, args.records)
+    records = admit_date_formats(_records(store, args.records), args.date_pattern)
     etl.quarantine_undated(records, store)
     store["data_quality_report"].replace(quality.quality_report(records))
 
 
-@_command("refresh", "records")
+@_command("refresh", "records", "date-pattern")
 def _refresh(store: Store, args: Namespace) -> None:
     """Merge new and late records into the fact table and monthly summary."""
-    store["refresh_changes"].replace(refresh_facts(_records(store, args.records), store))
+    store["refresh_changes"].replace(refresh_facts(_records(store, args.records), store, _settings(args)))
 
 
 @_command("correct", "records", "corrections")
@@ -148,10 +173,10 @@ def _correct(store: Store, args: Namespace) -> None:
     merges.merge_corrections(read_input(store.spark, args.corrections, "demand_corrections"), store)
 
 
-@_command("load-corrected")
-def _load_corrected(store: Store, _: Namespace) -> None:
+@_command("load-corrected", "date-pattern")
+def _load_corrected(store: Store, args: Namespace) -> None:
     """Replace the fact table and monthly summary from the stored, corrected records."""
-    etl.run_etl(merges.corrected_records(store), store)
+    etl.run_etl(merges.corrected_records(store), store, _settings(args))
 
 
 @_command("merge-forecasts", "forecasts")
@@ -163,8 +188,26 @@ def _merge_forecasts(store: Store, args: Namespace) -> None:
 @_command("train", "build-from", "output", *_MODEL_OPTIONS)
 def _train(store: Store, args: Namespace) -> None:
     """Train and compare the models on the fact table and write stock recommendations."""
-    facts = etl.open_facts(store, partial(_records, store, args.build_from) if args.build_from else None)
-    run_training(facts, Store(store.spark, args.output or args.store), _settings(args))
+    run_training(_facts(store, args), Store(store.spark, args.output or args.store), _settings(args))
+
+
+@_command("backtest", "cutoff", "lead-days")
+def _backtest(store: Store, args: Namespace) -> None:
+    """Replay the test period under the stored recommendations, and store the orders and their outcome."""
+    run_backtest(store[RECOMMENDATIONS].read(), _facts(store, args), store, _settings(args))
+
+
+@_command("save-models", "build-from", *_FIT_OPTIONS)
+def _save_models(store: Store, args: Namespace) -> None:
+    """Fit and save cleaning statistics, label codes, median fills and the three models for score."""
+    _facts(store, args)
+    FittedState.fit(store, _settings(args)).save(store)
+
+
+@_command("score", "records", "date-pattern")
+def _score(store: Store, args: Namespace) -> None:
+    """Prepare and score new raw records with what save-models saved."""
+    store["scored_records"].replace(score_records(_records(store, args.records), store, _settings(args)))
 
 
 @_command("save-ridge", "cutoff")
@@ -182,25 +225,28 @@ def _report(store: Store, args: Namespace) -> None:
     run_text_report(etl.open_facts(store), _stop_words(store, args), Store(store.spark, args.output or args.store))
 
 
-@_command("run", "records", "stop-words", *_MODEL_OPTIONS)
+@_command("run", "source", "stop-words", "restart", *_MODEL_OPTIONS)
 def _run(store: Store, args: Namespace) -> None:
     """Load, train and report, skipping the stages that are finished."""
-    run_stages(partial(_records, store, args.records), _stop_words(store, args), store, _settings(args))
+    read_source = partial(_source, store, args.source)
+    run_stages(read_source, _stop_words(store, args), store, _settings(args), resume=not args.restart)
     output_counts(store).show(truncate=False)
 
 
-@_command("notebook", "records", "stop-words", *_MODEL_OPTIONS)
+@_command("notebook", "source", "stop-words", *_MODEL_OPTIONS)
 def _notebook(store: Store, args: Namespace) -> None:
     """Run the whole flow under the notebook preset and print its summary."""
-    summary = run_notebook(_records(store, args.records), _stop_words(store, args), store, _settings(args, NOTEBOOK))
+    summary = run_notebook(_source(store, args.source), _stop_words(store, args), store, _settings(args, NOTEBOOK))
     summary.show(truncate=False, vertical=True)
 
 
 @_command("show", "table")
 def _show(store: Store, args: Namespace) -> None:
-    """Print the folders and first rows of a stored table."""
-    print(*store[args.table].folders(), sep="\n")
-    store[args.table].read().show()
+    """Print the current and the superseded folders of a stored table, and its first rows."""
+    table = store[args.table]
+    print("current:", *table.folders(), sep="\n  ")
+    print("superseded:", *table.superseded(), sep="\n  ")
+    table.read().show()
 
 
 @_command("stream-uploads", "uploads", "every")
@@ -222,13 +268,13 @@ def _stream_sentiment(store: Store, args: Namespace) -> None:
     news.start_daily_sentiment(stream_input(store.spark, args.news, "news_feed"), Sink(store, args.every)).wait()
 
 
-@_command("stream-monthly", "records", "cutoff", "every")
+@_command("stream-monthly", "records", "date-pattern", "cutoff", "every")
 def _stream_monthly(store: Store, args: Namespace) -> None:
     """Keep the monthly demand statistics."""
     demand.start_monthly_summary(*_live_inputs(store, args)).wait()
 
 
-@_command("stream-history", "records", "cutoff", "every")
+@_command("stream-history", "records", "date-pattern", "cutoff", "every")
 def _stream_history(store: Store, args: Namespace) -> None:
     """Keep each drug's newest lags and rolling means."""
     demand.start_latest_history(*_live_inputs(store, args)).wait()
@@ -241,17 +287,22 @@ def _stream_scoring(store: Store, args: Namespace) -> None:
     demand.start_model_scoring(rows, store[demand.RIDGE_MODEL], Sink(store, args.every)).wait()
 
 
-@_command("stream-policy", "forecasts", "service-z", "lead-days", "cover-days", "every")
+@_command("stream-training", "features", "every")
+def _stream_training(store: Store, args: Namespace) -> None:
+    """Keep a ridge model for every twelve-month window of prepared feature rows with a target."""
+    rows = stream_parquet(store.spark, args.features, ddl(training.LABELLED_ROWS))
+    training.start_model_training(rows, Sink(store, args.every)).wait()
+
+
+@_command("stream-policy", "forecasts", *_POLICY_OPTIONS, "every")
 def _stream_policy(store: Store, args: Namespace) -> None:
     """Keep the stock recommendations from supplied forecasts."""
     log = stream_input(store.spark, args.forecasts, "forecast_log")
-    policy = Policy(args.service_z, args.lead_days, args.cover_days)
-    forecasts.start_inventory_policy(log, Sink(store, args.every), policy).wait()
+    forecasts.start_inventory_policy(log, Sink(store, args.every), _settings(args).policy).wait()
 
 
-@_command("stream-errors", "forecasts", "records", "every")
+@_command("stream-errors", "forecasts", "records", "date-pattern", "every")
 def _stream_errors(store: Store, args: Namespace) -> None:
     """Log the error of every supplied forecast."""
     log = stream_input(store.spark, args.forecasts, "forecast_log")
-    records = stream_input(store.spark, args.records, "demand_records")
-    forecasts.start_forecast_errors(log, records, Sink(store, args.every)).wait()
+    forecasts.start_forecast_errors(log, _record_stream(store, args), Sink(store, args.every)).wait()

@@ -54,24 +54,29 @@ class Comparison:
         return ranked.select("importance_rank", F.lit(name).alias("model_name"), "feature", "importance")
 
 
-def compare_models(matrix: DataFrame, settings: Settings = STANDARD) -> Comparison:
-    """Fit forest, boosting and ridge on the training rows and measure them on the test rows.
-
-    The tree model with the lower published RMSE is best, the forest on ties. Ridge is only a yardstick.
-    """
+def fit_models(matrix: DataFrame, settings: Settings = STANDARD) -> dict[str, Model | None]:
+    """Fit forest, boosting and ridge side by side on the training rows; each is None if there are none."""
     training = TrainingSet.of(matrix)
     fits = {
-        FOREST: partial(Forest.fit, training, settings.forest, other_fits=1),
+        FOREST: partial(Forest.fit, training, settings.forest),
         BOOSTING: partial(BoostedTrees.fit, training, settings.boosting),
         RIDGE: partial(fit_ridge, matrix.where(TRAINING_ROWS), penalty=settings.ridge_penalty),
     }
+    return dict(zip(fits, run_together(matrix.sparkSession, list(fits.values())))) if training else dict.fromkeys(fits)
+
+
+def compare_models(matrix: DataFrame, settings: Settings = STANDARD) -> Comparison:
+    """Fit the three models and measure them on the test rows.
+
+    The tree model with the lower published RMSE is best, the forest on ties. Ridge is only a yardstick.
+    """
+    models = fit_models(matrix, settings)
 
-    def fit_and_predict(name: str) -> tuple[Model | None, DataFrame]:
-        model = fits[name]() if training else None
-        return model, staged(predict_test_rows(model, matrix)).withColumn("model_name", F.lit(name))
+    def predict(name: str) -> DataFrame:
+        return staged(predict_test_rows(models[name], matrix)).withColumn("model_name", F.lit(name))
 
-    models, scored = zip(*run_together(matrix.sparkSession, [partial(fit_and_predict, name) for name in fits]))
+    scored = run_together(matrix.sparkSession, [partial(predict, name) for name in models])
     predictions = reduce(DataFrame.unionByName, scored)
     pairs = predictions.withColumnRenamed(TARGET, "actual_demand")
-    metrics = model_metrics(pairs, RIDGE, list(fits)).withColumnRenamed("pair_count", "test_rows")
-    return Comparison(dict(zip(fits, models)), predictions, metrics, best_model_name(metrics))
+    metrics = model_metrics(pairs, RIDGE, list(models)).withColumnRenamed("pair_count", "test_rows")
+    return Comparison(models, predictions, metrics, best_model_name(metrics))

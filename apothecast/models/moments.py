@@ -14,15 +14,17 @@ from operator import add, itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from apothecast.functions import as_column
 
 _ARRAYS = ("mean", "comoment", "low", "high")
-_SCHEMA = "group string, row_count bigint, " + ", ".join(f"{name} array<double>" for name in _ARRAYS)
+MOMENTS = "group string, row_count bigint, " + ", ".join(f"{name} array<double>" for name in _ARRAYS)
 _ARROW_SCHEMA = pa.schema(
     {"group": pa.string(), "row_count": pa.int64(), **dict.fromkeys(_ARRAYS, pa.list_(pa.float64()))}
 )
 _GROUPS_PER_BATCH = 1_024
+_MERGE_PARTS = 1_024
 
 
 @dataclass(frozen=True)
@@ -48,6 +50,10 @@ class Moments:
         mean, comoment, low, high = (np.array(row[name]) for name in _ARRAYS)
         return cls(row["row_count"], mean, comoment.reshape(len(mean), -1), low, high)
 
+    def to_row(self) -> dict:
+        """The columns of ``grouped_moments`` that follow the group."""
+        return {"row_count": self.row_count} | {name: getattr(self, name).ravel() for name in _ARRAYS}
+
     def __add__(self, other: Moments) -> Moments:
         """The moments of both sets of rows, by the pairwise update of Chan, Golub and LeVeque."""
         count = self.row_count + other.row_count
@@ -65,11 +71,12 @@ class Moments:
 def grouped_moments(rows: DataFrame, group: Column | str, columns: Sequence[str]) -> DataFrame:
     """One row of moments per value of the non-null text ``group``, over columns that hold no nulls.
 
-    Every task reduces its own rows first, so a hot group costs the shuffle one small row per task.
+    Every task reduces its own rows first. Their results are merged in two levels, so that even a group that is in all
+    tasks sends only a small share of them to any one.
     """
     values = rows.withColumn("group", as_column(group)).selectExpr("group", *(f"double({name})" for name in columns))
-    partial = values.mapInArrow(_summarise, _SCHEMA)
-    return partial.repartition("group").sortWithinPartitions("group").mapInArrow(_merge_sorted, _SCHEMA)
+    by_task = values.mapInArrow(_summarise, MOMENTS).withColumn("part", F.spark_partition_id() % _MERGE_PARTS)
+    return _merged(_merged(by_task.repartition("group", "part")).repartition("group"))
 
 
 def moments_by(rows: DataFrame, group: Column | str, columns: Sequence[str]) -> dict[str, Moments]:
@@ -83,6 +90,10 @@ def short_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from (batch.slice(start, _GROUPS_PER_BATCH) for start in range(0, batch.num_rows, _GROUPS_PER_BATCH))
 
 
+def _merged(moments: DataFrame) -> DataFrame:
+    return moments.sortWithinPartitions("group").mapInArrow(_merge_sorted, MOMENTS)
+
+
 def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen: dict[str, Moments] = {}
     for batch in batches:
@@ -105,9 +116,6 @@ def _merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _to_batches(groups: Iterable[tuple[str, Moments]]) -> Iterator[pa.RecordBatch]:
-    rows = (
-        {"group": name, "row_count": moments.row_count} | {array: getattr(moments, array).ravel() for array in _ARRAYS}
-        for name, moments in groups
-    )
+    rows = ({"group": name} | moments.to_row() for name, moments in groups)
     while some := list(islice(rows, _GROUPS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(some, _ARROW_SCHEMA)

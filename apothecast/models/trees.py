@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
@@ -17,16 +16,12 @@ from apothecast.functions.numbers import floor_at_zero
 from apothecast.operators.features import FEATURES, TARGET, TRAINING_ROWS
 from apothecast.operators.ranking import top_per_group
 from apothecast.schemas import row_key
-from apothecast.session import TREE_PARTITION_ROWS, run_together, size_setting
+from apothecast.session import TREE_PARTITION_ROWS, size_setting
 from apothecast.settings import BoostingSettings, ForestSettings
 from apothecast.sources.inputs import small_table
 from apothecast.sources.scratch import checkpointed, new_location
 
-# A forest is grown as this many independent groves side by side. Deep trees make MLlib's work grow with the number
-# of partitions, so the cluster is filled with more jobs rather than with thinner partitions.
-GROVES = 8
-
-_SPLIT_STATISTICS_MB = 256
+_MAX_PARTITION_ROWS = 2_000_000
 
 
 def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -56,9 +51,13 @@ class TrainingSet:
 
 
 def _partition_count(spark: SparkSession, row_count: int) -> int:
-    """Partitions of the set size until every core has one; then they grow twentyfold before more are added."""
-    thin = math.ceil(row_count / size_setting(spark, TREE_PARTITION_ROWS))
-    return max(min(thin, spark.sparkContext.defaultParallelism), math.ceil(thin / 20))
+    """MLlib draws its samples per partition, so their number follows from the data alone, never from the cluster.
+
+    Every partition sends the statistics of every node, whatever its size. Partitions therefore grow in number and in
+    size alike, as the square root of the rows, until they are full.
+    """
+    balanced = math.sqrt(row_count / size_setting(spark, TREE_PARTITION_ROWS))
+    return math.ceil(max(balanced, row_count / _MAX_PARTITION_ROWS))
 
 
 def _stored_nodes(spark: SparkSession, model: RandomForestRegressionModel | GBTRegressionModel) -> DataFrame:
@@ -83,59 +82,45 @@ def _stored_nodes(spark: SparkSession, model: RandomForestRegressionModel | GBTR
 class Forest:
     """Bagged regression trees with every feature open to each split."""
 
-    groves: tuple[RandomForestRegressionModel, ...]
-    sizes: tuple[int, ...]
+    model: RandomForestRegressionModel
     features: tuple[str, ...]
-    max_target: float
+    max_target: float = math.inf
 
     @classmethod
-    def fit(cls, training: TrainingSet, settings: ForestSettings = ForestSettings(), other_fits: int = 0) -> Forest:
-        """Grow the trees, each on its own bootstrap sample of all training rows.
+    def fit(cls, training: TrainingSet, settings: ForestSettings = ForestSettings()) -> Forest:
+        """Bin the training rows once and grow all trees together, each on its own bootstrap sample of them."""
+        learner = RandomForestRegressor(
+            labelCol=TARGET,
+            predictionCol="_mean",
+            numTrees=settings.trees,
+            maxDepth=settings.max_depth,
+            maxBins=settings.max_bins,
+            minInstancesPerNode=settings.min_leaf_rows,
+            featureSubsetStrategy="all",
+            maxMemoryInMB=settings.split_memory_mb,
+            seed=settings.seed,
+        )
+        return cls(learner.fit(training.rows), training.features, training.max_target)
 
-        Cores are left free for ``other_fits`` on the same rows, whose short tasks would otherwise queue behind these.
-        """
-        spark = training.rows.sparkSession
-        room = spark.sparkContext.defaultParallelism // training.rows.rdd.getNumPartitions()
-        at_once = min(GROVES, max(1, room - other_fits))
-        sizes = tuple(len(range(first, settings.trees, GROVES)) for first in range(min(GROVES, settings.trees)))
-        learners = [
-            RandomForestRegressor(
-                labelCol=TARGET,
-                predictionCol=f"_grove_{number}",
-                numTrees=size,
-                maxDepth=settings.max_depth,
-                minInstancesPerNode=settings.min_leaf_rows,
-                featureSubsetStrategy="all",
-                maxMemoryInMB=_SPLIT_STATISTICS_MB // at_once,
-                # MLlib adds the partition number to the seed, so the groves' seeds must lie far apart.
-                seed=settings.seed + (number << 32),
-            )
-            for number, size in enumerate(sizes)
-        ]
-        fits = [partial(learner.fit, training.rows) for learner in learners]
-        groves = run_together(spark, fits, at_once)
-        return cls(tuple(groves), sizes, training.features, training.max_target)
+    @classmethod
+    def load(cls, location: str, features: Sequence[str] = FEATURES) -> Forest:
+        """The forest whose ``model`` was saved at ``location``."""
+        return cls(RandomForestRegressionModel.load(location), tuple(features))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_demand``: the mean of all trees, at least 0."""
-        scored = reduce(lambda frame, grove: grove.transform(frame), self.groves, _with_vector(rows, self.features))
-        total = " + ".join(f"{size} * _grove_{number}" for number, size in enumerate(self.sizes))
+        scored = self.model.transform(_with_vector(rows, self.features))
         # A mean of training targets can exceed their maximum only by summation error.
-        mean = F.least(F.expr(f"({total}) / {sum(self.sizes)}"), F.lit(self.max_target))
+        mean = F.least("_mean", F.lit(self.max_target))
         return scored.select(*rows.columns, floor_at_zero(mean).alias("predicted_demand"))
 
     def nodes(self, spark: SparkSession) -> DataFrame:
         """Every node, with the ``weight`` of its tree in a prediction."""
-        numbered = (
-            _stored_nodes(spark, grove).withColumn("tree", F.expr(f"tree + {sum(self.sizes[:number])}"))
-            for number, grove in enumerate(self.groves)
-        )
-        return reduce(DataFrame.unionByName, numbered).withColumn("weight", F.lit(1 / sum(self.sizes)))
+        return _stored_nodes(spark, self.model).withColumn("weight", F.lit(1 / self.model.getNumTrees))
 
     def error_removed(self, spark: SparkSession) -> DataFrame:
-        """Rows of ``feature_index`` and ``amount``, in proportion to the squared error that its splits remove."""
-        shares = sum(size * grove.featureImportances.toArray() for size, grove in zip(self.sizes, self.groves))
-        return small_table(spark, enumerate(shares.tolist()), "feature_index int, amount double")
+        """Rows of ``feature_index`` and ``amount``: the squared error that each split removes."""
+        return self.nodes(spark).where("feature_index >= 0").selectExpr("feature_index", "error_removed AS amount")
 
 
 @dataclass(frozen=True)
@@ -147,23 +132,27 @@ class BoostedTrees:
     """
 
     model: GBTRegressionModel
-    step: float
     features: tuple[str, ...]
 
     @classmethod
     def fit(cls, training: TrainingSet, settings: BoostingSettings = BoostingSettings()) -> BoostedTrees:
         """Grow the trees one after the other, each on a fresh sample of all training rows."""
-        step = settings.learning_rate / 2
         learner = GBTRegressor(
             labelCol=TARGET,
             predictionCol="_boosted",
             maxIter=settings.trees,
             maxDepth=settings.max_depth,
-            stepSize=step,
+            maxBins=settings.max_bins,
+            stepSize=settings.learning_rate / 2,
             subsamplingRate=settings.subsample,
             seed=settings.seed,
         )
-        return cls(learner.fit(training.rows), step, training.features)
+        return cls(learner.fit(training.rows), training.features)
+
+    @classmethod
+    def load(cls, location: str, features: Sequence[str] = FEATURES) -> BoostedTrees:
+        """The trees whose ``model`` was saved at ``location``."""
+        return cls(GBTRegressionModel.load(location), tuple(features))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_demand``, at least 0."""
@@ -172,7 +161,8 @@ class BoostedTrees:
 
     def nodes(self, spark: SparkSession) -> DataFrame:
         """Every node, with the ``weight`` of its tree in a prediction."""
-        return _stored_nodes(spark, self.model).withColumn("weight", F.expr(f"if(tree = 0, 1D, {self.step!r}D)"))
+        weight = F.when(F.col("tree") == 0, 1.0).otherwise(self.model.getStepSize())
+        return _stored_nodes(spark, self.model).withColumn("weight", weight)
 
     def error_removed(self, spark: SparkSession) -> DataFrame:
         """Rows of ``feature_index`` and ``amount``: the squared error that each split removes.

@@ -90,3 +90,28 @@ def forecast_hierarchy(pairs: DataFrame) -> DataFrame:
     level = "CASE grouping_id() WHEN 0 THEN 'drug' WHEN 1 THEN 'regional' ELSE 'national' END"
     sums = named(level_name=level, **{name: f"sum({name})" for name in totals})
     return finest.groupingSets(levels, *levels[-1]).agg(*sums).select(*month, "level_name", "region", "drug", *totals)
+
+
+def challenger_evaluation(pairs: DataFrame, critical_z: float = 1.96) -> DataFrame:
+    """Whether one model beats another on the records that both forecast, per region and, under a null region, overall.
+
+    A record's gain is the incumbent's squared error less the challenger's. The ``verdict`` is ``better`` or ``worse``
+    if the mean gain lies over ``critical_z`` standard errors from 0. Gains that don't vary have no ``z_score``.
+    """
+    errors = F.collect_list(F.struct("model_name", F.expr(f"{_ERROR} * {_ERROR}"))).alias("errors")
+    by_record = pairs.groupBy("row_id", "region").agg(errors)
+    incumbents = by_record.select("region", "errors", F.inline("errors").alias("incumbent", "old"))
+    duels = incumbents.select("*", F.inline("errors").alias("challenger", "new")).where("incumbent != challenger")
+    models = ["incumbent", "challenger"]
+    tested = duels.groupingSets([[*models, "region"], models], *models, "region").agg(
+        *named(
+            shared_count="count(*)",
+            incumbent_rmse="sqrt(avg(old))",
+            challenger_rmse="sqrt(avg(new))",
+            mean_gain="avg(old - new)",
+            z_score="if(stddev(old - new) >= 1e-6, avg(old - new) * sqrt(count(*)) / stddev(old - new), NULL)",
+        )
+    )
+    z = F.col("z_score")
+    verdict = F.when(z > critical_z, "better").when(z < -critical_z, "worse").otherwise("undecided")
+    return tested.withColumn("verdict", verdict)

@@ -23,6 +23,11 @@ def fact_columns(settings: Settings = STANDARD) -> list[str]:
     return [*SHEET, *CALENDAR_PARTS, *per_text(signal.suffix, signal.texts), signal.vote, *history.HISTORY, *scores]
 
 
+def raw_measures(typed: DataFrame) -> DataFrame:
+    """The few columns of typed records from which all ``DERIVED_MEASURES`` follow."""
+    return typed.select(*row_key(typed), "drug", "demand_date", "demand", "prescription_volume")
+
+
 def build_facts(records: DataFrame, settings: Settings = STANDARD) -> DataFrame:
     """Clean and enrich raw records. Those without a valid date are dropped; repeated records all stay."""
     key = row_key(records)

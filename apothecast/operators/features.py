@@ -6,7 +6,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apothecast.functions import named
@@ -83,13 +83,26 @@ def encode_categories(split: DataFrame, features: Sequence[str] = CATEGORICAL, r
     return split
 
 
-def median_fills(split: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
-    """Each column with nulls replaced by its exact median within the row's own split, or by 0 if there is none."""
-    if not columns:
-        return {}
+def apply_codes(rows: DataFrame, codes: DataFrame, features: Sequence[str] = CATEGORICAL) -> DataFrame:
+    """Add ``<feature>_code`` from the ``category_codes`` of training rows. Any other member gets the next number."""
+    figures = {f"{name}_bytes": f"sum(if(feature = '{name}', {row_bytes(codes)}, 0))" for name in features}
+    codes, sizes = measured(codes, **figures, **{name: f"count_if(feature = '{name}')" for name in features})
+    for name in features:
+        members = codes.where(f"feature = '{name}'").selectExpr(f"member AS {name}", f"code AS {name}_code")
+        rows = Lookup(members, (name,), sizes[f"{name}_bytes"] or 0).attach(rows).fillna(sizes[name], f"{name}_code")
+    return rows
+
+
+def split_medians(split: DataFrame, columns: Sequence[str]) -> dict[tuple[str, str], float]:
+    """The exact median by split and column; 0 where there is none."""
     values = split.unpivot("split_name", list(columns), "feature", "value")
     table = Histogram.of(values, ["split_name", "feature"], "value").quantiles({"median": 0.5})
-    medians = defaultdict(float, {(row.split_name, row.feature): row.median or 0.0 for row in table.collect()})
+    return defaultdict(float, {(row.split_name, row.feature): row.median or 0.0 for row in table.collect()})
+
+
+def median_fills(split: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    """Each column with nulls replaced by its median within the row's own split."""
+    medians = split_medians(split, columns) if columns else {}
     return {
         name: F.expr(f"coalesce({name}, if({TEST_ROWS}, {medians['test', name]!r}D, {medians['train', name]!r}D))")
         for name in columns

@@ -12,7 +12,7 @@ from apothecast.functions.dates import midnight
 from apothecast.functions.numbers import floor_at_zero, is_finite
 from apothecast.operators.cleaning import typed_records
 from apothecast.operators.evaluation import BASELINE, best_model_name, model_metrics
-from apothecast.operators.ranking import drop_copies, latest_per_key
+from apothecast.operators.ranking import latest_per_key
 from apothecast.operators.summaries import first_series
 
 FORECAST_KEY = ("model_name", "row_id")
@@ -50,17 +50,21 @@ def actual_vs_predicted(current: DataFrame, facts: DataFrame, cutoff: date, drug
     )
 
 
-def forecast_errors(log: DataFrame, records: DataFrame) -> DataFrame:
-    """The error and lead time of every usable forecast, superseded or not, against unclipped demand.
+def issued_forecasts(log: DataFrame) -> DataFrame:
+    """Every usable forecast once, superseded or not, without the forecaster's own labels."""
+    return usable_forecasts(log).drop("drug", "region").dropDuplicates(["forecast_id"])
 
-    Either input may be a stream.
-    """
-    forecasts = drop_copies(usable_forecasts(log).drop("drug", "region"), "forecast_id")
-    actuals = typed_records(records).where("demand IS NOT NULL").select("row_id", "drug", "demand_date", "demand")
+
+def actual_demands(records: DataFrame) -> DataFrame:
+    """The unclipped demand of the raw records that have one and a valid date."""
+    return typed_records(records).where("demand IS NOT NULL").select("row_id", "drug", "demand_date", "demand")
+
+
+def forecast_errors(matched: DataFrame) -> DataFrame:
+    """The error and lead time of issued forecasts that carry the actual demand of their record."""
     outcome = named(
         actual_demand="demand",
         forecast_error="predicted_demand - demand",
         lead_days="datediff(CAST(demand_date AS date), CAST(issued_at AS date))",
     )
-    matched = forecasts.join(actuals, "row_id")
     return matched.select("forecast_id", *FORECAST_KEY, "drug", "demand_date", "predicted_demand", *outcome)

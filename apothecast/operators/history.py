@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +28,9 @@ def series_blocks(rows: DataFrame, total_rows: int, longest_series: int | None =
     return Blocks.fit(rows, ["drug"], series_order(rows), total_rows, longest_series, min_rows=LOOKBACK)
 
 
-def add_history(rows: DataFrame) -> DataFrame:
-    """Add the lags and rolling means of ``demand`` within each drug, leaving gaps null."""
-    blocks = series_blocks(rows, rows.count())
+def add_history(rows: DataFrame, order: Sequence[str] | None = None) -> DataFrame:
+    """Add the lags and rolling means of ``demand`` within each drug, in ``order`` if given, leaving gaps null."""
+    blocks = Blocks.fit(rows, ["drug"], order or series_order(rows), rows.count(), min_rows=LOOKBACK)
     return history_within(blocks.assign_with_lead_in(rows, ["demand"], LOOKBACK), blocks)
 
 

@@ -19,6 +19,7 @@ from apothecast.settings import Policy
 
 POSITION = ("drug", "region")
 MODEL_POSITION = ("model_name", *POSITION)
+POLICY_FIGURES = ("avg_daily_demand", "std_daily_demand", "safety_stock", "reorder_point", "optimal_order_qty")
 
 # The normal quantile that gives each service level, in percent.
 SERVICE_LEVELS = {90: 1.28, 95: 1.65, 99: 2.33}
@@ -93,8 +94,7 @@ def scenarios(
 def top_positions(recommendations: DataFrame, per: Sequence[str] = (), count: int = 10) -> DataFrame:
     """The positions with the highest average daily demand, numbered in ``demand_rank``; ties go by name."""
     ranked = top_per_group(recommendations, per, [F.desc("avg_daily_demand"), *POSITION], count, "demand_rank")
-    figures = ["avg_daily_demand", "std_daily_demand", "safety_stock", "reorder_point", "optimal_order_qty"]
-    return ranked.select(*per, "demand_rank", *POSITION, *figures)
+    return ranked.select(*per, "demand_rank", *POSITION, *POLICY_FIGURES)
 
 
 def highest_priority(recommendations: DataFrame, per: Sequence[str] = ()) -> DataFrame:

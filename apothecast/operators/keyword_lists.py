@@ -49,11 +49,14 @@ def _inlined_hits(texts: DataFrame, entries: list[Row]) -> DataFrame:
 
 
 def _joined_hits(texts: DataFrame, entries: DataFrame) -> DataFrame:
-    """Pair a text only with the keywords whose first characters occur in it, then check those in full."""
-    key = row_key(texts)
+    """Pair a record only with the keywords whose first characters occur in its text, then check those in full.
+
+    Only keys and anchors take part in the pairing. A text is fetched afterwards, once for all its candidates.
+    """
+    key = list(row_key(texts))
     anchored = Lookup.of(entries.withColumn("anchor", F.substring("keyword", 1, _ANCHOR_LENGTH)), ["anchor"])
     pieces = (F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{n}}}))"), 1) for n in range(1, _ANCHOR_LENGTH + 1))
-    anchors = texts.withColumn("anchor", F.explode(F.array_distinct(F.concat(*pieces))))
-    found = anchored.attach(anchors, "inner").where("contains(text, keyword)")
+    anchors = texts.select(*key, F.explode(F.array_distinct(F.concat(*pieces))).alias("anchor"))
+    found = anchored.attach(anchors, "inner").join(texts, key).where("contains(text, keyword)")
     counts = named(up_hits="int(count_if(side = 'up'))", down_hits="int(count_if(side = 'down'))")
     return found.groupBy(*key, "list_name").agg(*counts)

@@ -10,7 +10,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from apothecast.functions import named, one_row_each
+from apothecast.functions import let, named, one_row_each
 from apothecast.functions.numbers import round_half_even
 from apothecast.functions.text import combine_text, tokenize
 from apothecast.operators.joins import Lookup
@@ -24,6 +24,11 @@ TIE_TOLERANCE = 1e-12
 _NO_PHRASE = ("", 1.0, 0)
 
 
+def english_stop_words() -> list[str]:
+    """The English stop words that come with Spark, for callers without a list of their own. Needs a session."""
+    return StopWordsRemover.loadDefaultStopWords("english")
+
+
 def ngram_documents(
     rows: DataFrame, keep: Sequence[str], text: Column | str, stop_words: Sequence[str], sizes: Sequence[int]
 ) -> DataFrame:
@@ -93,21 +98,39 @@ def top_phrases_per_group(
 ) -> DataFrame:
     """The same within each non-null value of ``groups``, whose documents, told apart by ``key``, are a corpus each.
 
-    These vocabularies grow with the data, so they are joined, and only entry numbers cross the shuffle by document.
+    Each group's vocabulary is folded into one row and attached to its documents, which are weighed within their own
+    rows. Only sums per group and phrase are shuffled, and the documents once if the vocabularies outgrow a broadcast.
+    ``documents`` are read twice.
     """
     documents = documents.where(" AND ".join(f"{column} IS NOT NULL" for column in groups))
-    numbered = fit_vocabulary(documents, groups, vocabulary_size).withColumn("entry", F.monotonically_increasing_id())
-    fitted = numbered.withColumn("corpus", F.min("entry").over(Window.partitionBy(*groups)))
-    vocabulary = Lookup.of(fitted, [*groups, "phrase"], "occurrences")
-    occurrences = documents.select(*key, *groups, F.explode_outer("phrases").alias("phrase"))
-    known = vocabulary.attach(occurrences, "inner", key).select(*key, "corpus", "entry", "idf")
-    # The first n odd numbers add up to n squared, so a document's length needs no separate count of each phrase.
-    document = Window.partitionBy(*key, "corpus")
-    repeat = F.row_number().over(document.orderBy("entry")) - F.rank().over(document.orderBy("entry"))
-    squares = known.withColumn("square", (2 * repeat + 1) * F.expr("idf * idf"))
-    shares = squares.withColumn("weight", F.col("idf") / F.sqrt(F.sum("square").over(document)))
-    totals = shares.groupBy("entry").agg(*named(total="sum(weight)")).join(vocabulary.rows, "entry")
-    return _best(totals.withColumn("mean", F.expr("total / document_count")), groups, count)
+    folded = fit_vocabulary(documents, groups, vocabulary_size).groupBy(*groups, "document_count")
+    entries = folded.agg(*named(entries="sort_array(collect_list(struct(occurrences, phrase, idf)), false)"))
+    lists = entries.select(*groups, "document_count", *named(vocabulary="entries.phrase", idfs="entries.idf"))
+    attached = Lookup.of(lists, groups, "document_count").attach(documents, "inner", key)
+    weights = attached.select(*groups, "document_count", F.inline_outer(_unit_weights())).where("phrase IS NOT NULL")
+    means = weights.groupBy(*groups, "phrase").agg(*named(mean="sum(weight) / max(document_count)"))
+    return _best(means, groups, count)
+
+
+def _unit_weights() -> Column:
+    """The ``phrase`` and ``weight`` of each entry of a row's ``vocabulary`` that is among its ``phrases``."""
+
+    def raw_weights(places: Column) -> Column:
+        def weigh(place: Column) -> Column:
+            term_count = F.size(places) - F.size(F.array_remove(places, place))
+            weight = term_count * F.element_at("idfs", place)
+            return F.struct(*named(phrase=F.element_at("vocabulary", place), weight=weight))
+
+        return F.transform(F.array_distinct(places), weigh)
+
+    def normalised(raw: Column) -> Column:
+        def scaled(length: Column) -> Column:
+            return F.transform(raw, lambda entry: entry.withField("weight", entry["weight"] / length))
+
+        return let(F.sqrt(F.aggregate(raw["weight"], F.lit(0.0), lambda total, x: total + x * x)), scaled)
+
+    found = F.expr("array_remove(transform(phrases, phrase -> int(array_position(vocabulary, phrase))), 0)")
+    return let(let(found, raw_weights), normalised)
 
 
 def _best(scores: DataFrame, groups: Sequence[str], count: int) -> DataFrame:

@@ -69,6 +69,11 @@ class Histogram:
         return found[0].median if found else None
 
 
+def median_of(rows: DataFrame, value: str, weight: str | None = None) -> float | None:
+    """The exact median of a column over all rows; None without values."""
+    return Histogram.of(rows.withColumn("_all", F.lit(0)), ["_all"], value, weight).only_median()
+
+
 def _quantile(fraction: float) -> str:
     place = f"({float(fraction)!r}D * (total_known - 1))"
     below = f"min(if(running_known > floor({place}), value, NULL))"

@@ -3,26 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apothecast.functions import named
 from apothecast.operators.evaluation import error_metrics
-from apothecast.operators.history import series_order
-from apothecast.operators.inventory import MODEL_POSITION, inventory_policy, recommend
-from apothecast.operators.joins import Lookup
-from apothecast.operators.series import LEAD_IN, Blocks, running_totals
-from apothecast.settings import Policy
-from apothecast.sources.scratch import staged
+from apothecast.operators.features import TEST_ROWS, TRAINING_ROWS, add_split, median_fills
+from apothecast.operators.inventory import MODEL_POSITION, POSITION, recommend
+from apothecast.operators.series import running_totals
+from apothecast.settings import CUTOFF, Policy
 
 # A drug is in the first class whose limit exceeds the share of all demand that larger drugs hold, or else in C.
 VOLUME_CLASSES = {"A": 0.8, "B": 0.95}
 # A drug is in the first class whose limit exceeds its coefficient of variation, or else in Z.
 VARIABILITY_CLASSES = {"X": 0.5, "Y": 1.0}
 
-_SUM_TOLERANCE = 1e-6
-
 
 def error_based_policy(pairs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Recommendations whose safety stock covers a model's past error instead of the spread of its forecasts.
@@ -36,32 +33,11 @@ def error_based_policy(pairs: DataFrame, policy: Policy = Policy()) -> DataFrame
     return planned.withColumnRenamed("std_daily_demand", "rmse")
 
 
-def achieved_service_levels(pairs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """How often each position's reorder point would have lasted until the order arrived.
-
-    As in the policy, an observation stands for a day: every run of ``lead_days`` consecutive ones is a lead time,
-    and it is a stock-out if their actual demand exceeds the reorder point. Too short a series has no service level.
-    """
-    order = series_order(pairs)
-    rows = staged(pairs.select(*MODEL_POSITION, *order, "predicted_demand", "actual_demand"))
-    planned = inventory_policy(rows, MODEL_POSITION, policy=policy)
-    points = Lookup.of(
-        planned.select(*MODEL_POSITION, "forecast_count", "reorder_point"), MODEL_POSITION, "forecast_count"
-    )
-    blocks = Blocks.fit(rows, MODEL_POSITION, order, points.total_weight, points.max_weight, policy.lead_days)
-    assigned = blocks.attach(blocks.assign_with_lead_in(rows, ["actual_demand"], policy.lead_days), points)
-    lead_time = blocks.window.rowsBetween(1 - policy.lead_days, 0)
-    runs = assigned.withColumns(
-        {
-            "complete": F.count("actual_demand").over(lead_time) == policy.lead_days,
-            "needed": F.sum("actual_demand").over(lead_time),
-        }
-    )
-    outcomes = named(
-        lead_times="count_if(complete)", stock_outs=f"count_if(complete AND needed - reorder_point > {_SUM_TOLERANCE})"
-    )
-    counted = runs.where(f"NOT {LEAD_IN}").groupBy(*MODEL_POSITION, "reorder_point").agg(*outcomes)
-    return counted.withColumn("service_level", F.expr("1 - try_divide(stock_outs, lead_times)"))
+def position_evidence(facts: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
+    """Per drug and region, the ``train_rows`` behind its recommendation and the ``avg_target`` that it should meet."""
+    split = add_split(facts, cutoff)
+    figures = named(train_rows=f"count_if({TRAINING_ROWS})", avg_target=f"avg(demand) FILTER (WHERE {TEST_ROWS})")
+    return split.withColumns(median_fills(split, ["demand"])).groupBy(*POSITION).agg(*figures)
 
 
 def demand_classes(facts: DataFrame) -> DataFrame:

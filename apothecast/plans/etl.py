@@ -9,7 +9,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from apothecast.operators.facts import build_facts
+from apothecast.operators.cleaning import admit_date_formats, typed_records
+from apothecast.operators.facts import build_facts, raw_measures
 from apothecast.operators.joins import Lookup
 from apothecast.operators.quality import undated_records
 from apothecast.operators.summaries import monthly_summary, null_cells
@@ -22,6 +23,7 @@ from apothecast.sources.store import Store
 
 FACTS = "drug_demand"
 MONTHLY = "monthly_agg"
+RAW_MEASURES = "raw_measures"
 QUARANTINE = "records_quarantine"
 REJECTED_WORKBOOKS = "rejected_workbooks"
 
@@ -48,12 +50,14 @@ class WorkbookReport:
 
 
 def run_etl(records: DataFrame, store: Store, settings: Settings = STANDARD) -> LoadReport:
-    """Replace the stored fact table, partitioned by year, and its monthly summary."""
+    """Replace the stored fact table, partitioned by year, its monthly summary, and the raw measures for refreshes."""
+    records = admit_date_formats(records, settings.date_formats)
     facts = build_facts(records, settings)
     write = partial(store[FACTS].replace, partition_by=["year_num"])
     stored, counts = measured(facts, write, rows_written="count(*)", null_cells=null_cells(facts))
     summarise = partial(store[MONTHLY].replace, monthly_summary(stored, settings.monthly_prescriptions))
-    rows_read, _ = run_together(store.spark, [records.count, summarise])
+    keep_raw = partial(store[RAW_MEASURES].replace, raw_measures(typed_records(records)))
+    rows_read, *_ = run_together(store.spark, [records.count, summarise, keep_raw])
     report = LoadReport(rows_read, **counts)
     _log.info("loaded %s: %s", store.location, report)
     return report
@@ -64,12 +68,17 @@ def quarantine_undated(records: DataFrame, store: Store) -> None:
     store[QUARANTINE].replace(undated_records(records))
 
 
-def screen_workbooks(uploads: DataFrame, store: Store) -> tuple[DataFrame, DataFrame, int]:
-    """Open every upload once and record the unusable ones. Returns the chunks, the audit and the number rejected."""
+def screen_workbooks(uploads: DataFrame, store: Store, cumulative: bool = False) -> tuple[DataFrame, DataFrame, int]:
+    """Open every upload once and record the unusable ones. Returns the chunks, the audit and the number rejected.
+
+    They replace the rejections on record, or with ``cumulative`` are added to them.
+    """
     chunks = staged(workbooks.open_workbooks(uploads))
     audited, counts = measured(workbooks.audit(chunks), rejected="count_if(status != 'ok')")
     rejections = store[REJECTED_WORKBOOKS]
-    if counts["rejected"] or not rejections.exists():
+    if not (cumulative and rejections.exists()):
+        rejections.replace(workbooks.rejected(audited))
+    elif counts["rejected"]:
         rejections.upsert(workbooks.rejected(audited), ["workbook_id"])
     if counts["rejected"]:
         _log.warning("rejected %d workbooks; see %s", counts["rejected"], rejections.location)
@@ -86,15 +95,22 @@ def run_workbook_etl(uploads: DataFrame, store: Store, settings: Settings = STAN
     return report
 
 
+def load(source: DataFrame, store: Store, settings: Settings = STANDARD) -> LoadReport:
+    """Load raw records or workbook uploads, whichever ``source`` holds."""
+    if "file_bytes" in source.columns:
+        return run_workbook_etl(source, store, settings).load
+    return run_etl(source, store, settings)
+
+
 def open_facts(
-    store: Store, read_records: Callable[[], DataFrame] | None = None, settings: Settings = STANDARD
+    store: Store, read_input: Callable[[], DataFrame] | None = None, settings: Settings = STANDARD
 ) -> DataFrame:
     """The stored fact table, also offered to SQL as the view ``drug_demand``.
 
-    A complete table is used as it is, however old. Only without one is ``read_records`` called to build it.
+    A complete table is used as it is, however old. Only without one is ``read_input`` called to build it.
     """
-    if read_records and not store[FACTS].exists():
-        run_etl(read_records(), store, settings)
+    if read_input and not store[FACTS].exists():
+        load(read_input(), store, settings)
     facts = store[FACTS].read()
     facts.createOrReplaceTempView(FACTS)
     return facts

@@ -22,13 +22,15 @@ _CHANGE_ORDER = ("changed_at", "correction_id")
 
 def newer_than_stored(versions: DataFrame, table: Table, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Those of ``versions``, one per key, that come later in ``order`` than what is stored or was deleted."""
-    if not table.exists():
-        return versions
-    offered = Lookup.of(versions, key)
-    versioned = table.read_with_deleted().where(F.isnotnull(order[0]))
-    stored = offered.matching(versioned.select(*key, F.struct(*order).alias("_stored"))).distinct()
+    return newer_than(Lookup.of(versions, key), table.read_with_deleted(), order) if table.exists() else versions
+
+
+def newer_than(offered: Lookup, stored: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The ``offered`` rows that come later in ``order`` than the stored row of their key, if there is one."""
+    versioned = stored.where(F.isnotnull(order[0])).select(*offered.keys, F.struct(*order).alias("_stored"))
     is_newer = F.isnull("_stored") | (F.struct(*order) > F.col("_stored"))
-    return offered.rows.join(stored, list(key), "left").where(is_newer).select(*versions.columns)
+    compared = offered.rows.join(offered.matching(versioned), list(offered.keys), "left")
+    return compared.where(is_newer).select(*offered.rows.columns)
 
 
 def store_records(records: DataFrame, store: Store) -> None:

@@ -13,7 +13,7 @@ from apothecast.operators import inventory, summaries
 from apothecast.operators.evaluation import PUBLISHED_DECIMALS
 from apothecast.operators.quantiles import Histogram
 from apothecast.plans.delivery import deliver
-from apothecast.plans.etl import FACTS, run_etl
+from apothecast.plans.etl import FACTS, load
 from apothecast.plans.text_report import notebook_text_report
 from apothecast.plans.training import METRICS, run_training
 from apothecast.session import run_together
@@ -22,10 +22,10 @@ from apothecast.sources.store import Store
 
 
 def run_notebook(
-    records: DataFrame, stop_words: Sequence[str], store: Store, settings: Settings = NOTEBOOK
+    source: DataFrame, stop_words: Sequence[str], store: Store, settings: Settings = NOTEBOOK
 ) -> DataFrame:
     """Load, explore, train, analyse the texts and plan stock, always from the forest. Returns the stored summary."""
-    run_etl(records, store, settings)
+    load(source, store, settings)
     facts = store[FACTS].read()
     recommendations, _ = run_together(
         store.spark, [lambda: run_training(facts, store, settings, FOREST), lambda: _explore(facts, stop_words, store)]

@@ -8,20 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apothecast.functions import named
-from apothecast.operators.cleaning import DrugStatistics, add_calendar, typed_records
-from apothecast.operators.facts import DERIVED_MEASURES, derive_measures, finish_facts
+from apothecast.operators.cleaning import DrugStatistics, add_calendar, admit_date_formats, typed_records
+from apothecast.operators.facts import DERIVED_MEASURES, derive_measures, finish_facts, raw_measures
 from apothecast.operators.history import fill_history
 from apothecast.operators.joins import Lookup
-from apothecast.operators.quantiles import Histogram
+from apothecast.operators.quantiles import median_of
 from apothecast.operators.signals import add_signals
 from apothecast.operators.summaries import MONTH_KEY, monthly_summary
-from apothecast.plans.etl import FACTS, MONTHLY
-from apothecast.schemas import RECORD_KEY
+from apothecast.plans.etl import FACTS, MONTHLY, RAW_MEASURES
+from apothecast.schemas import RECORD_KEY, SHEET, require_columns
 from apothecast.session import run_together
 from apothecast.settings import STANDARD, Settings
 from apothecast.sources.inputs import spread
 from apothecast.sources.scratch import measured, staged
-from apothecast.sources.store import Store
+from apothecast.sources.store import Store, overlay
 
 REPORTED_MOVE = 1e-6
 
@@ -29,40 +29,59 @@ _log = logging.getLogger(__name__)
 
 
 def refresh_facts(records: DataFrame, store: Store, settings: Settings = STANDARD) -> DataFrame:
-    """Merge in those of ``records`` that have arrived since the last load, so that the tables equal a full load.
+    """Merge in those of ``records`` that are not stored yet, so that the tables equal a load of all records.
 
-    Only the numbers are derived again, and texts are read only for rows that change. The fact table is written
-    last, so a stopped refresh finds the same differences when it is run again. Returns the rows inserted or
-    noticeably updated. Records may only have been added; after corrections or deletions, load them anew.
+    ``records`` may be just the new ones or the whole history. Only numbers are derived again, from the stored raw
+    measures, and no stored text is analysed again. The fact table is written last, so a stopped refresh finds the
+    same differences when it is run again. Returns the rows inserted or noticeably updated. Records may only have
+    been added; after corrections or deletions, load them anew.
     """
-    compared = _compare(*_rederive(typed_records(records), store[FACTS].read()))
-    compared, counts = measured(compared, staged, changed="count_if(differs)")
-    _log.info("refreshing %d rows in %s", counts["changed"], store.location)
-    if counts["changed"]:
-        _refresh_months(add_calendar(compared), store, settings)
-        changed = compared.where("differs").select("row_id", *DERIVED_MEASURES)
-        rebuilt = typed_records(spread(records)).drop(*DERIVED_MEASURES).join(changed, "row_id")
-        store[FACTS].upsert(finish_facts(add_signals(rebuilt, settings.sentiment), settings), RECORD_KEY)
+    stored, measures = store[FACTS].read(), store[RAW_MEASURES].read()
+    require_columns(stored, RECORD_KEY, "a fact table that is refreshed from records")
+    offered = typed_records(admit_date_formats(records.select(*RECORD_KEY, *SHEET), settings.date_formats))
+    arrived, counts = measured(offered.join(stored, "row_id", "left_anti"), staged, new="count(*)")
+    _log.info("refreshing %s with %d new records", store.location, counts["new"])
+    if not counts["new"]:
+        return _changes(stored.limit(0).withColumn("change_kind", F.lit("")))
+
+    fresh, before = _rederive(arrived, overlay(measures, raw_measures(arrived), RECORD_KEY), stored)
+    one_sided = "count_if(change_kind = 'inserted' OR demand_date IS NULL)"
+    compared, outcome = measured(_compare(fresh, before), staged, one_sided=one_sided)
+    if outcome["one_sided"] != counts["new"]:
+        raise ValueError(f"{RAW_MEASURES} and {FACTS} disagree: repeat the load or refresh that was stopped")
+    changed, *_ = run_together(
+        store.spark,
+        [
+            lambda: Lookup.of(compared.where("differs").select("row_id", *DERIVED_MEASURES), RECORD_KEY),
+            lambda: _refresh_months(add_calendar(compared), store, settings),
+            lambda: store[RAW_MEASURES].upsert(raw_measures(arrived), RECORD_KEY),
+        ],
+    )
+    labelled = add_signals(spread(arrived), settings.sentiment)
+    inserted, updated = (changed.attach_evenly(rows.drop(*DERIVED_MEASURES), "inner") for rows in (labelled, stored))
+    store[FACTS].upsert(finish_facts(inserted, settings).unionByName(updated), ["year_num", *RECORD_KEY])
+    return _changes(compared)
+
+
+def _changes(compared: DataFrame) -> DataFrame:
     return compared.where("change_kind IS NOT NULL").select("row_id", "change_kind", "drug", *DERIVED_MEASURES)
 
 
-def _rederive(rows: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _rederive(arrived: DataFrame, measures: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The fresh and the stored measures of all drugs that can have changed.
 
     Those are the drugs with new records, unless the overall median has moved: it fills gaps in every series.
     """
-    statistics = DrugStatistics.fit(rows)
-    median, stored_median = run_together(rows.sparkSession, [statistics.overall_median, lambda: _median_demand(stored)])
-    numbers = rows.select("row_id", "drug", "demand_date", "demand", "prescription_volume")
+    touched = Lookup.of(arrived.select("drug").distinct(), ["drug"])
+    numbers = touched.attach(measures, "left_semi")
+    jobs = [lambda: DrugStatistics.fit(numbers), lambda: median_of(stored, "demand")]
+    statistics, stored_median = run_together(stored.sparkSession, jobs)
+    untouched = touched.attach(stored, "left_anti").selectExpr("demand AS value", "1 AS weight")
+    clipped = statistics.clipped_histogram(["measure"]).rows.select("value", "weight")
+    median = median_of(untouched.union(clipped), "value", "weight")
     if median == stored_median:
-        grown = statistics.lookup.rows.select("drug", "drug_rows").subtract(stored.groupBy("drug").count())
-        touched = Lookup.of(grown, ["drug"])
-        numbers, stored = touched.attach(numbers, "left_semi"), touched.attach(stored, "left_semi")
-    return fill_history(derive_measures(numbers, statistics), median), stored
-
-
-def _median_demand(facts: DataFrame) -> float | None:
-    return Histogram.of(facts.selectExpr("'demand' AS measure", "demand"), ["measure"], "demand").only_median()
+        return fill_history(derive_measures(numbers, statistics), median), touched.attach(stored, "left_semi")
+    return fill_history(derive_measures(measures, DrugStatistics.fit(measures)), median), stored
 
 
 def _compare(fresh: DataFrame, stored: DataFrame) -> DataFrame:
@@ -76,7 +95,7 @@ def _compare(fresh: DataFrame, stored: DataFrame) -> DataFrame:
         differs=f"NOT (before <=> struct({', '.join(DERIVED_MEASURES)}))",
         change_kind=f"CASE WHEN before IS NULL THEN 'inserted' WHEN {moved} THEN 'updated' END",
     )
-    return fresh.join(before, "row_id", "left").select(*fresh.columns, *verdict)
+    return fresh.join(before, "row_id", "full").select(*fresh.columns, *verdict)
 
 
 def _refresh_months(compared: DataFrame, store: Store, settings: Settings) -> None:

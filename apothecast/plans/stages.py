@@ -5,12 +5,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from functools import reduce
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apothecast.functions import named
-from apothecast.plans.etl import FACTS, MONTHLY, run_etl
+from apothecast.operators.phrases import english_stop_words
+from apothecast.plans.etl import FACTS, MONTHLY, load
 from apothecast.plans.text_report import TEXT_REPORT, run_text_report
 from apothecast.plans.training import METRICS, RECOMMENDATIONS, run_training
 from apothecast.settings import STANDARD, Settings
@@ -23,30 +25,43 @@ _log = logging.getLogger(__name__)
 
 
 def run_stages(
-    read_records: Callable[[], DataFrame],
-    stop_words: Sequence[str],
+    read_input: Callable[[], DataFrame],
+    stop_words: Sequence[str] | None,
     store: Store,
     settings: Settings = STANDARD,
     stages: Sequence[str] = tuple(STAGE_OUTPUTS),
+    resume: bool = True,
 ) -> list[str]:
-    """Run those of ``stages`` that are not finished, in order, and return their names.
+    """Run those of ``stages`` that are not finished, or without ``resume`` all, in order, and return their names.
 
-    A stage ends by writing a receipt of the table versions it read and wrote. It is finished while that receipt
-    matches the store, so half-written outputs and a fact table that has since changed both make it run again.
+    The input is raw records or workbook uploads. Without ``stop_words`` the built-in English ones apply.
+
+    A stage ends by writing a receipt of its settings and of the table versions it read and wrote. It is finished while
+    that receipt holds, so other settings, half-written outputs and a changed fact table all make it run again.
     """
+    stop_words = english_stop_words() if stop_words is None else stop_words
     work = {
-        "load": lambda: run_etl(read_records(), store, settings),
+        "load": lambda: load(read_input(), store, settings),
         "train": lambda: run_training(store[FACTS].read(), store, settings),
         "report": lambda: run_text_report(store[FACTS].read(), stop_words, store),
     }
+    options = {
+        "load": (settings.date_formats, settings.fill_categories, settings.sentiment, settings.monthly_prescriptions),
+        "train": settings,
+        "report": sorted(stop_words),
+    }
+
+    def state(stage: str) -> tuple[list[str], str]:
+        return _versions(store, stage), sha256(repr(options[stage]).encode()).hexdigest()
+
     ran = []
     for stage in stages:
         receipt = store[f"receipt_{stage}"]
-        if receipt.exists() and receipt.read().first().versions == _versions(store, stage):
+        if resume and receipt.exists() and tuple(receipt.read().first()) == state(stage):
             _log.info("stage %s is finished already", stage)
             continue
         work[stage]()
-        receipt.replace(small_table(store.spark, [(_versions(store, stage),)], "versions array<string>"), "json")
+        receipt.replace(small_table(store.spark, [state(stage)], "versions array<string>, settings string"), "json")
         ran.append(stage)
     return ran
 

@@ -50,7 +50,7 @@ def notebook_text_report(cleaned: DataFrame, stop_words: Sequence[str]) -> DataF
     """The short report of the notebook preset: label counts, demand by sentiment, and 20 bigrams of events and news."""
     signals = add_signals(cleaned, NOTEBOOK_SENTIMENT, NOTEBOOK_DRIVERS)
     labels = checkpointed(text_effects.demand_by_label(signals, ["overall_sentiment", "demand_driver"]))
-    documents = record_bigrams(cleaned, stop_words, ["event_text", "market_news"])
+    documents = staged(record_bigrams(cleaned, stop_words, ["event_text", "market_news"]))
     sections = {
         "sentiment_count": _label_figure(labels, "overall_sentiment", "row_count"),
         "driver_count": _label_figure(labels, "demand_driver", "row_count"),

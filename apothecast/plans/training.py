@@ -39,6 +39,6 @@ def run_training(
         "box_stats_by_season": lambda: summaries.season_box_stats(facts, settings.seasons),
     }
     deliver(output, charts)
-    output[METRICS].replace(comparison.metrics, "json")
+    output[METRICS].export(comparison.metrics, "json")
     recommendations = inventory_policy(predictions, [*POSITION, "model_name"], policy=settings.policy)
-    return output[RECOMMENDATIONS].replace(recommendations, "csv")
+    return output[RECOMMENDATIONS].export(recommendations, "csv")

@@ -21,7 +21,7 @@ def current_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplied model's accuracy, stored as JSON and read back."""
-    return Store.scratch(spark)[METRICS].replace(evaluation.model_metrics(data.forecast_pairs(spark, data_dir)), "json")
+    return Store.scratch(spark)[METRICS].export(evaluation.model_metrics(data.forecast_pairs(spark, data_dir)), "json")
 
 
 def best_model_per_drug(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +43,8 @@ def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly forecast and actual totals at national, regional and drug level."""
     return evaluation.forecast_hierarchy(data.forecast_pairs(spark, data_dir))
+
+
+def challenger_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each supplied model beats each other one on the records that both forecast, overall and per region."""
+    return evaluation.challenger_evaluation(data.forecast_pairs(spark, data_dir))

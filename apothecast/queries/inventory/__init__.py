@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from apothecast.operators import inventory, stock_review
+from apothecast.operators import inventory, stock_backtest, stock_review
 from apothecast.operators.facts import demand_history
 from apothecast.operators.features import TEST_ROWS, add_split
+from apothecast.plans.replenishment import run_backtest
 from apothecast.plans.training import RECOMMENDATIONS
 from apothecast.queries import data
 from apothecast.sources.store import Store
@@ -20,7 +21,7 @@ def rolling_inventory_policy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inventory_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations from each supplied model's forecasts, stored as CSV and read back."""
-    return Store.scratch(spark)[RECOMMENDATIONS].replace(_recommendations(spark, data_dir), "csv")
+    return Store.scratch(spark)[RECOMMENDATIONS].export(_recommendations(spark, data_dir), "csv")
 
 
 def top_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,13 @@ def error_based_policy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def achieved_service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of lead times in which each supplied model's reorder points would have covered actual demand."""
-    return stock_review.achieved_service_levels(data.forecast_pairs(spark, data_dir))
+    demand = stock_backtest.DailyDemand.of(data.cleaned(spark, data_dir))
+    return stock_backtest.achieved_service_levels(_recommendations(spark, data_dir), demand)
+
+
+def replenishment_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What ordering by each supplied model's reorder points would have lost and held. The orders are stored."""
+    return run_backtest(_recommendations(spark, data_dir), data.cleaned(spark, data_dir), Store.scratch(spark))
 
 
 def demand_classes(spark: SparkSession, data_dir: str) -> DataFrame:

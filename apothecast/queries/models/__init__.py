@@ -38,7 +38,7 @@ def ridge_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test metrics of the three models, stored as JSON and read back."""
-    return Store.scratch(spark)[METRICS].replace(compare_models(data.matrix(spark, data_dir)).metrics, "json")
+    return Store.scratch(spark)[METRICS].export(compare_models(data.matrix(spark, data_dir)).metrics, "json")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

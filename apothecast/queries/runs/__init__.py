@@ -2,18 +2,37 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from apothecast.functions.dates import midnight
+from apothecast.operators.inventory import POLICY_FIGURES, POSITION
+from apothecast.operators.stock_review import position_evidence
 from apothecast.plans import text_report as text_analysis
-from apothecast.plans.etl import open_facts
+from apothecast.plans.etl import FACTS, open_facts, run_etl
 from apothecast.plans.notebook import run_notebook
+from apothecast.plans.scoring import PREDICTION_COLUMNS, FittedState, NothingToLearnError, score_records
 from apothecast.plans.stages import output_counts, run_stages
-from apothecast.plans.training import run_training
+from apothecast.plans.training import RECOMMENDATIONS, run_training
 from apothecast.queries import data
+from apothecast.schemas import ddl
+from apothecast.settings import CUTOFF, STANDARD
+from apothecast.sources.inputs import small_table
 from apothecast.sources.store import Store
 
+_SCORED = {
+    "row_id": "bigint",
+    "drug": "string",
+    "region": "string",
+    "demand_date": "timestamp_ntz",
+    "drug_code": "int",
+    **dict.fromkeys(["prescription_volume", "demand_lag_1", "demand_rolling_30d"], "double"),
+    **dict.fromkeys(PREDICTION_COLUMNS.values(), "double"),
+}
+
 
 def forecast_to_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and compare the models, and return the stock recommendations of the winner."""
@@ -21,6 +40,26 @@ def forecast_to_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_training(open_facts(store, partial(data.records, spark, data_dir)), store)
 
 
+def workbook_to_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run everything from uploaded workbooks, day-first dates included, and return the stock recommendations."""
+    store, settings = Store.scratch(spark), replace(STANDARD, date_formats=("dd/MM/yyyy",))
+    run_stages(partial(data.table, spark, data_dir, "demand_workbooks"), None, store, settings)
+    reviewed = store[RECOMMENDATIONS].read().join(position_evidence(store[FACTS].read()), list(POSITION))
+    return reviewed.select(*POSITION, "model_name", "train_rows", "forecast_count", "avg_target", *POLICY_FIGURES)
+
+
+def score_new_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the records that had arrived by the cutoff, save the state, and score the later ones from it."""
+    store, records = Store.scratch(spark), data.records(spark, data_dir)
+    is_known = F.col("loaded_at") < midnight(CUTOFF)
+    run_etl(records.where(is_known), store)
+    try:
+        FittedState.fit(store).save(store)
+    except NothingToLearnError:
+        return small_table(spark, [], ddl(_SCORED))
+    return score_records(records.where(~is_known), store).select(*_SCORED)
+
+
 def text_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All tables of the text analysis of the stored fact table, in long form."""
     store = Store.scratch(spark)

@@ -9,12 +9,12 @@ from apothecast.models.ridge import fit_ridge
 from apothecast.operators.features import TARGET, TEST_ROWS, TRAINING_ROWS
 from apothecast.operators.joins import Lookup
 from apothecast.queries import data
-from apothecast.schemas import ddl
+from apothecast.schemas import Schema, ddl
 from apothecast.settings import CUTOFF
 from apothecast.sources.inputs import stream_parquet
 from apothecast.sources.scratch import new_location
 from apothecast.sources.store import Store
-from apothecast.streaming import demand, forecasts, news, workbooks
+from apothecast.streaming import demand, forecasts, news, training, workbooks
 from apothecast.streaming.sinks import Sink
 
 
@@ -52,12 +52,16 @@ def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     if model is None:
         return predict_test_rows(None, matrix).drop("demand", TARGET)
     model.save(sink.store[demand.RIDGE_MODEL])
-    inbox = new_location(spark, "feature-rows")
-    matrix.where(TEST_ROWS).select(*demand.FEATURE_ROWS).write.parquet(inbox)
-    feature_rows = stream_parquet(spark, inbox, ddl(demand.FEATURE_ROWS))
+    feature_rows = _as_stream(matrix.where(TEST_ROWS), demand.FEATURE_ROWS)
     return demand.start_model_scoring(feature_rows, sink.store[demand.RIDGE_MODEL], sink).finish()
 
 
+def stream_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ridge model of every twelve-month window, learnt from the feature rows as a stream."""
+    rows = _as_stream(data.matrix(spark, data_dir), training.LABELLED_ROWS)
+    return training.start_model_training(rows, _sink(spark)).finish()
+
+
 def stream_inventory_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommendations after the last forecast has been issued or revised."""
     return forecasts.start_inventory_policy(data.stream(spark, data_dir, "forecast_log"), _sink(spark)).finish()
@@ -69,6 +73,12 @@ def stream_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.start_forecast_errors(log, records, _sink(spark)).finish()
 
 
+def _as_stream(rows: DataFrame, schema: Schema) -> DataFrame:
+    inbox = new_location(rows.sparkSession, "feature-rows")
+    rows.select(*schema).write.parquet(inbox)
+    return stream_parquet(rows.sparkSession, inbox, ddl(schema))
+
+
 def _sink(spark: SparkSession) -> Sink:
     return Sink(Store.scratch(spark))
 

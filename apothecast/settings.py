@@ -48,11 +48,17 @@ class Policy:
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Size of the random forest."""
+    """Size of the random forest.
+
+    A feature is split at no more than ``max_bins - 1`` thresholds. ``split_memory_mb`` is what a task may spend on the
+    statistics of the nodes that it works on in one pass.
+    """
 
     trees: int = 200
     max_depth: int = 12
     min_leaf_rows: int = 5
+    max_bins: int = 32
+    split_memory_mb: int = 256
     seed: int = 42
 
 
@@ -64,6 +70,7 @@ class BoostingSettings:
     max_depth: int = 5
     learning_rate: float = 0.05
     subsample: float = 0.8
+    max_bins: int = 32
     seed: int = 42
 
 
@@ -72,8 +79,12 @@ RIDGE_PENALTY = 10.0
 
 @dataclass(frozen=True)
 class Settings:
-    """Everything that a run of the loading, training and reporting jobs can vary."""
+    """Everything that a run of the loading, training and reporting jobs can vary.
+
+    ``date_formats`` are Spark patterns, such as ``dd/MM/yyyy``, that count as valid dates besides ISO.
+    """
 
+    date_formats: tuple[str, ...] = ()
     fill_categories: bool = True
     sentiment: Signal = LOADING_SENTIMENT
     monthly_prescriptions: bool = True

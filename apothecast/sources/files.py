@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -16,6 +19,10 @@ class Files:
         """``path`` with its scheme and host spelled out, so that it means the same on every machine."""
         return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
+        return self._system.exists(self._path(path))
+
     def is_file(self, path: str) -> bool:
         """Whether ``path`` exists and is no folder."""
         return self._system.isFile(self._path(path))
@@ -30,24 +37,31 @@ class Files:
         entries = self._system.listStatus(path) if self._system.exists(path) else []
         return [entry.getPath().getName() for entry in entries]
 
-    def read_text(self, path: str) -> str:
-        """The content of a small text file."""
-        stream = self._system.open(self._path(path))
+    def read_text(self, path: str, default: str | None = None) -> str:
+        """The content of a small text file. A ``default`` stands in for one that is missing or being rewritten."""
         try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+            with closing(self._system.open(self._path(path))) as stream:
+                return bytes(stream.readAllBytes()).decode()
+        except Py4JJavaError:
+            if default is None:
+                raise
+            return default
+
+    def write_text(self, path: str, text: str) -> None:
+        """Write or rewrite a small text file."""
+        with closing(self._system.create(self._path(path), True)) as stream:
+            stream.write(text.encode())
 
     def publish_text(self, path: str, text: str) -> None:
         """Create a small text file that appears whole or not at all."""
-        draft = self._path(f"{path}.draft")
-        stream = self._system.create(draft, False)
-        try:
+        with closing(self._system.create(self._path(f"{path}.draft"), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
-        if not self._system.rename(draft, self._path(path)):
-            raise OSError(f"could not publish {path}")
+        self.rename(f"{path}.draft", path)
+
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file or folder a name that is free."""
+        if not self._system.rename(self._path(path), self._path(new_path)):
+            raise OSError(f"could not rename {path} to {new_path}")
 
     def remove_scratch(self, folder: str) -> None:
         """Remove a scratch folder that this run has made."""

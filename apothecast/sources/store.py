@@ -4,6 +4,7 @@ A table is a folder of numbered writes, each an ordinary Spark output that count
 
     drug_demand/000001/  all rows
     drug_demand/000002/  rows that replace those with the same key
+    drug_demand/_newest  the number of the newest complete write
 
 Readers take the newest complete write and those that it builds on. A stopped job therefore leaves the previous
 table readable, a small change to a large table costs a small write, and nothing ever has to be deleted.
@@ -12,6 +13,7 @@ table readable, a small change to a large table costs a small write, and nothing
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
@@ -52,15 +54,21 @@ class Table:
         self.spark = spark
         self.location = location
         self._files = Files(spark, location)
+        self._pointer = f"{location}/_newest"
 
     def exists(self) -> bool:
         """Whether a complete table is there. What a stopped job left half-written doesn't count."""
         return bool(self._live_writes())
 
     def folders(self) -> list[str]:
-        """The folders that make up the table now, oldest first. Its other complete folders may be retired."""
+        """The folders that make up the table now, oldest first."""
         return [self._folder(write.number) for write in self._live_writes()]
 
+    def superseded(self) -> list[str]:
+        """The folders that are no longer read. They may be retired while no job uses the table."""
+        live = {write.number for write in self._live_writes()}
+        return [self._folder(number) for number in sorted(self._numbers()) if number not in live]
+
     def read(self) -> DataFrame:
         """The table's rows as of now; later writes don't change the returned frame."""
         return self.read_with_deleted().where(f"NOT {DELETED}").drop(DELETED)
@@ -78,19 +86,32 @@ class Table:
         self._save(rows, write)
         return self._rows(write)
 
-    def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
+    def export(self, rows: DataFrame, file_format: str) -> DataFrame:
+        """``replace`` the table, and also put it at the fixed path ``<location>.<format>`` for other programs.
+
+        What lay there before is kept as ``_previous_export`` in the folder of this write.
+        """
+        stored, (folder,) = self.replace(rows, file_format), self.folders()
+        stored.write.save(f"{folder}/_export", file_format, **_WRITE_OPTIONS[file_format])
+        fixed = f"{self.location}.{file_format}"
+        if self._files.exists(fixed):
+            self._files.rename(fixed, f"{folder}/_previous_export")
+        self._files.rename(f"{folder}/_export", fixed)
+        return stored
+
+    def upsert(self, changes: DataFrame, key: Sequence[str], partition_by: Sequence[str] = ()) -> None:
         """Replace all stored rows of every key in ``changes``; applying the same changes twice does no harm.
 
-        A row whose column ``_deleted`` is true removes its key.
+        A row whose column ``_deleted`` is true removes its key. Changes are partitioned like the table, and a new
+        table by ``partition_by``. A filter on partition columns that are part of ``key`` prunes every write.
         """
         writes = self._live_writes()
         kept = self._writes_to_keep(writes)
         rows = _newest_rows([*map(self._rows, writes[kept:]), changes], key)
-        if kept:
-            write = _Write(self._next_number(), rows.schema.jsonValue(), key=key, changes=writes[kept - 1].number)
-            self._save(rows, write)
-        else:
-            self.replace(rows, partition_by=writes[0].partition_by if writes else ())
+        if partition_by := writes[0].partition_by if writes else partition_by:
+            rows = rows.hint("rebalance", *map(F.col, partition_by))
+        below = writes[kept - 1].number if kept else None
+        self._save(rows, _Write(self._next_number(), rows.schema.jsonValue(), "parquet", partition_by, key, below))
 
     def stream_folder(self, schema: StructType) -> str:
         """The folder for a streaming file sink to append to, which starts out as an empty table."""
@@ -120,10 +141,11 @@ class Table:
 
     def _publish(self, write: _Write) -> None:
         self._files.publish_text(self._manifest(write.number), json.dumps(asdict(write)))
+        self._files.write_text(self._pointer, f"{write.number:06d}\n")
 
     def _live_writes(self) -> list[_Write]:
-        complete = (n for n in sorted(self._numbers(), reverse=True) if self._files.is_file(self._manifest(n)))
-        writes, number = [], next(complete, None)
+        newest_first = range(self._next_number() - 1, 0, -1)
+        writes, number = [], next((n for n in newest_first if self._files.is_file(self._manifest(n))), None)
         while number is not None:
             writes.insert(0, _Write(**json.loads(self._files.read_text(self._manifest(number)))))
             number = writes[0].changes
@@ -133,7 +155,12 @@ class Table:
         return [int(name) for name in self._files.names_in(self.location) if name.isdecimal()]
 
     def _next_number(self) -> int:
-        return max(self._numbers(), default=0) + 1
+        """The pointer only saves listing all writes. A stopped job may have left it behind them, or unfinished."""
+        pointer = self._files.read_text(self._pointer, default="")
+        number = int(pointer) if re.fullmatch(r"\d+\n", pointer) else max(self._numbers(), default=0)
+        while self._files.exists(self._folder(number + 1)):
+            number += 1
+        return number + 1
 
     def _folder(self, number: int) -> str:
         return f"{self.location}/{number:06d}"

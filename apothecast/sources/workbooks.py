@@ -13,10 +13,13 @@ from pyspark.sql.types import StructType
 from apothecast.functions import named
 from apothecast.functions.dates import serial_to_iso
 from apothecast.functions.numbers import parse_integer, parse_number
+from apothecast.operators.joins import Lookup
 from apothecast.operators.ranking import latest_per_key
+from apothecast.operators.series import number_rows
 from apothecast.schemas import INPUTS, SHEET, require_columns
+from apothecast.sources.files import Files
 from apothecast.sources.inputs import spread
-from apothecast.sources.xlsx import read_sheets
+from apothecast.sources.xlsx import SheetRow, Workbook
 
 SHEETS = {"main": "Main", "lookup": "Lookup Data"}
 
@@ -43,23 +46,36 @@ REQUIRED_HEADERS = [header for header in HEADERS.values() if header not in ("Mon
 UPLOAD_ORDER = ("uploaded_at", "workbook_id")
 CHUNK_ROWS = 5_000
 
-_ROWS = "array<struct<sheet_row: int, cells: array<string>, numeric: array<int>>>"
+_CHUNK_BYTES = 8 * 1024 * 1024
+_BYTES_PER_CELL = 64
+_ROWS = "array<struct<sheet_row: int, cells: map<int, string>, numeric: array<int>>>"
 _CHUNK = (
     "workbook_id bigint, file_name string, uploaded_at timestamp_ntz, readable boolean, "
     f"main_header array<string>, main_rows {_ROWS}, lookup_header array<string>, lookup_rows {_ROWS}"
 )
 
 
+def _workbook_files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.load(folder, "binaryFile", pathGlobFilter="*.[xX][lL][sS][xX]", recursiveFileLookup=True)
+
+
+def has_workbooks(spark: SparkSession, folder: str) -> bool:
+    """Whether there is an xlsx file under ``folder``."""
+    return not _workbook_files(spark, folder).isEmpty()
+
+
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The xlsx files under ``folder`` as uploads, identified by a hash of path and modification time."""
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.xlsx", recursiveFileLookup=True)
-    return files.select(
-        *named(
-            workbook_id="xxhash64(path, modificationTime)",
-            file_name="path",
-            uploaded_at="CAST(modificationTime AS timestamp_ntz)",
-            file_bytes="content",
-        )
+    """The xlsx files under ``folder`` as uploads, named by their relative paths and numbered in that order.
+
+    The number breaks ties between rows of one date, so a copy of the folder gives the same history.
+    """
+    files = _workbook_files(spark, folder)
+    depth = len([part for part in Files(spark, folder).uri(folder).split("/") if part])
+    relative = files.withColumn("file_name", F.regexp_replace("path", f"^(?:[^/]+/+){{{depth}}}", ""))
+    numbered = number_rows(relative.selectExpr("0 AS folder", "file_name"), ["folder"], ["file_name"], "workbook_id")
+    uploads = Lookup.of(numbered, ["file_name"]).attach_evenly(relative)
+    return uploads.select(
+        "workbook_id", "file_name", *named(uploaded_at="CAST(modificationTime AS timestamp_ntz)", file_bytes="content")
     )
 
 
@@ -89,25 +105,42 @@ def open_workbooks(uploads: DataFrame) -> DataFrame:
 
 
 def _chunks(upload: dict) -> Iterator[dict]:
+    """A first pass finds the headers and any damage. It keeps a small workbook; a large one is parsed again."""
+    held: list[tuple[str, list[SheetRow]]] | None = []
     try:
-        sheets = read_sheets(upload.pop("file_bytes") or b"", SHEETS.values())
+        book = Workbook(upload.pop("file_bytes") or b"", SHEETS.values())
+        headers = {prefix: {} for prefix, name in SHEETS.items() if name in book.sheets}
+        for prefix, rows in _row_runs(book):
+            headers[prefix] = headers[prefix] or next((row.cells for row in rows if row.sheet_row == 1), {})
+            held = [*held, (prefix, rows)] if held is not None and len(held) < len(SHEETS) else None
     except MemoryError:
         raise
     except Exception:
         # Damage surfaces as almost any error of the zip, deflate and XML layers, and must not fail the job.
         yield {**upload, "readable": False}
         return
-    present = {prefix: sheets[name] for prefix, name in SHEETS.items() if name in sheets}
-    headers = {
-        f"{prefix}_header": next((row.cells for row in rows if row.sheet_row == 1), [])
-        for prefix, rows in present.items()
-    }
-    for start in range(0, max([1, *map(len, present.values())]), CHUNK_ROWS):
-        bodies = {
-            f"{prefix}_rows": [row for row in rows[start : start + CHUNK_ROWS] if row.sheet_row > 1]
-            for prefix, rows in present.items()
-        }
-        yield {**upload, "readable": True, **headers, **bodies}
+    empty = {**upload, "readable": True}
+    for prefix, cells in headers.items():
+        empty[f"{prefix}_header"] = [cells.get(column + 1) for column in range(max(cells, default=0))]
+        empty[f"{prefix}_rows"] = []
+    if not headers:
+        yield empty
+    for prefix, rows in _row_runs(book) if held is None else held:
+        yield {**empty, f"{prefix}_rows": [row for row in rows if row.sheet_row > 1]}
+
+
+def _row_runs(book: Workbook) -> Iterator[tuple[str, list[SheetRow]]]:
+    """The rows of each sheet that is present, in one or more runs of bounded size."""
+    for prefix, name in SHEETS.items():
+        if name in book.sheets:
+            rows, size = [], 0
+            for row in book.rows(name):
+                if len(rows) == CHUNK_ROWS or size > _CHUNK_BYTES:
+                    yield prefix, rows
+                    rows, size = [], 0
+                rows.append(row)
+                size += _BYTES_PER_CELL * len(row.cells) + sum(map(len, row.cells.values()))
+            yield prefix, rows
 
 
 def audit(chunks: DataFrame) -> DataFrame:
@@ -150,7 +183,6 @@ def _sheet_column(name: str) -> Column:
 def lookup_cells(chunks: DataFrame) -> DataFrame:
     """The filled cells of the sheet Lookup Data in long form, as its columns differ from file to file."""
     rows = chunks.select("workbook_id", "lookup_header", F.inline("lookup_rows"))
-    cells = rows.select("workbook_id", "lookup_header", "sheet_row", F.posexplode("cells").alias("place", "cell_text"))
-    return cells.where("cell_text IS NOT NULL").select(
-        "workbook_id", "sheet_row", *named(column_num="place + 1", header="get(lookup_header, place)"), "cell_text"
-    )
+    cells = rows.select("*", F.explode("cells").alias("column_num", "cell_text"))
+    header = "get(lookup_header, column_num - 1) AS header"
+    return cells.selectExpr("workbook_id", "sheet_row", "column_num", header, "cell_text")

@@ -14,30 +14,35 @@ MAX_ROW, MAX_COLUMN = 1_048_576, 16_384
 
 
 class SheetRow(NamedTuple):
-    """A row with a filled cell. ``cells`` starts at column A; ``numeric`` lists the columns that hold numbers."""
+    """A row with a filled cell. ``cells`` has their texts by column, from 1; ``numeric`` lists those with numbers."""
 
     sheet_row: int
-    cells: list[str | None]
+    cells: dict[int, str]
     numeric: list[int]
 
 
-def read_sheets(content: bytes, wanted: Collection[str]) -> dict[str, list[SheetRow]]:
-    """The rows of those ``wanted`` sheets that the file has. A damaged file raises."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+class Workbook:
+    """An opened file. Only its shared strings are held; rows are parsed as they are asked for. Damage raises."""
+
+    def __init__(self, content: bytes, wanted: Collection[str]) -> None:
+        self._archive = archive = zipfile.ZipFile(io.BytesIO(content))
         book = next(path for kind, path in _related_parts(archive, "").values() if kind == "officeDocument")
         parts = _related_parts(archive, book)
-        shared = [
+        self._shared = [
             _joined_runs(item)
             for kind, path in parts.values()
             if kind == "sharedStrings"
             for item in _elements(archive, path, "si")
         ]
-        sheets = {}
+        self.sheets: dict[str, str] = {}
         for sheet in _elements(archive, book, "sheet"):
             if sheet.get("name") in wanted:
                 link = next(value for name, value in sheet.attrib.items() if name.endswith("}id"))
-                sheets[sheet.get("name")] = list(_filled_rows(archive, parts[link][1], shared))
-        return sheets
+                self.sheets[sheet.get("name")] = parts[link][1]
+
+    def rows(self, sheet: str) -> Iterator[SheetRow]:
+        """The filled rows of one of ``sheets``."""
+        return _filled_rows(self._archive, self.sheets[sheet], self._shared)
 
 
 def _elements(archive: zipfile.ZipFile, path: str, tag: str) -> Iterator[Element]:
@@ -70,14 +75,13 @@ def _filled_rows(archive: zipfile.ZipFile, path: str, shared: list[str]) -> Iter
     for element in _elements(archive, path, "row"):
         number = int(element.get("r", number + 1))
         namespace = element.tag.removesuffix("row")
-        row, column = SheetRow(number, [], []), 0
+        row, column = SheetRow(number, {}, []), 0
         for cell in element.findall(f"{namespace}c"):
             column = _column_number(cell.get("r", "")) or column + 1
             if not (1 <= number <= MAX_ROW and 1 <= column <= MAX_COLUMN):
                 raise ValueError(f"cell outside the sheet: row {number}, column {column}")
             if text := _cell_text(cell, namespace, shared):
-                row.cells.extend([None] * (column - len(row.cells)))
-                row.cells[column - 1] = text
+                row.cells[column] = text
                 if cell.get("t", "n") == "n":
                     row.numeric.append(column)
         if row.cells:

@@ -1,52 +1,116 @@
-"""Streams over supplied forecasts."""
+"""Streams over supplied forecasts. What they must remember lies in shelved tables, not in the streams' state."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apothecast.operators.forecasts import FORECAST_KEY, ISSUE_ORDER, current_forecasts, forecast_errors
-from apothecast.operators.inventory import MODEL_POSITION, inventory_policy
+from apothecast.functions import named
+from apothecast.operators.forecasts import (
+    FORECAST_KEY,
+    ISSUE_ORDER,
+    actual_demands,
+    current_forecasts,
+    forecast_errors,
+    issued_forecasts,
+)
+from apothecast.operators.inventory import MODEL_POSITION, forecast_spread, recommend
 from apothecast.operators.joins import Lookup
-from apothecast.plans.merges import newer_than_stored
+from apothecast.plans.merges import newer_than
+from apothecast.schemas import RECORD_KEY
 from apothecast.settings import Policy
-from apothecast.sources.store import DELETED, Store, overlay
+from apothecast.sources.scratch import measured, staged
+from apothecast.sources.store import DELETED, Store, Table, overlay
+from apothecast.streaming.shelves import SHELF, ShelvedTable, shelved, shelves_of
 from apothecast.streaming.sinks import Sink, StreamJob
 
 LIVE_POLICY = "live_inventory_policy"
 LIVE_FORECASTS = "live_forecasts"
+FORECAST_ERRORS = "forecast_errors"
+KNOWN_DEMANDS = "known_demands"
+WAITING_FORECASTS = "waiting_forecasts"
+
+_POSITION_SHELF = (*MODEL_POSITION, SHELF)
 
 
 def start_forecast_errors(log: DataFrame, records: DataFrame, sink: Sink) -> StreamJob:
     """Log every forecast's error as soon as both it and its record have arrived, whichever comes first."""
-    return sink.append(forecast_errors(log, records), "forecast_errors")
+    actuals = actual_demands(records)
+    arrivals = log.unionByName(actuals, allowMissingColumns=True)
+
+    def merge(batch: DataFrame, _: int) -> None:
+        batch, found = measured(shelved(batch), staged, shelves=f"collect_set({SHELF})")
+        forecasts = issued_forecasts(batch.where("forecast_id IS NOT NULL").select(*log.columns))
+        demands = batch.where("forecast_id IS NULL").select(*actuals.columns)
+        match_forecasts(forecasts, demands, found["shelves"], sink.store)
+
+    job = sink.merge(arrivals, FORECAST_ERRORS, merge)
+    return StreamJob(job.query, lambda: job.read().drop(SHELF))
+
+
+def match_forecasts(forecasts: DataFrame, demands: DataFrame, shelves: list[int], store: Store) -> None:
+    """Match a batch's forecasts, and those that still wait on its ``shelves``, with the demands known by now.
+
+    The forecasts of a hot record are dealt out over several tasks. Errors are stored first and a forecast stops
+    waiting last, so a replayed batch neither loses nor doubles one.
+    """
+    errors, waiting = (ShelvedTable(store[name], ["forecast_id"]) for name in (FORECAST_ERRORS, WAITING_FORECASTS))
+    known = ShelvedTable(store[KNOWN_DEMANDS], RECORD_KEY)
+    waited = waiting.read(shelves, forecasts).withColumn("has_waited", F.lit(True))
+    open_forecasts = overlay(forecasts.withColumn("has_waited", F.lit(False)), waited, ["forecast_id"])
+    asked = Lookup.of(open_forecasts.groupBy("row_id").count(), RECORD_KEY)
+    answers = asked.attach_evenly(overlay(known.read(shelves, demands), demands, RECORD_KEY), "inner")
+    outcomes = staged(Lookup.of(answers, RECORD_KEY, "count").attach(open_forecasts, salt_by=["forecast_id"]))
+
+    matched = forecast_errors(outcomes.where("demand IS NOT NULL"))
+    errors.upsert(matched.join(errors.read(shelves, matched), "forecast_id", "left_anti"))
+    known.upsert(demands)
+    moved = outcomes.where("has_waited = (demand IS NOT NULL)")
+    waiting.upsert(moved.select(*forecasts.columns, F.col("has_waited").alias(DELETED)))
 
 
 def start_inventory_policy(log: DataFrame, sink: Sink, policy: Policy = Policy()) -> StreamJob:
     """Keep the recommendations current as forecasts are issued and revised."""
-    return sink.merge(log, LIVE_POLICY, lambda batch, _: merge_policy(batch, sink.store, policy))
+    job = sink.merge(log, LIVE_POLICY, lambda batch, _: merge_policy(batch, sink.store, policy))
+    return StreamJob(job.query, lambda: job.read().drop("parts"))
 
 
 def merge_policy(log: DataFrame, store: Store, policy: Policy = Policy()) -> None:
     """Plan anew the positions that a batch adds a forecast to or takes one from, and remove those left empty.
 
-    The forecasts are stored last. A batch that is replayed before that finds the same positions again; one that is
+    A position keeps the count, mean and deviation of its forecasts on each shelf as its ``parts``, so only the shelves
+    of the batch are read. Nothing is ever subtracted, so a withdrawn spike leaves no rounding error behind.
+
+    The forecasts are stored last. A batch that is replayed before that finds the same parts again; one that is
     replayed after it finds nothing new.
     """
-    forecasts, recommendations = store[LIVE_FORECASTS], store[LIVE_POLICY]
-    newer = Lookup.of(newer_than_stored(current_forecasts(log), forecasts, FORECAST_KEY, ISSUE_ORDER), FORECAST_KEY)
-    if not forecasts.exists():
-        recommendations.replace(inventory_policy(newer.rows, MODEL_POSITION, policy=policy))
-    elif newer.is_empty:
+    forecasts = ShelvedTable(store[LIVE_FORECASTS], FORECAST_KEY)
+    offered = Lookup.of(shelved(current_forecasts(log)), FORECAST_KEY)
+    stored = forecasts.read(shelves_of(offered.rows), offered.rows)
+    newer = Lookup.of(newer_than(offered, stored, ISSUE_ORDER), FORECAST_KEY)
+    if newer.is_empty and forecasts.table.exists():
         return
-    else:
-        recommendations.upsert(_replanned(forecasts.read(), newer, policy), MODEL_POSITION)
-    forecasts.upsert(newer.rows, FORECAST_KEY)
+    moved = newer.matching(stored).unionByName(newer.rows)
+    touched = Lookup.of(moved.select(*_POSITION_SHELF).dropna().distinct(), _POSITION_SHELF)
+    members = touched.attach(overlay(stored, newer.rows, FORECAST_KEY), "left_semi")
+    _replan(store[LIVE_POLICY], touched.rows, forecast_spread(members, _POSITION_SHELF), policy)
+    forecasts.upsert(newer.rows)
 
 
-def _replanned(stored: DataFrame, newer: Lookup, policy: Policy) -> DataFrame:
-    moved = newer.matching(stored).unionByName(newer.rows)
-    positions = Lookup.of(moved.select(*MODEL_POSITION).dropna().distinct(), MODEL_POSITION)
-    members = positions.attach(overlay(stored, newer.rows, FORECAST_KEY), "left_semi")
-    planned = inventory_policy(members, MODEL_POSITION, policy=policy)
-    return positions.rows.join(planned, list(MODEL_POSITION), "left").withColumn(DELETED, F.isnull("forecast_count"))
+def _replan(recommendations: Table, touched: DataFrame, parts: DataFrame, policy: Policy) -> None:
+    positions = Lookup.of(touched.select(*MODEL_POSITION).distinct(), MODEL_POSITION)
+    if recommendations.exists():
+        earlier = positions.matching(recommendations.read()).select(*MODEL_POSITION, F.inline("parts"))
+        parts = parts.unionByName(earlier.join(touched, list(_POSITION_SHELF), "left_anti"))
+    pooled = parts.groupBy(*MODEL_POSITION).agg(
+        *named(
+            forecast_count="sum(forecast_count)",
+            mean="sum(forecast_count * mean) / sum(forecast_count)",
+            parts=f"collect_list(struct({SHELF}, forecast_count, mean, deviation))",
+        )
+    )
+    squares = """aggregate(parts, 0D, (total, part) ->
+        total + (part.forecast_count - 1) * pow(part.deviation, 2) + part.forecast_count * pow(part.mean - mean, 2))"""
+    spread = pooled.withColumn("deviation", F.expr(f"sqrt({squares} / greatest(forecast_count - 1, 1))"))
+    planned = positions.rows.join(recommend(spread, policy), list(MODEL_POSITION), "left")
+    recommendations.upsert(planned.withColumn(DELETED, F.isnull("forecast_count")), MODEL_POSITION)

@@ -14,6 +14,7 @@ from apothecast.sources.workbooks import UPLOAD_ORDER, latest_uploads, main_rows
 from apothecast.streaming.sinks import Sink, StreamJob
 
 WORKBOOK_ROWS = "workbook_rows"
+WORKBOOK_VERSIONS = "workbook_versions"
 
 
 def start_workbook_ingest(uploads: DataFrame, sink: Sink) -> StreamJob:
@@ -27,11 +28,16 @@ def start_workbook_ingest(uploads: DataFrame, sink: Sink) -> StreamJob:
 def merge_uploads(uploads: DataFrame, store: Store) -> None:
     """Let each usable upload that is newer than the stored one replace all rows of its file name.
 
-    An upload without rows leaves a dated mark, so that an older one arriving later still loses to it.
+    What is stored is looked up in a table of one row per file name, so no sheet row is read. That table is written
+    last: a batch that is replayed before then writes the same rows again, and one replayed after it writes none.
     """
-    table = store[WORKBOOK_ROWS]
-    chunks, audited, _ = screen_workbooks(uploads, store)
-    newer = Lookup.of(newer_than_stored(latest_uploads(audited), table, ["file_name"], UPLOAD_ORDER), ["workbook_id"])
-    emptied = newer.rows.where("main_rows = 0").select("file_name", *UPLOAD_ORDER)
+    rows, versions = store[WORKBOOK_ROWS], store[WORKBOOK_VERSIONS]
+    chunks, audited, _ = screen_workbooks(uploads, store, cumulative=True)
+    winners = newer_than_stored(latest_uploads(audited), versions, ["file_name"], UPLOAD_ORDER)
+    newer = Lookup.of(winners, ["workbook_id"])
+    if newer.is_empty and rows.exists():
+        return
+    emptied = newer.rows.where("main_rows = 0").select("file_name")
     changes = main_rows(newer.matching(chunks)).unionByName(emptied, allowMissingColumns=True)
-    table.upsert(changes.withColumn(DELETED, F.isnull("sheet_row")), ["file_name"])
+    rows.upsert(changes.withColumn(DELETED, F.isnull("sheet_row")), ["file_name"])
+    versions.upsert(newer.rows.select("file_name", *UPLOAD_ORDER), ["file_name"])

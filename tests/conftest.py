@@ -20,7 +20,7 @@ from tests.helpers import sample_dir, write_input
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "2g",
+        "spark.driver.memory": "4g",
         "spark.buffer.pageSize": "1m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # A zone with daylight saving shows up any dependence on the session's time zone.

@@ -7,14 +7,16 @@ import pytest
 from apothecast.cli import main
 from apothecast.operators.cleaning import parse_dates
 from apothecast.operators.features import feature_matrix
+from apothecast.operators.stock_review import position_evidence
 from apothecast.plans.etl import FACTS
 from apothecast.plans.merges import RECORDS
 from apothecast.sources.inputs import table_path
 from tests.awkward import demand_workbook
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, record
 
 INPUT_OPTIONS = {
     "records": "demand_records",
+    "source": "demand_records",
     "build-from": "demand_records",
     "uploads": "demand_workbooks",
     "corrections": "demand_corrections",
@@ -41,8 +43,8 @@ def run(awkward, store):
         ("load-uploads uploads", "monthly_agg"),
         ("check records", "data_quality_report"),
         ("merge-forecasts forecasts", "current_forecasts"),
-        ("run records stop-words --trees=1", "text_report"),
-        ("notebook records stop-words --trees=1", "run_summary"),
+        ("run source stop-words --trees=1", "text_report"),
+        ("notebook source stop-words --trees=1", "run_summary"),
         ("stream-uploads uploads", "workbook_rows"),
         ("stream-news news", "news_signals"),
         ("stream-sentiment news", "daily_sentiment"),
@@ -83,6 +85,11 @@ def test_commands_build_on_a_loaded_store(run, store, tmp_path, capsys):
     feature_matrix(store[FACTS].read()).write.parquet(str(tmp_path / "features"))
     run(f"stream-scoring --features={tmp_path}/features")
     assert store["live_predictions"].read().count() == store[FACTS].read().count()
+    run(f"stream-training --features={tmp_path}/features")
+    assert not store["rolling_models"].read().isEmpty()
+    run("save-models --trees=1")
+    run("score records")
+    assert store["scored_records"].read().count() == store[FACTS].read().count()
     run("show --table=text_report_sentiment_count")
     assert "Positive" in capsys.readouterr().out
 
@@ -91,3 +98,20 @@ def test_a_folder_of_workbooks_is_loaded(run, store, tmp_path):
     (tmp_path / "may.xlsx").write_bytes(demand_workbook([{"demand_date": "2024-05-01", "drug": "A", "demand": "4"}]))
     run(f"load-workbooks --folder={tmp_path}")
     assert [row.demand for row in store[FACTS].read().collect()] == [4.0]
+
+
+def test_a_whole_run_needs_nothing_but_a_folder_of_workbooks(spark, run, store, tmp_path):
+    days = {"2024-05-01": "4", "02/05/2024": "4", "01/06/2024": "3", "2024-06-09": None, "31/06/2024": "9"}
+    sheets = [record(0, demand_date=day, demand=n, event_text="the flu is spreading") for day, n in days.items()]
+    (tmp_path / "books").mkdir()
+    (tmp_path / "books" / "May.XLSX").write_bytes(demand_workbook(sheets))
+    (tmp_path / "books" / "broken.xlsx").write_bytes(b"made-up junk")
+    run(f"run --source={tmp_path}/books --trees=1 --date-pattern=dd/MM/yyyy")
+    plan = spark.read.csv(f"{store.location}/inventory_recommendations.csv", header=True)
+    assert_same_rows(plan.select("drug", "region", "forecast_count", "reorder_point"), [("A", "Unknown", "2", "28.0")])
+    assert spark.read.json(f"{store.location}/model_metrics.json").count() == 3
+    assert_same_rows(store["text_report_top_bigram"].read().select("phrase"), [("flu spreading",)])
+    assert_same_rows(store["rejected_workbooks"].read().select("file_name"), [("broken.xlsx",)])
+    assert_same_rows(position_evidence(store[FACTS].read()), [("A", "Unknown", 2, 3.0)])
+    run("backtest")
+    assert_same_rows(store["backtest_orders"].read().select("units"), [(56.0,)])

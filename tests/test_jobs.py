@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import datetime
 from random import Random
+from statistics import fmean
 
 import pytest
 
@@ -17,7 +18,8 @@ from apothecast.plans.refresh import refresh_facts
 from apothecast.plans.stages import output_counts, run_stages
 from apothecast.plans.training import METRICS, RECOMMENDATIONS
 from apothecast.queries import data
-from apothecast.settings import NOTEBOOK, STANDARD, BoostingSettings, ForestSettings
+from apothecast.queries.inventory import replenishment_backtest
+from apothecast.settings import NOTEBOOK, STANDARD, BoostingSettings, ForestSettings, Policy
 from tests.awkward import awkward_tables
 from tests.helpers import (
     Stopped,
@@ -106,9 +108,50 @@ def test_a_moved_median_updates_drugs_without_new_records(spark, store):
     assert_same_rows(store[FACTS].read(), build_facts(records).collect())
 
 
+def test_a_refresh_needs_only_the_new_records(spark, store):
+    rows = [record(day, demand_date=f"2024-01-0{day}", demand=str(10 * day)) for day in (1, 2, 3, 4)]
+    rows = [record(10 + n, drug="Untouched", demand="7") for n in range(9)] + rows
+    run_etl(input_frame(spark, "demand_records", rows[:-1]), store)
+    changes = refresh_facts(input_frame(spark, "demand_records", rows[-1:]), store)
+    assert_same_rows(changes.select("row_id", "change_kind", "demand_lag_1"), [(4, "inserted", 30.0)])
+    assert_same_rows(store[MONTHLY].read().select("drug", "total_demand"), [("A", 100.0), ("Untouched", 63.0)])
+    assert_same_rows(store[FACTS].read(), build_facts(input_frame(spark, "demand_records", rows)).collect())
+    assert_same_rows(spark.read.parquet(f"{store[FACTS].folders()[-1]}/year_num=2024").select("row_id"), [(4,)])
+
+
+def test_a_stopped_refresh_must_be_repeated_before_another(spark, store):
+    first, second, third = (input_frame(spark, "demand_records", [record(n, demand="5")]) for n in range(3))
+    run_etl(first, store)
+    with stop_before_writing(FACTS), pytest.raises(Stopped):
+        refresh_facts(second, store)
+    folders = store[MONTHLY].folders()
+    with pytest.raises(ValueError, match="repeat"):
+        refresh_facts(third, store)
+    assert store[MONTHLY].folders() == folders
+
+
+def test_the_replay_equals_going_through_every_day(spark, awkward):
+    daily = run_sql("daily_demand", awkward).fetchall()
+    demands, days = {tuple(row[:3]): row[3] for row in daily}, max(row[2] for row in daily) + 1
+    expected = []
+    for model, drug, region, *_, point, quantity in run_sql("inventory_policy", awkward).fetchall():
+        stock, orders, lost, held = point, {}, [], []
+        wanted = [demands.get((drug, region, day), 0.0) for day in range(days)]
+        for day, demand in enumerate(wanted if quantity > 0 else []):
+            lost.append(max(demand - stock, 0.0))
+            stock = max(stock - demand, 0.0) + orders.get(day - 7, 0.0)
+            while stock + (coming := sum(orders.get(day - back, 0.0) for back in range(7))) <= point + 1e-6:
+                orders[day] = orders.get(day, 0.0) + quantity
+            held.append(stock)
+        if held:
+            totals = sum(orders.values()), sum(wanted), sum(lost), sum(units > 1e-6 for units in lost)
+            expected.append((model, drug, region, point, quantity, len(orders), *totals, fmean(held), stock, coming))
+    assert_same_rows(replenishment_backtest(spark, awkward), expected)
+
+
 def test_stages_resume_where_they_stopped_and_follow_a_changed_fact_table(spark, awkward, store):
-    def run(**options) -> list[str]:
-        settings, stop_words = replace(STANDARD, **FEW_TREES), data.stop_words(spark, awkward)
+    def run(policy: Policy = Policy(), **options) -> list[str]:
+        settings, stop_words = replace(STANDARD, policy=policy, **FEW_TREES), data.stop_words(spark, awkward)
         return run_stages(lambda: data.records(spark, awkward), stop_words, store, settings, **options)
 
     with stop_before_writing(MONTHLY), pytest.raises(Stopped):
@@ -125,6 +168,8 @@ def test_stages_resume_where_they_stopped_and_follow_a_changed_fact_table(spark,
     assert store["feature_importance"].read().count() == store["text_report_top_bigram"].read().count() == 15
     assert store["actual_vs_predicted"].read().select("drug").distinct().count() == 3
 
+    assert run(Policy(service_z=0)) == ["train"]
+    assert {row.safety_stock for row in store[RECOMMENDATIONS].read().collect()} == {0.0}
     store[FACTS].upsert(store[FACTS].read().where("drug = 'Zed'"), ["row_id"])
     assert run(stages=["load", "report"]) == ["report"]
 

@@ -6,17 +6,30 @@ import pytest
 
 from apothecast.schemas import INPUTS
 from apothecast.sources.inputs import table_path
-from tests.helpers import all_queries, assert_matches_sql, has_sql, plan_of, write_input
+from tests.helpers import (
+    all_queries,
+    assert_matches_sql,
+    assert_no_cross_join,
+    executed_plans,
+    has_sql,
+    plan_steps,
+    write_input,
+)
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if has_sql(name)]
+FITTING_RIDGE = ["staged_batch_run"]
 SIZE_DEPENDENT = [
     "achieved_service_levels",
     "demand_classes",
     "describe_by_drug",
+    "document_key_phrases",
     "feature_matrix",
+    "incremental_demand_refresh",
     "news_sentiment_features",
     "sparse_region_policy",
+    "stream_forecast_errors",
+    "stream_inventory_policy",
     "top_bigrams_by_drug",
 ]
 ROWS_WITHOUT_DATA = {
@@ -40,10 +53,10 @@ def empty(spark, tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql_on_awkward_rows(spark, awkward, name):
-    result = QUERIES[name](spark, awkward)
-    plan = plan_of(result)
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
-    assert_matches_sql(result, name, awkward)
+    with executed_plans(spark) as plans:
+        assert_matches_sql(QUERIES[name](spark, awkward), name, awkward)
+    assert_no_cross_join(plans)
+    assert plan_steps(plans, "Python|Pandas|Arrow") == ({"MapInArrow"} if name in FITTING_RIDGE else set())
 
 
 @pytest.mark.parametrize("name", ["demand_etl", "text_enrichment", "top_bigrams_by_drug", "document_key_phrases"])

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from apothecast.operators.history import HISTORY, LAGS, ROLLING_MEANS, add_history, fill_history
 from apothecast.operators.joins import MAX_BLOCKS, Lookup, rows_per_block
+from apothecast.operators.phrases import ngram_documents
 from apothecast.operators.quantiles import Histogram
 from apothecast.operators.ranking import latest_per_key
 from apothecast.operators.series import BLOCK, Blocks, number_rows, running_totals
 from apothecast.queries import cleaning, phrases, summaries
-from apothecast.sources.inputs import small_table
-from tests.helpers import assert_same_rows, plan_of
+from apothecast.sources.inputs import small_table, stop_word_list
+from tests.helpers import assert_same_rows, executed_plans, plan_of
 
 
 def skewed_keys(rng: Random, count: int) -> list[str | None]:
@@ -119,3 +120,16 @@ def test_a_summary_reads_only_the_columns_it_needs(spark, sample):
 def test_weights_under_one_vocabulary_need_no_join_or_window(spark, sample):
     plan = plan_of(phrases.bigram_weights(spark, sample))
     assert "Join" not in plan and "Window" not in plan
+
+
+def test_grouped_weights_tokenise_once_and_shuffle_no_document(spark, sample):
+    with executed_plans(spark) as plans:
+        phrases.top_bigrams_by_drug(spark, sample).collect()
+    assert sum("regexp_extract_all" in plan for plan in plans) == 1
+    assert not [line for line in plans[-1].splitlines() if "partitioning" in line and "row_id" in line]
+
+
+def test_a_very_long_list_of_stop_words_is_used_whole(spark):
+    words = stop_word_list(spark.range(50_001).selectExpr("translate(string(id), '0123456789', 'abcdefghij') AS word"))
+    documents = ngram_documents(small_table(spark, [("rare faaaa word",)], "text string"), [], "text", words, [2])
+    assert documents.first().phrases == ["rare word"]

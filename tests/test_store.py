@@ -6,6 +6,7 @@ import csv
 import json
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
@@ -13,6 +14,7 @@ from pyspark.errors import PySparkException
 
 from apothecast.session import run_together
 from apothecast.sources import store as store_module
+from apothecast.sources.files import Files
 from apothecast.sources.inputs import small_table
 from apothecast.sources.scratch import CHECKPOINT_SETTING, new_location, scratch_scope, shared_folder, staged
 from apothecast.sources.store import DELETED
@@ -48,6 +50,28 @@ def test_other_tools_can_read_the_exports(spark, store):
     assert json.loads(json_file.read_text().splitlines()[1]) == {"id": 2, "name": None}
 
 
+def test_the_fixed_path_of_an_export_holds_only_the_latest_run(spark, store):
+    for name in ("first", "second"):
+        for file_format in ("csv", "json"):
+            store["t"].export(small_table(spark, [(1, name)], SCHEMA), file_format)
+    assert_same_rows(spark.read.csv(f"{store.location}/t.csv", header=True), [("1", "second")])
+    assert_same_rows(spark.read.json(f"{store.location}/t.json"), [(1, "second")])
+
+
+def test_a_table_is_opened_without_listing_its_writes(spark, store):
+    table = store["t"]
+    for number in range(3):
+        table.replace(small_table(spark, [(number, None)], SCHEMA))
+    assert table.superseded() == [f"{table.location}/000001", f"{table.location}/000002"]
+    with patch.object(Files, "names_in", side_effect=AssertionError("listed")):
+        table.upsert(small_table(spark, [(3, None)], SCHEMA), ["id"])
+        assert_same_rows(table.read(), [(2, None), (3, None)])
+    # Pointers as a stopped job might leave them.
+    for pointer in ("000001\n", "", "0000"):
+        Files(spark, table.location).write_text(f"{table.location}/_newest", pointer)
+        assert_same_rows(table.read(), [(2, None), (3, None)])
+
+
 def test_an_empty_partitioned_table_keeps_its_columns(spark, store):
     store["t"].replace(small_table(spark, [], SCHEMA), partition_by=["id"])
     assert store["t"].read().dtypes == [("id", "int"), ("name", "string")]

@@ -3,22 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import product
 from pathlib import Path
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from apothecast.models.ridge import fit_ridge
+from apothecast.operators.features import FEATURES
+from apothecast.operators.forecasts import current_forecasts
+from apothecast.operators.inventory import MODEL_POSITION, inventory_policy
 from apothecast.plans.etl import REJECTED_WORKBOOKS
 from apothecast.queries import data
 from apothecast.schemas import ddl
 from apothecast.settings import CUTOFF
 from apothecast.sources.inputs import stream_input, stream_parquet
-from apothecast.streaming import demand, forecasts, news, workbooks
+from apothecast.streaming import demand, forecasts, news, training, workbooks
 from apothecast.streaming.sinks import Sink, StreamJob
 from tests.awkward import awkward_tables, demand_workbook, upload
-from tests.helpers import assert_matches_sql, assert_same_rows, stop_before_writing, write_input
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    executed_plans,
+    input_frame,
+    stop_before_writing,
+    write_input,
+)
 
 
 class Inbox:
@@ -105,6 +117,96 @@ def test_the_policy_survives_a_stop_between_its_two_writes(spark, awkward, store
     assert_matches_sql(run_with_replay(store, start, log), "stream_inventory_policy", awkward)
 
 
+@pytest.mark.parametrize("stopped_at", [forecasts.KNOWN_DEMANDS, forecasts.WAITING_FORECASTS])
+def test_errors_survive_a_stop_between_the_writes_of_a_batch(spark, awkward, store, tmp_path, stopped_at):
+    log, records = Inbox(spark, tmp_path, "forecast_log"), Inbox(spark, tmp_path, "demand_records")
+
+    def run(*parts: int):
+        for inbox, part in product((log, records), parts):
+            inbox.deliver(part)
+        return forecasts.start_forecast_errors(log.stream(), records.stream(), Sink(store)).finish()
+
+    run(0)
+    with stop_before_writing(stopped_at), pytest.raises(StreamingQueryException, match="Stopped"):
+        run(1)
+    assert_matches_sql(run(2), "stream_forecast_errors", awkward)
+
+
+def many_forecasts(spark, row_id: str, first_id: int = 0, count: int = 4_000, value: str = "id % 7"):
+    return spark.range(first_id, first_id + count).selectExpr(
+        "id AS forecast_id",
+        f"bigint({row_id}) AS row_id",
+        "'m' AS model_name",
+        "TIMESTAMP_NTZ '2024-06-01' AS issued_at",
+        "'A' AS drug",
+        "'N' AS region",
+        f"double({value}) AS predicted_demand",
+    )
+
+
+def spoil(store, pattern: str) -> None:
+    """Overwrite stored files with junk on purpose, so that any attempt to read them fails."""
+    files = list(Path(store.location).glob(pattern))
+    assert files
+    for file in files:
+        file.write_bytes(b"junk" * 10)
+
+
+def test_a_small_batch_of_forecasts_reads_only_its_own_shelf(spark, store):
+    history = many_forecasts(spark, "100 * id", value="if(id = 0, 1e100, id % 7)")
+    revision = many_forecasts(spark, "0", first_id=9_000, count=1)
+    forecasts.merge_policy(history, store)
+    spoil(store, f"{forecasts.LIVE_FORECASTS}/*/shelf=[1-6]/*.parquet")
+    forecasts.merge_policy(revision, store)
+    expected = inventory_policy(current_forecasts(history.union(revision)), MODEL_POSITION).collect()
+    assert_same_rows(store[forecasts.LIVE_POLICY].read().drop("parts"), expected)
+
+
+def test_late_forecasts_of_a_hot_record_are_dealt_out_and_read_one_shelf(spark, store, large_scale):
+    early = many_forecasts(spark, "100 * id").drop("drug", "region")
+    late = many_forecasts(spark, "100", first_id=9_000).drop("drug", "region")
+    demands = early.selectExpr("row_id", "'A' AS drug", "issued_at AS demand_date", "3D AS demand")
+    forecasts.match_forecasts(early, demands, list(range(7)), store)
+    spoil(store, "*/*/shelf=[1-6]/*.parquet")
+    with executed_plans(spark) as plans:
+        forecasts.match_forecasts(late, demands.limit(0), [0], store)
+    assert any("hashpartitioning" in line and "_salt" in line for plan in plans for line in plan.splitlines())
+    assert store[forecasts.FORECAST_ERRORS].read().where("shelf = 0 AND row_id = 100").count() == 4_001
+
+
+def test_a_new_upload_reads_no_stored_sheet_rows(spark, store):
+    def merge(*uploads: tuple) -> None:
+        content = demand_workbook([{"drug": "A"}])
+        workbooks.merge_uploads(input_frame(spark, "demand_workbooks", (upload(*u, content) for u in uploads)), store)
+
+    merge((1, "a", 2), (2, "b", 2))
+    spoil(store, f"{workbooks.WORKBOOK_ROWS}/*/*.parquet")
+    merge((3, "a", 1), (4, "b", 3))
+    assert_same_rows(spark.read.parquet(store[workbooks.WORKBOOK_ROWS].folders()[-1]).select("workbook_id"), [(4,)])
+
+
+def test_rolling_models_equal_fits_on_their_windows(spark, matrix, store, tmp_path):
+    matrix.select(*training.LABELLED_ROWS).repartition(3).write.parquet(str(tmp_path / "rows"))
+    rows = stream_parquet(spark, str(tmp_path / "rows"), ddl(training.LABELLED_ROWS), files_per_batch=1)
+    with stop_before_writing(training.ROLLING_MODELS), pytest.raises(StreamingQueryException, match="Stopped"):
+        training.start_model_training(rows, Sink(store)).wait()
+    training.start_model_training(rows, Sink(store)).wait()
+    forget_last_commit(store)
+    stored = training.start_model_training(rows, Sink(store)).finish()
+
+    table, expected = matrix.toPandas(), []
+    months = table.demand_date.dt.to_period("M")
+    for month in months.unique():
+        window = table[months.between(month - 11, month)]
+        x, y = window[list(FEATURES)].to_numpy(float), window.target.to_numpy()
+        scales = np.where(np.ptp(x, axis=0) > 0, x.std(axis=0), 1)
+        z = (x - x.mean(axis=0)) / scales
+        weights = np.linalg.solve(z.T @ z + 10 * np.eye(len(FEATURES)), z.T @ y)
+        figures = zip(FEATURES, x.mean(axis=0), scales, weights)
+        expected += [(str(month), feature, len(y), *numbers, y.mean()) for feature, *numbers in figures]
+    assert_same_rows(stored, expected, 1e-7)
+
+
 def test_each_prediction_is_stored_once(spark, matrix, store, tmp_path):
     model = fit_ridge(matrix)
     model.save(store[demand.RIDGE_MODEL])

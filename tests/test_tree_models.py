@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +17,7 @@ from apothecast.operators.features import FEATURES, TARGET, TEST_ROWS, TRAINING_
 from apothecast.operators.history import HISTORY
 from apothecast.queries import data
 from apothecast.settings import BoostingSettings, ForestSettings
+from tests import tree_predictions
 from tests.helpers import assert_same_rows, sample_dir
 
 SMALL_FITS = {
@@ -26,12 +31,14 @@ def fit(request):
     return lambda rows: SMALL_FITS[request.param](TrainingSet.of(rows))
 
 
-def test_full_size_models_beat_the_mean_on_held_out_rows(spark):
-    matrix = data.matrix(spark, sample_dir("sf0.01"))
+def test_full_size_models_beat_the_mean_and_the_rolling_mean_on_held_out_rows(spark):
+    matrix = data.matrix(spark, sample_dir("sf0.1"))
+    assert matrix.where(TRAINING_ROWS).count() > 100_000
     comparison = compare_models(matrix)
+    rolling_rmse = matrix.where(TEST_ROWS).agg(F.expr(f"sqrt(avg(pow(demand_rolling_30d - {TARGET}, 2)))")).first()[0]
     training_mean = matrix.where(TRAINING_ROWS).agg(F.avg(TARGET)).first()[0]
     metrics = {row.model_name: row for row in comparison.metrics.collect()}
-    assert sum(grove.getNumTrees for grove in comparison.models[FOREST].groves) == 200
+    assert comparison.models[FOREST].model.getNumTrees == 200
     assert comparison.models[BOOSTING].model.getNumTrees == 200
     assert comparison.best == min([FOREST, BOOSTING], key=lambda name: metrics[name].rmse)
     assert not metrics[RIDGE].is_best
@@ -41,7 +48,7 @@ def test_full_size_models_beat_the_mean_on_held_out_rows(spark):
         rmse, rmse_of_mean = np.sqrt((misses**2).mean()), np.sqrt(((training_mean - scored.target) ** 2).mean())
         assert len(scored) == metrics[name].test_rows == matrix.where(TEST_ROWS).count()
         assert metrics[name].rmse == pytest.approx(rmse, abs=0.0051)
-        assert rmse <= 0.75 * rmse_of_mean
+        assert rmse <= 0.75 * rmse_of_mean and rmse < rolling_rmse
         position_gaps = misses.groupby([scored.drug, scored.region]).transform("mean")
         assert position_gaps.abs().mean() <= 0.2 * scored.target.mean()
         shares = {row.feature: row.importance for row in sorted(comparison.importances_of(name).collect())}
@@ -72,6 +79,21 @@ def test_neither_test_rows_nor_row_order_affect_the_fit(matrix, fit):
     assert_same_rows(first, second)
 
 
+def test_the_number_of_cores_does_not_affect_the_fit(spark, matrix, tmp_path):
+    source, target = str(tmp_path / "matrix"), str(tmp_path / "one core")
+    matrix.write.parquet(source)
+    command = [sys.executable, "-m", tree_predictions.__name__, "1", source, target]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=600)
+    assert_same_rows(tree_predictions.predictions_from_many_partitions(matrix), spark.read.parquet(target).collect())
+
+
+def test_max_bins_sets_how_finely_a_feature_is_split(spark, matrix):
+    training = TrainingSet.of(matrix.withColumn(TARGET, F.col("day_of_year")), ["day_of_year"])
+    forests = (Forest.fit(training, ForestSettings(trees=1, max_depth=7, max_bins=bins)) for bins in (4, 128))
+    coarse, fine = (fit.nodes(spark).where("left > 0").select("threshold").distinct().count() for fit in forests)
+    assert coarse <= 3 and fine > 31
+
+
 def test_a_constant_target_needs_no_splits(spark, matrix, fit):
     constant = matrix.withColumn(TARGET, F.lit(8.0))
     model = fit(constant)

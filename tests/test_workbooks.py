@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from datetime import datetime
 
+import pytest
+
 from apothecast.plans.etl import FACTS, MONTHLY, REJECTED_WORKBOOKS, run_workbook_etl
 from apothecast.queries import data
 from apothecast.queries.workbooks import workbook_audit, workbook_lookup_scan, workbook_main_scan
@@ -100,14 +103,27 @@ def test_loading_workbooks_equals_loading_their_newest_rows_as_records(spark, aw
     assert (report.load.rows_read, report.load.rows_written) == (120, facts.count())
 
 
-def test_a_folder_of_files_reads_as_uploads(spark, tmp_path):
-    (tmp_path / "north region").mkdir()
-    (tmp_path / "north region" / "may.xlsx").write_bytes(
-        workbook(LOOKUP | {"Main": {1: [*HEADERS.values()], 2: [1, "A"]}})
-    )
-    (tmp_path / "notes.txt").write_text("not a workbook")
-    rows = workbooks.main_rows(workbooks.open_workbooks(workbooks.read_folder(spark, str(tmp_path))))
-    assert_same_rows(rows.select("sheet_row", "drug"), [(2, "A")])
+@pytest.mark.parametrize(("count", "column"), [(2_500, "XFD"), (40_000, "A")])
+def test_a_wide_or_long_sheet_is_read_in_a_few_megabytes(count, column):
+    rows = dict.fromkeys(range(2, count + 2), [RawCell("n", "<v>1</v>", column)])
+    content = workbook(LOOKUP | {"Main": {1: REQUIRED_HEADERS, **rows}})
+    tracemalloc.start()
+    read = sum(len(chunk["main_rows"]) for chunk in workbooks._chunks({"file_bytes": content}))
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert read == count and peak_bytes < 12_000_000
+
+
+def test_the_files_of_a_folder_are_numbered_by_their_relative_paths(spark, tmp_path):
+    names = ["MAY.XLSX", "north region/april.xlsx", "north region/may.xlsx"]
+    for folder, written in ((tmp_path / "first", names), (tmp_path / "a copy" / "deeper", names[::-1])):
+        (folder / "north region").mkdir(parents=True)
+        (folder / "notes.txt").write_text("not a workbook")
+        for name in written:
+            (folder / name).write_bytes(workbook(LOOKUP | {"Main": {1: [*HEADERS.values()], 2: [1, name]}}))
+        rows = workbooks.main_rows(workbooks.open_workbooks(workbooks.read_folder(spark, f"{folder}/")))
+        expected = [(number, name, 2, name) for number, name in enumerate(names, 1)]
+        assert_same_rows(rows.select("workbook_id", "file_name", "sheet_row", "drug"), expected)
 
 
 def test_the_scans_of_the_sample_agree_with_its_audit(spark, sample):

@@ -17,10 +17,11 @@ _COLUMNS = [first + second for first in ("", "A") for second in ascii_uppercase]
 
 @dataclass(frozen=True)
 class RawCell:
-    """A cell given by its type attribute and inner XML."""
+    """A cell given by its type attribute and inner XML, and its ``column`` if that isn't the next one."""
 
     kind: str
     inner: str
+    column: str | None = None
 
 
 def workbook(sheets: Mapping[str, Mapping[int, Sequence]], shared_strings: bool = True) -> bytes:
@@ -40,8 +41,9 @@ def workbook(sheets: Mapping[str, Mapping[int, Sequence]], shared_strings: bool
         return RawCell("s", f"<v>{len(strings) - 1}</v>")
 
     def row(number: int, values: Sequence) -> str:
-        cells = ((f"{column}{number}", cell(value)) for column, value in zip(_COLUMNS, values) if value is not None)
-        return f'<row r="{number}">' + "".join(f'<c r="{at}" t="{c.kind}">{c.inner}</c>' for at, c in cells) + "</row>"
+        cells = ((column, cell(value)) for column, value in zip(_COLUMNS, values) if value is not None)
+        body = "".join(f'<c r="{c.column or column}{number}" t="{c.kind}">{c.inner}</c>' for column, c in cells)
+        return f'<row r="{number}">{body}</row>'
 
     parts = {"_rels/.rels": _links([("officeDocument", "xl/workbook.xml")])}
     for n, rows in enumerate(sheets.values()):
