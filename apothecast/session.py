@@ -25,6 +25,8 @@ _RUNTIME_DEFAULTS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     # The JVM never compiles a longer method, and a stage that matches many keywords can exceed it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A batch is held several times over, outside the heap and in Python, so long texts must not make it large.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Streams accept rows however late they come, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
