@@ -16,12 +16,19 @@ from apothecast.sources.scratch import checkpointed, measured
 
 MAX_BLOCKS = 65_536
 
+_NARROW_ROW_BYTES = 64
+
 
 def rows_per_block(spark: SparkSession, total_rows: int) -> int:
     """How many rows of one key a task should get. It grows so that no table falls into over ``MAX_BLOCKS`` blocks."""
     return max(size_setting(spark, BLOCK_ROWS), math.ceil(total_rows / MAX_BLOCKS))
 
 
+def compacted(rows: DataFrame, narrow_rows: float) -> DataFrame:
+    """Materialised rows in no more partitions than they fill blocks. Work on a single one needs no shuffle at all."""
+    return rows.coalesce(max(1, math.ceil(narrow_rows / size_setting(rows.sparkSession, BLOCK_ROWS))))
+
+
 def row_bytes(table: DataFrame) -> str:
     """SQL for the memory that one row takes in a hash table."""
     return " + ".join(["32L", *(_value_bytes(f"`{field.name}`", field.dataType) for field in table.schema)])
@@ -75,7 +82,8 @@ class Lookup:
         """Materialise ``table`` with ``keep`` and measure it."""
         each = weight or "0"
         rows, sizes = measured(table, keep, size=f"sum({row_bytes(table)})", total=f"sum({each})", most=f"max({each})")
-        return cls(rows, tuple(keys), sizes["size"] or 0, weight, sizes["total"] or 0, sizes["most"] or 0)
+        size, total, most = (sizes[name] or 0 for name in ("size", "total", "most"))
+        return cls(compacted(rows, size / _NARROW_ROW_BYTES), tuple(keys), size, weight, total, most)
 
     def renamed(self, **names: str) -> Lookup:
         """The same table with other names for some of its columns."""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from apothecast.functions import named
-from apothecast.operators.joins import Lookup, join_null_safe, rows_per_block
+from apothecast.operators.joins import Lookup, compacted, join_null_safe, rows_per_block
 from apothecast.operators.ranking import top_per_group
 from apothecast.sources.scratch import measured
 
@@ -131,6 +131,7 @@ def running_totals(
     if row_count is None:
         rows, sizes = measured(rows, count="count(*)")
         row_count = sizes["count"]
+    rows = compacted(rows, row_count)
     blocks = Blocks.fit(rows, keys, order, row_count)
     so_far = blocks.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = blocks.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
