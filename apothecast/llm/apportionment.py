@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apothecast.functions import named
-from apothecast.operators.joins import Lookup, join_null_safe
-from apothecast.operators.series import number_rows, running_totals
-from apothecast.sources.scratch import checkpointed
+from apothecast.operators.joins import Lookup
+from apothecast.operators.series import running_totals
 
 
 def capped_shares(claims: DataFrame, key: str, total: float) -> DataFrame:
@@ -35,21 +34,14 @@ def sainte_lague(parties: DataFrame, house: Sequence[str], party: str) -> DataFr
     each of n parties by half a seat at most, so each holds its share of a house that is n / 2 seats smaller and cannot
     pass its share of one that much larger. Only the few seats between are ranked.
     """
-    parties = checkpointed(parties)
+    parties = Lookup.of(parties, [*house, party]).rows
     totals = parties.groupBy(*house).agg(*named(_all_votes="sum(votes)", _parties="count(*)"))
     part = "coalesce(try_divide(votes, _all_votes), 0)"
-    bounded = Lookup.of(totals, house, "_parties").attach(parties, salt_by=[party])
-    bounded = bounded.withColumns(
-        {
-            "_sure": F.expr(f"greatest(floor({part} * (house_seats - _parties / 2)) - 1, 0)"),
-            "_most": F.expr(f"ceil({part} * (house_seats + _parties / 2)) + 1"),
-        }
-    )
-    open_seats = bounded.groupBy(*house).agg(*named(_open="max(house_seats) - sum(_sure)", _bids="sum(_most - _sure)"))
-    bids = bounded.where("votes > 0").selectExpr(*house, party, "votes", "explode(sequence(_sure + 1, _most)) AS _seat")
-    bids = bids.withColumn("_standing", F.expr("-votes / (2 * _seat - 1)"))
-    ranked = number_rows(bids, house, ["_standing", party, "_seat"], "_rank")
-    winners = Lookup.of(open_seats, house, "_bids").attach(ranked, salt_by=["_rank"]).where("_rank <= _open")
-    won = winners.groupBy(*house, party).agg(F.count("*").alias("_won"))
-    seated = join_null_safe(bounded, won, [*house, party], "left")
-    return seated.select(*parties.columns, F.expr("_sure + coalesce(_won, 0)").alias("seats"))
+    sure = f"greatest(floor({part} * (house_seats - _parties / 2)) - 1, 0)"
+    most = f"ceil({part} * (house_seats + _parties / 2)) + 1"
+    in_houses = Lookup.of(totals, house, "_parties").attach(parties, salt_by=[party])
+    bids = in_houses.selectExpr(*parties.columns, f"{sure} AS _sure", f"explode(sequence({sure} + 1, {most})) AS _seat")
+    amounts = named(_standing="-votes / (2 * _seat - 1)", _bids="1", _held="if(_seat = _sure + 1, _sure, 0)")
+    ranked = running_totals(bids.select("*", *amounts), house, ["_standing", party, "_seat"], ["_bids", "_held"])
+    won = "count_if(votes > 0 AND total__held + running__bids <= house_seats)"
+    return ranked.groupBy(*parties.columns).agg(*named(seats=f"max(_sure) + {won}"))

@@ -6,7 +6,8 @@
    of blocks is read from there, round the ring as often as needed. So every word is taken equally often, give or take
    once, and at most two documents of a shard are cut.
 
-Shards hold about equally many documents, so a source of any size is shared evenly among tasks.
+Shards hold about equally many documents, so a source of any size is shared evenly among tasks. Only word counts are
+shuffled: they yield the two marks between which each shard is read, and a document needs nothing more to know its part.
 """
 
 from __future__ import annotations
@@ -20,10 +21,12 @@ from pyspark.sql import functions as F
 from apothecast.functions import named
 from apothecast.llm.apportionment import capped_shares, sainte_lague
 from apothecast.llm.columns import SPACE, WORD, array_sum, count_matches, matches, own, set_aside, with_results
-from apothecast.operators.joins import Lookup, join_null_safe
+from apothecast.operators.joins import Lookup
 from apothecast.sources.scratch import measured
 
+_SHARD = ("source", "shard")
 _MAX_SHARDS = 262_144
+_BEYOND_ANY_TEXT = 2**30
 
 
 @dataclass(frozen=True)
@@ -50,48 +53,31 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
     repeat, and ``taken`` is their sum. Equal inputs and seeds give equal results, however they are partitioned.
 
     A null source is a source like any other. A source without a positive, finite weight gets nothing, and one listed
-    twice gets the larger weight. A null text has size 0 and no spans. Repeated rows are separate documents.
+    twice gets the larger weight. A null text has size 0 and no spans. Repeated rows all count, and get the same spans.
     """
-    placed = _with_spans(docs, weights, mix)
+    placed = _with_marks(docs, weights, mix).withColumn("spans", _spans(F.col("size")))
     taken = array_sum(F.col("spans.words"))
     return with_results(placed, size="size", source_size="source_size", target="target", taken=taken, spans="spans")
 
 
 def draw_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """The mix that ``plan_mix`` describes, with the columns of ``docs``: one row per span, ``text`` cut to it."""
-    pieces = _with_spans(docs, weights, mix).select("*", F.inline("spans"))
+    # A span that runs to the end of its text needs no exact length, which saves counting the words again.
+    whole = F.lit(_BEYOND_ANY_TEXT).cast("bigint")
+    pieces = _with_marks(docs, weights, mix).where(own("text").rlike(WORD)).select("*", F.inline_outer(_spans(whole)))
     cut = F.slice(matches(own("text"), f"{WORD}{SPACE}*"), F.expr("int(first + 1)"), F.expr("int(words)"))
-    return with_results(pieces, text=F.when(F.expr("words = size"), own("text")).otherwise(F.array_join(cut, "")))
-
-
-def _with_spans(docs: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
-    draw = F.xxhash64(F.lit(mix.seed), "doc_id", "text")
-    rows = set_aside(docs, source="string(source)", size=count_matches("text", WORD), draw=draw)
-    counts = Lookup.of(rows.groupBy("source").count(), ["source"], "count")
-    per_shard = max(mix.shard_documents, math.ceil(counts.total_weight / _MAX_SHARDS))
-    shard = F.expr(f"pmod(draw, ceil(count / {per_shard}))")
-    sharded = counts.attach(rows, salt_by=["draw"]).withColumn("shard", shard)
-
-    sizes = sharded.groupBy("source", "shard").agg(*named(shard_size="sum(size)", shard_rows="count(*)"))
-    quotas, block = shard_quotas(sizes, weights, mix)
-    placed = Lookup.of(quotas, ["source", "shard"], "shard_rows").attach(sharded, salt_by=["draw"])
-    ring = Window.partitionBy("source", "shard").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
-    placed = placed.withColumn("offset", F.sum("size").over(ring) - F.col("size"))
-    return placed.withColumn("spans", _spans(block, mix))
+    text = F.when(F.col("words") == whole, own("text")).otherwise(F.array_join(cut, ""))
+    return with_results(pieces.where("words IS NOT NULL"), text=text)
 
 
 def shard_quotas(shards: DataFrame, weights: DataFrame, mix: Mix) -> tuple[DataFrame, int]:
     """Rows of ``source``, ``shard`` and ``shard_size`` with their ``quota`` of blocks, and the words per block."""
-    shards, corpus = measured(shards, size="sum(shard_size)")
+    corpus = Lookup.of(shards, _SHARD, "shard_size")
     usable = weights.selectExpr("string(source) AS source", "double(weight) AS weight").where("weight < double('inf')")
-    sources = join_null_safe(
-        shards.groupBy("source").agg(*named(source_size="sum(shard_size)", shards="count(*)")),
-        usable.groupBy("source").agg(F.max("weight").alias("weight")),
-        ["source"],
-        "left",
-    )
-    claims = sources.withColumn("cap", F.col("source_size") * mix.max_epochs)
-    shares = capped_shares(claims, "source", float(mix.volume * (corpus["size"] or 0)))
+    weighting = Lookup.of(usable.groupBy("source").agg(F.max("weight").alias("weight")), ["source"])
+    sources = corpus.rows.groupBy("source").agg(*named(source_size="sum(shard_size)", shards="count(*)"))
+    claims = weighting.attach_evenly(sources).withColumn("cap", F.col("source_size") * mix.max_epochs)
+    shares = capped_shares(claims, "source", float(mix.volume * corpus.total_weight))
     targets, wanted = measured(shares, total="sum(share)", least="min(nullif(share, 0))")
     block = max(1, min(mix.block_words, int((wanted["least"] or 0) / mix.min_blocks)))
 
@@ -99,22 +85,56 @@ def shard_quotas(shards: DataFrame, weights: DataFrame, mix: Mix) -> tuple[DataF
     candidates = targets.withColumns({"mix": F.lit(0), "votes": F.col("share"), "house_seats": blocks})
     by_source = sainte_lague(candidates, ["mix"], "source")
     houses = by_source.selectExpr("source", "shards", "source_size", "share AS target", "seats AS house_seats")
-    members = Lookup.of(houses, ["source"], "shards").attach(shards, salt_by=["shard"])
+    members = Lookup.of(houses, ["source"], "shards").attach(corpus.rows, salt_by=["shard"])
     by_shard = sainte_lague(members.withColumn("votes", F.col("shard_size")), ["source"], "shard")
     return by_shard.select(*shards.columns, "source_size", "target", F.col("seats").alias("quota")), block
 
 
-def _spans(block: int, mix: Mix) -> Column:
-    """Where the run of blocks meets a document: all of it on every full lap, then the lap's rest, which may wrap."""
-    size, offset, ring = F.col("size"), F.col("offset"), F.greatest("shard_size", F.lit(1))
+def _with_marks(docs: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
+    """The documents, set aside, with their ``draw``, which is their place on the ring, and their shard's marks."""
+    draw = F.xxhash64(F.lit(mix.seed), "doc_id", "text")
+    rows = set_aside(docs, source="string(source)", size=count_matches("text", WORD), draw=draw)
+    counts = Lookup.of(rows.groupBy("source").count(), ["source"], "count")
+    per_shard = max(mix.shard_documents, math.ceil(counts.total_weight / _MAX_SHARDS))
+    shard = F.expr(f"pmod(draw, ceil(count / {per_shard}))")
+    sharded = counts.attach(rows, salt_by=["draw"]).withColumn("shard", shard)
+
+    by_draw = sharded.groupBy(*_SHARD, "draw").agg(*named(words="sum(size)", copies="count(*)"))
+    sizes = Lookup.of(by_draw, [*_SHARD, "draw"]).rows
+    shards = sizes.groupBy(*_SHARD).agg(*named(shard_size="sum(words)", shard_rows="sum(copies)"))
+    return _marks(sizes, *shard_quotas(shards, weights, mix), mix).attach(sharded, salt_by=["draw"])
+
+
+def _marks(sizes: DataFrame, quotas: DataFrame, block: int, mix: Mix) -> Lookup:
+    """Each shard's full ``laps``, and the ``start`` and ``end`` of the rest as a document's draw and a word in it."""
+    ring = F.greatest("shard_size", F.lit(1))
     words = F.least(F.col("quota") * block, F.col("shard_size") * mix.max_epochs)
-    start = F.pmod(F.xxhash64(F.lit(mix.seed), "source", "shard"), F.ceil(ring / block)) * block
-    end = start + words % ring
+    start = F.pmod(F.xxhash64(F.lit(mix.seed), *_SHARD), F.ceil(ring / block)) * block
+    so_far = Window.partitionBy(*_SHARD).orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
+    placed = Lookup.of(quotas, _SHARD, "shard_rows").attach(sizes, salt_by=["draw"])
+    placed = placed.withColumn("offset", F.sum("words").over(so_far) - F.col("words"))
+
+    def mark(position: Column) -> Column:
+        word = F.floor((position - F.col("offset")) / F.col("copies"))
+        return F.max(F.when(word >= 0, F.struct("draw", word.alias("word"))))
+
+    marks = named(laps=F.max(F.floor(words / ring)), start=mark(start), end=mark((start + words) % ring))
+    wraps = F.max(start + words % ring >= ring).alias("wraps")
+    by_shard = placed.groupBy(*_SHARD, "shard_rows", "source_size", "target")
+    return Lookup.of(by_shard.agg(*marks, wraps), _SHARD, "shard_rows")
+
+
+def _spans(size: Column) -> Column:
+    """What is read of a document: all of it on every full lap, then what lies between the marks, which may wrap."""
+    zero, draw = F.lit(0).cast("bigint"), F.col("draw")
+
+    def words_before(mark: Column) -> Column:
+        return F.when(draw < mark["draw"], size).when(draw == mark["draw"], F.least(mark["word"], size)).otherwise(zero)
 
-    def overlap(low: Column, high: Column) -> Column:
-        first = F.greatest(low - offset, F.lit(0))
-        return F.struct(first.alias("first"), (F.least(high - offset, size) - first).alias("words"))
+    def span(first: Column, end: Column) -> Column:
+        return F.struct(first.alias("first"), (end - first).alias("words"))
 
-    laps = F.array_repeat(overlap(offset, offset + size), F.floor(words / ring).cast("int"))
-    rest = F.array(overlap(start, end), overlap(start - ring, end - ring))
-    return F.filter(F.concat(laps, rest), lambda span: span["words"] > 0)
+    start, end = words_before(F.col("start")), words_before(F.col("end"))
+    rest = F.when(F.col("wraps"), F.array(span(start, size), span(zero, end))).otherwise(F.array(span(start, end)))
+    spans = F.concat(F.array_repeat(span(zero, size), F.col("laps").cast("int")), rest)
+    return F.filter(spans, lambda span: span["words"] > 0)

@@ -13,7 +13,7 @@ from apothecast.llm.apportionment import capped_shares, sainte_lague
 from apothecast.llm.mixing import Mix, draw_mix, plan_mix
 from apothecast.llm.queries import source_mix
 from apothecast.sources.inputs import small_table
-from tests.helpers import assert_native, assert_same_rows, executed_plans
+from tests.helpers import assert_native, assert_same_rows, executed_plans, plan_of
 from tests.llm.samples import ODD_TEXTS, assert_carried, documents, prose, sample_table, with_clashes, words_of
 
 WEIGHTS = "source string, weight double"
@@ -91,6 +91,15 @@ def test_the_drawn_texts_are_the_planned_spans_whatever_the_partitions(spark):
     assert sorted(plan_mix(docs, weights, replace(mix, seed=1)).collect()) != sorted(plan)
 
 
+def test_no_text_is_shuffled_and_a_third_of_the_rows_may_be_one_document(spark):
+    rng = Random(20)
+    rows = [(n, prose(rng, 300), "a") for n in range(200)] + [(200, prose(rng, 300), "a")] * 100
+    docs, weights = documents(spark, rows, "source string"), small_table(spark, [("a", 1.0)], WEIGHTS)
+    drawn = draw_mix(docs, weights, Mix(volume=0.5, shard_documents=20))
+    assert "hashpartitioning" not in plan_of(drawn)
+    assert sum(len(words_of(row.text)) for row in drawn.collect()) == pytest.approx(300 * 300 / 2, abs=100)
+
+
 def test_the_sample_is_mixed_by_weights_in_turn_inside_the_jvm(spark, sample):
     with executed_plans(spark) as plans:
         plan = source_mix(spark, sample).toPandas()
