@@ -15,7 +15,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from apothecast.llm.columns import or_empty, set_aside, with_results
 from apothecast.llm.piece_lattice import Lattice
-from apothecast.llm.segments import SegmentMemory
+from apothecast.llm.segments import SegmentMemory, separable_marks
 from apothecast.llm.tasks import list_array, per_worker, size_slices
 
 _SPACE_MARK = "▁"
@@ -95,7 +95,8 @@ class PieceCodec:
         rewrites_text = normaliser.precompiled_charsmap or normaliser.remove_extra_whitespaces
         self._normaliser = SentencePieceProcessor(model_proto=model_bytes) if rewrites_text else None
         spans_words = any(" " in piece.lstrip(" ") for piece in pieces)
-        self._encode_normalised = self._encode_each if spans_words else SegmentMemory(self._encode_each)
+        by_words = SegmentMemory(self._encode_each, marks=separable_marks(pieces))
+        self._encode_normalised = self._encode_each if spans_words else by_words
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of non-null texts."""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+import string
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +14,18 @@ MEMORY_BYTES = 32 * 1024 * 1024
 
 # The last byte but one in the UTF-8 form of every white space character beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_MARKS = ".,"
 
 
-def cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut non-null texts before spaces that follow a visible character.
+def separable_marks(tokens: Iterable[str]) -> str:
+    """Those of the commonest punctuation marks that no token holds right after a letter from A to Z."""
+    attached = set(re.findall(f"[A-Za-z]([{_MARKS}])", "\n".join(tokens)))
+    return "".join(mark for mark in _MARKS if mark not in attached)
+
+
+def cut_into_words(texts: pa.Array, marks: str = "") -> tuple[pa.Array, np.ndarray]:
+    """Cut non-null texts before spaces that follow a visible character, and before ``marks`` that follow A to Z.
 
     Returns the segments of all texts, and the ``bounds`` such that text i is ``segments[bounds[i]:bounds[i + 1]]``.
     """
@@ -27,6 +37,9 @@ def cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces] = (data[spaces - 1] > ord(" ")) & ~np.isin(data[spaces - 2], _WIDE_SPACE_BYTES)
+    for mark in marks:
+        places = np.flatnonzero(data[1:] == ord(mark)) + 1
+        is_cut[places] = _IS_LETTER[data[places - 1]]
     is_cut[starts] = True
     cuts = np.flatnonzero(is_cut)
     segments = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -39,14 +52,17 @@ class SegmentMemory:
     Past ``max_bytes`` the later half of the memory is given up. Frequent words turn up early, so they stay.
     """
 
-    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], max_bytes: int = MEMORY_BYTES) -> None:
+    def __init__(
+        self, encode: Callable[[pa.Array], pa.ListArray], max_bytes: int = MEMORY_BYTES, marks: str = ""
+    ) -> None:
         self._encode = encode
         self._max_bytes = max_bytes
+        self._marks = marks
         self._segments = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        segments, bounds = cut_before_spaces(texts)
+        segments, bounds = cut_into_words(texts, self._marks)
         coded = segments.dictionary_encode()
         ids = self._ids_of(coded.dictionary).take(coded.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)

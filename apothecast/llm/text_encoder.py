@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from apothecast.llm.segments import SegmentMemory
+from apothecast.llm.segments import SegmentMemory, separable_marks
 from apothecast.llm.tasks import list_array
 
 _SEGMENTS_PER_CALL = 128
@@ -25,7 +25,7 @@ def text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     tokenizer.no_padding()
 
     def ids_of(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
+        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     if not _is_plain_byte_level(json.loads(definition)):
         return lambda texts: pa.array([ids_of(text) for text in texts.to_pylist()], pa.list_(pa.int32()))
@@ -37,7 +37,7 @@ def text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
         ends = np.searchsorted(np.cumsum(token_bytes[ids]), np.cumsum(pc.binary_length(segments)), "right")
         return list_array(np.diff(ends, prepend=0), ids)
 
-    return SegmentMemory(encode_segments)
+    return SegmentMemory(encode_segments, marks=separable_marks(tokenizer.get_vocab()))
 
 
 def _is_plain_byte_level(definition: dict) -> bool:

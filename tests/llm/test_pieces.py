@@ -19,7 +19,7 @@ from apothecast.llm.tasks import tokenizer_path
 from apothecast.sources.inputs import small_table
 from tests.llm.samples import ODD_TEXTS, assert_carried, documents, prose, sample_table, with_clashes
 
-FRAGMENTS = [*"   \n\t=-a1é日😀𐍈", "the", "ing", "tion", "<s>", "<0x41>", " " * 17]
+FRAGMENTS = [*"   \n\t=-.,a1é日😀𐍈", "the", "ing", "tion", "<s>", "<0x41>", " " * 17]
 UNMARKED = st.text().filter(lambda text: "▁" not in text)
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | UNMARKED
 

@@ -25,7 +25,7 @@ from apothecast.llm.token_files import read_token_files, write_token_files
 from tests.helpers import assert_same_rows
 from tests.llm.samples import ODD_TEXTS, documents, prose, sample_table, with_clashes
 
-FRAGMENTS = [*"  \n\t\u00a0\u2003\u0085\x1f.à😀7", "the", "it's", "'", "s", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\t\u00a0\u2003\u0085\x1f.,à😀7", "the", "it's", "'", "s", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text(), max_size=6)
 
 
