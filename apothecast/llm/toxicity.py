@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from apothecast.functions import named
 from apothecast.llm.columns import or_empty, set_aside, with_results
 from apothecast.llm.folding import folded_words
+from apothecast.llm.similarity_sketch import Similarity
 from apothecast.llm.tasks import per_worker
 from apothecast.operators.joins import Lookup
+from apothecast.operators.ranking import top_per_group
 from apothecast.sources.scratch import measured, staged
 
 # Common English insults; a final * stands for any ending. Words that are often harmless weigh less.
@@ -35,6 +37,7 @@ _HARMLESS_PHRASES = (
 
 _CONFIDENCE_Z = 2.0
 _MIN_EVIDENCE = 0.3
+_STEM_LETTERS = 5
 
 
 @dataclass(frozen=True)
@@ -74,11 +77,12 @@ def fit_lexicon(
     max_examples: int = 50_000,
     max_terms: int = 50_000,
 ) -> Lexicon:
-    """Extend ``start`` by the words that mark toxic documents, and set its threshold.
+    """Extend ``start`` by the words and word stems that mark toxic documents, and set its threshold.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Rows with a null are ignored, and a document that is labelled both
     ways is toxic. About ``max_examples`` labels at most are used, chosen by a hash of the id, and the ``max_terms``
-    strongest words are added. Without examples of both kinds, ``start`` is returned as it is.
+    strongest terms are added. Copies count as one example, or every rare word of a much copied text would look telling.
+    Without examples of both kinds, ``start`` is returned as it is.
 
     The threshold is the one with the best F1 when every example is scored as if it had not been learnt from.
     """
@@ -88,8 +92,10 @@ def fit_lexicon(
     if not (sizes["toxic"] and sizes["clean"]):
         return start
     base_rate = sizes["toxic"] / (sizes["toxic"] + sizes["clean"])
-    words = examples.select("toxic", F.explode(F.array_distinct(F.split("text", " "))).alias("word"))
-    counts = words.groupBy("word").agg(*named(toxic="count_if(toxic)", clean="count_if(NOT toxic)"))
+    words = examples.selectExpr("toxic", "array_distinct(split(text, ' ')) AS words")
+    stems = f"transform(filter(words, w -> length(w) >= {_STEM_LETTERS}), w -> left(w, {_STEM_LETTERS}) || '*')"
+    sightings = words.selectExpr("toxic", f"explode(concat(words, array_distinct({stems}))) AS word")
+    counts = sightings.groupBy("word").agg(*named(toxic="count_if(toxic)", clean="count_if(NOT toxic)"))
     toxic, clean = F.col("toxic"), F.col("clean")
     variants = named(
         learnt=_weight(toxic, clean, base_rate),
@@ -158,17 +164,22 @@ def _score(spark: SparkSession, lexicon: Lexicon) -> Column:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """The folded ``text`` and the ``toxic`` flag of the sampled documents."""
+    """The folded ``text`` and ``toxic`` flag of the sampled documents; just one of those that share a MinHash."""
 
-    @F.arrow_udf("string")
-    def folded(texts: pa.Array) -> pa.Array:
-        return pa.array([" ".join(folded_words(text.as_py())) for text in texts], pa.string())
+    def example(text: str) -> dict:
+        folded = " ".join(folded_words(text))
+        return {"text": folded, "min_hash": Similarity().shingle_hashes(folded.encode())[:1].tobytes()}
+
+    @F.arrow_udf("text string, min_hash binary")
+    def as_examples(texts: pa.Array) -> pa.Array:
+        return pa.array([example(text.as_py()) for text in texts])
 
     known = labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) != 0 AS toxic").dropna()
     sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(known.count(), 1))) < max_examples)
     verdicts = Lookup.of(sample.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), ["doc_id"])
     labelled = verdicts.attach_evenly(docs.select("doc_id", "text"), "inner")
-    return labelled.select("toxic", folded(or_empty("text")).alias("text"))
+    examples = labelled.select("toxic", as_examples(or_empty("text")).alias("example")).select("toxic", "example.*")
+    return top_per_group(examples, ["toxic", "min_hash"], [F.xxhash64("text")], 1).select("toxic", "text")
 
 
 def _weight(toxic: Column, clean: Column, base_rate: float) -> Column:

@@ -76,11 +76,22 @@ def test_planted_words_are_learnt_without_the_held_out_labels(spark):
     # The held-out labels are all wrong, so they would spoil a lexicon that saw them.
     labels = [(n, int((n % 6 == 0) != (zlib.crc32(str(n).encode()) % 5 == 0))) for n in range(600)]
     lexicon = recipe.toxicity_lexicon(docs, small_table(spark, labels + labels[:9] + [(1, None), (None, 1)], LABELS))
-    assert lexicon.weights.keys() - STARTER_LEXICON.weights.keys() == set(slurs)
+    assert lexicon.weights.keys() - STARTER_LEXICON.weights.keys() == {*slurs, "grobn*", "vuzze*", "snorq*"}
     assert min(lexicon.weights[word] for word in slurs) > 0.7
     assert {row.doc_id for row in drop_toxic(docs, lexicon).collect()} == {None, *(n for n in range(600) if n % 6)}
 
 
+def test_a_stem_catches_new_endings_and_a_much_copied_text_taints_no_other_word(spark):
+    rng = Random(19)
+    # Made-up insults that share a stem, each seen once.
+    toxic = [f"{prose(rng, 50)} grobn{prose(rng, 1)}" for _ in range(20)]
+    texts = toxic + [toxic[0]] * 100 + [prose(rng, 50) for _ in range(180)]
+    labels = small_table(spark, [(n, int(n < 120)) for n in range(300)], LABELS)
+    lexicon = fit_lexicon(documents(spark, enumerate(texts)), labels)
+    unseen = documents(spark, enumerate([toxic[0].rpartition(" ")[0], f"{prose(rng, 50)} grobnish"]))
+    assert [row.doc_id for row in drop_toxic(unseen, lexicon).collect()] == [0]
+
+
 def test_labels_of_one_kind_teach_nothing(spark):
     assert fit_lexicon(documents(spark, [(1, "a")]), small_table(spark, [(1, 0), (2, 1)], LABELS)) == STARTER_LEXICON
 
