@@ -52,7 +52,8 @@ def bridging_pairs(members: DataFrame, bitmaps: DataFrame, similarity: Similarit
         if({is_outside}, transform(sequence(0L, right_blocks - 1), j -> struct({left} AS i, j AS j)), array()))"""
     placed = members.join(bitmaps, "node").select("*", F.inline(F.expr(tiles)))
     entry = f"struct(node, component, size, {is_outside} AND i = {left} AS is_left, j = {right} AS is_right, bitmap)"
-    filled = placed.groupBy("bucket", "i", "j").agg(F.expr(f"collect_list({entry})").alias("members"))
+    # Which pairs a tile yields depends on the order of its members, and a repeated task must yield the same ones.
+    filled = placed.groupBy("bucket", "i", "j").agg(F.expr(f"sort_array(collect_list({entry}))").alias("members"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
