@@ -18,7 +18,7 @@ from apothecast.schemas import SHEET, SHEET_ROW_KEY
 from apothecast.session import run_together
 from apothecast.settings import STANDARD, Settings
 from apothecast.sources import workbooks
-from apothecast.sources.scratch import measured, staged
+from apothecast.sources.scratch import measured, scratch_scope, staged
 from apothecast.sources.store import Store
 
 FACTS = "drug_demand"
@@ -87,10 +87,11 @@ def screen_workbooks(uploads: DataFrame, store: Store, cumulative: bool = False)
 
 def run_workbook_etl(uploads: DataFrame, store: Store, settings: Settings = STANDARD) -> WorkbookReport:
     """Load the newest usable upload of every file name. Statistics and history span all of them together."""
-    chunks, audited, rejected = screen_workbooks(uploads, store)
-    chosen = Lookup.of(workbooks.latest_uploads(audited), ["workbook_id"], "lookup_rows")
-    records = staged(workbooks.main_rows(chosen.matching(chunks)).select(*SHEET_ROW_KEY, *SHEET))
-    report = WorkbookReport(chosen.rows.count(), rejected, chosen.total_weight, run_etl(records, store, settings))
+    with scratch_scope(store.spark):
+        chunks, audited, rejected = screen_workbooks(uploads, store)
+        chosen = Lookup.of(workbooks.latest_uploads(audited), ["workbook_id"], "lookup_rows")
+        records = staged(workbooks.main_rows(chosen.matching(chunks)).select(*SHEET_ROW_KEY, *SHEET))
+        report = WorkbookReport(chosen.rows.count(), rejected, chosen.total_weight, run_etl(records, store, settings))
     _log.info("loaded workbooks into %s: %s", store.location, report)
     return report
 

@@ -16,7 +16,7 @@ from apothecast.plans.delivery import deliver
 from apothecast.schemas import row_key
 from apothecast.session import run_together
 from apothecast.settings import NOTEBOOK_DRIVERS, NOTEBOOK_SENTIMENT
-from apothecast.sources.scratch import checkpointed, staged
+from apothecast.sources.scratch import checkpointed, scratch_scope, staged
 from apothecast.sources.store import Store
 
 TEXT_REPORT = "text_report"
@@ -27,6 +27,11 @@ TOP_BIGRAMS_PER_DRUG = 5
 
 def run_text_report(facts: DataFrame, stop_words: Sequence[str], output: Store) -> DataFrame:
     """Store each section as the table ``text_report_<section>`` and all together, in long form, as ``text_report``."""
+    with scratch_scope(output.spark):
+        return output[TEXT_REPORT].replace(long_form(_stored_sections(facts, stop_words, output)))
+
+
+def _stored_sections(facts: DataFrame, stop_words: Sequence[str], output: Store) -> dict[str, DataFrame]:
     narrow = enrich_texts(facts).select("drug", "final_sentiment", "demand_driver", *CORRELATED)
     bigrams = record_bigrams(facts, stop_words)
     # Keywords and bigrams are worked out once; the sections then read only those.
@@ -43,7 +48,7 @@ def run_text_report(facts: DataFrame, stop_words: Sequence[str], output: Store)
         "driver_demand": lambda: _label_figure(labels, "demand_driver", "avg_demand"),
     }
     stored = deliver(output, {f"{TEXT_REPORT}_{name}": builder for name, builder in builders.items()})
-    return output[TEXT_REPORT].replace(long_form(dict(zip(builders, stored.values()))))
+    return dict(zip(builders, stored.values()))
 
 
 def notebook_text_report(cleaned: DataFrame, stop_words: Sequence[str]) -> DataFrame:

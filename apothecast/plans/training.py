@@ -6,12 +6,13 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from apothecast.models.comparison import compare_models
+from apothecast.models.comparison import Comparison, compare_models
 from apothecast.operators import summaries
 from apothecast.operators.features import TARGET, feature_matrix
 from apothecast.operators.inventory import POSITION, inventory_policy
 from apothecast.plans.delivery import deliver
 from apothecast.settings import STANDARD, Settings
+from apothecast.sources.scratch import scratch_scope
 from apothecast.sources.store import Store
 
 METRICS = "model_metrics"
@@ -28,8 +29,14 @@ def run_training(
     ``model_name`` forces the choice of model. Stored are the metrics as JSON, the recommendations as CSV, and the
     tables behind the charts: importances, actual against predicted demand, monthly trend and demand by season.
     """
-    comparison = compare_models(feature_matrix(facts, settings.cutoff, settings.refit_codes), settings)
-    chosen = model_name or comparison.best
+    with scratch_scope(output.spark):
+        comparison = compare_models(feature_matrix(facts, settings.cutoff, settings.refit_codes), settings)
+        return _publish(comparison, model_name or comparison.best, facts, output, settings)
+
+
+def _publish(
+    comparison: Comparison, chosen: str | None, facts: DataFrame, output: Store, settings: Settings
+) -> DataFrame:
     _log.info("planning stock with the model %s", chosen)
     predictions = comparison.predictions_of(chosen).drop(TARGET).withColumnRenamed("demand", "actual_demand")
     charts = {

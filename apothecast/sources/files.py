@@ -63,6 +63,11 @@ class Files:
         if not self._system.rename(self._path(path), self._path(new_path)):
             raise OSError(f"could not rename {path} to {new_path}")
 
+    def make_scratch(self, folder: str) -> None:
+        """Make a folder of this run's own, which is removed when the application ends."""
+        self._system.mkdirs(self._path(folder))
+        self._system.deleteOnExit(self._path(folder))
+
     def remove_scratch(self, folder: str) -> None:
         """Remove a scratch folder that this run has made."""
         self._system.delete(self._path(folder), True)

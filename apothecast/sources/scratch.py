@@ -19,6 +19,7 @@ from apothecast.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_RUN_FOLDER = f"run-{uuid.uuid4().hex}"
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
@@ -42,8 +43,10 @@ def _own_temporary_folder() -> str:
 
 
 def new_location(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    location = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. It lasts until its ``scratch_scope`` ends, or else the application."""
+    own_folder = f"{shared_folder(spark)}/{_RUN_FOLDER}"
+    Files(spark, own_folder).make_scratch(own_folder)
+    location = f"{own_folder}/{purpose}-{uuid.uuid4().hex}"
     _made_in_scope.get([]).append(location)
     return location
 
@@ -69,9 +72,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def staged(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into Parquet. Suits large tables whose readers each want only a few columns."""
-    location = new_location(rows.sparkSession, "stage")
-    rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    return staged_result(rows.sparkSession, lambda: rows)
+
+
+def staged_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``build`` returns, and give back at once the scratch space that building it took."""
+    location = new_location(spark, "stage")
+    with scratch_scope(spark):
+        rows = build()
+        rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
 
 
 def measured(

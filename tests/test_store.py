@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import csv
 import json
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import patch
@@ -16,7 +18,14 @@ from apothecast.session import run_together
 from apothecast.sources import store as store_module
 from apothecast.sources.files import Files
 from apothecast.sources.inputs import small_table
-from apothecast.sources.scratch import CHECKPOINT_SETTING, new_location, scratch_scope, shared_folder, staged
+from apothecast.sources.scratch import (
+    CHECKPOINT_SETTING,
+    new_location,
+    scratch_scope,
+    shared_folder,
+    staged,
+    staged_result,
+)
 from apothecast.sources.store import DELETED
 from tests.helpers import assert_same_rows, plan_of
 
@@ -134,6 +143,30 @@ def test_a_scope_removes_only_the_scratch_made_inside_it(spark):
     assert outside.count() == 3
 
 
+def test_a_staged_result_outlives_the_scratch_that_it_was_built_from(spark):
+    files = []
+
+    def build():
+        numbers = staged(spark.range(3))
+        files.extend(Path(urlparse(file).path) for file in numbers.inputFiles())
+        return numbers.where("id > 0")
+
+    assert staged_result(spark, build).count() == 2
+    assert files and not any(file.exists() for file in files)
+
+
+def test_an_application_leaves_no_scratch_behind_and_touches_nothing_else(tmp_path):
+    (tmp_path / "run-of-another.parquet").touch()
+    program = f"""
+from apothecast.session import create_session
+from apothecast.sources.scratch import staged
+assert staged(create_session("local[1]", {{{CHECKPOINT_SETTING!r}: {str(tmp_path)!r}}}).range(3)).count() == 3
+"""
+    # The JVM shares the captured streams, so this also waits for it to end.
+    subprocess.run([sys.executable, "-c", program], cwd=Path(__file__).parents[1], check=True, capture_output=True)
+    assert [file.name for file in tmp_path.rglob("*.parquet")] == ["run-of-another.parquet"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
