@@ -9,6 +9,7 @@ last return the columns of ``documents``.
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from apothecast.llm.queries import recipe
 from apothecast.llm.toxicity import drop_toxic
 from apothecast.session import create_session
 from apothecast.sources.inputs import spread
-from apothecast.sources.scratch import scratch_scope, staged
+from apothecast.sources.scratch import scratch_scope, staged_result
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written to the shared folder as Parquet and read again."""
     docs = recipe.table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        stored = staged(stage(spark, docs, sf_dir))
+        stored = staged_result(spark, partial(stage, spark, docs, sf_dir))
         docs = spread(stored)
     return stored
 
