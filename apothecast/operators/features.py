@@ -140,12 +140,11 @@ def feature_matrix(facts: DataFrame, cutoff: date = CUTOFF, refit: bool = False)
 
 def standardize(matrix: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Scale features by the training rows' mean and population standard deviation; empty without training rows."""
-    values = matrix.where(TRAINING_ROWS).unpivot([], list(features), "feature", "value")
-    spread = named(mean="avg(value)", scale="if(min(value) < max(value), stddev_pop(value), 1D)")
-    fitted = values.groupBy("feature").agg(*spread).collect()
-    if not fitted:
+    figures = "struct(avg({0}), if(min({0}) < max({0}), stddev_pop({0}), 1D))"
+    count, *fitted = matrix.where(TRAINING_ROWS).selectExpr("count(*)", *map(figures.format, features)).first()
+    if not count:
         return matrix.withColumns({name: F.expr(f"double({name})") for name in features}).limit(0)
-    return matrix.withColumns({name: F.expr(f"({name} - {mean!r}D) / {scale!r}D") for name, mean, scale in fitted})
+    return matrix.withColumns({name: (F.col(name) - mean) / scale for name, (mean, scale) in zip(features, fitted)})
 
 
 def drift(matrix: DataFrame, columns: Sequence[str] = (*NUMERIC, TARGET), decimals: int = 6) -> DataFrame:

@@ -8,7 +8,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from apothecast.functions import lexicons, named
+from apothecast.functions import lexicons, named, one_row_each
 from apothecast.functions.lexicons import NEUTRAL, Lexicon
 from apothecast.functions.numbers import round_half_even
 from apothecast.functions.text import keywords_found, lower_text
@@ -46,19 +46,21 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     It is null where it is undefined: for fewer than two rows, or a column that is constant on them.
     """
-    pairs = list(combinations_with_replacement(columns, 2))
-    stacked = ", ".join(f"{number}, double(`{a}`), double(`{b}`)" for number, (a, b) in enumerate(pairs))
-    points = rows.selectExpr(f"stack({len(pairs)}, {stacked}) AS (pair, x, y)")
-    complete = points.selectExpr("pair", "nvl2(y, x, NULL) AS a", "nvl2(x, y, NULL) AS b")
-    coefficient = "try_divide(covar_pop(a, b), sqrt(covar_pop(a, a) * covar_pop(b, b)))"
-    found = complete.groupBy("pair").agg(
-        *named(points="count(a)", correlation=f"if(min(a) < max(a) AND min(b) < max(b), {coefficient}, NULL)")
-    )
-    cells = {(a, b, number) for number, pair in enumerate(pairs) for a, b in (pair, pair[::-1])}
-    matrix = small_table(rows.sparkSession, sorted(cells), "variable_a string, variable_b string, pair int")
-    return matrix.join(found, "pair", "left").selectExpr(
-        "variable_a", "variable_b", "coalesce(points, 0) AS pair_count", "correlation"
+
+    def figures(first: str, second: str) -> str:
+        a, b = (f"nvl2(`{other}`, double(`{own}`), NULL)" for own, other in ((first, second), (second, first)))
+        coefficient = f"try_divide(covar_pop({a}, {b}), sqrt(covar_pop({a}, {a}) * covar_pop({b}, {b})))"
+        varies = f"min({a}) < max({a}) AND min({b}) < max({b})"
+        return f"struct(count({a}) AS pair_count, if({varies}, {coefficient}, NULL) AS correlation)"
+
+    pairs = {f"pair_{number}": pair for number, pair in enumerate(combinations_with_replacement(columns, 2))}
+    found = rows.agg(*named(**{name: figures(*pair) for name, pair in pairs.items()}))
+    cells = (
+        named(variable_a=F.lit(a), variable_b=F.lit(b), figures=name)
+        for name, pair in pairs.items()
+        for a, b in sorted({pair, pair[::-1]})
     )
+    return found.select(one_row_each(cells)).select("variable_a", "variable_b", "figures.*")
 
 
 def keyword_effects(rows: DataFrame, lexicon: Lexicon = lexicons.DEMAND_DRIVERS) -> DataFrame:
