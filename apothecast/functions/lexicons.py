@@ -17,36 +17,36 @@ class Lexicon:
     down_label: str = "Negative"
 
 
-def _keywords(listed: str) -> tuple[str, ...]:
-    return tuple(listed.split(", "))
-
-
 # Good and bad news, as labelled while records are loaded.
 LOADING_SENTIMENT = Lexicon(
-    up=_keywords("approve, launch, success, breakthrough, growth, surge, effective, new, available, innovative"),
-    down=_keywords("shortage, recall, ban, decline, risk, concern, failure, adverse, delay, supply chain"),
+    up=(
+        "approve", "launch", "success", "breakthrough", "growth", "surge", "effective", "new", "available",
+        "innovative",
+    ),
+    down=("shortage", "recall", "ban", "decline", "risk", "concern", "failure", "adverse", "delay", "supply chain"),
 )
 
 # Good and bad news, as scored by the text analysis.
 FULL_SENTIMENT = Lexicon(
-    up=_keywords(
-        "approve, launch, success, breakthrough, growth, surge, effective, new, available, innovative, "
-        "recommend, relief, treatment, therapy, clinical, trial"
+    up=(
+        "approve", "launch", "success", "breakthrough", "growth", "surge", "effective", "new", "available",
+        "innovative", "recommend", "relief", "treatment", "therapy", "clinical", "trial",
     ),
-    down=_keywords(
-        "shortage, recall, ban, decline, risk, concern, failure, adverse, delay, warning, safety, discontinue, expire"
+    down=(
+        "shortage", "recall", "ban", "decline", "risk", "concern", "failure", "adverse", "delay", "warning", "safety",
+        "discontinue", "expire",
     ),
 )
 
 # Signs that demand will rise or fall. An approval weighs double, so it is listed twice.
 DEMAND_DRIVERS = Lexicon(
-    up=_keywords(
-        "surge, increase, approve, launch, success, breakthrough, new drug, high demand, growing, effective, "
-        "available, recommend, prescribe, outbreak, epidemic, pandemic, infection, approve"
+    up=(
+        "surge", "increase", "approve", "launch", "success", "breakthrough", "new drug", "high demand", "growing",
+        "effective", "available", "recommend", "prescribe", "outbreak", "epidemic", "pandemic", "infection", "approve",
     ),
-    down=_keywords(
-        "recall, shortage, ban, decline, risk, concern, failure, adverse, delay, supply chain, safety, warning, "
-        "discontinue, alternative, generic, cheap"
+    down=(
+        "recall", "shortage", "ban", "decline", "risk", "concern", "failure", "adverse", "delay", "supply chain",
+        "safety", "warning", "discontinue", "alternative", "generic", "cheap",
     ),
     up_label="Boost",
     down_label="Reduce",
@@ -54,14 +54,17 @@ DEMAND_DRIVERS = Lexicon(
 
 # The short sentiment lists of the notebook preset.
 NOTEBOOK_SENTIMENT = Lexicon(
-    up=_keywords("approve, launch, success, breakthrough, growth, surge, effective, new, available, recommend, relief"),
-    down=_keywords("shortage, recall, ban, decline, risk, failure, adverse, delay, warning, discontinue"),
+    up=(
+        "approve", "launch", "success", "breakthrough", "growth", "surge", "effective", "new", "available", "recommend",
+        "relief",
+    ),
+    down=("shortage", "recall", "ban", "decline", "risk", "failure", "adverse", "delay", "warning", "discontinue"),
 )
 
 # The short lists of rising and falling demand of the notebook preset.
 NOTEBOOK_DRIVERS = Lexicon(
-    up=_keywords("surge, increase, approve, launch, outbreak, epidemic, new drug, growing"),
-    down=_keywords("recall, shortage, ban, decline, failure, adverse, supply chain, discontinue"),
+    up=("surge", "increase", "approve", "launch", "outbreak", "epidemic", "new drug", "growing"),
+    down=("recall", "shortage", "ban", "decline", "failure", "adverse", "supply chain", "discontinue"),
     up_label="Boost",
     down_label="Reduce",
 )
