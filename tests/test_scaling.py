@@ -7,6 +7,7 @@ from random import Random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,6 +102,22 @@ def test_a_large_lookup_is_not_broadcast_and_deals_out_hot_keys(spark, large_sca
     assert_same_rows(joined, [(row_id, key, table.get(key)) for row_id, key in enumerate(keys)])
 
 
+def test_a_small_measured_table_is_worked_on_without_a_shuffle_and_a_large_one_stays_spread(spark):
+    def kept(count: int):
+        return Lookup.of(spark.range(0, count, numPartitions=4).selectExpr("id", "id % 3 AS key"), ["id"]).rows
+
+    assert "Exchange" not in plan_of(number_rows(kept(100), ["key"], ["id"], "place").groupBy("place").count())
+    assert kept(400_000).rdd.getNumPartitions() == 4
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    texts = spark.range(0, 300, numPartitions=1).selectExpr("repeat(string(id % 10), 100000) AS text")
+    assert texts.mapInArrow(sizes, "size bigint").agg(F.max("size")).first()[0] < 5_000_000
+
+
 def test_the_latest_row_is_chosen_before_the_shuffle(spark):
     plan = plan_of(latest_per_key(spark.range(100).selectExpr("id % 2 AS key", "id"), ["key"], ["id"]))
     assert "WindowGroupLimit" in plan and "Partial" in plan
@@ -125,7 +142,7 @@ def test_weights_under_one_vocabulary_need_no_join_or_window(spark, sample):
 def test_grouped_weights_tokenise_once_and_shuffle_no_document(spark, sample):
     with executed_plans(spark) as plans:
         phrases.top_bigrams_by_drug(spark, sample).collect()
-    assert sum("regexp_extract_all" in plan for plan in plans) == 1
+    assert sum("[^a-z]+" in plan for plan in plans) == 1
     assert not [line for line in plans[-1].splitlines() if "partitioning" in line and "row_id" in line]
 
 
