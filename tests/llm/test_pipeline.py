@@ -9,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from apothecast.llm import queries
+from apothecast.llm.__main__ import main
 from apothecast.llm.queries import recipe
 from apothecast.sources.inputs import small_table, table_path
 from apothecast.sources.scratch import staged
@@ -69,6 +70,12 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
     assert ids[-1] == ids[-2] and all(row.round_trip and row.ids for row in outputs["sentence_pieces"])
 
 
+def test_the_command_line_stores_a_query(spark, tmp_path):
+    folder = write_tables(spark, tmp_path, documents=[(1, "one\ntwo", "en", "a", 7)])
+    main(["line_dedup", folder, f"{folder}/result"])
+    assert spark.read.parquet(f"{folder}/result").first()[:3] == (1, 2, 0)
+
+
 @pytest.mark.filterwarnings("ignore:.*anyone can undo")
 @pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
 def test_empty_tables_give_no_rows(spark, empty, query):
