@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -56,13 +57,8 @@ class Comparison:
 
 def fit_models(matrix: DataFrame, settings: Settings = STANDARD) -> dict[str, Model | None]:
     """Fit forest, boosting and ridge side by side on the training rows; each is None if there are none."""
-    training = TrainingSet.of(matrix)
-    fits = {
-        FOREST: partial(Forest.fit, training, settings.forest),
-        BOOSTING: partial(BoostedTrees.fit, training, settings.boosting),
-        RIDGE: partial(fit_ridge, matrix.where(TRAINING_ROWS), penalty=settings.ridge_penalty),
-    }
-    return dict(zip(fits, run_together(matrix.sparkSession, list(fits.values())))) if training else dict.fromkeys(fits)
+    fits = _fits(matrix, settings)
+    return dict(zip(fits, run_together(matrix.sparkSession, list(fits.values()))))
 
 
 def compare_models(matrix: DataFrame, settings: Settings = STANDARD) -> Comparison:
@@ -70,13 +66,24 @@ def compare_models(matrix: DataFrame, settings: Settings = STANDARD) -> Comparis
 
     The tree model with the lower published RMSE is best, the forest on ties. Ridge is only a yardstick.
     """
-    models = fit_models(matrix, settings)
+    fits = _fits(matrix, settings)
 
-    def predict(name: str) -> DataFrame:
-        return staged(predict_test_rows(models[name], matrix)).withColumn("model_name", F.lit(name))
+    def fit_and_predict(name: str) -> tuple[Model | None, DataFrame]:
+        model = fits[name]()
+        return model, staged(predict_test_rows(model, matrix)).withColumn("model_name", F.lit(name))
 
-    scored = run_together(matrix.sparkSession, [partial(predict, name) for name in models])
-    predictions = reduce(DataFrame.unionByName, scored)
+    fitted, scored = zip(*run_together(matrix.sparkSession, [partial(fit_and_predict, name) for name in fits]))
+    models, predictions = dict(zip(fits, fitted)), reduce(DataFrame.unionByName, scored)
     pairs = predictions.withColumnRenamed(TARGET, "actual_demand")
     metrics = model_metrics(pairs, RIDGE, list(models)).withColumnRenamed("pair_count", "test_rows")
     return Comparison(models, predictions, metrics, best_model_name(metrics))
+
+
+def _fits(matrix: DataFrame, settings: Settings) -> dict[str, Callable[[], Model | None]]:
+    training = TrainingSet.of(matrix)
+    fits = {
+        FOREST: partial(Forest.fit, training, settings.forest),
+        BOOSTING: partial(BoostedTrees.fit, training, settings.boosting),
+        RIDGE: partial(fit_ridge, matrix.where(TRAINING_ROWS), penalty=settings.ridge_penalty),
+    }
+    return fits if training else dict.fromkeys(fits, lambda: None)

@@ -5,9 +5,16 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import (
+    DecisionTreeRegressor,
+    GBTRegressionModel,
+    GBTRegressor,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +29,11 @@ from apothecast.sources.inputs import small_table
 from apothecast.sources.scratch import checkpointed, new_location
 
 _MAX_PARTITION_ROWS = 2_000_000
+_PILOT_DEPTH = 8
+# A pass of the forest serves many trees, so it repays more partitions than one of boosting.
+_FOREST_SPREAD = 3
+# Every task of a boosting pass is sent all trees since the last checkpoint.
+_TREES_PER_CHECKPOINT = 4
 
 
 def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -34,29 +46,43 @@ class TrainingSet:
     """Training rows laid out for many passes: materialised, evenly partitioned and in a repeatable order."""
 
     rows: DataFrame
+    row_count: int
     features: tuple[str, ...]
     max_target: float
 
     @classmethod
     def of(cls, matrix: DataFrame, features: Sequence[str] = FEATURES) -> TrainingSet | None:
         """All training rows of a feature matrix; None if it has none."""
-        training, key = matrix.where(TRAINING_ROWS), row_key(matrix)
+        training = matrix.where(TRAINING_ROWS).select(F.xxhash64(*row_key(matrix)).alias("draw"), *features, TARGET)
         count, max_target = training.agg(F.count("*"), F.max(TARGET)).first()
         if not count:
             return None
-        even = training.select(*key, *features, TARGET).repartition(_partition_count(matrix.sparkSession, count), *key)
-        # Rows with similar targets take similar paths through the trees, which keeps their nodes in the CPU's cache.
-        vectors = _with_vector(even.sortWithinPartitions(TARGET, *key), features).select("features", TARGET)
-        return cls(checkpointed(vectors), tuple(features), max_target)
+        even = training.repartition(_partition_count(matrix.sparkSession, count), "draw")
+        vectors = _with_vector(even.sortWithinPartitions(TARGET, "draw"), features).select("draw", "features", TARGET)
+        return cls(checkpointed(vectors), count, tuple(features), max_target)
 
+    def by_likeness(self, partitions: int) -> DataFrame:
+        """The same rows in equal partitions, ordered by their leaf in a shallow pilot tree.
 
-def _partition_count(spark: SparkSession, row_count: int) -> int:
+        Neighbours then take like paths through deep trees, whose nodes stay in the CPU's cache. And each partition
+        reaches only a few of the nodes, so that the statistics it sends are mostly zeros, which compress well.
+        """
+        pilot = DecisionTreeRegressor(labelCol=TARGET, maxDepth=_PILOT_DEPTH, leafCol="leaf", seed=0).fit(self.rows)
+        placed, leaf = pilot.transform(self.rows), F.col("leaf").cast("int")
+        counted = dict(placed.groupBy(leaf).count().collect())
+        sizes = [counted.get(number, 0) for number in range(max(counted) + 1)]
+        position = F.lit(list(accumulate(sizes, initial=0)))[leaf] + F.pmod("draw", F.lit(sizes)[leaf])
+        dealt = placed.repartitionById(partitions, F.floor(position / self.row_count * partitions).cast("int"))
+        return checkpointed(dealt.sortWithinPartitions("leaf", TARGET, "draw").select("features", TARGET))
+
+
+def _partition_count(spark: SparkSession, row_count: int, spread: int = 1) -> int:
     """MLlib draws its samples per partition, so their number follows from the data alone, never from the cluster.
 
     Every partition sends the statistics of every node, whatever its size. Partitions therefore grow in number and in
     size alike, as the square root of the rows, until they are full.
     """
-    balanced = math.sqrt(row_count / size_setting(spark, TREE_PARTITION_ROWS))
+    balanced = spread * math.sqrt(row_count / size_setting(spark, TREE_PARTITION_ROWS))
     return math.ceil(max(balanced, row_count / _MAX_PARTITION_ROWS))
 
 
@@ -98,9 +124,11 @@ class Forest:
             minInstancesPerNode=settings.min_leaf_rows,
             featureSubsetStrategy="all",
             maxMemoryInMB=settings.split_memory_mb,
+            cacheNodeIds=True,
             seed=settings.seed,
         )
-        return cls(learner.fit(training.rows), training.features, training.max_target)
+        partitions = _partition_count(training.rows.sparkSession, training.row_count, _FOREST_SPREAD)
+        return cls(learner.fit(training.by_likeness(partitions)), training.features, training.max_target)
 
     @classmethod
     def load(cls, location: str, features: Sequence[str] = FEATURES) -> Forest:
@@ -145,6 +173,7 @@ class BoostedTrees:
             maxBins=settings.max_bins,
             stepSize=settings.learning_rate / 2,
             subsamplingRate=settings.subsample,
+            checkpointInterval=_TREES_PER_CHECKPOINT,
             seed=settings.seed,
         )
         return cls(learner.fit(training.rows), training.features)

@@ -17,7 +17,7 @@ TREE_PARTITION_ROWS = "spark.apothecast.treePartitionRows"
 _SIZE_DEFAULTS = {
     BLOCK_ROWS: 65_536,
     BROADCAST_BYTES: 64 * 1024 * 1024,
-    TREE_PARTITION_ROWS: 8_192,
+    TREE_PARTITION_ROWS: 32_768,
 }
 
 _RUNTIME_DEFAULTS = {
