@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +11,14 @@ from pyspark.sql import functions as F
 from apothecast.functions import named
 from apothecast.operators.cleaning import DrugStatistics, add_calendar, admit_date_formats, typed_records
 from apothecast.operators.facts import DERIVED_MEASURES, derive_measures, finish_facts, raw_measures
-from apothecast.operators.history import fill_history
+from apothecast.operators.history import add_history, fill_history
 from apothecast.operators.joins import Lookup
 from apothecast.operators.quantiles import median_of
 from apothecast.operators.signals import add_signals
 from apothecast.operators.summaries import MONTH_KEY, monthly_summary
 from apothecast.plans.etl import FACTS, MONTHLY, RAW_MEASURES
 from apothecast.schemas import RECORD_KEY, SHEET, require_columns
-from apothecast.session import run_together
+from apothecast.session import BLOCK_ROWS, run_together, size_setting
 from apothecast.settings import STANDARD, Settings
 from apothecast.sources.inputs import spread
 from apothecast.sources.scratch import measured, staged
@@ -25,6 +26,7 @@ from apothecast.sources.store import Store, overlay
 
 REPORTED_MOVE = 1e-6
 
+_BLOCK_ROWS_PER_LISTED_DRUG = 64
 _log = logging.getLogger(__name__)
 
 
@@ -44,21 +46,17 @@ def refresh_facts(records: DataFrame, store: Store, settings: Settings = STANDAR
     if not counts["new"]:
         return _changes(stored.limit(0).withColumn("change_kind", F.lit("")))
 
-    fresh, before = _rederive(arrived, overlay(measures, raw_measures(arrived), RECORD_KEY), stored)
-    one_sided = "count_if(change_kind = 'inserted' OR demand_date IS NULL)"
-    compared, outcome = measured(_compare(fresh, before), staged, one_sided=one_sided)
-    if outcome["one_sided"] != counts["new"]:
-        raise ValueError(f"{RAW_MEASURES} and {FACTS} disagree: repeat the load or refresh that was stopped")
-    changed, *_ = run_together(
+    compared, before = _rederive(arrived, counts["new"], overlay(measures, raw_measures(arrived), RECORD_KEY), stored)
+    changed, labelled, *_ = run_together(
         store.spark,
         [
             lambda: Lookup.of(compared.where("differs").select("row_id", *DERIVED_MEASURES), RECORD_KEY),
+            lambda: add_signals(spread(arrived), settings.sentiment),
             lambda: _refresh_months(add_calendar(compared), store, settings),
             lambda: store[RAW_MEASURES].upsert(raw_measures(arrived), RECORD_KEY),
         ],
     )
-    labelled = add_signals(spread(arrived), settings.sentiment)
-    inserted, updated = (changed.attach_evenly(rows.drop(*DERIVED_MEASURES), "inner") for rows in (labelled, stored))
+    inserted, updated = (changed.attach_evenly(rows.drop(*DERIVED_MEASURES), "inner") for rows in (labelled, before))
     store[FACTS].upsert(finish_facts(inserted, settings).unionByName(updated), ["year_num", *RECORD_KEY])
     return _changes(compared)
 
@@ -67,26 +65,52 @@ def _changes(compared: DataFrame) -> DataFrame:
     return compared.where("change_kind IS NOT NULL").select("row_id", "change_kind", "drug", *DERIVED_MEASURES)
 
 
-def _rederive(arrived: DataFrame, measures: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The fresh and the stored measures of all drugs that can have changed.
+def _rederive(arrived: DataFrame, count: int, measures: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The compared measures, and the stored rows, of all drugs that can have changed.
 
-    Those are the drugs with new records, unless the overall median has moved: it fills gaps in every series.
+    Those are the drugs with new records. The others count only if the overall median has moved, since it fills the
+    gaps of every series; they then keep their statistics and get just their history anew.
     """
-    touched = Lookup.of(arrived.select("drug").distinct(), ["drug"])
-    numbers = touched.attach(measures, "left_semi")
+    spark, split = stored.sparkSession, _drug_splitter(arrived)
+    (numbers, _), (touched, untouched) = split(measures), split(stored)
     jobs = [lambda: DrugStatistics.fit(numbers), lambda: median_of(stored, "demand")]
-    statistics, stored_median = run_together(stored.sparkSession, jobs)
-    untouched = touched.attach(stored, "left_anti").selectExpr("demand AS value", "1 AS weight")
-    clipped = statistics.clipped_histogram(["measure"]).rows.select("value", "weight")
-    median = median_of(untouched.union(clipped), "value", "weight")
+    statistics, stored_median = run_together(spark, jobs)
+    before = F.struct(*DERIVED_MEASURES).alias("before")
+
+    def pair() -> tuple[DataFrame, dict]:
+        rows = derive_measures(numbers, statistics).join(touched.select("row_id", before), "row_id", "full")
+        return measured(rows, staged, one_sided="count_if(before IS NULL OR demand_date IS NULL)")
+
+    def new_median() -> float | None:
+        clipped = statistics.clipped_histogram(["measure"]).rows.select("value", "weight")
+        return median_of(untouched.selectExpr("demand AS value", "1 AS weight").union(clipped), "value", "weight")
+
+    (paired, outcome), median = run_together(spark, [pair, new_median])
+    if outcome["one_sided"] != count:
+        raise ValueError(f"{RAW_MEASURES} and {FACTS} disagree: repeat the load or refresh that was stopped")
     if median == stored_median:
-        return fill_history(derive_measures(numbers, statistics), median), touched.attach(stored, "left_semi")
-    return fill_history(derive_measures(measures, DrugStatistics.fit(measures)), median), stored
+        return _compare(fill_history(paired, median)), touched
+    others = staged(add_history(untouched.select(*measures.columns, before)))
+    return _compare(fill_history(paired.unionByName(others), median)), stored
+
 
+def _drug_splitter(arrived: DataFrame) -> Callable[[DataFrame], tuple[DataFrame, DataFrame]]:
+    """A function that parts a table into the rows of drugs with new records and the rest.
 
-def _compare(fresh: DataFrame, stored: DataFrame) -> DataFrame:
-    """Flag the fresh rows that ``differ`` at all, and name the ``change_kind`` of those worth reporting."""
-    before = stored.select("row_id", F.struct(*DERIVED_MEASURES).alias("before"))
+    A few drugs are named in a filter, by which the scan skips the row groups of all others. Many are joined.
+    """
+    drugs, drug = arrived.select("drug").distinct(), F.col("drug")
+    most = size_setting(arrived.sparkSession, BLOCK_ROWS) // _BLOCK_ROWS_PER_LISTED_DRUG
+    listed = {row.drug for row in drugs.take(most + 1)}
+    if len(listed) <= most:
+        is_touched = (drug.isNotNull() & drug.isin(sorted(listed - {None}))) | (drug.isNull() & F.lit(None in listed))
+        return lambda rows: (rows.where(is_touched), rows.where(~is_touched))
+    touched = Lookup.of(drugs, ["drug"])
+    return lambda rows: (touched.attach(rows, "left_semi"), touched.attach(rows, "left_anti"))
+
+
+def _compare(paired: DataFrame) -> DataFrame:
+    """Flag the rows that ``differ`` at all from ``before``, and name the ``change_kind`` of those worth reporting."""
     moved = " OR ".join(
         f"coalesce(abs({name} - before.{name}) > {REPORTED_MOVE}, ({name} IS NULL) != (before.{name} IS NULL))"
         for name in DERIVED_MEASURES
@@ -95,9 +119,10 @@ def _compare(fresh: DataFrame, stored: DataFrame) -> DataFrame:
         differs=f"NOT (before <=> struct({', '.join(DERIVED_MEASURES)}))",
         change_kind=f"CASE WHEN before IS NULL THEN 'inserted' WHEN {moved} THEN 'updated' END",
     )
-    return fresh.join(before, "row_id", "full").select(*fresh.columns, *verdict)
+    return paired.select("*", *verdict)
 
 
 def _refresh_months(compared: DataFrame, store: Store, settings: Settings) -> None:
-    affected = Lookup.of(compared.where("differs").select(*MONTH_KEY).distinct(), MONTH_KEY)
-    store[MONTHLY].upsert(affected.matching(monthly_summary(compared, settings.monthly_prescriptions)), MONTH_KEY)
+    affected = compared.where("differs").select(*MONTH_KEY).distinct()
+    months = monthly_summary(compared, settings.monthly_prescriptions)
+    store[MONTHLY].upsert(months.join(affected, list(MONTH_KEY), "left_semi"), MONTH_KEY)

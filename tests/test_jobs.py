@@ -99,7 +99,7 @@ def test_a_stopped_refresh_can_be_repeated_until_it_equals_a_full_load(spark, aw
     assert store[FACTS].folders() == folders
 
 
-def test_a_moved_median_updates_drugs_without_new_records(spark, store):
+def test_a_moved_median_updates_drugs_without_new_records(spark, store, either_scale):
     rows = [record(1, demand="10"), record(2, drug="B", demand="30", loaded_at=datetime(2025, 1, 1))]
     records = input_frame(spark, "demand_records", rows)
     run_etl(records.where("row_id = 1"), store)
