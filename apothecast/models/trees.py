@@ -32,8 +32,6 @@ _MAX_PARTITION_ROWS = 2_000_000
 _PILOT_DEPTH = 8
 # A pass of the forest serves many trees, so it repays more partitions than one of boosting.
 _FOREST_SPREAD = 3
-# Every task of a boosting pass is sent all trees since the last checkpoint.
-_TREES_PER_CHECKPOINT = 4
 
 
 def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -124,7 +122,6 @@ class Forest:
             minInstancesPerNode=settings.min_leaf_rows,
             featureSubsetStrategy="all",
             maxMemoryInMB=settings.split_memory_mb,
-            cacheNodeIds=True,
             seed=settings.seed,
         )
         partitions = _partition_count(training.rows.sparkSession, training.row_count, _FOREST_SPREAD)
@@ -173,7 +170,6 @@ class BoostedTrees:
             maxBins=settings.max_bins,
             stepSize=settings.learning_rate / 2,
             subsamplingRate=settings.subsample,
-            checkpointInterval=_TREES_PER_CHECKPOINT,
             seed=settings.seed,
         )
         return cls(learner.fit(training.rows), training.features)

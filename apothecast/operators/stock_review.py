@@ -6,7 +6,6 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from apothecast.functions import named
 from apothecast.operators.evaluation import error_metrics

@@ -58,7 +58,7 @@ class ForestSettings:
     max_depth: int = 12
     min_leaf_rows: int = 5
     max_bins: int = 32
-    split_memory_mb: int = 128
+    split_memory_mb: int = 64
     seed: int = 42
 
 
