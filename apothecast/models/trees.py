@@ -1,147 +1,53 @@
-"""Random forests and gradient-boosted trees, fitted by MLlib."""
+"""Random forests and gradient-boosted trees."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
-
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import (
-    DecisionTreeRegressor,
-    GBTRegressionModel,
-    GBTRegressor,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apothecast.functions import named
 from apothecast.functions.numbers import floor_at_zero
-from apothecast.operators.features import FEATURES, TARGET, TRAINING_ROWS
+from apothecast.models.boosting import boost
+from apothecast.models.ensemble import Ensemble
+from apothecast.models.growth import TrainingSet, grow_forest
+from apothecast.operators.features import FEATURES
 from apothecast.operators.ranking import top_per_group
-from apothecast.schemas import row_key
-from apothecast.session import TREE_PARTITION_ROWS, size_setting
 from apothecast.settings import BoostingSettings, ForestSettings
 from apothecast.sources.inputs import small_table
-from apothecast.sources.scratch import checkpointed, new_location
-
-_MAX_PARTITION_ROWS = 2_000_000
-_PILOT_DEPTH = 8
-# A pass of the forest serves many trees, so it repays more partitions than one of boosting.
-_FOREST_SPREAD = 3
-
-
-def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Plain numeric columns carry no category metadata, so the trees treat label codes as ordered numbers."""
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
-
-
-@dataclass(frozen=True)
-class TrainingSet:
-    """Training rows laid out for many passes: materialised, evenly partitioned and in a repeatable order."""
-
-    rows: DataFrame
-    row_count: int
-    features: tuple[str, ...]
-    max_target: float
-
-    @classmethod
-    def of(cls, matrix: DataFrame, features: Sequence[str] = FEATURES) -> TrainingSet | None:
-        """All training rows of a feature matrix; None if it has none."""
-        training = matrix.where(TRAINING_ROWS).select(F.xxhash64(*row_key(matrix)).alias("draw"), *features, TARGET)
-        count, max_target = training.agg(F.count("*"), F.max(TARGET)).first()
-        if not count:
-            return None
-        even = training.repartition(_partition_count(matrix.sparkSession, count), "draw")
-        vectors = _with_vector(even.sortWithinPartitions(TARGET, "draw"), features).select("draw", "features", TARGET)
-        return cls(checkpointed(vectors), count, tuple(features), max_target)
-
-    def by_likeness(self, partitions: int) -> DataFrame:
-        """The same rows in equal partitions, ordered by their leaf in a shallow pilot tree.
-
-        Neighbours then take like paths through deep trees, whose nodes stay in the CPU's cache. And each partition
-        reaches only a few of the nodes, so that the statistics it sends are mostly zeros, which compress well.
-        """
-        pilot = DecisionTreeRegressor(labelCol=TARGET, maxDepth=_PILOT_DEPTH, leafCol="leaf", seed=0).fit(self.rows)
-        placed, leaf = pilot.transform(self.rows), F.col("leaf").cast("int")
-        counted = dict(placed.groupBy(leaf).count().collect())
-        sizes = [counted.get(number, 0) for number in range(max(counted) + 1)]
-        position = F.lit(list(accumulate(sizes, initial=0)))[leaf] + F.pmod("draw", F.lit(sizes)[leaf])
-        dealt = placed.repartitionById(partitions, F.floor(position / self.row_count * partitions).cast("int"))
-        return checkpointed(dealt.sortWithinPartitions("leaf", TARGET, "draw").select("features", TARGET))
-
-
-def _partition_count(spark: SparkSession, row_count: int, spread: int = 1) -> int:
-    """MLlib draws its samples per partition, so their number follows from the data alone, never from the cluster.
-
-    Every partition sends the statistics of every node, whatever its size. Partitions therefore grow in number and in
-    size alike, as the square root of the rows, until they are full.
-    """
-    balanced = spread * math.sqrt(row_count / size_setting(spark, TREE_PARTITION_ROWS))
-    return math.ceil(max(balanced, row_count / _MAX_PARTITION_ROWS))
-
-
-def _stored_nodes(spark: SparkSession, model: RandomForestRegressionModel | GBTRegressionModel) -> DataFrame:
-    """The nodes of a model, by way of MLlib's saved form. Within a tree they are numbered from its root, 0."""
-    location = new_location(spark, "trees")
-    model.save(location)
-    return spark.read.parquet(f"{location}/data").select(
-        *named(
-            tree="treeID",
-            node="nodeData.id",
-            value="nodeData.prediction",
-            error_removed="nodeData.gain * nodeData.impurityStats[0]",
-            feature_index="nodeData.split.featureIndex",
-            threshold="coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0D)",
-            left="nodeData.leftChild",
-            right="nodeData.rightChild",
-        )
-    )
 
 
 @dataclass(frozen=True)
 class Forest:
     """Bagged regression trees with every feature open to each split."""
 
-    model: RandomForestRegressionModel
+    model: Ensemble
     features: tuple[str, ...]
     max_target: float = math.inf
 
     @classmethod
     def fit(cls, training: TrainingSet, settings: ForestSettings = ForestSettings()) -> Forest:
         """Bin the training rows once and grow all trees together, each on its own bootstrap sample of them."""
-        learner = RandomForestRegressor(
-            labelCol=TARGET,
-            predictionCol="_mean",
-            numTrees=settings.trees,
-            maxDepth=settings.max_depth,
-            maxBins=settings.max_bins,
-            minInstancesPerNode=settings.min_leaf_rows,
-            featureSubsetStrategy="all",
-            maxMemoryInMB=settings.split_memory_mb,
-            seed=settings.seed,
-        )
-        partitions = _partition_count(training.rows.sparkSession, training.row_count, _FOREST_SPREAD)
-        return cls(learner.fit(training.by_likeness(partitions)), training.features, training.max_target)
+        return cls(grow_forest(training, settings), training.features, training.max_target)
 
     @classmethod
     def load(cls, location: str, features: Sequence[str] = FEATURES) -> Forest:
         """The forest whose ``model`` was saved at ``location``."""
-        return cls(RandomForestRegressionModel.load(location), tuple(features))
+        return cls(Ensemble.load(location), tuple(features))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_demand``: the mean of all trees, at least 0."""
-        scored = self.model.transform(_with_vector(rows, self.features))
-        # A mean of training targets can exceed their maximum only by summation error.
-        mean = F.least("_mean", F.lit(self.max_target))
+        scored = self.model.add_total(rows, self.features, "_total")
+        # A mean of training targets can exceed their maximum only by rounding error.
+        mean = F.least(F.col("_total") / self.model.getNumTrees, F.lit(self.max_target))
         return scored.select(*rows.columns, floor_at_zero(mean).alias("predicted_demand"))
 
     def nodes(self, spark: SparkSession) -> DataFrame:
         """Every node, with the ``weight`` of its tree in a prediction."""
-        return _stored_nodes(spark, self.model).withColumn("weight", F.lit(1 / self.model.getNumTrees))
+        return self.model.nodes(spark).withColumn("weight", F.lit(1 / self.model.getNumTrees))
 
     def error_removed(self, spark: SparkSession) -> DataFrame:
         """Rows of ``feature_index`` and ``amount``: the squared error that each split removes."""
@@ -150,53 +56,38 @@ class Forest:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Gradient-boosted regression trees under squared loss.
-
-    MLlib fits the first tree to the target and each later one to twice the residual, hence half the learning rate
-    as its step.
-    """
+    """Gradient-boosted regression trees under squared loss. The first has full weight, the others the learning rate."""
 
-    model: GBTRegressionModel
+    model: Ensemble
     features: tuple[str, ...]
 
     @classmethod
     def fit(cls, training: TrainingSet, settings: BoostingSettings = BoostingSettings()) -> BoostedTrees:
         """Grow the trees one after the other, each on a fresh sample of all training rows."""
-        learner = GBTRegressor(
-            labelCol=TARGET,
-            predictionCol="_boosted",
-            maxIter=settings.trees,
-            maxDepth=settings.max_depth,
-            maxBins=settings.max_bins,
-            stepSize=settings.learning_rate / 2,
-            subsamplingRate=settings.subsample,
-            seed=settings.seed,
-        )
-        return cls(learner.fit(training.rows), training.features)
+        return cls(boost(training, settings), training.features)
 
     @classmethod
     def load(cls, location: str, features: Sequence[str] = FEATURES) -> BoostedTrees:
         """The trees whose ``model`` was saved at ``location``."""
-        return cls(GBTRegressionModel.load(location), tuple(features))
+        return cls(Ensemble.load(location), tuple(features))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_demand``, at least 0."""
-        scored = self.model.transform(_with_vector(rows, self.features))
+        scored = self.model.add_total(rows, self.features, "_boosted")
         return scored.select(*rows.columns, floor_at_zero("_boosted").alias("predicted_demand"))
 
     def nodes(self, spark: SparkSession) -> DataFrame:
         """Every node, with the ``weight`` of its tree in a prediction."""
-        weight = F.when(F.col("tree") == 0, 1.0).otherwise(self.model.getStepSize())
-        return _stored_nodes(spark, self.model).withColumn("weight", weight)
+        return self.model.nodes(spark)
 
     def error_removed(self, spark: SparkSession) -> DataFrame:
         """Rows of ``feature_index`` and ``amount``: the squared error that each split removes.
 
-        A shrunken tree removes only ``weight * (1 - weight)`` of its gain. MLlib's own importances ignore that, and
-        would let the many late trees drown out the first.
+        A shrunken tree removes only ``weight * (2 - weight)`` of its gain. Ignoring that would let the many late trees
+        drown out the first.
         """
         splits = self.nodes(spark).where("feature_index >= 0")
-        return splits.selectExpr("feature_index", "error_removed * if(tree = 0, 1, weight * (1 - weight)) AS amount")
+        return splits.selectExpr("feature_index", "error_removed * weight * (2 - weight) AS amount")
 
 
 TreeModel = Forest | BoostedTrees

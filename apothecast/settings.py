@@ -48,17 +48,12 @@ class Policy:
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Size of the random forest.
-
-    A feature is split at no more than ``max_bins - 1`` thresholds. ``split_memory_mb`` is what a task may spend on the
-    statistics of the nodes that it works on in one pass.
-    """
+    """Size of the random forest. A feature is split at no more than ``max_bins - 1`` thresholds."""
 
     trees: int = 200
     max_depth: int = 12
     min_leaf_rows: int = 5
     max_bins: int = 32
-    split_memory_mb: int = 64
     seed: int = 42
 
 
