@@ -64,3 +64,11 @@ def test_the_number_of_partitions_does_not_affect_the_forest(spark, rows):
     spark.conf.unset(TREE_PARTITION_ROWS)
     first, second = (Forest.fit(training, ForestSettings(trees=3, max_depth=3)) for training in (few, many))
     assert first.predict(rows).collect() == second.predict(rows).collect()
+
+
+def test_a_forest_is_saved_as_one_table_of_nodes_and_predicts_the_same_when_loaded(spark, rows, tmp_path):
+    forest = Forest.fit(TrainingSet.of(rows, ["a", "b"]), ForestSettings(trees=3, max_depth=3))
+    location = str(tmp_path / "forest")
+    forest.model.save(location)
+    assert spark.read.parquet(location).where("node = 0").count() == 3
+    assert Forest.load(location, ["a", "b"]).predict(rows).collect() == forest.predict(rows).collect()
