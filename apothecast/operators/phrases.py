@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, NGram, Normalizer, StopWordsRemover
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, StopWordsRemover
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,12 +17,16 @@ from apothecast.functions.text import combine_text, tokenize
 from apothecast.operators.joins import Lookup
 from apothecast.operators.ranking import top_per_group
 from apothecast.schemas import TEXTS, row_key
+from apothecast.sources.scratch import checkpointed, staged
 
 VOCABULARY_SIZE = 200
 TIE_TOLERANCE = 1e-12
 
 # MLlib refuses an empty vocabulary, so one that matches nothing stands in for it.
 _NO_PHRASE = ("", 1.0, 0)
+_BUCKETS = 32_768
+_BUCKET = f"hash(phrase) & {_BUCKETS - 1}"
+_BUCKETS_PER_ENTRY = 10
 
 
 def english_stop_words() -> list[str]:
@@ -32,14 +37,26 @@ def english_stop_words() -> list[str]:
 def ngram_documents(
     rows: DataFrame, keep: Sequence[str], text: Column | str, stop_words: Sequence[str], sizes: Sequence[int]
 ) -> DataFrame:
-    """For every row and ``ngram_size``, the ``phrases`` of its text, formed after stop words are removed."""
-    steps = [
-        StopWordsRemover(inputCol="tokens", outputCol="words", stopWords=list(stop_words), caseSensitive=True),
-        *(NGram(n=size, inputCol="words", outputCol=f"grams_{size}") for size in sizes),
-    ]
-    grams = PipelineModel(steps).transform(rows.select(*keep, tokenize(text).alias("tokens")))
-    versions = [named(ngram_size=F.lit(size), phrases=f"grams_{size}") for size in sizes]
-    return grams.select(*keep, *(versions[0] if len(versions) == 1 else [one_row_each(versions)]))
+    """For every row and ``ngram_size``, the ``phrases`` of its text, formed after stop words are removed.
+
+    For several sizes the words are materialised, as they take far less room than all the phrases formed from them.
+    """
+    remover = StopWordsRemover(inputCol="tokens", outputCol="words", stopWords=list(stop_words), caseSensitive=True)
+    words = remover.transform(rows.select(*keep, tokenize(text).alias("tokens"))).drop("tokens")
+    versions = [named(ngram_size=F.lit(size), phrases=_ngrams(size)) for size in sizes]
+    if len(versions) == 1:
+        return words.select(*keep, *versions[0])
+    return staged(words).select(*keep, one_row_each(versions))
+
+
+def _ngrams(size: int) -> Column:
+    """Every run of ``size`` of a row's ``words``, joined by spaces."""
+    if size < 1:
+        raise ValueError(f"a phrase has at least one word, not {size}")
+    if size == 1:
+        return F.col("words")
+    shifted = (f"slice(words, {place + 1}, greatest(size(words) - {size - 1}, 0))" for place in range(size))
+    return F.expr(reduce(lambda heads, tails: f"zip_with({heads}, {tails}, (a, b) -> concat(a, ' ', b))", shifted))
 
 
 def record_bigrams(rows: DataFrame, stop_words: Sequence[str], texts: Sequence[str] = tuple(TEXTS)) -> DataFrame:
@@ -63,6 +80,35 @@ def fit_vocabulary(documents: DataFrame, groups: Sequence[str] = (), size: int =
     return sized.selectExpr(*groups, "phrase", "occurrences", "document_count", idf)
 
 
+def sieved_vocabulary(
+    documents: DataFrame, key: Sequence[str], groups: Sequence[str], size: int = VOCABULARY_SIZE
+) -> DataFrame:
+    """The rows of ``fit_vocabulary``, found without shuffling the rare phrases that make up most of long texts.
+
+    Phrases are first counted by hash bucket. None is commoner than its bucket, so only those of the fullest buckets
+    are counted one by one. If a bucket that was left out reaches the rarest entry found, all such buckets are let in
+    and counted too, which makes the result exact.
+    """
+    phrases = documents.select(*groups, F.explode("phrases").alias("phrase"))
+    buckets = staged(phrases.groupBy(*groups, F.expr(_BUCKET).alias("bucket")).count())
+
+    def fit_within(admitted: DataFrame) -> DataFrame:
+        listed = admitted.groupBy(*groups).agg(*named(listed="sort_array(collect_list(bucket))"))
+        # A flag for every bucket: each listed one is true, and follows a false for each that was skipped before it.
+        flags = f"""flatten(zip_with(array_prepend(listed, -1), array_append(listed, {_BUCKETS}),
+                        (a, b) -> array_append(array_repeat(false, b - a - 1), true))) AS flags"""
+        attached = Lookup.of(listed.selectExpr(*groups, flags), groups).attach(documents, "inner", key)
+        thinned = attached.select(*groups, *named(phrases=f"filter(phrases, phrase -> flags[{_BUCKET}])"))
+        return checkpointed(fit_vocabulary(thinned, groups, size))
+
+    fullest = top_per_group(buckets, groups, [F.desc("count"), "bucket"], _BUCKETS_PER_ENTRY * size)
+    vocabulary = fit_within(fullest)
+    rarest = Lookup.of(vocabulary.groupBy(*groups).agg(*named(rarest="min(occurrences)")), groups)
+    contenders = rarest.attach_evenly(buckets, "inner").where("count >= rarest")
+    unsettled = contenders.groupBy(*groups).count().where(f"count > {_BUCKETS_PER_ENTRY * size}")
+    return vocabulary if unsettled.isEmpty() else fit_within(contenders)
+
+
 def tfidf_weights(documents: DataFrame, keep: Sequence[str], vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
     """The sparse TF-IDF matrix: ``term_count`` and unit-length ``weight`` per document and vocabulary phrase.
 
@@ -94,16 +140,23 @@ def top_phrases(documents: DataFrame, count: int, vocabulary_size: int = VOCABUL
 
 
 def top_phrases_per_group(
-    documents: DataFrame, key: Sequence[str], groups: Sequence[str], count: int, vocabulary_size: int = VOCABULARY_SIZE
+    documents: DataFrame,
+    key: Sequence[str],
+    groups: Sequence[str],
+    count: int,
+    vocabulary_size: int = VOCABULARY_SIZE,
+    sieve: bool = False,
 ) -> DataFrame:
     """The same within each non-null value of ``groups``, whose documents, told apart by ``key``, are a corpus each.
 
     Each group's vocabulary is folded into one row and attached to its documents, which are weighed within their own
     rows. Only sums per group and phrase are shuffled, and the documents once if the vocabularies outgrow a broadcast.
-    ``documents`` are read twice.
+    ``documents`` are read twice. ``sieve`` reads them once or twice more, for the same result by ``sieved_vocabulary``;
+    that pays for a few large groups in which most phrases are rare.
     """
     documents = documents.where(" AND ".join(f"{column} IS NOT NULL" for column in groups))
-    folded = fit_vocabulary(documents, groups, vocabulary_size).groupBy(*groups, "document_count")
+    fit = partial(sieved_vocabulary, documents, key) if sieve else partial(fit_vocabulary, documents)
+    folded = fit(groups, vocabulary_size).groupBy(*groups, "document_count")
     entries = folded.agg(*named(entries="sort_array(collect_list(struct(occurrences, phrase, idf)), false)"))
     lists = entries.select(*groups, "document_count", *named(vocabulary="entries.phrase", idfs="entries.idf"))
     attached = Lookup.of(lists, groups, "document_count").attach(documents, "inner", key)

@@ -10,7 +10,6 @@ from apothecast.plans.text_report import TOP_BIGRAMS, TOP_BIGRAMS_PER_DRUG
 from apothecast.queries import data
 from apothecast.schemas import TEXTS
 from apothecast.sources.inputs import spread
-from apothecast.sources.scratch import staged
 
 
 def text_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,4 +37,4 @@ def document_key_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 leading phrases of one, two and three words in each language of a corpus of long documents."""
     documents = spread(data.table(spark, data_dir, "documents"))
     phrases = ngram_documents(documents, ["doc_id", "lang"], "text", data.stop_words(spark, data_dir), [1, 2, 3])
-    return top_phrases_per_group(staged(phrases), ["doc_id"], ["lang", "ngram_size"], 20)
+    return top_phrases_per_group(phrases, ["doc_id"], ["lang", "ngram_size"], 20, sieve=True)
