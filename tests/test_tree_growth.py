@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
 import pytest
 
+from apothecast.models import boosting
 from apothecast.models.growth import grow
 from apothecast.models.histograms import Grid, Sapling
-from apothecast.models.trees import Forest, TrainingSet
+from apothecast.models.trees import BoostedTrees, Forest, TrainingSet
 from apothecast.session import TREE_PARTITION_ROWS
-from apothecast.settings import ForestSettings
+from apothecast.settings import BoostingSettings, ForestSettings
 
 
 @pytest.fixture
@@ -72,3 +74,13 @@ def test_a_forest_is_saved_as_one_table_of_nodes_and_predicts_the_same_when_load
     forest.model.save(location)
     assert spark.read.parquet(location).where("node = 0").count() == 3
     assert Forest.load(location, ["a", "b"]).predict(rows).collect() == forest.predict(rows).collect()
+
+
+def test_boosting_from_cached_and_stored_residuals_equals_boosting_in_one_job(spark, rows, monkeypatch):
+    monkeypatch.setattr(boosting, "_ROUNDS_PER_CACHE", 2)
+    monkeypatch.setattr(boosting, "_ROUNDS_PER_CHECKPOINT", 4)
+    few = TrainingSet.of(rows, ["a", "b"])
+    many = replace(few, rows=few.rows.repartition(4), partitions=4)
+    assert few.is_small and not many.is_small
+    first, second = (BoostedTrees.fit(training, BoostingSettings(trees=7, max_depth=2)) for training in (few, many))
+    assert first.nodes(spark).collect() == second.nodes(spark).collect()
