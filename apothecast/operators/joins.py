@@ -132,6 +132,21 @@ class Lookup:
         keys = self.rows.select(*self.keys).hint("broadcast" if self.fits_broadcast else "merge")
         return rows.join(keys, list(self.keys), "left_semi").select(*rows.columns)
 
+    def screened(self, rows: DataFrame) -> DataFrame:
+        """``rows`` without most of those whose key is not in the table, so that a join need not shuffle them.
+
+        A table that outgrows a broadcast is stood in for by a bitmap of its keys' hashes, which does fit one. No
+        matching row is lost. Keys of different types hash differently, so they are not screened.
+        """
+        if self.fits_broadcast or rows.select(*self.keys).dtypes != self.rows.select(*self.keys).dtypes:
+            return rows
+        words = max(1, size_setting(rows.sparkSession, BROADCAST_BYTES) // _NARROW_ROW_BYTES)
+        hashed = f"xxhash64({', '.join(f'`{key}`' for key in self.keys)})"
+        word, bit = F.expr(f"pmod(shiftright({hashed}, 6), {words})"), F.expr(f"shiftleft(1L, int({hashed} & 63))")
+        bitmap = self.rows.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+        return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
     def _hot_keys(self, facts: DataFrame) -> DataFrame:
         """The keys that fill more than one block, of which there are at most ``MAX_BLOCKS``."""
         weighted = self if self.weight else Lookup.of(facts.groupBy(*self.keys).count(), self.keys, "count")

@@ -41,21 +41,25 @@ def refresh_facts(records: DataFrame, store: Store, settings: Settings = STANDAR
     stored, measures = store[FACTS].read(), store[RAW_MEASURES].read()
     require_columns(stored, RECORD_KEY, "a fact table that is refreshed from records")
     offered = typed_records(admit_date_formats(records.select(*RECORD_KEY, *SHEET), settings.date_formats))
-    arrived, counts = measured(offered.join(stored, "row_id", "left_anti"), staged, new="count(*)")
-    _log.info("refreshing %s with %d new records", store.location, counts["new"])
-    if not counts["new"]:
+    unknown = Lookup.of(offered.select("row_id").join(stored, "row_id", "left_anti").distinct(), RECORD_KEY)
+    if unknown.is_empty:
+        _log.info("refreshing %s with 0 new records", store.location)
         return _changes(stored.limit(0).withColumn("change_kind", F.lit("")))
+    arrived, counts = measured(unknown.attach_evenly(unknown.screened(offered), "inner"), staged, new="count(*)")
+    _log.info("refreshing %s with %d new records", store.location, counts["new"])
 
     compared, before = _rederive(arrived, counts["new"], overlay(measures, raw_measures(arrived), RECORD_KEY), stored)
+    differing = compared.where("differs").select("row_id", *DERIVED_MEASURES)
     changed, labelled, *_ = run_together(
         store.spark,
         [
-            lambda: Lookup.of(compared.where("differs").select("row_id", *DERIVED_MEASURES), RECORD_KEY),
+            lambda: Lookup.of(differing, RECORD_KEY, keep=staged),
             lambda: add_signals(spread(arrived), settings.sentiment),
             lambda: _refresh_months(add_calendar(compared), store, settings),
             lambda: store[RAW_MEASURES].upsert(raw_measures(arrived), RECORD_KEY),
         ],
     )
+    before = changed.screened(before)
     inserted, updated = (changed.attach_evenly(rows.drop(*DERIVED_MEASURES), "inner") for rows in (labelled, before))
     store[FACTS].upsert(finish_facts(inserted, settings).unionByName(updated), ["year_num", *RECORD_KEY])
     return _changes(compared)
