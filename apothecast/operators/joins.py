@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, MapType, StringType, StructType
 
 from apothecast.schemas import row_key
 from apothecast.session import BLOCK_ROWS, BROADCAST_BYTES, size_setting
@@ -44,6 +44,9 @@ def _value_bytes(value: str, kind: DataType, depth: int = 0) -> str:
         if each.isdigit():
             return f"16 + {each} * coalesce(array_size({value}), 0)"
         return f"16 + coalesce(aggregate({value}, 0L, (_sum{depth}, _item{depth}) -> _sum{depth} + {each}), 0)"
+    if isinstance(kind, MapType):
+        halves = {f"map_keys({value})": kind.keyType, f"map_values({value})": kind.valueType}
+        return " + ".join(_value_bytes(half, ArrayType(each), depth) for half, each in halves.items())
     if isinstance(kind, AtomicType):
         return "8"
     raise TypeError(f"cannot measure a column of type {kind.simpleString()}")

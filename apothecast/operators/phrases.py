@@ -11,7 +11,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from apothecast.functions import let, named, one_row_each
+from apothecast.functions import named, one_row_each
 from apothecast.functions.numbers import round_half_even
 from apothecast.functions.text import combine_text, tokenize
 from apothecast.operators.joins import Lookup
@@ -27,6 +27,8 @@ _NO_PHRASE = ("", 1.0, 0)
 _BUCKETS = 32_768
 _BUCKET = f"hash(phrase) & {_BUCKETS - 1}"
 _BUCKETS_PER_ENTRY = 10
+_SHELVES = 32
+_SHELF = f"hash(phrase) & {_SHELVES - 1}"
 
 
 def english_stop_words() -> list[str]:
@@ -156,34 +158,44 @@ def top_phrases_per_group(
     """
     documents = documents.where(" AND ".join(f"{column} IS NOT NULL" for column in groups))
     fit = partial(sieved_vocabulary, documents, key) if sieve else partial(fit_vocabulary, documents)
-    folded = fit(groups, vocabulary_size).groupBy(*groups, "document_count")
-    entries = folded.agg(*named(entries="sort_array(collect_list(struct(occurrences, phrase, idf)), false)"))
-    lists = entries.select(*groups, "document_count", *named(vocabulary="entries.phrase", idfs="entries.idf"))
-    attached = Lookup.of(lists, groups, "document_count").attach(documents, "inner", key)
-    weights = attached.select(*groups, "document_count", F.inline_outer(_unit_weights())).where("phrase IS NOT NULL")
-    means = weights.groupBy(*groups, "phrase").agg(*named(mean="sum(weight) / max(document_count)"))
+    lookup = Lookup.of(_folded(fit(groups, vocabulary_size), groups), groups, "document_count")
+    found = f"sort_array(array_remove(transform(phrases, phrase -> coalesce(shelves[{_SHELF}][phrase], -1)), -1))"
+    placed = lookup.attach(documents, "inner", key).select(*groups, "idfs", *named(places=found))
+    sized = placed.select(*groups, "places", _length().alias("length"))
+    hits = sized.select(*groups, "length", F.explode_outer("places").alias("place")).where("place IS NOT NULL")
+    # Every occurrence weighs its idf over its document's length, so the idf can wait until they are summed.
+    sums = hits.groupBy(*groups, "place").agg(*named(total="sum(1 / length)"))
+    shelved = "inline(flatten(array_compact(transform(shelves, shelf -> map_entries(shelf))))) AS (phrase, place)"
+    entries = lookup.rows.selectExpr(*groups, "document_count", "idfs", shelved)
+    factors = entries.selectExpr(*groups, "place", "phrase", "idfs[place] / document_count AS factor")
+    means = sums.join(factors.hint("merge"), [*groups, "place"]).selectExpr(*groups, "phrase", "total * factor AS mean")
     return _best(means, groups, count)
 
 
-def _unit_weights() -> Column:
-    """The ``phrase`` and ``weight`` of each entry of a row's ``vocabulary`` that is among its ``phrases``."""
+def _folded(vocabulary: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """One row per group: its ``idfs`` by place, and ``shelves`` that map each phrase to its place.
 
-    def raw_weights(places: Column) -> Column:
-        def weigh(place: Column) -> Column:
-            term_count = F.size(places) - F.size(F.array_remove(places, place))
-            weight = term_count * F.element_at("idfs", place)
-            return F.struct(*named(phrase=F.element_at("vocabulary", place), weight=weight))
-
-        return F.transform(F.array_distinct(places), weigh)
-
-    def normalised(raw: Column) -> Column:
-        def scaled(length: Column) -> Column:
-            return F.transform(raw, lambda entry: entry.withField("weight", entry["weight"] / length))
+    Spark searches a map from end to end, so the phrases are dealt out by hash over many short ones.
+    """
+    place = F.row_number().over(Window.partitionBy(*groups).orderBy(F.desc("occurrences"), "phrase")) - 1
+    by_shelf = vocabulary.withColumn("place", place).groupBy(*groups, "document_count", F.expr(_SHELF).alias("shelf"))
+    shelves = by_shelf.agg(
+        *named(places="map_from_entries(collect_list(struct(phrase, place)))", idfs="collect_list(struct(place, idf))")
+    )
+    folded = shelves.groupBy(*groups, "document_count").agg(
+        *named(shelves="map_from_entries(collect_list(struct(shelf, places)))", idfs="flatten(collect_list(idfs))")
+    )
+    in_order = named(shelves=f"transform(sequence(0, {_SHELVES - 1}), n -> shelves[n])", idfs="sort_array(idfs).idf")
+    return folded.select(*groups, "document_count", *in_order)
 
-        return let(F.sqrt(F.aggregate(raw["weight"], F.lit(0.0), lambda total, x: total + x * x)), scaled)
 
-    found = F.expr("array_remove(transform(phrases, phrase -> int(array_position(vocabulary, phrase))), 0)")
-    return let(let(found, raw_weights), normalised)
+def _length() -> Column:
+    """The Euclidean length of a row's raw weights. Each run among its sorted ``places`` is one phrase's occurrences."""
+    ends = "array_remove(transform(places, (place, n) -> if(place = get(places, n + 1), -1, n)), -1)"
+    counts = f"transform(array({ends}), ends -> zip_with(ends, array_prepend(ends, -1), (a, b) -> a - b))[0]"
+    weights = f"zip_with(array_distinct(places), {counts}, (place, n) -> coalesce(n * idfs[place], 0D))"
+    raw = f"if(size(array_distinct(places)) < size(places), {weights}, transform(places, place -> idfs[place]))"
+    return F.expr(f"sqrt(aggregate({raw}, 0D, (total, weight) -> total + weight * weight))")
 
 
 def _best(scores: DataFrame, groups: Sequence[str], count: int) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 
 from apothecast.operators import phrases
 from apothecast.sources.inputs import small_table
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, plan_of
 
 
 @pytest.fixture
@@ -31,3 +31,10 @@ def test_texts_are_tokenised_once_for_phrases_of_several_sizes(spark):
     found = phrases.ngram_documents(texts, [], "text", ["and"], [1, 3, 4])
     assert found.inputFiles()
     assert found.collect() == [(1, ["one", "two", "three"]), (3, ["one two three"]), (4, [])]
+
+
+def test_grouped_weights_look_phrases_up_by_hash_and_equal_those_of_the_group_alone(documents):
+    grouped = phrases.top_phrases_per_group(documents, ["id"], ["corpus"], 100, 100)
+    assert "array_position" not in plan_of(grouped)
+    alone = phrases.top_phrases(documents.where("corpus = 'steep'"), 100, 100).collect()
+    assert_same_rows(grouped.where("corpus = 'steep'").drop("corpus"), alone)
