@@ -149,7 +149,9 @@ def grow_forest(training: TrainingSet, settings: ForestSettings) -> Ensemble:
         while growing := {number: sapling.packed() for number, sapling in saplings.items() if sapling.is_growing}:
             shared = spark.sparkContext.broadcast(growing)
             parts = blocks.mapInArrow(partial(_count_level, shared, grid), _PARTS)
-            by_tree = (parts if above is None else parts.union(above)).repartitionById(tasks, F.expr("int(tree)"))
+            if above is not None:
+                parts = parts.union(above.where(f"tree IN ({', '.join(map(str, growing))})"))
+            by_tree = parts.repartitionById(tasks, F.expr("int(tree)"))
             above = staged(by_tree.sortWithinPartitions("tree").mapInArrow(partial(_split_level, shared, grid), _PARTS))
             saplings |= {row.tree: Sapling.unpacked(row.sapling) for row in above.select("tree", "sapling").collect()}
             shared.destroy()

@@ -84,3 +84,11 @@ def test_boosting_from_cached_and_stored_residuals_equals_boosting_in_one_job(sp
     assert few.is_small and not many.is_small
     first, second = (BoostedTrees.fit(training, BoostingSettings(trees=7, max_depth=2)) for training in (few, many))
     assert first.nodes(spark).collect() == second.nodes(spark).collect()
+
+
+def test_trees_of_one_forest_may_stop_growing_at_different_depths(rows):
+    three = rows.where("row_id < 3")
+    forest = Forest.fit(TrainingSet.of(three, ["a", "b"]), ForestSettings(trees=30, min_leaf_rows=1))
+    assert len({tree.depth for tree in forest.model.trees}) > 1
+    scored = forest.predict(three).toPandas()
+    assert scored.predicted_demand.between(scored.target.min(), scored.target.max()).all()
