@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import gc
 import pickle
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 from apothecast.models.ensemble import Ensemble, Tree, weighted_trees
-from apothecast.models.growth import TrainingSet, grow, summed_histogram
-from apothecast.models.histograms import BLOCK, Grid, Sapling, residuals
+from apothecast.models.growth import TrainingSet, block_arrays, grow, summed_histogram
+from apothecast.models.histograms import Block, Grid, Sapling, residuals
 from apothecast.settings import BoostingSettings
-from apothecast.sources.scratch import checkpointed
 
 Round = tuple[Tree, float]
 
@@ -31,7 +33,7 @@ def boost(training: TrainingSet, settings: BoostingSettings) -> Ensemble:
         rounds = _rounds_in_one_job(blocks, grid, fit_round, settings.trees)
     else:
         tasks = max(blocks.sparkSession.sparkContext.defaultParallelism, training.partitions // _PARTITIONS_PER_TASK)
-        rounds = _rounds_level_by_level(blocks.coalesce(tasks), grid, fit_round, settings.trees)
+        rounds = _rounds_level_by_level(block_arrays(blocks.coalesce(tasks), grid), grid, fit_round, settings.trees)
     return Ensemble([grid.unbinned(tree) for tree, _ in rounds], [weight for _, weight in rounds])
 
 
@@ -40,13 +42,14 @@ def _round(settings: BoostingSettings, mean: float, number: int, count: Callable
     return (sapling.finished(0.0), settings.learning_rate) if number else (sapling.finished(mean), 1.0)
 
 
-def _rounds_level_by_level(blocks: DataFrame, grid: Grid, fit_round: Callable[..., Round], trees: int) -> list[Round]:
+def _rounds_level_by_level(blocks: RDD, grid: Grid, fit_round: Callable[..., Round], trees: int) -> list[Round]:
     """The residuals are cached anew every few rounds; in between, each pass applies the few trees since."""
     rounds, stored = [], 0
     for first in range(0, trees, _ROUNDS_PER_CACHE):
+        cached = _residual_blocks(blocks, rounds[stored:]).persist(StorageLevel.MEMORY_AND_DISK_DESER)
         if first - stored >= _ROUNDS_PER_CHECKPOINT:
-            blocks, stored = checkpointed(_residual_blocks(blocks, grid, rounds[stored:])), first
-        cached = _residual_blocks(blocks, grid, rounds[stored:]).persist()
+            cached.checkpoint()
+            blocks, stored = cached, first
         try:
             for number in range(first, min(first + _ROUNDS_PER_CACHE, trees)):
                 rounds.append(fit_round(number, partial(summed_histogram, cached, grid, rounds[first:])))
@@ -55,14 +58,16 @@ def _rounds_level_by_level(blocks: DataFrame, grid: Grid, fit_round: Callable[..
     return rounds
 
 
-def _residual_blocks(blocks: DataFrame, grid: Grid, rounds: Sequence[Round]) -> DataFrame:
+def _residual_blocks(blocks: RDD, rounds: Sequence[Round]) -> RDD:
     """They derive from checkpointed blocks, never from cached ones, so their lineage stays short."""
-    shared = Ensemble([tree for tree, _ in rounds], [weight for _, weight in rounds]).shared(blocks.sparkSession)
+    shared = Ensemble([tree for tree, _ in rounds], [weight for _, weight in rounds]).shared(SparkSession.active())
 
-    def subtract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (block.packed() for block in residuals(grid.blocks(batches), weighted_trees(shared)))
+    def subtract(arrays: Iterator[tuple]) -> Iterator[tuple]:
+        # A worker collects garbage after every task, and walking its imported modules takes longer than a pass.
+        gc.freeze()
+        return (block.arrays for block in residuals(starmap(Block, arrays), weighted_trees(shared)))
 
-    return blocks.mapInArrow(subtract, BLOCK)
+    return blocks.mapPartitions(subtract)
 
 
 def _rounds_in_one_job(blocks: DataFrame, grid: Grid, fit_round: Callable[..., Round], trees: int) -> list[Round]:

@@ -6,12 +6,12 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby, starmap
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import RDD, Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
@@ -26,6 +26,7 @@ from apothecast.sources.scratch import checkpointed, measured, scratch_scope, st
 
 _MAX_PARTITION_ROWS = 2_000_000
 _PACKED_ROWS = 100_000
+_PIECE_ROWS = 30_000
 _THRESHOLD_ROWS = 20_000
 _FEW_PARTITIONS = 3
 _PILOT_DEPTH = 8
@@ -78,7 +79,7 @@ class TrainingSet:
         """
         if self.is_small:
             return self
-        count = partial(summed_histogram, self.binned(grid), grid, [])
+        count = partial(summed_histogram, block_arrays(self.binned(grid), grid), grid, [])
         pilot = Ensemble([grid.unbinned(grow(Sapling.root(0, 0, 1.0, _PILOT_DEPTH), count).tree)], [1.0])
         placed = pilot.add_total(self.rows, self.features, "_expected")
         dealt = placed.repartitionByRange(self.partitions, "_expected", "draw")
@@ -120,17 +121,23 @@ def grow(sapling: Sapling, count: Callable[[Sapling], np.ndarray]) -> Sapling:
     return sapling
 
 
-def summed_histogram(
-    blocks: DataFrame, grid: Grid, fitted: Sequence[tuple[Tree, float]], sapling: Sapling
-) -> np.ndarray:
+def block_arrays(blocks: DataFrame, grid: Grid) -> RDD:
+    """Packed blocks as ``Block.arrays`` of under a megabyte each.
+
+    Once cached, these reach the workers as they are: a pass plans no query and converts nothing.
+    """
+    return blocks.rdd.flatMap(lambda packed: (piece.arrays for piece in grid.unpacked(*packed).pieces(_PIECE_ROWS)))
+
+
+def summed_histogram(blocks: RDD, grid: Grid, fitted: Sequence[tuple[Tree, float]], sapling: Sapling) -> np.ndarray:
     """One pass for one shallow tree, which learns what the weighted trees ``fitted`` leave of the targets."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch(packed_cells(sapling.histogram(residuals(grid.blocks(batches), fitted), grid)))
+    def count(arrays: Iterator[tuple]) -> Iterator[dict[str, list[bytes]]]:
+        yield packed_cells(sapling.histogram(residuals(starmap(Block, arrays), fitted), grid))
 
     total = sapling.histogram([], grid)
-    for cells in blocks.mapInArrow(count, CELLS).collect():
-        add_cells(total, *cells)
+    for cells in blocks.mapPartitions(count).collect():
+        add_cells(total, *chain(*cells.values()))
     return total
 
 

@@ -36,9 +36,20 @@ class Block:
     draws: np.ndarray
     targets: np.ndarray
 
+    @property
+    def arrays(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Its plain values, which a worker can read without a copy of this package."""
+        return self.bins, self.draws, self.targets
+
     def packed(self) -> pa.RecordBatch:
         """The block as one row of the schema ``BLOCK``."""
-        return pa.record_batch({name: [values.tobytes()] for name, values in vars(self).items()})
+        return pa.record_batch({name: [values.tobytes()] for name, values in zip(BLOCK.names, self.arrays)})
+
+    def pieces(self, rows: int) -> Iterator[Block]:
+        """The same rows in blocks of equal size, none longer than ``rows``."""
+        count = math.ceil(len(self.draws) / rows)
+        for arrays in zip(*(np.array_split(values, count, axis=-1) for values in self.arrays)):
+            yield Block(*map(np.ascontiguousarray, arrays))
 
 
 @dataclass(frozen=True)
@@ -72,15 +83,19 @@ class Grid:
         bins = np.array(list(map(np.searchsorted, self.thresholds, columns)), self._bin_type)
         return Block(bins, draws.astype(np.uint32), targets)
 
+    def unpacked(self, bins: bytes, draws: bytes, targets: bytes) -> Block:
+        """The block in one row of the schema ``BLOCK``."""
+        return Block(
+            np.frombuffer(bins, self._bin_type).reshape(len(self.thresholds), -1),
+            np.frombuffer(draws, np.uint32),
+            np.frombuffer(targets, np.float64),
+        )
+
     def blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
         """The blocks that were packed into ``batches``."""
         for batch in batches:
-            for bins, draws, targets in zip(*batch.columns):
-                yield Block(
-                    np.frombuffer(bins.as_buffer(), self._bin_type).reshape(len(self.thresholds), -1),
-                    np.frombuffer(draws.as_buffer(), np.uint32),
-                    np.frombuffer(targets.as_buffer(), np.float64),
-                )
+            for packed in zip(*(batch.column(name) for name in BLOCK.names)):
+                yield self.unpacked(*(values.as_buffer() for values in packed))
 
     def unbinned(self, tree: Tree) -> Tree:
         """A tree that splits on bins, made to split on the features' own values."""

@@ -14,6 +14,7 @@ from apothecast.models.histograms import Grid, Sapling
 from apothecast.models.trees import BoostedTrees, Forest, TrainingSet
 from apothecast.session import TREE_PARTITION_ROWS
 from apothecast.settings import BoostingSettings, ForestSettings
+from tests.helpers import executed_plans
 
 
 @pytest.fixture
@@ -92,3 +93,18 @@ def test_trees_of_one_forest_may_stop_growing_at_different_depths(rows):
     assert len({tree.depth for tree in forest.model.trees}) > 1
     scored = forest.predict(three).toPandas()
     assert scored.predicted_demand.between(scored.target.min(), scored.target.max()).all()
+
+
+def in_four_partitions(rows) -> TrainingSet:
+    training = TrainingSet.of(rows, ["a", "b"])
+    return replace(training, rows=training.rows.repartition(4), partitions=4)
+
+
+def test_further_rounds_of_boosting_plan_no_further_queries(spark, rows):
+    def queries(trees: int) -> int:
+        training = in_four_partitions(rows)
+        with executed_plans(spark) as plans:
+            BoostedTrees.fit(training, BoostingSettings(trees=trees, max_depth=2))
+        return len(plans)
+
+    assert queries(3) == queries(1)
