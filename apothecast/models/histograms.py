@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ CELLS = StructType([StructField(name, BinaryType()) for name in ("filled", "coun
 # This near the root, comparing a whole column for every node is faster than looking up each row's own split.
 _COMPARED_LEVELS = 5
 _NODES_AT_ONCE = 64
+_BUNDLE_CELLS = 1_024
 _POISSON_CDF = np.cumsum([1 / math.e / math.factorial(copies) for copies in range(12)])
 _POISSON_QUANTILES = np.searchsorted(_POISSON_CDF, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
 _LEFT_OUT = int((_POISSON_QUANTILES == 0).sum()) << 16
@@ -35,6 +36,7 @@ class Block:
     bins: np.ndarray
     draws: np.ndarray
     targets: np.ndarray
+    _joint_bins: dict[tuple[int, ...], np.ndarray] = field(default_factory=dict)
 
     @property
     def arrays(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -45,6 +47,17 @@ class Block:
         """The block as one row of the schema ``BLOCK``."""
         return pa.record_batch({name: [values.tobytes()] for name, values in zip(BLOCK.names, self.arrays)})
 
+    def joint_bins(self, bundle: dict[int, int]) -> np.ndarray:
+        """One number per row for its combination of the bins of a bundle's features. It is worked out only once."""
+        first, *others = features = tuple(bundle)
+        if features not in self._joint_bins:
+            joint = self.bins[first].astype(np.min_scalar_type(math.prod(bundle.values())))
+            for feature in others:
+                joint *= bundle[feature]
+                joint += self.bins[feature]
+            self._joint_bins[features] = joint
+        return self._joint_bins[features]
+
     def pieces(self, rows: int) -> Iterator[Block]:
         """The same rows in blocks of equal size, none longer than ``rows``."""
         count = math.ceil(len(self.draws) / rows)
@@ -74,6 +87,18 @@ class Grid:
         """The features and bins of one node's histogram."""
         return len(self.thresholds), max(map(len, self.thresholds)) + 1
 
+    def bundles(self) -> list[dict[int, int]]:
+        """The features, each with its number of bins, in groups whose combinations of bins are few enough to count."""
+        bundles: list[dict[int, int]] = []
+        for feature, edges in sorted(enumerate(self.thresholds), key=lambda entry: -len(entry[1])):
+            bins = len(edges) + 1
+            roomy = [bundle for bundle in bundles if math.prod(bundle.values()) * bins <= _BUNDLE_CELLS]
+            if roomy:
+                roomy[0][feature] = bins
+            else:
+                bundles.append({feature: bins})
+        return bundles
+
     @property
     def _bin_type(self) -> np.dtype:
         return np.min_scalar_type(self.shape[1])
@@ -154,23 +179,40 @@ class Sapling:
         return len(self.counted) > 0
 
     def histogram(self, blocks: Iterable[Block], grid: Grid) -> np.ndarray:
-        """The histogram of the tree's rows among ``blocks`` in its ``counted`` nodes."""
-        features, bins = grid.shape
-        cells = np.zeros(len(self.counted) * features * bins, np.complex128)
-        first_cell = np.full(len(self.tree.left), -1)
-        first_cell[self.counted] = np.arange(len(self.counted)) * features * bins
+        """The histogram of the tree's rows among ``blocks`` in its ``counted`` nodes.
+
+        Where the rows outnumber the cells, a row is added once per bundle of features instead of once per feature.
+        """
+        nodes, (features, bins) = len(self.counted), grid.shape
+        cells, joint = np.zeros((nodes, features, bins), np.complex128), []
         for block in blocks:
-            luck = block.draws * self.salt
-            row = np.flatnonzero(luck >= (_LEFT_OUT if self.share is None else int((1 - self.share) * 2**32)))
-            start = first_cell.take(_reached(self.tree, block.bins, row))
-            wanted = np.flatnonzero(start >= 0)
-            row, start = row.take(wanted), start.take(wanted)
-            amounts = np.empty(len(row), np.complex128)
-            amounts.real = copies = _POISSON_QUANTILES.take(luck.take(row) >> 16) if self.share is None else 1
-            amounts.imag = np.rint(block.targets.take(row) / grid.unit) * (grid.unit * copies)
-            for feature, column in enumerate(block.bins):
-                np.add.at(cells[feature * bins :], start + column.take(row), amounts)
-        return cells.reshape(-1, features, bins)
+            row, place, amounts = self._drawn(block, grid.unit)
+            if len(block.draws) < nodes * _BUNDLE_CELLS or bins > _BUNDLE_CELLS:
+                start = place * (features * bins)
+                for feature, column in enumerate(block.bins):
+                    np.add.at(cells.ravel()[feature * bins :], start + column.take(row), amounts)
+                continue
+            joint = joint or list(zip(grid.bundles(), np.zeros((len(grid.bundles()), nodes, _BUNDLE_CELLS), complex)))
+            start = place * _BUNDLE_CELLS
+            for bundle, joint_cells in joint:
+                np.add.at(joint_cells.ravel(), start + block.joint_bins(bundle).take(row), amounts)
+        _add_margins(cells, joint)
+        return cells
+
+    def _drawn(self, block: Block, unit: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sampled rows that reach a counted node, that node's place in ``counted``, and what each row adds."""
+        places = np.full(len(self.tree.left), -1)
+        places[self.counted] = np.arange(len(self.counted))
+        luck = block.draws * self.salt
+        row = np.flatnonzero(luck >= (_LEFT_OUT if self.share is None else int((1 - self.share) * 2**32)))
+        place = _reached(self.tree, places, block.bins, row)
+        if self.tree.depth:
+            wanted = np.flatnonzero(place >= 0)
+            row, place = row.take(wanted), place.take(wanted)
+        amounts = np.empty(len(row), np.complex128)
+        amounts.real = copies = _POISSON_QUANTILES.take(luck.take(row) >> 16) if self.share is None else 1
+        amounts.imag = np.rint(block.targets.take(row) / unit) * (unit * copies)
+        return row, place, amounts
 
     def grown(self, counted: np.ndarray, parents: np.ndarray | None) -> tuple[Sapling, np.ndarray]:
         """Split the newest nodes, given the histograms over all rows. Also returns the ``parents`` of the next call."""
@@ -202,6 +244,19 @@ class Sapling:
         return replace(self.tree, value=np.nan_to_num(self.tree.value, nan=fallback))
 
 
+def _add_margins(cells: np.ndarray, joint: Sequence[tuple[dict[int, int], np.ndarray]]) -> None:
+    """Add to each feature's cells those of its bundle, summed over the bundle's other features."""
+    if not joint:
+        return
+    reached = np.flatnonzero(joint[0][1].real.any(axis=1))
+    for bundle, joint_cells in joint:
+        rest = joint_cells[reached, : math.prod(bundle.values())]
+        for feature, bins in bundle.items():
+            table = rest.reshape(len(reached), bins, rest.shape[1] // bins)
+            cells[reached, feature, :bins] += table.sum(axis=2)
+            rest = table.sum(axis=1)
+
+
 def _leaves(first: int, values: np.ndarray) -> tuple[np.ndarray, ...]:
     size = len(values)
     return np.zeros(size, np.int32), np.full(size, np.inf, np.float32), first + np.arange(size), values, np.zeros(size)
@@ -219,8 +274,8 @@ def _best_splits(level: np.ndarray, min_leaf_rows: int) -> tuple[np.ndarray, ...
     return gain[best], *best[1:], below[best], above[best]
 
 
-def _reached(tree: Tree, bins: np.ndarray, row: np.ndarray | None = None) -> np.ndarray:
-    """The leaves of the rows numbered ``row``, or of all rows."""
+def _reached(tree: Tree, labels: np.ndarray, bins: np.ndarray, row: np.ndarray | None = None) -> np.ndarray:
+    """Given one of ``labels`` per node, those of the leaves of the rows numbered ``row``, or of all rows."""
     path, level = np.zeros(bins.shape[1], np.uint8), {0: (0, np.ones(bins.shape[1], np.uint8))}
     for _ in range(min(tree.depth, _COMPARED_LEVELS)):
         parents, level = level, {}
@@ -236,11 +291,12 @@ def _reached(tree: Tree, bins: np.ndarray, row: np.ndarray | None = None) -> np.
                 level[2 * turns + 1] = left + 1, right
     ends = np.zeros(2**_COMPARED_LEVELS, np.intp)
     ends[list(level)] = [node for node, _ in level.values()]
-    reached = ends.take(path if row is None else path.take(row))
+    path = path if row is None else path.take(row)
     if tree.depth <= _COMPARED_LEVELS:
-        return reached
+        return labels.take(ends).take(path)
     tree = replace(tree, threshold=np.minimum(tree.threshold, np.iinfo(bins.dtype).max).astype(bins.dtype))
-    return tree.descend(bins, np.arange(len(reached)) if row is None else row, reached, tree.depth - _COMPARED_LEVELS)
+    row = np.arange(len(path)) if row is None else row
+    return labels.take(tree.descend(bins, row, ends.take(path), tree.depth - _COMPARED_LEVELS))
 
 
 def residuals(blocks: Iterable[Block], fitted: Sequence[tuple[Tree, float]]) -> Iterator[Block]:
@@ -248,7 +304,7 @@ def residuals(blocks: Iterable[Block], fitted: Sequence[tuple[Tree, float]]) ->
     for block in blocks:
         targets = block.targets.copy()
         for tree, weight in fitted:
-            targets -= (weight * tree.value).take(_reached(tree, block.bins))
+            targets -= _reached(tree, weight * tree.value, block.bins)
         yield replace(block, targets=targets)
 
 

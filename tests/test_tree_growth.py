@@ -108,3 +108,21 @@ def test_further_rounds_of_boosting_plan_no_further_queries(spark, rows):
         return len(plans)
 
     assert queries(3) == queries(1)
+
+
+@pytest.mark.parametrize("share", [None, 0.8])
+def test_features_counted_in_bundles_give_the_histograms_of_features_counted_singly(share):
+    rng = np.random.default_rng(3)
+    columns = np.array([rng.integers(0, values, 9_000) for values in (2, 500, 7, 1, 500, 30, 4)], float)
+    targets = columns[1] * columns[2] + rng.normal(size=9_000)
+    grid = Grid.of(columns, 32, np.abs(targets).sum())
+    assert [list(bundle) for bundle in grid.bundles()] == [[1, 4, 3], [5, 2, 6], [0]]
+    block = grid.block(columns, rng.integers(0, 2**62, 9_000), targets)
+
+    def count(sapling: Sapling) -> np.ndarray:
+        bundled = sapling.histogram([block], grid)
+        assert np.array_equal(bundled, sapling.histogram(block.pieces(500), grid))
+        assert np.array_equal(2 * bundled, sapling.histogram([block, *block.pieces(500)], grid))
+        return bundled
+
+    assert grow(Sapling.root(1, 0, share, 5), count).tree.depth == 5
