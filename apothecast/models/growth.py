@@ -4,20 +4,30 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from itertools import chain, groupby, starmap
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, Broadcast
+from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from apothecast.models.ensemble import Ensemble, Tree, feature_columns
-from apothecast.models.histograms import BLOCK, CELLS, Grid, Sapling, add_cells, packed_cells, residuals
+from apothecast.models.histograms import (
+    BLOCK,
+    CELLS,
+    Block,
+    Grid,
+    Sapling,
+    add_cells,
+    leaf_labels,
+    packed_cells,
+    residuals,
+)
 from apothecast.operators.features import FEATURES, TARGET, TRAINING_ROWS
 from apothecast.schemas import row_key
 from apothecast.session import TREE_PARTITION_ROWS, size_setting
@@ -31,6 +41,7 @@ _THRESHOLD_ROWS = 20_000
 _FEW_PARTITIONS = 3
 _PILOT_DEPTH = 8
 _TREES_PER_TASK = 8
+_DEALT = StructType([*BLOCK, StructField("part", IntegerType())])
 _PARTS = StructType([StructField("tree", LongType()), StructField("sapling", BinaryType()), *CELLS])
 
 
@@ -72,18 +83,36 @@ class TrainingSet:
         """All rows packed into blocks and materialised. A pass then moves a byte per feature and decodes no row."""
         return checkpointed(self.rows.mapInArrow(partial(_pack, grid, self.features), BLOCK))
 
-    def by_likeness(self, grid: Grid) -> TrainingSet:
-        """The same rows, partitioned by what a shallow pilot tree predicts for them.
 
-        Each partition then reaches only a few of a deep tree's nodes, and has few histogram cells to send.
-        """
-        if self.is_small:
-            return self
-        count = partial(summed_histogram, block_arrays(self.binned(grid), grid), grid, [])
-        pilot = Ensemble([grid.unbinned(grow(Sapling.root(0, 0, 1.0, _PILOT_DEPTH), count).tree)], [1.0])
-        placed = pilot.add_total(self.rows, self.features, "_expected")
-        dealt = placed.repartitionByRange(self.partitions, "_expected", "draw")
-        return replace(self, rows=dealt.sortWithinPartitions("_expected").drop("_expected"))
+def by_likeness(blocks: DataFrame, grid: Grid, partitions: int) -> DataFrame:
+    """The same binned rows, dealt out evenly in the order of what a shallow pilot tree predicts for them.
+
+    Each partition then reaches only a few of a deep tree's nodes, and has few histogram cells to send.
+    """
+    cached = block_arrays(blocks, grid).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    try:
+        pilot = grow(Sapling.root(0, 0, 1.0, _PILOT_DEPTH), partial(summed_histogram, cached, grid, [])).tree
+        ranks = partial(leaf_labels, pilot, pilot.value.argsort().argsort())
+        sizes = cached.map(lambda arrays: np.bincount(ranks(Block(*arrays).bins), minlength=len(pilot.left))).sum()
+    finally:
+        cached.unpersist()
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in grid.blocks(batches):
+            rank = ranks(block.bins)
+            position = (sizes.cumsum() - sizes).take(rank) + (block.draws / 2**32 * sizes.take(rank)).astype(np.int64)
+            part = position * partitions // sizes.sum()
+            order = part.argsort()
+            numbers, starts = np.unique(part.take(order), return_index=True)
+            for number, row in zip(numbers, np.split(order, starts[1:])):
+                yield block.take(row).packed().append_column("part", pa.array([number], pa.int32()))
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := [block.arrays for block in grid.blocks(batches)]:
+            whole = Block(*(np.concatenate(values, axis=-1) for values in zip(*received)))
+            yield from (block.packed() for block in whole.take(ranks(whole.bins).argsort()).pieces(_PACKED_ROWS))
+
+    return checkpointed(blocks.mapInArrow(deal, _DEALT).repartitionById(partitions, "part").mapInArrow(gather, BLOCK))
 
 
 def _partition_count(spark: SparkSession, row_count: int) -> int:
@@ -147,7 +176,9 @@ def grow_forest(training: TrainingSet, settings: ForestSettings) -> Ensemble:
     The partitions' histograms are shuffled by tree, to meet those of the level above and be turned into splits.
     """
     spark, grid = training.rows.sparkSession, training.grid(settings.max_bins)
-    blocks = training.by_likeness(grid).binned(grid)
+    blocks = training.binned(grid)
+    if not training.is_small:
+        blocks = by_likeness(blocks, grid, training.partitions)
     limits = settings.max_depth, settings.min_leaf_rows
     saplings = {number: Sapling.root(settings.seed, number, None, *limits) for number in range(settings.trees)}
     tasks = min(math.ceil(settings.trees / _TREES_PER_TASK), 4 * training.partitions)

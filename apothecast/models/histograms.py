@@ -20,8 +20,9 @@ from apothecast.models.ensemble import Tree
 BLOCK = StructType([StructField(name, BinaryType()) for name in ("bins", "draws", "targets")])
 CELLS = StructType([StructField(name, BinaryType()) for name in ("filled", "counts", "sums")])
 
-# This near the root, comparing a whole column for every node is faster than looking up each row's own split.
-_COMPARED_LEVELS = 5
+# While rows are in this few nodes, comparing a whole column for each is faster than looking up each row's own split.
+_COMPARED_NODES = 20
+_TURNS_PER_BYTE = 8
 _NODES_AT_ONCE = 64
 _BUNDLE_CELLS = 1_024
 _POISSON_CDF = np.cumsum([1 / math.e / math.factorial(copies) for copies in range(12)])
@@ -58,6 +59,10 @@ class Block:
             self._joint_bins[features] = joint
         return self._joint_bins[features]
 
+    def take(self, row: np.ndarray) -> Block:
+        """The rows numbered ``row``."""
+        return Block(*(values.take(row, axis=-1) for values in self.arrays))
+
     def pieces(self, rows: int) -> Iterator[Block]:
         """The same rows in blocks of equal size, none longer than ``rows``."""
         count = math.ceil(len(self.draws) / rows)
@@ -205,7 +210,7 @@ class Sapling:
         places[self.counted] = np.arange(len(self.counted))
         luck = block.draws * self.salt
         row = np.flatnonzero(luck >= (_LEFT_OUT if self.share is None else int((1 - self.share) * 2**32)))
-        place = _reached(self.tree, places, block.bins, row)
+        place = leaf_labels(self.tree, places, block.bins, row)
         if self.tree.depth:
             wanted = np.flatnonzero(place >= 0)
             row, place = row.take(wanted), place.take(wanted)
@@ -274,29 +279,31 @@ def _best_splits(level: np.ndarray, min_leaf_rows: int) -> tuple[np.ndarray, ...
     return gain[best], *best[1:], below[best], above[best]
 
 
-def _reached(tree: Tree, labels: np.ndarray, bins: np.ndarray, row: np.ndarray | None = None) -> np.ndarray:
+def leaf_labels(tree: Tree, labels: np.ndarray, bins: np.ndarray, row: np.ndarray | None = None) -> np.ndarray:
     """Given one of ``labels`` per node, those of the leaves of the rows numbered ``row``, or of all rows."""
-    path, level = np.zeros(bins.shape[1], np.uint8), {0: (0, np.ones(bins.shape[1], np.uint8))}
-    for _ in range(min(tree.depth, _COMPARED_LEVELS)):
-        parents, level = level, {}
-        path = path + path
-        for turns, (node, inside) in parents.items():
+    path, level, depth = np.zeros(bins.shape[1], np.uint8), {0: (0, np.ones(bins.shape[1], bool))}, 0
+    while depth < min(tree.depth, _TURNS_PER_BYTE):
+        parents = [(turns, node, inside) for turns, (node, inside) in level.items() if inside[inside.argmax()]]
+        if len(parents) > _COMPARED_NODES:
+            break
+        path, level, depth = path + path, {}, depth + 1
+        for turns, node, inside in parents:
             left = int(tree.left[node])
             level[2 * turns] = left, inside
             if left != node:
-                right = (bins[tree.feature[node]] > int(tree.threshold[node])).view(np.uint8)
+                right = bins[tree.feature[node]] > int(tree.threshold[node])
                 right &= inside
                 inside ^= right
-                path += right
+                path += right.view(np.uint8)
                 level[2 * turns + 1] = left + 1, right
-    ends = np.zeros(2**_COMPARED_LEVELS, np.intp)
+    ends = np.zeros(2**depth, np.intp)
     ends[list(level)] = [node for node, _ in level.values()]
     path = path if row is None else path.take(row)
-    if tree.depth <= _COMPARED_LEVELS:
+    if depth == tree.depth:
         return labels.take(ends).take(path)
     tree = replace(tree, threshold=np.minimum(tree.threshold, np.iinfo(bins.dtype).max).astype(bins.dtype))
     row = np.arange(len(path)) if row is None else row
-    return labels.take(tree.descend(bins, row, ends.take(path), tree.depth - _COMPARED_LEVELS))
+    return labels.take(tree.descend(bins, row, ends.take(path), tree.depth - depth))
 
 
 def residuals(blocks: Iterable[Block], fitted: Sequence[tuple[Tree, float]]) -> Iterator[Block]:
@@ -304,7 +311,7 @@ def residuals(blocks: Iterable[Block], fitted: Sequence[tuple[Tree, float]]) ->
     for block in blocks:
         targets = block.targets.copy()
         for tree, weight in fitted:
-            targets -= _reached(tree, weight * tree.value, block.bins)
+            targets -= leaf_labels(tree, weight * tree.value, block.bins)
         yield replace(block, targets=targets)
 
 

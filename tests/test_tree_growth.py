@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from apothecast.models import boosting
-from apothecast.models.growth import grow
+from apothecast.models.growth import by_likeness, grow
 from apothecast.models.histograms import Grid, Sapling
 from apothecast.models.trees import BoostedTrees, Forest, TrainingSet
 from apothecast.session import TREE_PARTITION_ROWS
@@ -126,3 +126,19 @@ def test_features_counted_in_bundles_give_the_histograms_of_features_counted_sin
         return bundled
 
     assert grow(Sapling.root(1, 0, share, 5), count).tree.depth == 5
+
+
+def test_like_rows_are_brought_together_as_bins_and_evenly_even_if_most_are_equal(spark, rows):
+    training = in_four_partitions(rows.selectExpr("row_id", "split_name", "a", "b", "greatest(a, 12D) AS target"))
+    grid = training.grid(32)
+    blocks = training.binned(grid)
+    with executed_plans(spark) as plans:
+        dealt = [grid.unpacked(*packed) for packed in by_likeness(blocks, grid, 4).collect()]
+    assert not any("parquet" in plan for plan in plans)
+    assert [len(block.draws) for block in dealt] == pytest.approx([225] * 4, abs=45)
+    assert all(low.targets.max() <= high.targets.min() for low, high in zip(dealt, dealt[1:]))
+
+    def contents(some) -> list[tuple]:
+        return sorted(row for block in some for row in zip(block.draws, block.targets, *block.bins))
+
+    assert contents(dealt) == contents(grid.unpacked(*packed) for packed in blocks.collect())
