@@ -27,8 +27,8 @@ _PARTITIONS_PER_TASK = 4
 
 def boost(training: TrainingSet, settings: BoostingSettings) -> Ensemble:
     """Fit the first tree to the target and each later one to the residuals, each on a fresh sample of all rows."""
-    grid = training.grid(settings.max_bins)
-    blocks, fit_round = training.binned(grid), partial(_round, settings, training.mean_target)
+    grid, blocks = training.binned(settings.max_bins)
+    fit_round = partial(_round, settings, training.mean_target)
     if training.is_small:
         rounds = _rounds_in_one_job(blocks, grid, fit_round, settings.trees)
     else:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from itertools import chain, groupby, starmap
 from operator import itemgetter
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,8 @@ class TrainingSet:
     mean_target: float
     absolute_total: float
     partitions: int
+    _binned: dict[int, tuple[Grid, DataFrame]] = field(default_factory=dict, init=False, repr=False, compare=False)
+    _binning: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     @classmethod
     def of(cls, matrix: DataFrame, features: Sequence[str] = FEATURES) -> TrainingSet | None:
@@ -79,9 +82,17 @@ class TrainingSet:
         sample = self.rows.where(F.pmod(F.shiftright("draw", 32), F.lit(stride)) == 0)
         return Grid.of(feature_columns(sample.toArrow(), self.features), max_bins, self.absolute_total)
 
-    def binned(self, grid: Grid) -> DataFrame:
-        """All rows packed into blocks and materialised. A pass then moves a byte per feature and decodes no row."""
-        return checkpointed(self.rows.mapInArrow(partial(_pack, grid, self.features), BLOCK))
+    def binned(self, max_bins: int) -> tuple[Grid, DataFrame]:
+        """The grid, and all rows packed into blocks and materialised, once for all the models that ask for them.
+
+        A pass then moves a byte per feature and decodes no row.
+        """
+        with self._binning:
+            if max_bins not in self._binned:
+                grid = self.grid(max_bins)
+                blocks = checkpointed(self.rows.mapInArrow(partial(_pack, grid, self.features), BLOCK))
+                self._binned[max_bins] = grid, blocks
+            return self._binned[max_bins]
 
 
 def by_likeness(blocks: DataFrame, grid: Grid, partitions: int) -> DataFrame:
@@ -175,8 +186,8 @@ def grow_forest(training: TrainingSet, settings: ForestSettings) -> Ensemble:
 
     The partitions' histograms are shuffled by tree, to meet those of the level above and be turned into splits.
     """
-    spark, grid = training.rows.sparkSession, training.grid(settings.max_bins)
-    blocks = training.binned(grid)
+    spark = training.rows.sparkSession
+    grid, blocks = training.binned(settings.max_bins)
     if not training.is_small:
         blocks = by_likeness(blocks, grid, training.partitions)
     limits = settings.max_depth, settings.min_leaf_rows

@@ -130,8 +130,7 @@ def test_features_counted_in_bundles_give_the_histograms_of_features_counted_sin
 
 def test_like_rows_are_brought_together_as_bins_and_evenly_even_if_most_are_equal(spark, rows):
     training = in_four_partitions(rows.selectExpr("row_id", "split_name", "a", "b", "greatest(a, 12D) AS target"))
-    grid = training.grid(32)
-    blocks = training.binned(grid)
+    grid, blocks = training.binned(32)
     with executed_plans(spark) as plans:
         dealt = [grid.unpacked(*packed) for packed in by_likeness(blocks, grid, 4).collect()]
     assert not any("parquet" in plan for plan in plans)
@@ -142,3 +141,11 @@ def test_like_rows_are_brought_together_as_bins_and_evenly_even_if_most_are_equa
         return sorted(row for block in some for row in zip(block.draws, block.targets, *block.bins))
 
     assert contents(dealt) == contents(grid.unpacked(*packed) for packed in blocks.collect())
+
+
+def test_boosting_reuses_the_rows_that_were_binned_for_the_forest(spark, rows):
+    training = TrainingSet.of(rows, ["a", "b"])
+    Forest.fit(training, ForestSettings(trees=1, max_depth=1))
+    with executed_plans(spark) as plans:
+        BoostedTrees.fit(training, BoostingSettings(trees=1, max_depth=1))
+    assert plans and not any("parquet" in plan for plan in plans)
