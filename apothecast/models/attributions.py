@@ -6,7 +6,7 @@ that was split on. Summed over the trees, the credits and the value at the roots
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +16,12 @@ from pyspark.sql.types import StructType
 
 from apothecast.functions import named
 from apothecast.functions.numbers import floor_at_zero
+from apothecast.models.ensemble import Ensemble, Tree, weighted_trees
 from apothecast.models.trees import TreeModel
 from apothecast.operators.features import FEATURES
 from apothecast.schemas import row_key
 
-Tree = dict[str, np.ndarray]
+_EXPLAINED = "contributions array<double>, by_size array<int>, total double"
 
 
 def explain(model: TreeModel | None, rows: DataFrame) -> DataFrame:
@@ -29,60 +30,53 @@ def explain(model: TreeModel | None, rows: DataFrame) -> DataFrame:
     ``predicted_demand`` is ``base_value`` plus the row's contributions, raised to 0 if negative. Without a model
     there is nothing to explain.
     """
-    spark = rows.sparkSession
     if model is None:
-        rows, features, trees = rows.limit(0), FEATURES, []
+        rows, features, ensemble = rows.limit(0), FEATURES, Ensemble([], [])
     else:
-        features, trees = model.features, _local_trees(model.nodes(spark))
-    base_value = float(sum(tree["value"][0] for tree in trees))
-    # The number of trees and their depth bound the model's size, whatever the size of the data.
-    shared = spark.sparkContext.broadcast(trees)
+        features, ensemble = model.features, model.weighted
+    base_value = float(sum(tree.value[0] * weight for tree, weight in zip(ensemble.trees, ensemble.weights)))
+    shared = ensemble.shared(rows.sparkSession)
 
     def add_contributions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trees = weighted_trees(shared)
         for batch in batches:
             values = batch.column("feature_values").flatten().to_numpy().reshape(-1, len(features))
-            credits = _credits(shared.value, values)
-            offsets = np.arange(0, credits.size + 1, len(features), dtype=np.int32)
-            yield batch.append_column("contributions", pa.ListArray.from_arrays(offsets, credits.ravel()))
+            credits = _credits(trees, values)
+            by_size = np.argsort(-np.abs(credits), axis=1, kind="stable").astype(np.int32)
+            batch = batch.append_column("contributions", _lists(credits)).append_column("by_size", _lists(by_size))
+            yield batch.append_column("total", pa.array(sum(credits.T, base_value)))
 
     labels = [*row_key(rows), "drug", "region", "demand_date"]
     inputs = rows.select(*labels, F.array(*features).cast("array<double>").alias("feature_values"))
-    schema = StructType([*inputs.schema, *StructType.fromDDL("contributions array<double>")])
-    total = F.expr(f"aggregate(contributions, {base_value!r}D, (total, part) -> total + part)")
-    by_size = """array_sort(transform(contributions, (part, n) ->
-                     struct(-abs(part) AS size, n, feature_values[n] AS value, part)))"""
-    explained = inputs.mapInArrow(add_contributions, schema).withColumn("predicted_demand", floor_at_zero(total))
-    parts = explained.select(*labels, "predicted_demand", F.posexplode(F.expr(by_size)).alias("place", "entry"))
-    return parts.select(
+    explained = inputs.mapInArrow(add_contributions, StructType([*inputs.schema, *StructType.fromDDL(_EXPLAINED)]))
+    return explained.select("*", F.posexplode("by_size").alias("place", "n")).select(
         *labels,
         *named(
-            feature=F.get(F.lit(list(features)), "entry.n"),
-            feature_value="entry.value",
-            contribution="entry.part",
+            feature=F.get(F.lit(list(features)), "n"),
+            feature_value="feature_values[n]",
+            contribution="contributions[n]",
             contribution_rank="place + 1",
             base_value=F.lit(base_value),
+            predicted_demand=floor_at_zero("total"),
         ),
-        "predicted_demand",
     )
 
 
-def _local_trees(nodes: DataFrame) -> list[Tree]:
-    weighted = nodes.withColumn("value", F.expr("value * weight")).drop("weight", "error_removed")
-    table = weighted.toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
-    starts = np.flatnonzero(table["node"].to_numpy() == 0)[1:]
-    pieces = {name: np.split(table[name].to_numpy(), starts) for name in table.column_names}
-    return [dict(zip(pieces, tree)) for tree in zip(*pieces.values())]
+def _lists(table: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(0, table.size + 1, table.shape[1], dtype=np.int32), table.ravel())
 
 
-def _credits(trees: list[Tree], values: np.ndarray) -> np.ndarray:
-    """Walk all rows down each tree together, one level at a time."""
-    credits = np.zeros_like(values)
-    for tree in trees:
-        row, node = np.arange(len(values)), np.zeros(len(values), dtype=np.int32)
-        while (splits := tree["feature_index"][node] >= 0).any():
-            row, node = row[splits], node[splits]
-            feature = tree["feature_index"][node]
-            child = np.where(values[row, feature] <= tree["threshold"][node], tree["left"][node], tree["right"][node])
-            credits[row, feature] += tree["value"][child] - tree["value"][node]
-            node = child
-    return credits
+def _credits(trees: Sequence[tuple[Tree, float]], values: np.ndarray) -> np.ndarray:
+    """Walk all rows down each tree together, one level at a time. A row that rests in a leaf is credited nothing."""
+    cells, credits = values.ravel(), np.zeros(values.size)
+    first_cell = np.arange(len(values)) * values.shape[1]
+    for tree, weight in trees:
+        node, expected, feature = np.zeros_like(first_cell), tree.value * weight, tree.feature.astype(np.intp)
+        before = expected[0]
+        for _ in range(tree.depth):
+            cell = first_cell + feature.take(node)
+            node = tree.left.take(node) + (cells.take(cell) > tree.threshold.take(node))
+            after = expected.take(node)
+            np.add.at(credits, cell, after - before)
+            before = after
+    return credits.reshape(values.shape)

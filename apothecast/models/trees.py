@@ -45,9 +45,14 @@ class Forest:
         mean = F.least(F.col("_total") / self.model.getNumTrees, F.lit(self.max_target))
         return scored.select(*rows.columns, floor_at_zero(mean).alias("predicted_demand"))
 
+    @property
+    def weighted(self) -> Ensemble:
+        """The trees, each with its weight in a prediction."""
+        return Ensemble(self.model.trees, [1 / self.model.getNumTrees] * self.model.getNumTrees)
+
     def nodes(self, spark: SparkSession) -> DataFrame:
         """Every node, with the ``weight`` of its tree in a prediction."""
-        return self.model.nodes(spark).withColumn("weight", F.lit(1 / self.model.getNumTrees))
+        return self.weighted.nodes(spark)
 
     def error_removed(self, spark: SparkSession) -> DataFrame:
         """Rows of ``feature_index`` and ``amount``: the squared error that each split removes."""
@@ -76,6 +81,11 @@ class BoostedTrees:
         scored = self.model.add_total(rows, self.features, "_boosted")
         return scored.select(*rows.columns, floor_at_zero("_boosted").alias("predicted_demand"))
 
+    @property
+    def weighted(self) -> Ensemble:
+        """The trees, each with its weight in a prediction."""
+        return self.model
+
     def nodes(self, spark: SparkSession) -> DataFrame:
         """Every node, with the ``weight`` of its tree in a prediction."""
         return self.model.nodes(spark)

@@ -8,7 +8,7 @@ from functools import partial
 import numpy as np
 import pytest
 
-from apothecast.models import boosting
+from apothecast.models import attributions, boosting
 from apothecast.models.growth import by_likeness, grow
 from apothecast.models.histograms import Grid, Sapling
 from apothecast.models.trees import BoostedTrees, Forest, TrainingSet
@@ -149,3 +149,18 @@ def test_boosting_reuses_the_rows_that_were_binned_for_the_forest(spark, rows):
     with executed_plans(spark) as plans:
         BoostedTrees.fit(training, BoostingSettings(trees=1, max_depth=1))
     assert plans and not any("parquet" in plan for plan in plans)
+
+
+def test_predictions_are_explained_in_one_query_and_ranked_by_size_then_by_feature(spark, rows):
+    labels = "'x' AS drug", "'y' AS region", "DATE '2024-01-01' AS demand_date"
+    rows, features = rows.selectExpr("*", "1D AS d", "2D AS c", *labels), ["d", "a", "b", "c"]
+    forest = Forest.fit(TrainingSet.of(rows, features), ForestSettings(trees=2, max_depth=4, min_leaf_rows=60))
+    with executed_plans(spark) as plans:
+        explained = attributions.explain(forest, rows).toPandas()
+    assert len(plans) == 1 and "lambdafunction" not in plans[0]
+    predicted = {row.row_id: row for row in forest.predict(rows).collect()}
+    for row_id, parts in explained.groupby("row_id"):
+        ranked = sorted(parts.itertuples(), key=lambda part: (-abs(part.contribution), features.index(part.feature)))
+        assert [part.contribution_rank for part in ranked] == [1, 2, 3, 4]
+        assert all(part.feature_value == predicted[row_id][part.feature] for part in ranked)
+        assert ranked[0].predicted_demand == pytest.approx(predicted[row_id].predicted_demand)
