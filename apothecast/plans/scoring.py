@@ -58,20 +58,20 @@ class FittedState:
 
     @classmethod
     def fit(cls, store: Store, settings: Settings = STANDARD) -> FittedState:
-        """Fit on the tables that a load left in ``store``."""
+        """Fit on the tables that a load left in ``store``. The statistics use the cores that boosting leaves idle."""
         facts = store[FACTS].read()
-        models = fit_models(feature_matrix(facts, settings.cutoff), settings)
+        training = add_split(facts, settings.cutoff).where(TRAINING_ROWS)
+        fits = [
+            lambda: fit_models(feature_matrix(facts, settings.cutoff), settings),
+            lambda: cleaning.DrugStatistics.fit(store[RAW_MEASURES].read()).lookup.rows,
+            lambda: median_of(facts, "demand"),
+            lambda: category_codes(training).select("feature", "member", "code"),
+            lambda: split_medians(training, NUMERIC),
+        ]
+        models, statistics, overall_median, codes, medians = run_together(store.spark, fits)
         if models[RIDGE] is None:
             raise NothingToLearnError(f"no records before {settings.cutoff} to train on")
-        training = add_split(facts, settings.cutoff).where(TRAINING_ROWS)
-        medians = split_medians(training, NUMERIC)
-        return cls(
-            drug_statistics=cleaning.DrugStatistics.fit(store[RAW_MEASURES].read()).lookup.rows,
-            overall_median=median_of(facts, "demand"),
-            codes=category_codes(training).select("feature", "member", "code"),
-            fills={name: medians["train", name] for name in NUMERIC},
-            models=models,
-        )
+        return cls(statistics, overall_median, codes, {name: medians["train", name] for name in NUMERIC}, models)
 
     def save(self, store: Store) -> None:
         """Write all parts into a new folder of ``store``. They count only once the summary, written last, exists."""
