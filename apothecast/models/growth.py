@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cache, partial
 from itertools import chain, groupby, starmap
 from operator import itemgetter
 from threading import Lock
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, Broadcast, StorageLevel
+from pyspark import RDD, Broadcast, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
@@ -171,16 +172,25 @@ def block_arrays(blocks: DataFrame, grid: Grid) -> RDD:
 
 def summed_histogram(blocks: RDD, grid: Grid, fitted: Sequence[tuple[Tree, float]], sapling: Sapling) -> np.ndarray:
     """One pass for one shallow tree, which learns what the weighted trees ``fitted`` leave of the targets."""
-
-    def count(arrays: Iterator[tuple]) -> Iterator[dict[str, list[bytes]]]:
-        yield packed_cells(sapling.histogram(residuals(starmap(Block, arrays), fitted), grid))
-
+    count = _pickled_count()
+    plain = vars(grid), [(vars(tree), weight) for tree, weight in fitted], sapling.packed()
     total = sapling.histogram([], grid)
-    for cells in blocks.mapPartitions(count).collect():
+    for cells in blocks.mapPartitions(lambda arrays: [pickle.loads(count)(*plain, arrays)]).collect():
         add_cells(total, *chain(*cells.values()))
     return total
 
 
+@cache
+def _pickled_count() -> bytes:
+    """The counting code travels with its tasks, and pickling it anew would be a good part of every short pass."""
+    return cloudpickle.dumps(_count)
+
+
+def _count(grid: dict, fitted: Sequence[tuple[dict, float]], sapling: bytes, arrays: Iterator[tuple]) -> dict:
+    blocks = residuals(starmap(Block, arrays), [(Tree(**tree), weight) for tree, weight in fitted])
+    return packed_cells(Sapling.unpacked(sapling).histogram(blocks, Grid(**grid)))
+
+
 def grow_forest(training: TrainingSet, settings: ForestSettings) -> Ensemble:
     """Grow all trees together, each on its own bootstrap sample of all rows, in one pass per level.
 

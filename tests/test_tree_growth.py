@@ -7,6 +7,7 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.cloudpickle import CloudPickler
 
 from apothecast.models import attributions, boosting
 from apothecast.models.growth import by_likeness, grow
@@ -164,3 +165,15 @@ def test_predictions_are_explained_in_one_query_and_ranked_by_size_then_by_featu
         assert [part.contribution_rank for part in ranked] == [1, 2, 3, 4]
         assert all(part.feature_value == predicted[row_id][part.feature] for part in ranked)
         assert ranked[0].predicted_demand == pytest.approx(predicted[row_id].predicted_demand)
+
+
+def test_further_passes_do_not_pickle_the_counting_code_again(rows, monkeypatch):
+    training, pickled, reduce = in_four_partitions(rows), [], CloudPickler.reducer_override
+
+    def recording(pickler, value):
+        pickled.append(value is Sapling)
+        return reduce(pickler, value)
+
+    monkeypatch.setattr(CloudPickler, "reducer_override", recording)
+    BoostedTrees.fit(training, BoostingSettings(trees=2, max_depth=2))
+    assert pickled and sum(pickled) <= 1
