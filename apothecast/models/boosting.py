@@ -10,17 +10,18 @@ from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 from apothecast.models.ensemble import Ensemble, Tree, weighted_trees
 from apothecast.models.growth import TrainingSet, block_arrays, grow, summed_histogram
 from apothecast.models.histograms import Block, Grid, Sapling, residuals
+from apothecast.models.passes import passes_over
 from apothecast.settings import BoostingSettings
 
 Round = tuple[Tree, float]
 
-_ROUNDS_PER_CACHE = 5
+_ROUNDS_PER_CACHE = 25
 _ROUNDS_PER_CHECKPOINT = 50
 _PARTITIONS_PER_TASK = 4
 
@@ -43,18 +44,16 @@ def _round(settings: BoostingSettings, mean: float, number: int, count: Callable
 
 
 def _rounds_level_by_level(blocks: RDD, grid: Grid, fit_round: Callable[..., Round], trees: int) -> list[Round]:
-    """The residuals are cached anew every few rounds; in between, each pass applies the few trees since."""
-    rounds, stored = [], 0
+    """The blocks are spilled anew every so many rounds, which bounds the trees that a pass has to carry."""
+    rounds, stored, bundles = [], 0, grid.bundles()
     for first in range(0, trees, _ROUNDS_PER_CACHE):
-        cached = _residual_blocks(blocks, rounds[stored:]).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        current = _residual_blocks(blocks, rounds[stored:])
         if first - stored >= _ROUNDS_PER_CHECKPOINT:
-            cached.checkpoint()
-            blocks, stored = cached, first
-        try:
+            current.checkpoint()
+            blocks, stored = current, first
+        with passes_over(current.map(lambda arrays: Block(*arrays).bundled(bundles))) as run_pass:
             for number in range(first, min(first + _ROUNDS_PER_CACHE, trees)):
-                rounds.append(fit_round(number, partial(summed_histogram, cached, grid, rounds[first:])))
-        finally:
-            cached.unpersist()
+                rounds.append(fit_round(number, partial(summed_histogram, run_pass, grid, rounds[first:])))
     return rounds
 
 

@@ -39,10 +39,15 @@ class Tree:
         """Where the rows numbered ``row`` of a features-by-rows array are, ``levels`` below their ``node``."""
         cells, start = columns.ravel(), self.feature.astype(np.intp) * columns.shape[1]
         for _ in range(levels):
-            node = self.left.take(node) + (cells.take(start.take(node) + row) > self.threshold.take(node))
+            node = pick(self.left, node) + (pick(cells, pick(start, node) + row) > pick(self.threshold, node))
         return node
 
 
+def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The values at places that are known to exist, in the mode in which NumPy fetches them fastest."""
+    return values.take(places, mode="wrap")
+
+
 def feature_columns(batch: pa.RecordBatch | pa.Table, features: Sequence[str]) -> np.ndarray:
     """The features of a batch as a features-by-rows array."""
     columns = np.array([batch.column(name).to_numpy(zero_copy_only=False) for name in features], dtype=np.float64)

@@ -5,15 +5,15 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cache, partial
-from itertools import chain, groupby, starmap
+from itertools import chain, groupby
 from operator import itemgetter
 from threading import Lock
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, Broadcast, StorageLevel, cloudpickle
+from pyspark import RDD, Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
@@ -30,6 +30,7 @@ from apothecast.models.histograms import (
     packed_cells,
     residuals,
 )
+from apothecast.models.passes import Pass, carried_forward, passes_over
 from apothecast.operators.features import FEATURES, TARGET, TRAINING_ROWS
 from apothecast.schemas import row_key
 from apothecast.session import TREE_PARTITION_ROWS, size_setting
@@ -101,13 +102,11 @@ def by_likeness(blocks: DataFrame, grid: Grid, partitions: int) -> DataFrame:
 
     Each partition then reaches only a few of a deep tree's nodes, and has few histogram cells to send.
     """
-    cached = block_arrays(blocks, grid).persist(StorageLevel.MEMORY_AND_DISK_DESER)
-    try:
-        pilot = grow(Sapling.root(0, 0, 1.0, _PILOT_DEPTH), partial(summed_histogram, cached, grid, [])).tree
+    with passes_over(block_arrays(blocks, grid)) as run_pass:
+        pilot = grow(Sapling.root(0, 0, 1.0, _PILOT_DEPTH), partial(summed_histogram, run_pass, grid, [])).tree
         ranks = partial(leaf_labels, pilot, pilot.value.argsort().argsort())
-        sizes = cached.map(lambda arrays: np.bincount(ranks(Block(*arrays).bins), minlength=len(pilot.left))).sum()
-    finally:
-        cached.unpersist()
+        tally = partial(np.bincount, minlength=len(pilot.left))
+        sizes = sum(run_pass(lambda held, _: sum(tally(ranks(Block(*arrays).bins)) for arrays in held)))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in grid.blocks(batches):
@@ -165,17 +164,20 @@ def grow(sapling: Sapling, count: Callable[[Sapling], np.ndarray]) -> Sapling:
 def block_arrays(blocks: DataFrame, grid: Grid) -> RDD:
     """Packed blocks as ``Block.arrays`` of under a megabyte each.
 
-    Once cached, these reach the workers as they are: a pass plans no query and converts nothing.
+    These reach the workers as they are: a pass plans no query and converts nothing.
     """
     return blocks.rdd.flatMap(lambda packed: (piece.arrays for piece in grid.unpacked(*packed).pieces(_PIECE_ROWS)))
 
 
-def summed_histogram(blocks: RDD, grid: Grid, fitted: Sequence[tuple[Tree, float]], sapling: Sapling) -> np.ndarray:
-    """One pass for one shallow tree, which learns what the weighted trees ``fitted`` leave of the targets."""
+def summed_histogram(run_pass: Pass, grid: Grid, fitted: Sequence[tuple[Tree, float]], sapling: Sapling) -> np.ndarray:
+    """One pass for one shallow tree, which learns what the weighted trees ``fitted`` leave of the targets.
+
+    From one pass over the same blocks to the next, ``fitted`` may only be added to.
+    """
     count = _pickled_count()
     plain = vars(grid), [(vars(tree), weight) for tree, weight in fitted], sapling.packed()
     total = sapling.histogram([], grid)
-    for cells in blocks.mapPartitions(lambda arrays: [pickle.loads(count)(*plain, arrays)]).collect():
+    for cells in run_pass(lambda arrays, memo: pickle.loads(count)(*plain, arrays, memo)):
         add_cells(total, *chain(*cells.values()))
     return total
 
@@ -186,9 +188,23 @@ def _pickled_count() -> bytes:
     return cloudpickle.dumps(_count)
 
 
-def _count(grid: dict, fitted: Sequence[tuple[dict, float]], sapling: bytes, arrays: Iterator[tuple]) -> dict:
-    blocks = residuals(starmap(Block, arrays), [(Tree(**tree), weight) for tree, weight in fitted])
-    return packed_cells(Sapling.unpacked(sapling).histogram(blocks, Grid(**grid)))
+def _count(edges: dict, fitted: Sequence[tuple], sapling: bytes, arrays: Iterator[tuple], memo: str | None) -> dict:
+    grid, trees = Grid(**edges), [(Tree(**tree), weight) for tree, weight in fitted]
+    blocks = map(partial(Block.from_bundled, grid.bundles()), arrays)
+    blocks = _kept_residuals(list(blocks), trees, memo) if memo else residuals(blocks, trees)
+    return packed_cells(Sapling.unpacked(sapling).histogram(blocks, grid))
+
+
+def _kept_residuals(blocks: Sequence[Block], trees: Sequence[tuple[Tree, float]], memo: str) -> list[Block]:
+    """``residuals``, for which each tree is applied only by the first pass that knows it."""
+
+    def with_targets(targets: Sequence[np.ndarray]) -> list[Block]:
+        return [replace(block, targets=values) for block, values in zip(blocks, targets)]
+
+    def advance(targets: Sequence[np.ndarray], done: int) -> Iterator[np.ndarray]:
+        return (block.targets for block in residuals(with_targets(targets), trees[done:]))
+
+    return with_targets(carried_forward(memo, [block.targets for block in blocks], len(trees), advance))
 
 
 def grow_forest(training: TrainingSet, settings: ForestSettings) -> Ensemble:

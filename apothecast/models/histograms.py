@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from apothecast.models.ensemble import Tree
+from apothecast.models.ensemble import Tree, pick
 
 BLOCK = StructType([StructField(name, BinaryType()) for name in ("bins", "draws", "targets")])
 CELLS = StructType([StructField(name, BinaryType()) for name in ("filled", "counts", "sums")])
@@ -44,6 +44,16 @@ class Block:
         """Its plain values, which a worker can read without a copy of this package."""
         return self.bins, self.draws, self.targets
 
+    def bundled(self, bundles: Sequence[dict[int, int]]) -> tuple[np.ndarray, ...]:
+        """Its ``arrays``, followed by the joint bins of each bundle."""
+        return *self.arrays, *map(self.joint_bins, bundles)
+
+    @classmethod
+    def from_bundled(cls, bundles: Sequence[dict[int, int]], arrays: Sequence[np.ndarray]) -> Block:
+        """The reverse of ``bundled``. Joint bins that are left out are worked out when they are needed."""
+        bins, draws, targets, *joint = arrays
+        return cls(bins, draws, targets, dict(zip(map(tuple, bundles), joint)))
+
     def packed(self) -> pa.RecordBatch:
         """The block as one row of the schema ``BLOCK``."""
         return pa.record_batch({name: [values.tobytes()] for name, values in zip(BLOCK.names, self.arrays)})
@@ -195,12 +205,12 @@ class Sapling:
             if len(block.draws) < nodes * _BUNDLE_CELLS or bins > _BUNDLE_CELLS:
                 start = place * (features * bins)
                 for feature, column in enumerate(block.bins):
-                    np.add.at(cells.ravel()[feature * bins :], start + column.take(row), amounts)
+                    np.add.at(cells.ravel()[feature * bins :], start + pick(column, row), amounts)
                 continue
             joint = joint or list(zip(grid.bundles(), np.zeros((len(grid.bundles()), nodes, _BUNDLE_CELLS), complex)))
             start = place * _BUNDLE_CELLS
             for bundle, joint_cells in joint:
-                np.add.at(joint_cells.ravel(), start + block.joint_bins(bundle).take(row), amounts)
+                np.add.at(joint_cells.ravel(), start + pick(block.joint_bins(bundle), row), amounts)
         _add_margins(cells, joint)
         return cells
 
@@ -209,14 +219,20 @@ class Sapling:
         places = np.full(len(self.tree.left), -1)
         places[self.counted] = np.arange(len(self.counted))
         luck = block.draws * self.salt
-        row = np.flatnonzero(luck >= (_LEFT_OUT if self.share is None else int((1 - self.share) * 2**32)))
-        place = leaf_labels(self.tree, places, block.bins, row)
-        if self.tree.depth:
+        drawn = luck >= (_LEFT_OUT if self.share is None else int((1 - self.share) * 2**32))
+        upper = _upper_levels(self.tree, block.bins)
+        if upper.depth == self.tree.depth:
+            for node, inside in upper.nodes.values():
+                if places[node] < 0:
+                    drawn &= ~inside
+        row = np.flatnonzero(drawn)
+        place = upper.leaf_labels(places, row)
+        if upper.depth < self.tree.depth:
             wanted = np.flatnonzero(place >= 0)
-            row, place = row.take(wanted), place.take(wanted)
+            row, place = pick(row, wanted), pick(place, wanted)
         amounts = np.empty(len(row), np.complex128)
-        amounts.real = copies = _POISSON_QUANTILES.take(luck.take(row) >> 16) if self.share is None else 1
-        amounts.imag = np.rint(block.targets.take(row) / unit) * (unit * copies)
+        amounts.real = copies = pick(_POISSON_QUANTILES, pick(luck, row) >> 16) if self.share is None else 1
+        amounts.imag = np.rint(pick(block.targets, row) / unit) * (unit * copies)
         return row, place, amounts
 
     def grown(self, counted: np.ndarray, parents: np.ndarray | None) -> tuple[Sapling, np.ndarray]:
@@ -281,6 +297,32 @@ def _best_splits(level: np.ndarray, min_leaf_rows: int) -> tuple[np.ndarray, ...
 
 def leaf_labels(tree: Tree, labels: np.ndarray, bins: np.ndarray, row: np.ndarray | None = None) -> np.ndarray:
     """Given one of ``labels`` per node, those of the leaves of the rows numbered ``row``, or of all rows."""
+    return _upper_levels(tree, bins).leaf_labels(labels, row)
+
+
+@dataclass(frozen=True)
+class _Descent:
+    """Rows taken ``depth`` levels down a tree: each one's ``path`` of turns, and per path its node and mask of rows."""
+
+    tree: Tree
+    bins: np.ndarray
+    depth: int
+    path: np.ndarray
+    nodes: dict[int, tuple[int, np.ndarray]]
+
+    def leaf_labels(self, labels: np.ndarray, row: np.ndarray | None) -> np.ndarray:
+        """Take the rows numbered ``row``, or all rows, the rest of the way, and give the labels of their leaves."""
+        tree, bins, ends = self.tree, self.bins, np.zeros(2**self.depth, np.intp)
+        ends[list(self.nodes)] = [node for node, _ in self.nodes.values()]
+        path = self.path if row is None else pick(self.path, row)
+        if self.depth == tree.depth:
+            return pick(labels.take(ends), path)
+        tree = replace(tree, threshold=np.minimum(tree.threshold, np.iinfo(bins.dtype).max).astype(bins.dtype))
+        row = np.arange(len(path)) if row is None else row
+        return pick(labels, tree.descend(bins, row, pick(ends, path), tree.depth - self.depth))
+
+
+def _upper_levels(tree: Tree, bins: np.ndarray) -> _Descent:
     path, level, depth = np.zeros(bins.shape[1], np.uint8), {0: (0, np.ones(bins.shape[1], bool))}, 0
     while depth < min(tree.depth, _TURNS_PER_BYTE):
         parents = [(turns, node, inside) for turns, (node, inside) in level.items() if inside[inside.argmax()]]
@@ -296,22 +338,15 @@ def leaf_labels(tree: Tree, labels: np.ndarray, bins: np.ndarray, row: np.ndarra
                 inside ^= right
                 path += right.view(np.uint8)
                 level[2 * turns + 1] = left + 1, right
-    ends = np.zeros(2**depth, np.intp)
-    ends[list(level)] = [node for node, _ in level.values()]
-    path = path if row is None else path.take(row)
-    if depth == tree.depth:
-        return labels.take(ends).take(path)
-    tree = replace(tree, threshold=np.minimum(tree.threshold, np.iinfo(bins.dtype).max).astype(bins.dtype))
-    row = np.arange(len(path)) if row is None else row
-    return labels.take(tree.descend(bins, row, ends.take(path), tree.depth - depth))
+    return _Descent(tree, bins, depth, path, level)
 
 
 def residuals(blocks: Iterable[Block], fitted: Sequence[tuple[Tree, float]]) -> Iterator[Block]:
     """The blocks with what the weighted trees predict taken from their targets."""
     for block in blocks:
-        targets = block.targets.copy()
+        targets = block.targets
         for tree, weight in fitted:
-            targets -= leaf_labels(tree, weight * tree.value, block.bins)
+            targets = targets - leaf_labels(tree, weight * tree.value, block.bins)
         yield replace(block, targets=targets)
 
 
