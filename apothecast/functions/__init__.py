@@ -7,6 +7,8 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SHORT_ARRAY = 32
+
 
 def as_column(column: Column | str) -> Column:
     """Accept a column or its name."""
@@ -30,3 +32,22 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     it for every element of an array.
     """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def array_by_position(count: str, entry: Callable[[str], str]) -> str:
+    """SQL for an array of ``count`` entries, given the SQL of the ``entry`` at a position from 0.
+
+    Spark interprets lambdas but compiles other expressions, so the entries of a short array are written out.
+    """
+    entries = ", ".join(f"if({position} < {count}, {entry(str(position))}, NULL)" for position in range(SHORT_ARRAY))
+    looped = f"transform(sequence(0, {count} - 1), _position -> {entry('_position')})"
+    return f"if({count} > {SHORT_ARRAY}, {looped}, slice(array({entries}), 1, greatest({count}, 0)))"
+
+
+def sum_by_position(count: str, term: Callable[[str], str]) -> str:
+    """SQL for the sum of ``count`` terms, written out like the entries of ``array_by_position``."""
+    terms = [f"if({position} < {count}, {term(str(position))}, 0D)" for position in range(SHORT_ARRAY)]
+    while len(terms) > 1:
+        terms = [f"({' + '.join(terms[first : first + 2])})" for first in range(0, len(terms), 2)]
+    looped = f"aggregate(sequence(0, {count} - 1), 0D, (_total, _position) -> _total + {term('_position')})"
+    return f"if({count} > {SHORT_ARRAY}, {looped}, {terms[0]})"

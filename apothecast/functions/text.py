@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import product
 from operator import add
+from string import ascii_lowercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +15,10 @@ from apothecast.functions import as_column
 from apothecast.functions.lexicons import NEUTRAL, Lexicon
 
 MIN_TOKEN_LETTERS = 3
+SHORT_RUNS = tuple("".join(run) for size in range(MIN_TOKEN_LETTERS) for run in product(ascii_lowercase, repeat=size))
+
+# Rarest first, as in English prose. They decide how soon a search gives up, never what it finds.
+_RARE_LETTERS = "zqxjkvbywgfpmuh"
 
 
 def combine_text(*columns: Column | str) -> Column:
@@ -27,7 +33,19 @@ def lower_text(column: Column | str) -> Column:
 
 def _contains(column: str, keyword: str) -> str:
     # A byte literal needs no escaping, whatever a user's keyword holds.
-    return f"contains(`{column}`, string(X'{keyword.encode().hex()}'))"
+    parts = dict.fromkeys([*_telltales(keyword), keyword])
+    return " AND ".join(f"contains(`{column}`, string(X'{part.encode().hex()}'))" for part in parts)
+
+
+def _telltales(keyword: str) -> list[str]:
+    """Parts of a keyword that rule out most texts for less than a search for all of it costs.
+
+    Spark looks for a rare letter once on behalf of all keywords that have it. And as a search halts wherever its first
+    letter occurs, it is quicker for the end of the keyword that starts at a rare one.
+    """
+    rare = [letter for letter in _RARE_LETTERS if letter in keyword]
+    ends = [keyword[keyword.index(letter) :] for letter in rare if letter in keyword[:-1]]
+    return [*rare[:2], *ends[:1]]
 
 
 def keyword_hits(lowered: str, keywords: Sequence[str]) -> Column:
@@ -65,6 +83,11 @@ def row_mean(columns: Sequence[Column | str]) -> Column:
     return reduce(add, map(as_column, columns)) / len(columns)
 
 
+def letter_runs(column: Column | str) -> Column:
+    """The runs of the letters a to z in the lower-cased text, in order. All but ``SHORT_RUNS`` are tokens."""
+    return F.split(lower_text(column), "[^a-z]+")
+
+
 def tokenize(column: Column | str) -> Column:
     """The runs of three or more letters a to z in the lower-cased text, in order; empty for null text."""
-    return F.filter(F.split(lower_text(column), "[^a-z]+"), lambda run: F.octet_length(run) >= MIN_TOKEN_LETTERS)
+    return F.filter(letter_runs(column), lambda run: F.octet_length(run) >= MIN_TOKEN_LETTERS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,6 +127,25 @@ class Lookup:
         copies = join_null_safe(self.rows, hot, self.keys, "left").withColumn("_salt", every_salt).drop("_salts")
         return join_null_safe(salted, copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
+    def attach_skewed(self, facts: DataFrame, salt_by: Sequence[str] | None = None) -> DataFrame:
+        """An inner ``attach`` for a table with a ``weight``, and facts that are costly to shuffle.
+
+        Of a large table, as many of the heaviest keys as fit are still broadcast. Only the others' facts are shuffled.
+        """
+        if self.fits_broadcast:
+            return self.attach(facts, "inner", salt_by)
+        grade = F.expr(f"int(8 * log2(1 + `{self.weight}`))")
+        by_grade = self.rows.groupBy(grade.alias("grade")).agg(F.expr(f"sum({row_bytes(self.rows)})"))
+        grades, sizes = zip(*sorted(by_grade.collect(), reverse=True))
+        room = size_setting(facts.sparkSession, BROADCAST_BYTES)
+        fitting = [lowest for lowest, size in zip(grades, accumulate(sizes)) if size <= room]
+        if not fitting:
+            return self.attach(facts, "inner", salt_by)
+        heavy, light = self.rows.where(grade >= fitting[-1]), replace(self, rows=self.rows.where(grade < fitting[-1]))
+        others = join_null_safe(facts, F.broadcast(heavy.select(*self.keys)), self.keys, "left_anti")
+        shuffled = light.attach(others, "inner", salt_by)
+        return join_null_safe(facts, F.broadcast(heavy), self.keys, "inner").unionByName(shuffled)
+
     def attach_evenly(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Like ``attach``, for keys that are about evenly filled, such as ids. ``rows`` need not be counted first."""
         return join_null_safe(rows, self.rows.hint("broadcast" if self.fits_broadcast else "merge"), self.keys, how)

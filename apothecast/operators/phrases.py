@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, StopWordsRemover
@@ -11,9 +11,9 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from apothecast.functions import named, one_row_each
+from apothecast.functions import array_by_position, named, one_row_each, sum_by_position
 from apothecast.functions.numbers import round_half_even
-from apothecast.functions.text import combine_text, tokenize
+from apothecast.functions.text import SHORT_RUNS, combine_text, letter_runs
 from apothecast.operators.joins import Lookup
 from apothecast.operators.ranking import top_per_group
 from apothecast.schemas import TEXTS, row_key
@@ -28,7 +28,6 @@ _BUCKETS = 32_768
 _BUCKET = f"hash(phrase) & {_BUCKETS - 1}"
 _BUCKETS_PER_ENTRY = 10
 _SHELVES = 32
-_SHELF = f"hash(phrase) & {_SHELVES - 1}"
 
 
 def english_stop_words() -> list[str]:
@@ -43,8 +42,9 @@ def ngram_documents(
 
     For several sizes the words are materialised, as they take far less room than all the phrases formed from them.
     """
-    remover = StopWordsRemover(inputCol="tokens", outputCol="words", stopWords=list(stop_words), caseSensitive=True)
-    words = remover.transform(rows.select(*keep, tokenize(text).alias("tokens"))).drop("tokens")
+    unwanted = [*stop_words, *SHORT_RUNS]
+    remover = StopWordsRemover(inputCol="runs", outputCol="words", stopWords=unwanted, caseSensitive=True)
+    words = remover.transform(rows.select(*keep, letter_runs(text).alias("runs"))).drop("runs")
     versions = [named(ngram_size=F.lit(size), phrases=_ngrams(size)) for size in sizes]
     if len(versions) == 1:
         return words.select(*keep, *versions[0])
@@ -57,8 +57,11 @@ def _ngrams(size: int) -> Column:
         raise ValueError(f"a phrase has at least one word, not {size}")
     if size == 1:
         return F.col("words")
-    shifted = (f"slice(words, {place + 1}, greatest(size(words) - {size - 1}, 0))" for place in range(size))
-    return F.expr(reduce(lambda heads, tails: f"zip_with({heads}, {tails}, (a, b) -> concat(a, ' ', b))", shifted))
+
+    def phrase(first: str) -> str:
+        return f"concat_ws(' ', {', '.join(f'get(words, {first} + {step})' for step in range(size))})"
+
+    return F.expr(array_by_position(f"(size(words) - {size - 1})", phrase))
 
 
 def record_bigrams(rows: DataFrame, stop_words: Sequence[str], texts: Sequence[str] = tuple(TEXTS)) -> DataFrame:
@@ -66,6 +69,12 @@ def record_bigrams(rows: DataFrame, stop_words: Sequence[str], texts: Sequence[s
     return ngram_documents(rows, [*row_key(rows), "drug"], combine_text(*texts), stop_words, [2])
 
 
+def staged_documents(documents: DataFrame) -> DataFrame:
+    """Materialise ``ngram_documents`` with each row's phrases as one text, which Parquet writes faster."""
+    packed = staged(documents.withColumn("phrases", F.concat_ws(",", "phrases")))
+    return packed.withColumn("phrases", F.expr("if(phrases = '', array(), split(phrases, ','))"))
+
+
 def fit_vocabulary(documents: DataFrame, groups: Sequence[str] = (), size: int = VOCABULARY_SIZE) -> DataFrame:
     """Each group's ``size`` commonest phrases with their smoothed ``idf``, and its ``document_count``."""
     # In a sorted document, an entry that differs from the one before it is the phrase's first occurrence. The shifted
@@ -152,15 +161,17 @@ def top_phrases_per_group(
     """The same within each non-null value of ``groups``, whose documents, told apart by ``key``, are a corpus each.
 
     Each group's vocabulary is folded into one row and attached to its documents, which are weighed within their own
-    rows. Only sums per group and phrase are shuffled, and the documents once if the vocabularies outgrow a broadcast.
+    rows. Only sums per group and phrase are shuffled, and the documents of those small groups for whose vocabularies
+    a broadcast has no room.
+
     ``documents`` are read twice. ``sieve`` reads them once or twice more, for the same result by ``sieved_vocabulary``;
     that pays for a few large groups in which most phrases are rare.
     """
     documents = documents.where(" AND ".join(f"{column} IS NOT NULL" for column in groups))
     fit = partial(sieved_vocabulary, documents, key) if sieve else partial(fit_vocabulary, documents)
     lookup = Lookup.of(_folded(fit(groups, vocabulary_size), groups), groups, "document_count")
-    found = f"sort_array(array_remove(transform(phrases, phrase -> coalesce(shelves[{_SHELF}][phrase], -1)), -1))"
-    placed = lookup.attach(documents, "inner", key).select(*groups, "idfs", *named(places=found))
+    found = f"sort_array(array_remove({array_by_position('size(phrases)', _place)}, -1))"
+    placed = lookup.attach_skewed(documents, key).select(*groups, "idfs", *named(places=found))
     sized = placed.select(*groups, "places", _length().alias("length"))
     hits = sized.select(*groups, "length", F.explode_outer("places").alias("place")).where("place IS NOT NULL")
     # Every occurrence weighs its idf over its document's length, so the idf can wait until they are summed.
@@ -178,7 +189,7 @@ def _folded(vocabulary: DataFrame, groups: Sequence[str]) -> DataFrame:
     Spark searches a map from end to end, so the phrases are dealt out by hash over many short ones.
     """
     place = F.row_number().over(Window.partitionBy(*groups).orderBy(F.desc("occurrences"), "phrase")) - 1
-    by_shelf = vocabulary.withColumn("place", place).groupBy(*groups, "document_count", F.expr(_SHELF).alias("shelf"))
+    by_shelf = vocabulary.withColumn("place", place).groupBy(*groups, "document_count", *named(shelf=_shelf("phrase")))
     shelves = by_shelf.agg(
         *named(places="map_from_entries(collect_list(struct(phrase, place)))", idfs="collect_list(struct(place, idf))")
     )
@@ -189,13 +200,24 @@ def _folded(vocabulary: DataFrame, groups: Sequence[str]) -> DataFrame:
     return folded.select(*groups, "document_count", *in_order)
 
 
+def _shelf(phrase: str) -> str:
+    return f"hash({phrase}) & {_SHELVES - 1}"
+
+
+def _place(position: str) -> str:
+    """The place in a row's vocabulary of the entry of its ``phrases`` at ``position``, or -1."""
+    phrase = f"get(phrases, {position})"
+    return f"coalesce(get(shelves, {_shelf(phrase)})[{phrase}], -1)"
+
+
 def _length() -> Column:
     """The Euclidean length of a row's raw weights. Each run among its sorted ``places`` is one phrase's occurrences."""
     ends = "array_remove(transform(places, (place, n) -> if(place = get(places, n + 1), -1, n)), -1)"
     counts = f"transform(array({ends}), ends -> zip_with(ends, array_prepend(ends, -1), (a, b) -> a - b))[0]"
     weights = f"zip_with(array_distinct(places), {counts}, (place, n) -> coalesce(n * idfs[place], 0D))"
-    raw = f"if(size(array_distinct(places)) < size(places), {weights}, transform(places, place -> idfs[place]))"
-    return F.expr(f"sqrt(aggregate({raw}, 0D, (total, weight) -> total + weight * weight))")
+    by_runs = f"aggregate({weights}, 0D, (total, weight) -> total + weight * weight)"
+    singly = sum_by_position("size(places)", lambda position: f"pow(get(idfs, get(places, {position})), 2)")
+    return F.expr(f"sqrt(if(size(array_distinct(places)) < size(places), {by_runs}, {singly}))")
 
 
 def _best(scores: DataFrame, groups: Sequence[str], count: int) -> DataFrame:

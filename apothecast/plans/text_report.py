@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from apothecast.functions import named
 from apothecast.operators import text_effects
-from apothecast.operators.phrases import record_bigrams, top_phrases, top_phrases_per_group
+from apothecast.operators.phrases import record_bigrams, staged_documents, top_phrases, top_phrases_per_group
 from apothecast.operators.signals import add_signals, enrich_texts, per_text
 from apothecast.plans.delivery import deliver
 from apothecast.schemas import row_key
@@ -35,7 +35,7 @@ def _stored_sections(facts: DataFrame, stop_words: Sequence[str], output: Store)
     narrow = enrich_texts(facts).select("drug", "final_sentiment", "demand_driver", *CORRELATED)
     bigrams = record_bigrams(facts, stop_words)
     # Keywords and bigrams are worked out once; the sections then read only those.
-    signals, documents = run_together(output.spark, [lambda: staged(narrow), lambda: staged(bigrams)])
+    signals, documents = run_together(output.spark, [lambda: staged(narrow), lambda: staged_documents(bigrams)])
     labels = checkpointed(text_effects.demand_by_label(signals, ["final_sentiment", "demand_driver"]))
     builders = {
         "drug_bigram": lambda: top_phrases_per_group(documents, row_key(facts), ["drug"], TOP_BIGRAMS_PER_DRUG),
@@ -55,7 +55,7 @@ def notebook_text_report(cleaned: DataFrame, stop_words: Sequence[str]) -> DataF
     """The short report of the notebook preset: label counts, demand by sentiment, and 20 bigrams of events and news."""
     signals = add_signals(cleaned, NOTEBOOK_SENTIMENT, NOTEBOOK_DRIVERS)
     labels = checkpointed(text_effects.demand_by_label(signals, ["overall_sentiment", "demand_driver"]))
-    documents = staged(record_bigrams(cleaned, stop_words, ["event_text", "market_news"]))
+    documents = staged_documents(record_bigrams(cleaned, stop_words, ["event_text", "market_news"]))
     sections = {
         "sentiment_count": _label_figure(labels, "overall_sentiment", "row_count"),
         "driver_count": _label_figure(labels, "demand_driver", "row_count"),

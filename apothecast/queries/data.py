@@ -8,9 +8,8 @@ from apothecast.operators.cleaning import DrugStatistics, clean_records, parse_d
 from apothecast.operators.facts import build_facts
 from apothecast.operators.features import feature_matrix
 from apothecast.operators.forecasts import current_forecasts, pair_with_actuals
-from apothecast.operators.phrases import record_bigrams
+from apothecast.operators.phrases import record_bigrams, staged_documents
 from apothecast.sources.inputs import read_input, spread, stop_word_list, stream_input, table_path
-from apothecast.sources.scratch import staged
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,7 +50,7 @@ def cleaned_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bigrams of the three texts of every dated record, formed once for both passes of TF-IDF."""
-    return staged(record_bigrams(parse_dates(text_records(spark, data_dir)), stop_words(spark, data_dir)))
+    return staged_documents(record_bigrams(parse_dates(text_records(spark, data_dir)), stop_words(spark, data_dir)))
 
 
 def matrix(spark: SparkSession, data_dir: str, refit: bool = False) -> DataFrame:

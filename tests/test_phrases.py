@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from random import Random
 
 import pytest
 
+from apothecast.functions import SHORT_ARRAY
+from apothecast.functions.text import keyword_hits, keywords_found
 from apothecast.operators import phrases
+from apothecast.operators.joins import Lookup
+from apothecast.session import BROADCAST_BYTES
 from apothecast.sources.inputs import small_table
 from tests.helpers import assert_same_rows, plan_of
 
@@ -38,3 +44,49 @@ def test_grouped_weights_look_phrases_up_by_hash_and_equal_those_of_the_group_al
     assert "array_position" not in plan_of(grouped)
     alone = phrases.top_phrases(documents.where("corpus = 'steep'"), 100, 100).collect()
     assert_same_rows(grouped.where("corpus = 'steep'").drop("corpus"), alone)
+
+
+def test_staged_documents_of_any_length_are_one_value_each_and_come_back_whole(spark):
+    # Made-up words, with short runs and a stop word between them.
+    words = [f"w{first}{second}" for first in "abcdefgh" for second in "abcdefgh"]
+    counts = [0, 1, 2, SHORT_ARRAY, SHORT_ARRAY + 1, SHORT_ARRAY + 2]
+    texts = small_table(spark, [(n, ", a the of ".join(words[:n]) or None) for n in counts], "id int, text string")
+    stored = phrases.staged_documents(phrases.ngram_documents(texts, ["id"], "text", ["the"], [2]))
+    assert dict(spark.read.parquet(*stored.inputFiles()).dtypes)["phrases"] == "string"
+    assert_same_rows(stored, [(n, 2, [f"{a} {b}" for a, b in zip(words, words[1:n])]) for n in counts])
+
+
+def test_short_and_long_documents_with_repeats_get_the_plain_weights(documents):
+    counts = [Counter(row.phrases) for row in documents.where("corpus = 'steep'").collect()]
+    frequencies, means = Counter(phrase for count in counts for phrase in count), Counter()
+    for count in counts:
+        raw = {phrase: n * (1 + math.log((1 + len(counts)) / (1 + frequencies[phrase]))) for phrase, n in count.items()}
+        means.update({phrase: weight / math.hypot(*raw.values()) / len(counts) for phrase, weight in raw.items()})
+    found = phrases.top_phrases_per_group(documents, ["id"], ["corpus"], 500, 500).where("corpus = 'steep'")
+    assert_same_rows(found.select("phrase", "score"), [(phrase, round(mean, 4)) for phrase, mean in means.items()])
+
+
+def test_only_the_rows_of_light_keys_are_shuffled_when_a_table_outgrows_a_broadcast(spark, monkeypatch):
+    uses, shuffled, attach = {"hot": 90, None: 50, "a": 2, "b": 1}, [], Lookup.attach
+    keys = [*Counter(uses).elements(), "unlisted"]
+    facts = small_table(spark, enumerate(keys), "row_id bigint, key string")
+    lookup = Lookup.of(small_table(spark, uses.items(), "key string, uses bigint"), ["key"], "uses")
+    monkeypatch.setattr(Lookup, "attach", lambda table, rows, *how: shuffled.append(rows) or attach(table, rows, *how))
+    spark.conf.set(BROADCAST_BYTES, str(lookup.size_bytes * 2 // 3))
+    try:
+        joined = lookup.attach_skewed(facts)
+    finally:
+        spark.conf.unset(BROADCAST_BYTES)
+    assert "SortMergeJoin" in plan_of(joined)
+    assert sorted(row.key for rows in shuffled for row in rows.collect()) == ["a", "a", "b", "unlisted"]
+    assert_same_rows(joined, [(row_id, key, uses[key]) for row_id, key in enumerate(keys[:-1])])
+
+
+def test_searches_that_give_up_early_find_exactly_the_keywords_that_occur(spark):
+    keywords = ["approve", "approve", "new drug", "new", "risk", "trial", "k", "", "é'v\\w"]
+    # Made-up texts, some with the rare letters and the end of a keyword but not the keyword.
+    texts = ["", "prove a plan", "disapproved", "renew drugs", "w drug new", "brisk trial", "ksir", "é'v\\w", "'v\\w"]
+    rows = small_table(spark, zip(texts), "x string").selectExpr("x", "'ve' AS y")
+    found = {text: [place for place, keyword in enumerate(keywords) if keyword in text] for text in texts}
+    actual = rows.select("x", keyword_hits("x", keywords), keywords_found(["x", "y"], keywords))
+    assert_same_rows(actual, [(text, len(places), places) for text, places in found.items()])
